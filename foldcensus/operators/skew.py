@@ -1,0 +1,68 @@
+"""Joins and running totals that stay spread out when one key holds a large share of the rows."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from foldcensus.session import checkpoint
+
+
+def attach(rows: DataFrame, facts: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join per-key aggregates back onto their rows, in place of a window over the key.
+
+    Adaptive execution can split a hot key only where both sides come straight from a shuffle,
+    which an aggregate on the same key does not. Rebalancing it restores that, and also measures
+    it, so that it is broadcast if it turns out small.
+    """
+    return rows.join(facts.hint("rebalance"), keys, how)
+
+
+def ordered_slices(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """Cut rows that are unique in ``keys`` and ``order`` into evenly sized ranges, as ``slice``.
+
+    The ranges come from a sample, so they are checkpointed for all readers to see the same ones.
+    """
+    ranged = rows.repartitionByRange(*keys, order)
+    return checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
+
+
+def running_sum(
+    slices: DataFrame, keys: Sequence[str], order: Column, value: str, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row of :func:`ordered_slices`."""
+    return _running(
+        slices, keys, order, F.sum, lambda own, earlier: own + F.zeroifnull(earlier), value, name
+    )
+
+
+def running_min(
+    slices: DataFrame, keys: Sequence[str], order: Column, value: str, name: str
+) -> DataFrame:
+    """Add the least ``value`` up to and including each row of :func:`ordered_slices`."""
+    return _running(slices, keys, order, F.min, F.least, value, name)
+
+
+def _running(
+    slices: DataFrame,
+    keys: Sequence[str],
+    order: Column,
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+    value: str,
+    name: str,
+) -> DataFrame:
+    """Scan each slice on its own and carry in the earlier slices, which are one row each."""
+    start = Window.unboundedPreceding
+    earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(start, -1)
+    own_slice = Window.partitionBy(*keys, "slice").orderBy(order).rowsBetween(start, 0)
+    carried = (
+        slices.groupBy(*keys, "slice")
+        .agg(aggregate(value).alias("whole_slice"))
+        .select(*keys, "slice", aggregate("whole_slice").over(earlier_slices).alias("earlier"))
+    )
+    return (
+        slices.join(carried, [*keys, "slice"])
+        .withColumn(name, combine(aggregate(value).over(own_slice), F.col("earlier")))
+        .drop("earlier")
+    )

@@ -1,0 +1,169 @@
+"""What one task of the similarity join does: score a batch of probes against a block of targets.
+
+Scores are computed tile by tile as matrix products and reduced on the spot, so pairs that do not
+matter never become rows.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from foldcensus.graphs.components import stars_of
+from foldcensus.vectors.cells import MARGIN, row_steps
+from foldcensus.vectors.embeddings import unit_matrix
+
+SCORE_DECIMALS = 6
+
+_TILE_TARGETS = 4096
+_TILE_SCORES = 1 << 19
+
+
+class Tile(NamedTuple):
+    """The cosines of the probes in ``rows`` to the consecutive targets from ``start`` on."""
+
+    rows: np.ndarray
+    start: int
+    cosines: np.ndarray
+
+
+class Matches(NamedTuple):
+    """Parallel arrays; ``counts`` tells how many matching targets an entry stands for."""
+
+    rows: np.ndarray
+    targets: np.ndarray
+    scores: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, tile: Tile, floors: np.ndarray | float, min_score: float) -> "Matches":
+        found = np.flatnonzero(tile.cosines >= floors - MARGIN)
+        rows, columns = np.divmod(found, tile.cosines.shape[1])
+        scores = tile.cosines[rows, columns].round(SCORE_DECIMALS) + 0.0
+        matches = cls(tile.rows[rows], tile.start + columns, scores, np.ones_like(rows))
+        return matches.take(scores >= min_score)
+
+    @classmethod
+    def joined(cls, parts: list["Matches"]) -> "Matches":
+        nothing = cls(*(np.empty(0, kind) for kind in (int, int, float, int)))
+        return cls(*map(np.concatenate, zip(nothing, *parts)))
+
+    def take(self, selection: np.ndarray) -> "Matches":
+        return Matches(*(values[selection] for values in self))
+
+
+class Block:
+    """A bounded set of targets in memory, laid out zone by zone."""
+
+    def __init__(self, targets: pa.Table, zones: np.ndarray | None = None):
+        zones = np.zeros(len(targets), int) if zones is None else zones
+        order = np.argsort(zones, kind="stable")
+        targets = targets.take(order)
+        tags = targets["tag"].combine_chunks().dictionary_encode(null_encoding="encode")
+        self.ids = targets["target_id"].to_numpy()
+        self.vectors = unit_matrix(targets)
+        self.tag_names, self.tags = tags.dictionary, tags.indices.to_numpy()
+        self.zones, starts = np.unique(zones[order], return_index=True)
+        self.bounds = np.append(starts, len(targets))
+
+    def tiles(
+        self, probes: np.ndarray, visits: np.ndarray, avoided: pa.Array | None
+    ) -> Iterator[Tile]:
+        """Score each zone against the probes that visit it, hiding each probe's avoided tag."""
+        if avoided is not None:
+            avoided = pc.index_in(avoided, self.tag_names).fill_null(-1).to_numpy()
+        for visitors, first, end in zip(visits.T, self.bounds, self.bounds[1:]):
+            visitors = np.flatnonzero(visitors)
+            for start in range(first, end, _TILE_TARGETS):
+                stop = min(end, start + _TILE_TARGETS)
+                for step in row_steps(len(visitors), stop - start, _TILE_SCORES):
+                    rows = visitors[step]
+                    cosines = probes[rows] @ self.vectors[start:stop].T
+                    if avoided is not None:
+                        cosines[avoided[rows, None] == self.tags[start:stop]] = -np.inf
+                    yield Tile(rows, start, cosines)
+
+
+@dataclass(frozen=True)
+class Nearest:
+    """Keeps each probe's ``k`` best targets, best first; ties go to the smaller id."""
+
+    k: int
+    min_score: float
+
+    def reduce(self, tiles: Iterator[Tile], block: Block, n_probes: int) -> Matches:
+        floors = np.full(n_probes, float(self.min_score))
+        held, n_held = [], 0
+        for tile in tiles:
+            if tile.cosines.shape[1] >= self.k:
+                floors[tile.rows] = np.maximum(floors[tile.rows], self._kth_best(tile.cosines))
+            held.append(Matches.of(tile, floors[tile.rows, None], self.min_score))
+            n_held += len(held[-1].rows)
+            if n_held > _TILE_SCORES:
+                held, n_held = [self._best(held, floors, block)], 0
+        return self._best(held, floors, block)
+
+    def _kth_best(self, cosines: np.ndarray) -> np.ndarray:
+        if self.k == 1:
+            return cosines.max(axis=1)
+        return np.partition(cosines, -self.k, axis=1)[:, -self.k]
+
+    def _best(self, held: list[Matches], floors: np.ndarray, block: Block) -> Matches:
+        found = Matches.joined(held)
+        found = found.take(found.scores >= floors[found.rows] - MARGIN)
+        found = found.take(np.lexsort((block.ids[found.targets], -found.scores, found.rows)))
+        return found.take(ranks(found) <= self.k)
+
+
+@dataclass(frozen=True)
+class BestPerTag:
+    """Keeps each probe's best target of every tag, and counts the tag's matching targets."""
+
+    min_score: float
+
+    def reduce(self, tiles: Iterator[Tile], block: Block, n_probes: int) -> Matches:
+        parts = (Matches.of(tile, self.min_score, self.min_score) for tile in tiles)
+        return self._best(Matches.joined([self._best(part, block) for part in parts]), block)
+
+    @staticmethod
+    def _best(found: Matches, block: Block) -> Matches:
+        groups = found.rows * len(block.tag_names) + block.tags[found.targets]
+        order = np.lexsort((block.ids[found.targets], -found.scores, groups))
+        firsts = np.flatnonzero(np.diff(groups[order], prepend=-1))
+        return found.take(order[firsts])._replace(counts=np.add.reduceat(found.counts[order], firsts))
+
+
+@dataclass(frozen=True)
+class Connections:
+    """Keeps just enough pairs to connect what matches, so a dense group gives no square of rows.
+
+    A kept pair is connected through matches but need not be one, and it carries no score.
+    """
+
+    min_score: float
+
+    def reduce(self, tiles: Iterator[Tile], block: Block, n_probes: int) -> Matches:
+        parts = (Matches.of(tile, self.min_score, self.min_score) for tile in tiles)
+        return self._span(Matches.joined([self._span(part, n_probes) for part in parts]), n_probes)
+
+    @staticmethod
+    def _span(found: Matches, n_probes: int) -> Matches:
+        """Tie each group's targets to its first probe, and its other probes to one target."""
+        members, first_probes = stars_of(found.rows, found.targets + n_probes)
+        is_target = members >= n_probes
+        some_target = np.zeros(n_probes, int)
+        some_target[first_probes[is_target]] = members[is_target]
+        rows = np.where(is_target, first_probes, members)
+        targets = np.where(is_target, members, some_target[first_probes]) - n_probes
+        return Matches(rows, targets, np.full(len(rows), np.nan), np.ones_like(rows))
+
+
+Selection = Nearest | BestPerTag | Connections
+
+
+def ranks(found: Matches) -> np.ndarray:
+    """The position of each entry among those of its probe, from 1; entries are sorted by probe."""
+    return np.arange(len(found.rows)) - np.searchsorted(found.rows, found.rows) + 1
