@@ -32,10 +32,9 @@ def assign_clusters(domains: DataFrame, k: int) -> DataFrame:
     )
     if vectors.isEmpty():
         return vectors.withColumn("cluster", F.lit(0))
-    k_means = KMeans(
-        featuresCol="unit", predictionCol="cluster", k=k, seed=_SEED, maxIter=_MAX_ITERATIONS
-    )
-    return k_means.fit(vectors).transform(vectors)
+    # The default block solver fails when there are fewer distinct vectors than clusters.
+    k_means = KMeans(k=k, seed=_SEED, maxIter=_MAX_ITERATIONS, solver="row")
+    return k_means.setFeaturesCol("unit").setPredictionCol("cluster").fit(vectors).transform(vectors)
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

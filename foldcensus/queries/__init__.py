@@ -4,3 +4,29 @@ A query that writes something does so in a fresh folder under ``spark.checkpoint
 in :mod:`foldcensus.plans` to choose the place. A constant ``<NAME>_SQL`` beside a query states its
 result independently in DuckDB's SQL, and the tests hold the two against each other.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package by name."""
+    modules = (import_module(info.name) for info in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        and not name.startswith("_")
+    }
+
+
+def sql_statement(query: Query) -> str | None:
+    """The DuckDB statement that gives the same rows as ``query``, if there is one."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

@@ -139,7 +139,7 @@ class VectorIndex:
         every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
 
         def by_task(rows: DataFrame, lane):
-            laned = attach(rows, lanes, "shard").withColumn("lane", lane)
+            laned = attach(rows, lanes, "shard").withColumn("lane", lane).drop("n_lanes")
             n_tasks = task_count(probes.sparkSession)
             return laned.repartition(n_tasks, "shard", "lane").groupBy("shard", "lane")
 
