@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foldcensus.functions.arrays import bind
 from foldcensus.functions.json_objects import json_members, last_member
-from foldcensus.functions.text import after_lines, decimal_number
+from foldcensus.functions.text import decimal_number, lines
 from foldcensus.functions.values import label
 
 # Where a hit line keeps its confidence and its JSON metadata, and the key that names the family.
@@ -26,11 +26,15 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _RAW_FIELD = rf'\t((?:"{_INSIDE_QUOTES}"?)?+[^\t]*+)'
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 
-# Nearly all metadata is a flat object of unescaped strings that starts with the family.
+# Nearly every line is *plain*: sixteen unquoted fields, an ordinary number as pLDDT, and as
+# metadata a flat object of unescaped strings that starts with the family.
+_PLAIN_FIELD = r'[^\t"]*+\t'
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
-_PLAIN_METADATA = (
-    rf'\A\{{"{FAMILY_KEY}": ?{_PLAIN_STRING}'
-    rf'(?:, ?(?!"{FAMILY_KEY}"){_PLAIN_STRING}: ?{_PLAIN_STRING})*+\}}\z'
+_PLAIN_LINE = (
+    rf"\A{_PLAIN_FIELD * PLDDT_FIELD}[0-9]{{1,3}}+\.?+[0-9]{{0,20}}+\t"
+    rf"{_PLAIN_FIELD * (METADATA_FIELD - PLDDT_FIELD - 1)}"
+    rf'\{{ ?+"{FAMILY_KEY}": ?+{_PLAIN_STRING}'
+    rf'(?:, ?+(?!"{FAMILY_KEY}"){_PLAIN_STRING}: ?+{_PLAIN_STRING})*+ ?+\}}\z'
 )
 
 
@@ -50,55 +54,51 @@ def field(fields: Column, index: int) -> Column:
 
 
 @cache
-def parse_hit_lines(lines: str) -> Column:
-    """``(plddt, cath_id, fault)`` for each line after the header in the array column ``lines``.
+def parse_hit_lines(content: str) -> Column:
+    """``(plddt, cath_id, fault)`` for each line after the header in the text column ``content``.
 
     ``fault`` names the line's first defect and is null for a good line.
     """
-    return F.transform(after_lines(F.col(lines), 1), _parse_line)
+    return F.transform(lines(content, skipped=1), _parse_line)
 
 
 def _parse_line(line: Column) -> Column:
-    def from_fields(fields: Column) -> Column:
-        values = F.struct(
-            decimal_number(field(fields, PLDDT_FIELD)).alias("plddt"),
-            bind(field(fields, METADATA_FIELD), _family).alias("family"),
-        )
-        return bind(
-            values,
-            lambda hit: F.struct(
-                hit["plddt"].alias("plddt"),
-                hit["family"]["cath_id"].alias("cath_id"),
-                F.when(line == "", "blank")
-                .when(F.size(fields) <= METADATA_FIELD, "short")
-                .when(hit["plddt"].isNull(), "bad_plddt")
-                .otherwise(hit["family"]["fault"])
-                .alias("fault"),
-            ),
-        )
-
-    return bind(raw_fields(line), from_fields)
-
-
-def _family(metadata: Column) -> Column:
-    """``(cath_id, fault)`` of a metadata field. Only unusual text goes to the JSON parser."""
-
-    def outcome(cath_id: Column, fault: Column) -> Column:
-        return F.struct(cath_id.alias("cath_id"), fault.cast("string").alias("fault"))
-
-    def from_members(members: Column) -> Column:
-        member = last_member(members, FAMILY_KEY)
-        fault = (
-            F.when(members.isNull(), "bad_metadata")
-            .when(member.isNull(), "no_family")
-            .when(~member["type"].isin("string", "null"), "bad_family")
-        )
-        return outcome(label(member["text"]), fault)
-
-    first_value = F.substring_index(F.substring_index(metadata, '"', 4), '"', -1)
-    return F.when(metadata.rlike(_PLAIN_METADATA), outcome(first_value, F.lit(None))).otherwise(
-        bind(json_members(metadata), from_members)
+    """A plain line is read off by position; only others are split and go to the JSON parser."""
+    plain = _hit(
+        _piece(line, "\t", PLDDT_FIELD).try_cast("double"), _piece(line, '"', 3), F.lit(None)
     )
+    return F.when(line.rlike(_PLAIN_LINE), plain).otherwise(
+        bind(bind(raw_fields(line), _field_values), lambda values: _judge(line, values))
+    )
+
+
+def _piece(line: Column, separator: str, index: int) -> Column:
+    return F.substring_index(F.substring_index(line, separator, index + 1), separator, -1)
+
+
+def _field_values(fields: Column) -> Column:
+    return F.struct(
+        F.size(fields).alias("n_fields"),
+        decimal_number(field(fields, PLDDT_FIELD)).alias("plddt"),
+        json_members(field(fields, METADATA_FIELD)).alias("members"),
+    )
+
+
+def _judge(line: Column, values: Column) -> Column:
+    family = last_member(values["members"], FAMILY_KEY)
+    fault = (
+        F.when(line == "", "blank")
+        .when(values["n_fields"] <= METADATA_FIELD, "short")
+        .when(values["plddt"].isNull(), "bad_plddt")
+        .when(values["members"].isNull(), "bad_metadata")
+        .when(family.isNull(), "no_family")
+        .when(~family["type"].isin("string", "null"), "bad_family")
+    )
+    return _hit(values["plddt"], label(family["text"]), fault)
+
+
+def _hit(plddt: Column, cath_id: Column, fault: Column) -> Column:
+    return F.struct(plddt.alias("plddt"), cath_id.alias("cath_id"), fault.alias("fault"))
 
 
 def format_hit_line(cath_id: Column, **values: Column) -> Column:

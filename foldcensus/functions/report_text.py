@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from foldcensus.functions.arrays import bind
-from foldcensus.functions.text import after_lines, integer, trimmed
+from foldcensus.functions.text import integer, trimmed
 
 # The two lines that open every report; the first takes the structure id and the mean.
 REPORT_HEAD = "#%s Results. mean plddt: %s\ncath_id,count\n"
@@ -29,7 +29,7 @@ def parse_body_lines(lines: str) -> Column:
 
     A line without exactly one comma gives null; one without an integer after it, a null ``count``.
     """
-    return F.transform(after_lines(F.col(lines), HEAD_LINES), _parse_line)
+    return F.transform(F.slice(lines, HEAD_LINES + 1, F.size(lines)), _parse_line)
 
 
 def _parse_line(line: Column) -> Column:

@@ -16,20 +16,28 @@ _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _INTEGER = r"[+-]?[0-9]++"
 
 
-def lines(content: Column | str) -> Column:
-    """The lines of a text. LF, CRLF and CR all end one; null and empty text have none."""
-    text = F.coalesce(content, F.lit(""))
-    for ending in ("\r\n", "\r"):
-        text = F.replace(text, F.lit(ending), F.lit("\n"))
-    return bind(
-        F.split(text, "\n"),
-        lambda parts: F.slice(parts, 1, F.size(parts) - (F.element_at(parts, -1) == "").cast("int")),
-    )
-
-
-def after_lines(all_lines: Column, skipped: int) -> Column:
-    """What follows the first ``skipped`` lines."""
-    return F.slice(all_lines, skipped + 1, F.size(all_lines))
+def lines(content: Column | str, skipped: int = 0) -> Column:
+    """The lines of a text after the first ``skipped``. LF, CRLF and CR all end one.
+
+    A final ending starts no new line, and null and empty text have none.
+    """
+    text, newline = F.coalesce(content, F.lit("")), F.lit("\n")
+    unified = F.replace(F.replace(text, F.lit("\r\n"), newline), F.lit("\r"), newline)
+
+    def wanted(parts: Column) -> Column:
+        n_lines = F.size(parts) - (F.element_at(parts, -1) == "").cast("int")
+        return F.slice(parts, skipped + 1, F.greatest(n_lines - skipped, F.lit(0)))
+
+    return bind(F.split(F.when(text.contains("\r"), unified).otherwise(text), "\n"), wanted)
+
+
+def first_line(content: Column | str) -> Column:
+    return F.substring_index(F.substring_index(content, "\n", 1), "\r", 1)
+
+
+def last_line(content: Column | str) -> Column:
+    """What follows the last line ending."""
+    return F.substring_index(F.substring_index(content, "\n", -1), "\r", -1)
 
 
 def trimmed(text: Column) -> Column:

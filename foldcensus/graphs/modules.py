@@ -21,21 +21,30 @@ _MIN_GAIN = 1e-6
 def find_modules(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     """Each linked ``node`` with its ``module``, which is named after some linked node."""
     arcs, n_arcs, total_weight = save_step(both_ways(links), F.count("*"), F.sum("weight"))
-    membership = arcs.select("node", F.col("node").alias("module")).distinct()
-    while n_arcs:
-        groups = _group_nodes(arcs, total_weight, block_count(n_arcs, block_links))
-        contracted = _between_modules(arcs, groups).toDF("node", "neighbour", "weight")
-        contracted, n_left = save_step(contracted, F.count("*"))
-        if n_left == n_arcs:
-            break
-        membership = membership.join(groups.toDF("module", "merged"), "module").select(
-            "node", F.col("merged").alias("module")
-        )
-        arcs, n_arcs = contracted, n_left
-    return save_step(membership)[0]
+    return save_step(_modules(arcs, n_arcs, total_weight, block_links))[0]
+
+
+def _modules(arcs: DataFrame, n_arcs: int, total_weight: int, block_links: int) -> DataFrame:
+    """Contract the graph level by level; once it fits one block, that block's task finishes it."""
+    n_blocks = block_count(n_arcs, block_links)
+    if n_blocks == 1:
+        schema = arcs.select("node", F.col("node").alias("module")).schema
+        return _by_block(arcs, 1).applyInPandas(_finish_block, schema)
+    groups = _group_nodes(arcs, total_weight, n_blocks)
+    contracted = _between_modules(arcs, groups).toDF(*arcs.columns)
+    contracted, n_left = save_step(contracted, F.count("*"))
+    if n_left == n_arcs:
+        return groups
+    coarser = _modules(contracted, n_left, total_weight, block_links).toDF("module", "merged")
+    return groups.join(coarser, "module").select("node", F.col("merged").alias("module"))
+
+
+def _by_block(arcs: DataFrame, n_blocks: int):
+    return arcs.withColumn("block", block_of("node", n_blocks)).groupBy("block")
 
 
 def _between_modules(arcs: DataFrame, groups: DataFrame) -> DataFrame:
+    groups = groups.select("node", "module")
     return (
         arcs.join(groups, "node")
         .join(groups.toDF("neighbour", "neighbour_module"), "neighbour")
@@ -48,7 +57,8 @@ def _modularity(arcs: DataFrame, groups: DataFrame, total_weight: int) -> float:
     share = F.col("weight") / total_weight
     inside = F.when(F.col("module") == F.col("neighbour_module"), share).otherwise(0)
     excess = (F.sum(inside) - F.sum(share) ** 2).alias("excess")
-    return _between_modules(arcs, groups).groupBy("module").agg(excess).agg(F.sum("excess")).first()[0]
+    by_module = _between_modules(arcs, groups).groupBy("module").agg(excess)
+    return by_module.agg(F.sum("excess")).first()[0]
 
 
 def _group_nodes(arcs: DataFrame, total_weight: int, n_blocks: int) -> DataFrame:
@@ -58,13 +68,12 @@ def _group_nodes(arcs: DataFrame, total_weight: int, n_blocks: int) -> DataFrame
     blocks go only up or only down the module names in one sweep, which rules out swaps, and a
     sweep is kept only if it raises modularity.
     """
-    groups = arcs.groupBy("node", F.col("node").alias("module")).agg(F.sum("weight").alias("strength"))
-    if n_blocks == 1:
-        return _sweep(arcs, groups, total_weight, n_blocks, upwards=False).drop("strength")
-    best, last_gain = _modularity(arcs, groups.drop("strength"), total_weight), -1
+    strength = F.sum("weight").alias("strength")
+    groups = arcs.groupBy("node", F.col("node").alias("module")).agg(strength)
+    best, last_gain = _modularity(arcs, groups, total_weight), -1
     for sweep in count():
         moved = _sweep(arcs, groups, total_weight, n_blocks, upwards=sweep % 2 == 1)
-        quality = _modularity(arcs, moved.drop("strength"), total_weight)
+        quality = _modularity(arcs, moved, total_weight)
         if quality > best + _MIN_GAIN:
             groups, best, last_gain = moved, quality, sweep
         elif sweep - last_gain == 2:
@@ -74,27 +83,37 @@ def _group_nodes(arcs: DataFrame, total_weight: int, n_blocks: int) -> DataFrame
 def _sweep(
     arcs: DataFrame, groups: DataFrame, total_weight: int, n_blocks: int, upwards: bool
 ) -> DataFrame:
-    volumes = groups.groupBy("module").agg(F.sum("strength").alias("volume"))
-    placed = attach(groups, volumes, "module").select("node", "module", "volume")
-
     def move(block: pd.DataFrame) -> pd.DataFrame:
-        return _move_nodes(block, total_weight, upwards)
-
-    return save_step(
-        arcs.join(placed, "node")
-        .join(placed.toDF("neighbour", "neighbour_module", "neighbour_volume"), "neighbour")
-        .withColumn("block", block_of("node", n_blocks))
-        .groupBy("block")
-        .applyInPandas(move, groups.schema)
-    )[0]
-
-
-def _move_nodes(block: pd.DataFrame, total_weight: int, upwards: bool) -> pd.DataFrame:
-    """Move the nodes of one block, one at a time, until none gains from moving."""
-    module, volume, ties = {}, {}, {}
-    for arc in block.itertuples():
-        module[arc.node], module[arc.neighbour] = arc.module, arc.neighbour_module
-        volume[arc.module], volume[arc.neighbour_module] = arc.volume, arc.neighbour_volume
+        module, volume = {}, {}
+        for arc in block.itertuples():
+            module[arc.node], module[arc.neighbour] = arc.module, arc.neighbour_module
+            volume[arc.module], volume[arc.neighbour_module] = arc.volume, arc.neighbour_volume
+        return _move_nodes(block, module, volume, total_weight, upwards)
+
+    volumes = groups.groupBy("module").agg(F.sum("strength").alias("volume"))
+    own = attach(groups, volumes, "module").select("node", "module", "volume")
+    others = own.toDF("neighbour", "neighbour_module", "neighbour_volume")
+    placed = arcs.join(own, "node").join(others, "neighbour")
+    return save_step(_by_block(placed, n_blocks).applyInPandas(move, groups.schema))[0]
+
+
+def _finish_block(arcs: pd.DataFrame) -> pd.DataFrame:
+    volume = arcs.groupby("node")["weight"].sum().to_dict()
+    module = {node: node for node in volume}
+    groups = _move_nodes(arcs, module, volume, sum(volume.values()))[["node", "module"]]
+    if groups["module"].is_unique:
+        return groups
+    ends = [arcs["node"].map(module), arcs["neighbour"].map(module)]
+    coarser = _finish_block(arcs["weight"].groupby(ends).sum().reset_index())
+    return groups.assign(module=groups["module"].map(coarser.set_index("node")["module"]))
+
+
+def _move_nodes(
+    arcs: pd.DataFrame, module: dict, volume: dict, total_weight: int, upwards: bool = False
+) -> pd.DataFrame:
+    """Move the nodes of one block until none gains, updating ``module`` and the modules' ``volume``."""
+    ties = {}
+    for arc in arcs.itertuples():
         ties.setdefault(arc.node, {})[arc.neighbour] = arc.weight
     strength = {node: sum(ties[node].values()) for node in sorted(ties)}
 
@@ -109,13 +128,12 @@ def _move_nodes(block: pd.DataFrame, total_weight: int, upwards: bool) -> pd.Dat
                     if neighbour in ties or (module[neighbour] > home) == upwards:
                         choices.add(module[neighbour])
             volume[home] -= own_strength
-            module[node] = max(
-                [home, *sorted(choices)],
-                key=lambda choice: pull[choice] * total_weight - own_strength * volume[choice],
-            )
+            gains = {
+                choice: pull[choice] * total_weight - own_strength * volume[choice]
+                for choice in (home, *sorted(choices))
+            }
+            module[node] = max(gains, key=gains.get)
             volume[module[node]] += own_strength
             moved |= module[node] != home
-    return pd.DataFrame(
-        [(node, module[node], own_strength) for node, own_strength in strength.items()],
-        columns=["node", "module", "strength"],
-    )
+    rows = [(node, module[node], own_strength) for node, own_strength in strength.items()]
+    return pd.DataFrame(rows, columns=["node", "module", "strength"])

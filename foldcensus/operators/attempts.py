@@ -72,8 +72,7 @@ def retry_queue(structure_ids: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def failure_causes(attempts: DataFrame) -> DataFrame:
     """Failures grouped by exit code and last error line, with the numbers in it masked."""
-    message = text.trimmed(F.coalesce("stderr", F.lit("")))
-    last_line = F.substring_index(F.substring_index(message, "\n", -1), "\r", -1)
+    last_line = text.last_line(text.trimmed(F.coalesce("stderr", F.lit(""))))
     return (
         attempts.where(failed())
         .groupBy(

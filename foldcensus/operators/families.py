@@ -4,10 +4,13 @@ Every operator starts by summing hits to one row per organism and family, or per
 family. Windows over an organism or a family run on those sums only.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldcensus.functions import hypergeometric
+from foldcensus.functions.arrays import evaluated_once
 from foldcensus.functions.values import CATH_LEVELS, cath_node, is_family_code
 from foldcensus.operators.skew import attach, ordered_slices, running_min, running_sum
 from foldcensus.schemas import STRUCTURE
@@ -19,14 +22,25 @@ _SMALLEST_P_VALUE = 1e-300
 _SKETCH_BITS = 14
 
 
-def classified(hits: DataFrame) -> DataFrame:
-    """The hits whose label is a family code."""
-    return hits.where(is_family_code())
+def classified(rows: DataFrame) -> DataFrame:
+    """The rows whose label is a family code."""
+    return rows.where(is_family_code())
+
+
+def by_family(hits: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """``measures`` of the classified hits for each of ``keys`` and ``cath_id``.
+
+    Nearly all labels are family codes, and testing one costs as much as aggregating its row. The
+    test is therefore kept above the aggregation, where it runs once per group.
+    """
+    groups = hits.groupBy(*keys, "cath_id").agg(*measures)
+    tested = groups.withColumn("is_family", evaluated_once(is_family_code()))
+    return tested.where("is_family").drop("is_family")
 
 
 def profiles(hits: DataFrame) -> DataFrame:
     """``n_hits`` for each organism and family code."""
-    return classified(hits).groupBy("organism", "cath_id").agg(F.count("*").alias("n_hits"))
+    return by_family(hits, ["organism"], F.count("*").alias("n_hits"))
 
 
 def family_sets(hits: DataFrame) -> DataFrame:
@@ -80,9 +94,7 @@ def hierarchy_rollup(hits: DataFrame) -> DataFrame:
         for level in CATH_LEVELS
     )
     return (
-        classified(hits)
-        .groupBy(*STRUCTURE, "cath_id")
-        .count()
+        by_family(hits, STRUCTURE, F.count("*").alias("count"))
         .withColumn("previous", previous)
         .groupBy("organism", "cath_id")
         .agg(F.sum("count").alias("n_hits"), F.array(*first_under_node).alias("credited"))
@@ -99,11 +111,7 @@ def hierarchy_rollup(hits: DataFrame) -> DataFrame:
 def reach_sketches(hits: DataFrame) -> DataFrame:
     """Each family's hit count and a fixed-size HyperLogLog sketch of its ``structures``."""
     sketch = F.hll_sketch_agg(F.xxhash64(*STRUCTURE), _SKETCH_BITS)
-    return (
-        classified(hits)
-        .groupBy("cath_id")
-        .agg(F.count("*").alias("n_hits"), sketch.alias("structures"))
-    )
+    return by_family(hits, [], F.count("*").alias("n_hits"), sketch.alias("structures"))
 
 
 def estimated_reach(sketches: DataFrame) -> DataFrame:
@@ -122,9 +130,9 @@ def compare_organisms(hits: DataFrame, first: str, second: str) -> DataFrame:
     """The families of two organisms side by side, as ``first_*`` and ``second_*`` columns."""
     organism = F.col("organism")
     counts = checkpoint(
-        classified(hits.where(organism.isin(first, second)))
-        .groupBy("cath_id")
-        .agg(
+        by_family(
+            hits.where(organism.isin(first, second)),
+            [],
             F.count_if(organism == first).alias("first_count"),
             F.count_if(organism == second).alias("second_count"),
         )

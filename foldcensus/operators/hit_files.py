@@ -30,25 +30,20 @@ def parse_content(rows: DataFrame) -> DataFrame:
 
     ``status`` is 'empty' without a hit line, 'malformed' if any hit line is bad, and else 'ok'.
     """
-    lines, hits = F.col("lines"), F.col("hits")
-    n_good = leading_run(F.transform(hits, lambda hit: hit["fault"].isNull())).cast("int")
-    first_fault = F.get(hits, n_good)["fault"]
-    return (
-        rows.withColumn("lines", evaluated_once(text.lines("content")))
-        .withColumns({"header": F.get(lines, 0), "n_lines": F.size(lines).cast("long")})
-        .withColumn("hits", evaluated_once(hit_lines.parse_hit_lines("lines")))
-        .withColumns(
-            {
-                "status": F.when(F.size(hits) == 0, "empty")
-                .when(first_fault.isNotNull(), "malformed")
-                .otherwise("ok"),
-                "error": F.when(F.size(hits) == 0, "no hit lines").otherwise(
-                    F.concat(F.lit("line "), n_good + 2, F.lit(": "), first_fault)
-                ),
-            }
-        )
-        .drop("content", "lines")
-    )
+    has_text, n_hits = F.octet_length("content") > 0, F.size("hits")
+    faults = F.col("hits.fault")
+    bad_line_no = leading_run(F.transform(faults, lambda fault: fault.isNull())) + 2
+    first_fault = F.get(F.array_compact(faults), 0)
+    is_malformed = F.array_max(faults).isNotNull()
+    error = F.concat(F.lit("line "), bad_line_no, F.lit(": "), first_fault)
+    verdict = {
+        "header": F.when(has_text, text.first_line("content")),
+        "n_lines": F.when(has_text, n_hits + 1).otherwise(0).cast("long"),
+        "status": F.when(n_hits == 0, "empty").when(is_malformed, "malformed").otherwise("ok"),
+        "error": F.when(n_hits == 0, "no hit lines").when(is_malformed, error),
+    }
+    parsed = rows.withColumn("hits", evaluated_once(hit_lines.parse_hit_lines("content")))
+    return parsed.withColumns(verdict).drop("content")
 
 
 def parse(files: DataFrame) -> DataFrame:
@@ -107,7 +102,7 @@ def typed_hits(parsed: DataFrame, *carried: str) -> DataFrame:
 def bad_lines(files: DataFrame) -> DataFrame:
     """Every hit line that gets its file rejected, with the number of good lines lost with it."""
     judged = F.transform(
-        hit_lines.parse_hit_lines("lines"),
+        "hits",
         lambda hit, index: F.struct(
             (index + 2).cast("long").alias("line_no"),
             hit["fault"].alias("reason"),
@@ -115,10 +110,11 @@ def bad_lines(files: DataFrame) -> DataFrame:
         ),
     )
     return (
-        identify(files)
-        .withColumn("lines", evaluated_once(text.lines("content")))
+        parse(files.withColumn("text", F.col("content")))
+        .where(F.col("status") == "malformed")
+        .withColumn("lines", evaluated_once(text.lines("text")))
         .withColumn("bad", evaluated_once(F.filter(judged, lambda row: row["reason"].isNotNull())))
-        .withColumn("n_good_lines", (F.size("lines") - 1 - F.size("bad")).cast("long"))
+        .withColumn("n_good_lines", (F.size("hits") - F.size("bad")).cast("long"))
         .select("organism", "file_name", F.inline("bad"), "n_good_lines")
     )
 

@@ -13,7 +13,16 @@ from foldcensus.functions.values import (
     present,
     utc_date,
 )
-from foldcensus.schemas import STRUCTURE
+from foldcensus.schemas import HIT, STRUCTURE
+
+
+def without_copies(hits: DataFrame) -> DataFrame:
+    """Each hit once.
+
+    Copies are equal in all columns. Making the label part of the key therefore changes nothing,
+    except that only fixed-width columns remain to be carried and Spark can hash instead of sort.
+    """
+    return hits.dropDuplicates([*HIT, "cath_id"])
 
 
 def quality(hits: DataFrame, library: DataFrame, organisms: DataFrame) -> DataFrame:

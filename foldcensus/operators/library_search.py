@@ -7,9 +7,9 @@ from foldcensus.functions.values import label, present
 from foldcensus.operators.families import classified
 from foldcensus.operators.skew import attach
 from foldcensus.schemas import STRUCTURE
+from foldcensus.vectors.blocks import SCORE_DECIMALS
 from foldcensus.vectors.embeddings import is_usable, unit_vector, usable
 from foldcensus.vectors.index import VectorIndex
-from foldcensus.vectors.scoring import SCORE_DECIMALS
 
 
 def library_index(library: DataFrame) -> VectorIndex:
@@ -38,18 +38,17 @@ def nearest_domains(
 
 def match_outcomes(domains: DataFrame, index: VectorIndex, min_score: float) -> DataFrame:
     """Every domain as 'matched', with its best match, or else as 'unmatched' or 'unusable'."""
-    best = index.nearest(usable(domains).select("domain_id", "embedding"), min_score=min_score)
-    best = best.select("domain_id", "target_id", label("tag").alias("cath_id"), "score")
-    status = (
-        F.when(F.col("score").isNotNull(), "matched")
-        .when(F.col("is_usable"), "unmatched")
-        .otherwise("unusable")
-    )
-    return (
-        domains.select("domain_id", is_usable().alias("is_usable"))
-        .join(best, "domain_id", "left")
-        .select("domain_id", status.alias("status"), "target_id", "cath_id", "score")
+    best = index.best(usable(domains).select("domain_id", "embedding"), min_score)
+    is_match = F.col("score").isNotNull()
+    searched = best.select(
+        "domain_id",
+        F.when(is_match, "matched").otherwise("unmatched").alias("status"),
+        "target_id",
+        F.when(is_match, label("tag")).alias("cath_id"),
+        "score",
     )
+    left_out = domains.where(~is_usable()).select("domain_id", F.lit("unusable").alias("status"))
+    return searched.unionByName(left_out, allowMissingColumns=True)
 
 
 def candidate_families(domains: DataFrame, library: DataFrame, min_score: float) -> DataFrame:
@@ -67,11 +66,8 @@ def candidate_families(domains: DataFrame, library: DataFrame, min_score: float)
 
 def unmatched_domains(domains: DataFrame, library: DataFrame, min_score: float) -> DataFrame:
     """The usable domains whose best ``target_id`` and ``score``, if any, miss ``min_score``."""
-    index = library_index(library)
-    if index.is_empty:
-        nothing = {"target_id": F.lit(None).cast("long"), "score": F.lit(None).cast("double")}
-        return usable(domains).drop("embedding").withColumns(nothing)
-    return index.nearest(usable(domains)).where(F.col("score") < min_score).drop("tag", "rank")
+    best = library_index(library).best(usable(domains)).drop("tag")
+    return best.where(F.col("score").isNull() | (F.col("score") < min_score))
 
 
 def novel_domains(

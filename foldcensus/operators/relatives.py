@@ -1,6 +1,6 @@
 """Comparing query domains with each other, where both sides of the search grow with the data.
 
-Equal vectors always get equal scores, so each set of copies is searched, and searched for, once.
+Equal vectors always get equal scores, so a set of copies takes part in a search only once.
 """
 
 from functools import reduce
@@ -15,62 +15,74 @@ from foldcensus.operators.library_search import library_index, unmatched_domains
 from foldcensus.operators.skew import attach
 from foldcensus.session import checkpoint, save_step, task_count
 from foldcensus.vectors.embeddings import usable
-from foldcensus.vectors.index import Limits, VectorIndex
+from foldcensus.vectors.index import DEFAULT_LIMITS, Limits, VectorIndex
 
 
-def _first_copies(domains: DataFrame, *carried: str) -> DataFrame:
-    """For each distinct vector, the domain with the smallest id."""
-    first = F.min(F.struct("domain_id", *carried)).alias("first")
-    return domains.groupBy("embedding").agg(first).select("first.*", "embedding")
+def _first_copies(domains: DataFrame, *keys: str) -> DataFrame:
+    """Each distinct vector, within ``keys``, with its smallest ``domain_id`` and ``n_copies``."""
+    return domains.groupBy("embedding", *keys).agg(
+        F.min("domain_id").alias("domain_id"), F.count("*").alias("n_copies")
+    )
+
 
+def _later_copies(domains: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The ``domain_id`` of each domain that :func:`_first_copies` left out, with its ``first_id``."""
+    copied = firsts.where(F.col("n_copies") > 1).withColumnRenamed("domain_id", "first_id")
+    copies = domains.join(copied, "embedding").where(F.col("domain_id") != F.col("first_id"))
+    return copies.select("domain_id", "first_id")
 
-def _index(domains: DataFrame, tag: str, limits: Limits) -> VectorIndex:
-    return VectorIndex(domains.withColumns({"target_id": F.col("domain_id"), "tag": F.col(tag)}), limits)
 
+def _as_targets(domains: DataFrame, limits: Limits, tag: str = "domain_id") -> VectorIndex:
+    columns = {"target_id": F.col("domain_id"), "tag": F.col(tag)}
+    return VectorIndex(domains.withColumns(columns), limits)
 
-def _spread(probes: DataFrame) -> DataFrame:
+
+def _as_probes(domains: DataFrame) -> DataFrame:
     """Searching costs far more than its input's size suggests, so keep it on all cores."""
-    return probes.repartition(task_count(probes.sparkSession), "domain_id")
+    probes = domains.select("domain_id", "embedding")
+    return probes.repartition(task_count(domains.sparkSession), "domain_id")
 
 
 def reciprocal_best_matches(
-    domains: DataFrame, first: str, second: str, limits: Limits = Limits()
+    domains: DataFrame, first: str, second: str, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The pairs of domains from two organisms that are each other's closest match.
 
     Only domains that someone chose are searched in the opposite direction.
     """
-    ours, theirs = (
-        checkpoint(_first_copies(usable(domains.where(F.col("organism") == name)), "structure_id"))
-        for name in (first, second)
-    )
-    forward = checkpoint(
-        _index(theirs, "structure_id", limits)
-        .nearest(_spread(ours))
-        .select(
-            F.col("domain_id").alias("first_domain_id"),
-            F.col("target_id").alias("second_domain_id"),
-            F.col("structure_id").alias("first_structure_id"),
-            F.col("tag").alias("second_structure_id"),
-            "score",
-        )
-    )
-    chosen = theirs.join(forward, F.col("domain_id") == F.col("second_domain_id"), "left_semi")
-    backward = _index(ours, "structure_id", limits).nearest(_spread(chosen))
+    domains = domains.where(F.col("organism").isin(first, second))
+    distinct = checkpoint(_first_copies(usable(domains), "organism"))
+    ours, theirs = (distinct.where(F.col("organism") == name) for name in (first, second))
     pair = ["first_domain_id", "second_domain_id"]
-    return forward.join(backward.select("target_id", "domain_id").toDF(*pair), pair, "left_semi")
+
+    forward = _as_targets(theirs, limits).nearest(_as_probes(ours))
+    forward = checkpoint(forward.select("domain_id", "target_id", "score").toDF(*pair, "score"))
+    chosen = theirs.join(forward, F.col("domain_id") == F.col("second_domain_id"), "left_semi")
+    backward = _as_targets(ours, limits).nearest(_as_probes(chosen))
+
+    structures = domains.select("domain_id", "structure_id")
+    return (
+        forward.join(backward.select("target_id", "domain_id").toDF(*pair), pair, "left_semi")
+        .join(structures.toDF("first_domain_id", "first_structure_id"), "first_domain_id")
+        .join(structures.toDF("second_domain_id", "second_structure_id"), "second_domain_id")
+        .select(*pair, "first_structure_id", "second_structure_id", "score")
+    )
 
 
 def cross_organism_matches(
-    domains: DataFrame, min_score: float, recall: float | None, limits: Limits = Limits()
+    domains: DataFrame, min_score: float, recall: float | None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Each domain's closest relative in another organism, if one reaches ``min_score``."""
     probes = usable(domains).select("domain_id", "organism", "embedding")
-    # Whatever a probe's organism, one of these two copies of a vector is foreign to it if any is.
-    copy = F.struct("organism", "domain_id")
-    two_copies = F.array_distinct(F.array(F.min(copy), F.max(copy))).alias("copies")
-    targets = probes.groupBy("embedding").agg(two_copies).select(F.inline("copies"), "embedding")
-    index = _index(checkpoint(targets), "organism", limits)
+    # Of two copies from different organisms, at least one is foreign to any probe.
+    copy = F.struct("domain_id", "organism")
+    targets = (
+        _first_copies(probes, "organism")
+        .groupBy(F.xxhash64("embedding"), "embedding")
+        .agg(F.array_distinct(F.array(F.min(copy), F.max(copy))).alias("copies"))
+        .select(F.inline("copies"), "embedding")
+    )
+    index = _as_targets(checkpoint(targets), limits, tag="organism")
     return index.nearest(probes, 1, min_score, avoid="organism", recall=recall).select(
         "domain_id",
         F.col("target_id").alias("match_domain_id"),
@@ -84,19 +96,21 @@ def novel_clusters(
     library: DataFrame,
     min_library_score: float,
     min_link_score: float,
-    limits: Limits = Limits(),
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Single-linkage clusters of the domains that match nothing in the library."""
-    probes = domains.select("domain_id", "organism", F.col("embedding").alias("vector"), "embedding")
-    unmatched = checkpoint(
-        unmatched_domains(probes, library, min_library_score).select(
-            "domain_id", "organism", F.col("vector").alias("embedding")
-        )
+    probes = domains.select("domain_id", "organism", "embedding")
+    unmatched = unmatched_domains(_keeping_vector(probes), library, min_library_score)
+    unmatched = checkpoint(_with_kept_vector(unmatched).select(probes.columns))
+    distinct = checkpoint(_first_copies(unmatched))
+    links = _as_targets(distinct, limits).connections(_as_probes(distinct), min_link_score)
+    links = links.union(_later_copies(unmatched, distinct)).toDF("node", "neighbour")
+
+    members = (
+        unmatched.drop("embedding")
+        .join(connected_components(links).toDF("domain_id", "cluster_id"), "domain_id", "left")
+        .withColumn("cluster_id", F.coalesce("cluster_id", "domain_id"))
     )
-    links = _index(_first_copies(unmatched), "domain_id", limits).connections(unmatched, min_link_score)
-    clusters = connected_components(links.toDF("node", "neighbour")).toDF("domain_id", "cluster_id")
-    members = unmatched.drop("embedding").join(clusters, "domain_id", "left")
-    members = members.withColumn("cluster_id", F.coalesce("cluster_id", "domain_id"))
     sizes = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), F.count_distinct("organism").alias("n_organisms")
     )
@@ -108,28 +122,38 @@ def transitive_labels(
     library: DataFrame,
     min_library_score: float,
     min_link_score: float,
-    limits: Limits = Limits(),
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Families from the library, passed on from labelled domains to similar unlabelled ones.
 
     A domain that is still unlabelled has already failed against all older labels, so each pass
     searches only the domains labelled by the pass before it.
     """
-    waiting = usable(domains).select("domain_id", "embedding")
+    domains = usable(domains).select("domain_id", "embedding")
+    distinct = checkpoint(_first_copies(domains))
     index, min_score = library_index(classified(library)), min_library_score
-    is_labelled = F.col("cath_id").isNotNull()
-    results = []
+    waiting, labelled = distinct, []
     for pass_no in count():
-        found = index.nearest(waiting, min_score=min_score).select(
-            "domain_id",
-            F.col("tag").alias("cath_id"),
-            F.lit(pass_no).cast("long").alias("round_no"),
-            "score",
-        )
-        searched, n_labelled = save_step(waiting.join(found, "domain_id", "left"), F.count("cath_id"))
+        found = index.best(_keeping_vector(_as_probes(waiting)), min_score)
+        this_pass = F.when(F.col("tag").isNotNull(), pass_no).cast("long").alias("round_no")
+        found = _with_kept_vector(found).select(*domains.columns, "tag", this_pass, "score")
+        found, n_labelled = save_step(found, F.count("tag"))
+        waiting = found.where(F.col("tag").isNull())
         if not n_labelled:
-            return reduce(DataFrame.union, results, searched).drop("embedding")
-        results.append(searched.where(is_labelled))
-        waiting = _spread(searched.where(~is_labelled).select(waiting.columns))
-        index = _index(_first_copies(results[-1], "cath_id"), "cath_id", limits)
-        min_score = min_link_score
+            break
+        labelled.append(found.where(F.col("tag").isNotNull()))
+        index, min_score = _as_targets(labelled[-1], limits, tag="tag"), min_link_score
+
+    labels = reduce(DataFrame.union, labelled, waiting).drop("embedding")
+    copies = _later_copies(domains, distinct)
+    inherited = copies.join(labels.withColumnRenamed("domain_id", "first_id"), "first_id")
+    return labels.union(inherited.select(labels.columns)).withColumnRenamed("tag", "cath_id")
+
+
+def _keeping_vector(probes: DataFrame) -> DataFrame:
+    """A search drops the ``embedding`` of its probes; this carries a copy through it."""
+    return probes.withColumn("kept_vector", F.col("embedding"))
+
+
+def _with_kept_vector(found: DataFrame) -> DataFrame:
+    return found.withColumnRenamed("kept_vector", "embedding")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from foldcensus import filesystem
 from foldcensus.operators import hit_files, reports
+from foldcensus.operators.hit_store import without_copies
 from foldcensus.operators.skew import attach
-from foldcensus.schemas import FILES, HIT, STORED_HITS, STRUCTURE
+from foldcensus.schemas import FILES, STORED_HITS, STRUCTURE
 from foldcensus.session import save_step
 from foldcensus.sinks.named_files import report_files
 from foldcensus.sinks.tables import VersionedTable, save_table
@@ -97,5 +98,5 @@ def upsert_reports(store: VersionedTable, search_output: DataFrame) -> DataFrame
 def compact_hits(store: VersionedTable, hits: DataFrame | None = None) -> DataFrame:
     """Rewrite the store with each hit once, and return it. ``hits`` defaults to its own rows."""
     hits = store.latest_per_organism() if hits is None else hits
-    store.commit(hits.dropDuplicates(HIT), "compaction")
+    store.commit(without_copies(hits), "compaction")
     return store.latest_per_organism()

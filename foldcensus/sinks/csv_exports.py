@@ -7,6 +7,7 @@ from foldcensus import filesystem
 from foldcensus.filesystem import Folder
 from foldcensus.functions.text import csv_line
 from foldcensus.sinks.named_files import write_lines
+from foldcensus.sinks.tables import write_rows
 
 # Names and headers of the exported files, as downstream tools expect them.
 COLLATED_FOLDER = "collated"
@@ -17,6 +18,7 @@ STATISTICS_FILE = "plDDT_means.csv"
 STATISTICS_HEADER = "organism,mean plddt,plddt std\r\n"
 
 _DIALECT = {
+    "format": "csv",
     "header": True,
     "lineSep": "\r\n",
     "escape": '"',
@@ -31,10 +33,13 @@ def write_collated(collated: DataFrame, output_dir: str) -> None:
 
     This export grows with the data, so a large organism gets several part files.
     """
-    rows = collated.select("organism", *COLLATED_COLUMNS).hint("rebalance", "organism")
-    writer = rows.write.partitionBy("organism").options(**_DIALECT)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").csv(
-        filesystem.join(output_dir, COLLATED_FOLDER)
+    write_rows(
+        collated.select("organism", *COLLATED_COLUMNS),
+        filesystem.join(output_dir, COLLATED_FOLDER),
+        by_organism=True,
+        mode="overwrite",
+        partitionOverwriteMode="dynamic",
+        **_DIALECT,
     )
 
 

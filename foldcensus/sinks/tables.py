@@ -1,18 +1,31 @@
 """Parquet outputs: plain tables that a job can recompute, and stores that must survive a stop."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldcensus import filesystem
 from foldcensus.filesystem import Folder
+from foldcensus.session import default_settings
+
+# Writing by organism costs per file, not per byte, so even little data is worth several tasks.
+_MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
-def _writer(rows: DataFrame, by_organism: bool) -> DataFrameWriter:
-    """Rebalancing gives a small organism one file and splits a large one over many tasks."""
-    if by_organism:
-        return rows.hint("rebalance", "organism").write.partitionBy("organism")
-    return rows.write
+def write_rows(rows: DataFrame, location: str, by_organism: bool, **options) -> None:
+    """Save ``rows``, as Parquet unless ``options`` name another format.
+
+    When dividing by organism, rebalancing gives a small one a single file and splits a large one
+    over as many tasks as its size calls for.
+    """
+    options = {"format": "parquet"} | options
+    if not by_organism:
+        rows.write.save(location, **options)
+        return
+    with default_settings(rows.sparkSession, _MANY_FILES):
+        rows.hint("rebalance", "organism").write.save(location, partitionBy="organism", **options)
 
 
 def _with_columns_of(stored: DataFrame, schema: StructType, *extra: str) -> DataFrame:
@@ -24,7 +37,7 @@ def _with_columns_of(stored: DataFrame, schema: StructType, *extra: str) -> Data
 def save_table(rows: DataFrame, output_dir: str, name: str, by_organism: bool = False) -> DataFrame:
     """Write the table ``<output_dir>/<name>`` in place of an older one, and return it as stored."""
     location = filesystem.join(output_dir, name)
-    _writer(rows, by_organism).mode("overwrite").parquet(location)
+    write_rows(rows, location, by_organism, mode="overwrite")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(location)
     return _with_columns_of(stored, rows.schema) if by_organism else stored
 
@@ -61,16 +74,17 @@ class VersionedTable:
         folders = Folder(self._location).subfolders()
         taken = [int(name.partition("=")[2]) for name in folders if name.startswith("version=")]
         version = max(taken, default=0) + 1
-        _writer(rows.select(*self._schema.names), self._by_organism).parquet(self._folder(version))
+        write_rows(rows.select(*self._schema.names), self._folder(version), self._by_organism)
         self._markers.write(f"{version}-{label}")
 
     def latest(self) -> DataFrame:
         """The newest version, for a table whose versions each hold all of it."""
         return self._read(self._folders()[-1:]).drop("version")
 
-    def appended(self) -> DataFrame:
-        """The rows of all versions, for a table whose versions each add to it."""
-        return self._read(self._folders()).drop("version")
+    def appended(self, wanted: Callable[[str], bool] = lambda label: True) -> DataFrame:
+        """The rows of all versions with a ``wanted`` label, where each version adds to the rest."""
+        folders = [self._folder(version) for version, label in self._commits() if wanted(label)]
+        return self._read(folders).drop("version")
 
     def latest_per_key(self, *keys: str) -> DataFrame:
         """The newest row of each key, for a table whose versions hold the rows that changed."""

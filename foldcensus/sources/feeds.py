@@ -1,6 +1,7 @@
 """Streams of the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldcensus.schemas import TABLES
 from foldcensus.session import work_folder
@@ -27,12 +28,12 @@ def read_feed(spark: SparkSession, feed_dir: str, table: str, files_per_batch: i
 def replay(spark: SparkSession, data_dir: str, table: str, n_batches: int = 3) -> DataFrame:
     """Stream the unchanged rows of a stored table in ``n_batches``, roughly as they arrived.
 
-    This is how a streaming job is backfilled. Each batch has as many files as it takes to keep
-    them near the size of a scan's split.
+    This is how a streaming job is backfilled. Each batch is as parallel as a scan of the table.
     """
     rows = read_table(spark, data_dir, table)
-    files_per_batch = max(1, rows.rdd.getNumPartitions() // n_batches)
+    files_per_batch = max(1, rows.rdd.getNumPartitions())
+    # The hash spreads rows that all arrived at the same moment.
+    order = ARRIVAL_TIMES[table], F.xxhash64(*rows.columns[:3])
     feed_dir = work_folder(spark, f"{table}-feed")
-    deliveries = rows.repartitionByRange(n_batches * files_per_batch, ARRIVAL_TIMES[table], *rows.columns[:3])
-    deliveries.write.parquet(feed_dir)
+    rows.repartitionByRange(n_batches * files_per_batch, *order).write.parquet(feed_dir)
     return read_feed(spark, feed_dir, table, files_per_batch)

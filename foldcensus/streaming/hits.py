@@ -1,12 +1,12 @@
 """Loading a feed of hits, and labelling a feed of domains."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from foldcensus.functions.values import MICROS_PER_DAY, utc_date
 from foldcensus.operators import library_search
+from foldcensus.operators.hit_store import without_copies
 from foldcensus.schemas import HIT, STORED_HITS
 from foldcensus.streaming.job import StreamingJob, commit_once
+from foldcensus.streaming.log import TimedLog, hours_of
 
 _MATCHES = "domain_id BIGINT, status STRING, target_id BIGINT, cath_id STRING, score DOUBLE"
 
@@ -15,39 +15,28 @@ class HitIngest(StreamingJob):
     """Appends to the table ``hits`` each hit that it does not hold yet.
 
     A copy may come at any distance in time, so stream state would have to hold every key forever.
-    The table itself is asked instead. Copies share their search time, so only the keys of the days
-    in the batch are read.
+    The table itself is asked instead. Copies share their ``loaded_at``, so only the keys of the
+    hours that occur in the batch are read.
     """
 
     def __init__(self, hits: DataFrame, output_dir: str):
         super().__init__(hits, output_dir)
-        self.hits = self._table("hits", STORED_HITS, by_organism=True)
+        self._hits = TimedLog(self._table("hits", STORED_HITS, by_organism=True), "loaded_at")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        known = self.hits.appended().where(_on_search_days_of(batch))
-        commit_once(self.hits, batch.dropDuplicates(HIT).join(known, HIT, "left_anti"), label)
+        hours = hours_of(batch, "loaded_at")
+        new_hits = without_copies(batch).join(self._hits.during(hours), HIT, "left_anti")
+        self._hits.append(new_hits, hours, label)
 
     def result(self) -> DataFrame:
-        return self.hits.appended()
-
-
-def _on_search_days_of(hits: DataFrame) -> Column:
-    """Time ranges that cover the hits' search days, in a form that Parquet statistics can prune."""
-    days = {day for (day,) in hits.select(F.unix_date(utc_date("searched_at"))).distinct().collect()}
-    starts = sorted(day for day in days if day - 1 not in days)
-    ends = sorted(day + 1 for day in days if day + 1 not in days)
-    searched_at, condition = F.col("searched_at"), F.lit(False)
-    for bounds in zip(starts, ends):
-        start, end = (F.timestamp_micros(F.lit(day * MICROS_PER_DAY)) for day in bounds)
-        condition |= (searched_at >= start) & (searched_at < end)
-    return condition
+        return self._hits.table.appended()
 
 
 class DomainLabeller(StreamingJob):
     """Appends each arriving domain's best match in a fixed library to the table ``matches``."""
 
     def __init__(self, domains: DataFrame, library: DataFrame, min_score: float, output_dir: str):
-        super().__init__(domains, output_dir)
+        super().__init__(domains.select("domain_id", "embedding"), output_dir)
         self._index = library_search.library_index(library)
         self._min_score = min_score
         self.matches = self._table("matches", _MATCHES)

@@ -7,8 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from foldcensus import filesystem
+from foldcensus.session import default_settings
 from foldcensus.sinks.tables import VersionedTable
 
+# State that no watermark trims must not live on the heap, nor be uploaded whole with each batch.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamingJob(ABC):
     """Stores the batches of ``stream`` under ``output_dir``; the same folder resumes the job."""
@@ -29,13 +38,14 @@ class StreamingJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start with a Spark trigger such as ``processingTime="10 minutes"``."""
-        return (
+        writer = (
             self._stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", filesystem.join(self._output_dir, "_checkpoint"))
             .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
             .trigger(**trigger)
-            .start()
         )
+        with default_settings(self._stream.sparkSession, _STATE_ON_DISK):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process everything delivered so far, stop, and return the result."""

@@ -1,5 +1,6 @@
 """Watching a running search: its hourly progress, and the structures it has left unanswered."""
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from foldcensus.operators import attempts, hit_files, structures
 from foldcensus.schemas import STRUCTURE
 from foldcensus.streaming.job import StreamingJob, commit_once
+from foldcensus.streaming.log import TimedLog, hours_of
 
 
 class SearchProgress(StreamingJob):
@@ -48,18 +50,22 @@ class OverdueStructures(StreamingJob):
         )
         super().__init__(questions.unionByName(answers, allowMissingColumns=True), output_dir)
         self.unanswered = self._table("unanswered", questions.schema)
-        self.answers = self._table("answers", answers.schema)
+        self._answers = TimedLog(self._table("answers", answers.schema), "answered_at")
+        self._hours_of_patience = math.ceil(patience / timedelta(hours=1))
 
     def store(self, batch: DataFrame, label: str) -> None:
         is_answer = F.col("answered_at").isNotNull()
-        commit_once(self.answers, batch.where(is_answer), label)
-        # Answers from before the batch's earliest time were already held against the older files.
-        (since,) = batch.agg(F.min(F.unix_micros(F.coalesce("modified_at", "answered_at")))).first()
-        answers = self.answers.appended().where(F.col("answered_at") >= F.timestamp_micros(F.lit(since)))
+        answered = hours_of(batch, "answered_at")
+        self._answers.append(batch.where(is_answer), answered, label)
+
+        # Files that were already waiting need only the new answers; new files, those in their time.
+        delays = range(self._hours_of_patience + 1)
+        awaited = {hour + delay for hour in hours_of(batch, "modified_at") for delay in delays}
+        answers = self._answers.during(sorted(awaited.union(answered)))
         waiting = batch.where(~is_answer).drop("answered_at").unionByName(self.unanswered.latest())
         is_timely = answers["answered_at"].between(waiting["modified_at"], waiting["due_at"])
-        matches = [waiting[name] == answers[name] for name in STRUCTURE]
-        commit_once(self.unanswered, waiting.join(answers, [*matches, is_timely], "left_anti"), label)
+        is_answered = [waiting[name] == answers[name] for name in STRUCTURE] + [is_timely]
+        commit_once(self.unanswered, waiting.join(answers, is_answered, "left_anti"), label)
 
     def result(self) -> DataFrame:
         """All unanswered structure files, as if every deadline had passed."""

@@ -1,25 +1,19 @@
 """Each organism's pLDDT statistics while the hits of its structures are still arriving.
 
 A structure's mean changes with every batch that brings more of its hits. Stream state holds each
-structure's sum and count and emits a *revision*: its old mean, to be taken out of the organism's
-moments, and its new one, to be put in. A batch thus costs in proportion to its own size.
+structure's running sum and count. Taking the batch's own hits off them gives the structure's old
+mean, which is withdrawn from its organism's moments as the new one is added. A batch thus costs in
+proportion to its own size, not to all that came before.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from foldcensus.functions.values import is_present
 from foldcensus.schemas import STRUCTURE
 from foldcensus.streaming.job import StreamingJob, commit_once
 
 _STATISTICS = "organism STRING, n_structures BIGINT, mean_plddt DOUBLE, plddt_std DOUBLE"
-_REVISION = pd.Index(["organism", "sign", "mean_plddt"])
-_SUMS = "plddt_sum DOUBLE, plddt_count BIGINT"
 
 
 class PlddtStatistics(StreamingJob):
@@ -28,46 +22,38 @@ class PlddtStatistics(StreamingJob):
     output_mode = "update"
 
     def __init__(self, hits: DataFrame, output_dir: str):
-        revisions = (
-            hits.where(is_present("plddt"))
-            .select(*STRUCTURE, "plddt")
-            .mapInArrow(_sum_before_shuffle, f"organism STRING, structure_id STRING, {_SUMS}")
-            .groupBy(*STRUCTURE)
-            .applyInPandasWithState(
-                _revise,
-                "organism STRING, sign BIGINT, mean_plddt DOUBLE",
-                _SUMS,
-                self.output_mode,
-                GroupStateTimeout.NoTimeout,
-            )
+        counted = hits.where(is_present("plddt"))
+        running = counted.groupBy(*STRUCTURE).agg(
+            F.sum("plddt").alias("total"), F.count("*").alias("count")
         )
-        super().__init__(revisions, output_dir)
+        taken_off = counted.select(*STRUCTURE, -F.col("plddt"), F.lit(-1))
+        super().__init__(running.union(taken_off), output_dir)
         self.statistics = self._table("statistics", _STATISTICS)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        commit_once(self.statistics, revised_statistics(self.statistics.latest(), batch), label)
+        revised = _pooled(self.statistics.latest(), _revisions(batch))
+        commit_once(self.statistics, revised, label)
 
     def result(self) -> DataFrame:
         return self.statistics.latest()
 
 
-def _sum_before_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        structures = pa.table(batch).group_by(STRUCTURE, use_threads=False)
-        yield from structures.aggregate([("plddt", "sum"), ("plddt", "count")]).to_batches()
+def _revisions(batch: DataFrame) -> DataFrame:
+    """Each changed structure's new mean with ``sign`` 1, and its old one, if any, with -1."""
 
+    def mean_of(rows: Column) -> Column:
+        return F.try_divide(*(F.sum(F.when(rows, F.col(name))) for name in ("total", "count")))
 
-def _revise(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    total, count = state.get if state.exists else (0.0, 0)
-    revision = [(key[0], -1, total / count)] if count else []
-    for part in parts:
-        total += float(part["plddt_sum"].to_numpy().sum())
-        count += int(part["plddt_count"].to_numpy().sum())
-    state.update((total, count))
-    yield pd.DataFrame([*revision, (key[0], 1, total / count)], columns=_REVISION)
+    means = F.create_map(F.lit(1), mean_of(F.col("count") > 0), F.lit(-1), mean_of(F.lit(True)))
+    return (
+        batch.groupBy(*STRUCTURE)
+        .agg(means.alias("means"))
+        .select("organism", F.explode("means").alias("sign", "mean_plddt"))
+        .where(F.col("mean_plddt").isNotNull())
+    )
 
 
-def revised_statistics(statistics: DataFrame, revisions: DataFrame) -> DataFrame:
+def _pooled(statistics: DataFrame, revisions: DataFrame) -> DataFrame:
     """Pool the stored moments with those of the added means, less those of the withdrawn ones."""
     changes = revisions.groupBy("organism", "sign").agg(
         F.count("*").alias("n_structures"),
@@ -76,7 +62,7 @@ def revised_statistics(statistics: DataFrame, revisions: DataFrame) -> DataFrame
     )
     sign, size, mean = F.col("sign"), F.col("n_structures"), F.col("mean_plddt")
     parts = Window.partitionBy("organism")
-    pooled_mean = F.try_divide(F.sum(sign * size * mean).over(parts), F.sum(sign * size).over(parts))
+    pooled_mean = F.sum(sign * size * mean).over(parts) / F.sum(sign * size).over(parts)
     squares = (size - 1) * F.col("plddt_std") ** 2 + size * (mean - F.col("pooled_mean")) ** 2
     variance = F.try_divide(F.sum(sign * squares), F.sum(sign * size) - 1)
     return (

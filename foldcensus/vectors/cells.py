@@ -1,21 +1,25 @@
 """A division of the unit sphere that lets a search skip most targets.
 
 Each vector belongs to the *cell* of its nearest centre, and within the cell to a *ring* by its
-angle from that centre. A *zone* is one ring of one cell. By the triangle inequality, the angle
-between a probe and a zone bounds the score of everything in the zone. Rings keep a few outliers
-from spoiling that bound for a whole cell.
+angle from that centre. A *zone* is one ring of one cell. By the triangle inequality, a probe's
+angle to the centre bounds its score against everything in the zone. Rings keep a few outliers from
+spoiling that bound for a whole cell.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
-_RING_WIDTH = np.radians(10)
-_LLOYD_STEPS = 5
-_SCORES_PER_STEP = 1 << 22
+_RINGS = 18
+_RING_WIDTH = math.pi / _RINGS
+_LLOYD_STEPS = 4
+_COSINES_PER_STEP = 1 << 23
 
-# Slack on every bound, for the rounding of scores and of the angles worked out from them.
-MARGIN = 2e-6
+# Bounds are worked out in single precision, where a cosine of 64 terms is off by at most 4e-6.
+# These margins cover two such errors and the rounding of scores, so no match is ever ruled out.
+MARGIN = 1e-5
+_ANGLE_MARGIN = 1e-3
 
 
 @dataclass(frozen=True)
@@ -24,51 +28,64 @@ class Cells:
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_cells: int) -> "Cells":
-        """Place the centres by spherical k-means on a sample of unit vectors."""
-        sample = np.random.default_rng(0).permutation(np.unique(sample, axis=0))
+        """Place centres by spherical k-means, numbered so that similar ones follow each other."""
+        centres = cls._k_means(sample, n_cells).centres
+        regions = cls._k_means(centres, math.isqrt(len(centres)))
+        return cls(centres[np.argsort(regions.zones(centres), kind="stable")])
+
+    @classmethod
+    def _k_means(cls, sample: np.ndarray, n_cells: int) -> "Cells":
+        sample = np.random.default_rng(0).permutation(np.unique(sample.astype(np.float32), axis=0))
         cells = cls(sample[:n_cells])
         for _ in range(_LLOYD_STEPS):
-            sums = cells.centres * 1e-9
-            np.add.at(sums, cells.cell_of(cells.zones(sample)), sample)
+            sums = cells.centres / 1000
+            np.add.at(sums, cells.zones(sample) // _RINGS, sample)
             cells = cls(sums / np.linalg.norm(sums, axis=1, keepdims=True))
         return cells
 
     def zones(self, vectors: np.ndarray) -> np.ndarray:
-        """The zone of each vector. Numbers rise with the ring, so tight zones sort together."""
+        """The zone of each unit vector."""
         zones = np.empty(len(vectors), np.int64)
         for rows in row_steps(len(vectors), len(self.centres)):
-            cosines = vectors[rows] @ self.centres.T
-            rings = (_angle(cosines.max(axis=1)) / _RING_WIDTH).astype(int)
-            zones[rows] = rings * len(self.centres) + cosines.argmax(axis=1)
+            cosines = self._cosines(vectors[rows])
+            rings = np.minimum(_angle(cosines.max(axis=1)) // _RING_WIDTH, _RINGS - 1)
+            zones[rows] = cosines.argmax(axis=1) * _RINGS + rings
         return zones
 
-    def cell_of(self, zones: np.ndarray) -> np.ndarray:
-        return zones % len(self.centres)
-
     def can_reach(self, probes: np.ndarray, floors: np.ndarray, zones: np.ndarray) -> np.ndarray:
-        """For each probe and zone, whether anything in the zone could score the probe's floor."""
-        ring, cell = np.divmod(zones, len(self.centres))
-        cells, column = np.unique(cell, return_inverse=True)
-        to_centre = _angle(probes @ self.centres[cells].T)[:, column]
-        to_zone = np.abs(to_centre - (ring + 0.5) * _RING_WIDTH) - _RING_WIDTH / 2
-        return to_zone <= _angle(floors - MARGIN)[:, None]
+        """For each zone and probe, whether anything in the zone could score the probe's floor."""
+        outer_edges = np.arange(1, _RINGS + 1)[:, None] * _RING_WIDTH + _ANGLE_MARGIN
+        needed = np.cos(np.minimum(outer_edges + _angle(floors - MARGIN), math.pi)) - MARGIN
+        return self._zone_cosines(probes, zones) >= needed.astype(np.float32)[zones % _RINGS]
 
     def is_near(self, probes: np.ndarray, cuts: np.ndarray, zones: np.ndarray) -> np.ndarray:
-        """For each probe and zone, whether the zone's centre scores at least the probe's cut."""
-        return probes @ self.centres[self.cell_of(zones)].T >= cuts[:, None] - MARGIN
+        """For each zone and probe, whether the zone's centre scores at least the probe's cut."""
+        return self._zone_cosines(probes, zones) >= (cuts - MARGIN).astype(np.float32)
 
     def cuts(self, probes: np.ndarray, depth: int) -> np.ndarray:
         """Each probe's cosine to the farthest of its ``depth`` nearest centres."""
-        return np.partition(probes @ self.centres.T, -depth, axis=1)[:, -depth]
+        return np.partition(self._cosines(probes), -depth, axis=1)[:, -depth].astype(float)
 
     def depths(self, probes: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """How many of its nearest cells each probe must visit to meet the target in its row."""
-        cosines = probes @ self.centres.T
-        home = self.cell_of(self.zones(targets))
+        cosines = self._cosines(probes)
+        home = self.zones(targets) // _RINGS
         return (cosines >= np.take_along_axis(cosines, home[:, None], axis=1)).sum(axis=1)
 
+    def _cosines(self, vectors: np.ndarray) -> np.ndarray:
+        return vectors.astype(np.float32) @ self.centres.T
+
+    def _zone_cosines(self, probes: np.ndarray, zones: np.ndarray) -> np.ndarray:
+        cells, cell_of_zone = np.unique(zones // _RINGS, return_inverse=True)
+        return (self.centres[cells] @ probes.astype(np.float32).T)[cell_of_zone]
+
+
+def without_rings(zones: np.ndarray) -> np.ndarray:
+    """One zone for each whole cell."""
+    return zones - zones % _RINGS
+
 
-def row_steps(n_rows: int, n_columns: int, budget: int = _SCORES_PER_STEP) -> list[slice]:
+def row_steps(n_rows: int, n_columns: int, budget: int = _COSINES_PER_STEP) -> list[slice]:
     """Slices of rows that keep a matrix with ``n_columns`` within ``budget`` elements."""
     step = max(1, budget // max(1, n_columns))
     return [slice(start, start + step) for start in range(0, n_rows, step)]

@@ -1,44 +1,51 @@
 """The similarity join as a Spark job.
 
-Targets are counted first. Few enough of them are broadcast, and probes are then searched where
-they lie, without a shuffle. More are cut into shards of neighbouring vectors; each probe travels
-only to the shards that can hold a match for it, and the shards' answers are merged. A crowded
-region spans several shards and a popular shard is served by several tasks, so no task's input
-grows with the data. Both ways give the same rows.
+The number of targets is checked first. Few enough of them are broadcast, and probes are then
+searched where they lie, without a shuffle. More are cut into shards of neighbouring vectors; each
+probe travels only to the shards that can hold a match for it, and the shards' answers are merged.
+A crowded region spans several shards and a popular shard is served by several tasks, so no task's
+input grows with the data. Both ways give the same rows.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldcensus.operators.skew import attach
 from foldcensus.session import broadcast, save_step, task_count
-from foldcensus.vectors.cells import Cells, row_steps
+from foldcensus.vectors.blocks import Block
+from foldcensus.vectors.cells import Cells, without_rings
 from foldcensus.vectors.embeddings import as_matrix, normalized, unit_matrix
-from foldcensus.vectors.scoring import BestPerTag, Block, Connections, Nearest, Selection, ranks
+from foldcensus.vectors.search import MATCH_COLUMNS, ROUTE_COLUMNS, Search, ShardLayout
+from foldcensus.vectors.selections import BestPerTag, Connections, Nearest
 
 
 @dataclass(frozen=True)
 class Limits:
-    """Row counts that bound what is ever held in one place. A vector takes 512 bytes in memory."""
+    """Row counts that bound what is ever held in one place. A vector takes under 1 kB."""
 
     broadcast_targets: int = 50_000
     shard_targets: int = 32_768
-    task_probes: int = 16_384
+    task_probes: int = 32_768
     cells: int = 8_192
     sample_per_cell: int = 16
     floor_sample: int = 4_096
     calibration_probes: int = 1_000
 
 
+DEFAULT_LIMITS = Limits()
+
+# Lanes differ widely in cost, so there are several tasks to a core to even them out.
+_LANE_TASKS = 4
+
+
 class VectorIndex:
     """Searches ``targets``: rows with a unique ``target_id``, a ``tag`` and a usable ``embedding``.
 
@@ -47,16 +54,16 @@ class VectorIndex:
     precision, rounded to six decimals.
     """
 
-    def __init__(self, targets: DataFrame, limits: Limits = Limits()):
+    def __init__(self, targets: DataFrame, limits: Limits = DEFAULT_LIMITS):
+        self._spark, self._limits = targets.sparkSession, limits
         self._targets = targets.select("target_id", "tag", "embedding")
-        self._limits = limits
-        self._broadcast = partial(broadcast, targets.sparkSession)
-        first_rows = self._targets.limit(limits.broadcast_targets + 1).toArrow()
-        self._all_targets = first_rows if len(first_rows) <= limits.broadcast_targets else None
-
-    @property
-    def is_empty(self) -> bool:
-        return self._all_targets is not None and len(self._all_targets) == 0
+        self._in_memory = self._targets.limit(limits.broadcast_targets + 1).toArrow()
+        self._n_targets = len(self._in_memory)
+        self._is_sharded = self._n_targets > limits.broadcast_targets
+        if self._is_sharded:
+            self._targets, self._n_targets = save_step(self._targets, F.count("*"))
+            sample_size = self._n_cells * limits.sample_per_cell
+            self._in_memory = _hash_sample(self._targets, "target_id", sample_size).toArrow()
 
     def nearest(
         self,
@@ -73,43 +80,46 @@ class VectorIndex:
         the exact matches.
         """
         selection = Nearest(k, -1.0 if min_score is None else min_score)
-        depth = None if recall is None else self._depth_for(probes, selection, avoid, recall)
-        found = self._join(probes, selection, avoid, depth).drop("n_targets")
-        if self._all_targets is not None:
+        search = Search(selection, _carried(probes), avoid)
+        if recall is not None:
+            search = replace(search, depth=self._depth_for(probes, search, recall))
+        found = self._join(probes, search).drop("n_targets")
+        if not self._is_sharded:
             return found
-        rank = F.row_number().over(Window.partitionBy("domain_id").orderBy(F.desc("score"), "target_id"))
-        best = found.withColumn("rank", rank).where(F.col("rank") <= k)
-        return best.withColumn("rank", F.col("rank").cast("long"))
+        ranked = found.withColumn("rank", _place_among("domain_id")).where(F.col("rank") <= k)
+        return ranked.withColumn("rank", F.col("rank").cast("long"))
+
+    def best(self, probes: DataFrame, min_score: float = -1.0) -> DataFrame:
+        """Every probe once, with its best target, or with nulls if none reaches ``min_score``."""
+        if self._is_sharded:
+            found = self.nearest(probes.select("domain_id", "embedding"), 1, min_score)
+            return probes.drop("embedding").join(found.drop("rank"), "domain_id", "left")
+        search = Search(Nearest(1, min_score), _carried(probes), keep_unmatched=True)
+        return self._join(probes, search).drop("rank", "n_targets")
 
     def best_per_tag(self, probes: DataFrame, min_score: float) -> DataFrame:
         """For each probe and tag, the best of the ``n_targets`` that reach ``min_score``."""
-        found = self._join(probes, BestPerTag(min_score)).drop("rank")
-        if self._all_targets is not None:
+        found = self._join(probes, Search(BestPerTag(min_score), _carried(probes))).drop("rank")
+        if not self._is_sharded:
             return found
-        shards = Window.partitionBy("domain_id", "tag")
-        place = F.row_number().over(shards.orderBy(F.desc("score"), "target_id"))
-        merged = found.withColumns({"place": place, "n_targets": F.sum("n_targets").over(shards)})
+        total = F.sum("n_targets").over(Window.partitionBy("domain_id", "tag"))
+        merged = found.withColumns({"place": _place_among("domain_id", "tag"), "n_targets": total})
         return merged.where(F.col("place") == 1).drop("place")
 
     def connections(self, probes: DataFrame, min_score: float) -> DataFrame:
         """Pairs of ``domain_id`` and ``target_id`` that connect exactly what matches connect."""
-        return self._join(probes, Connections(min_score)).select("domain_id", "target_id")
+        search = Search(Connections(min_score), ["domain_id"])
+        return self._join(probes, search).select("domain_id", "target_id")
 
-    def _join(
-        self,
-        probes: DataFrame,
-        selection: Selection,
-        avoid: str | None = None,
-        depth: int | None = None,
-    ) -> DataFrame:
-        carried = probes.drop("embedding").schema
-        schema = StructType([*carried, *self._targets.drop("embedding").schema]).toNullable()
-        schema.add("score", "double").add("rank", "long").add("n_targets", "long")
-        is_flat = self._all_targets is not None and depth is None
-        search = _Search(selection, avoid, depth, None if is_flat else self._cells, carried.names)
-        if self._all_targets is None:
+    def _join(self, probes: DataFrame, search: Search) -> DataFrame:
+        schema = _extended(
+            probes.select(search.carried), self._targets.drop("embedding").schema, MATCH_COLUMNS
+        )
+        if self._is_sharded or search.depth is not None:
+            search = replace(search, cells=self._cells)
+        if self._is_sharded:
             return self._join_shards(probes, search, schema)
-        block = self._flat_block if is_flat else self._cell_block
+        block = self._flat_block if search.depth is None else self._cell_block
 
         def search_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -117,7 +127,8 @@ class VectorIndex:
 
         return probes.mapInArrow(search_block, schema)
 
-    def _join_shards(self, probes: DataFrame, search: "_Search", schema: StructType) -> DataFrame:
+    def _join_shards(self, probes: DataFrame, search: Search, schema: StructType) -> DataFrame:
+        """Route the probes, split each shard's visitors into lanes, and search lane by lane."""
         shards, layout = self._shards
         sample = self._floor_block
 
@@ -125,30 +136,28 @@ class VectorIndex:
             for batch in batches:
                 yield from search.routed(batch, layout.value, sample.value)
 
-        def search_shard(visitors: pa.Table, targets: pa.Table) -> pa.Table:
-            block = Block(targets, targets["zone"].to_numpy())
+        def search_lane(visitors: pa.Table, targets: pa.Table) -> pa.Table:
+            zones = targets["zone"].to_numpy()
+            block = Block(targets, zones if search.depth is None else without_rings(zones))
             batch = pa.concat_batches(visitors.to_batches())
             return pa.Table.from_batches(search.matches(batch, block))
 
-        routed_schema = StructType([*probes.schema, *StructType.fromDDL(_ROUTE_COLUMNS)])
-        (routed,) = save_step(probes.mapInArrow(route, routed_schema))
+        (routed,) = save_step(probes.mapInArrow(route, _extended(probes, ROUTE_COLUMNS)))
         visits = routed.withColumn("shard", F.explode("shards")).drop("shards")
         n_lanes = F.ceil(F.count("*") / self._limits.task_probes).alias("n_lanes")
         (lanes,) = save_step(visits.groupBy("shard").agg(n_lanes))
-        one_lane = F.pmod(F.xxhash64("domain_id"), F.col("n_lanes"))
-        every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
 
-        def by_task(rows: DataFrame, lane):
-            laned = attach(rows, lanes, "shard").withColumn("lane", lane).drop("n_lanes")
-            n_tasks = task_count(probes.sparkSession)
-            return laned.repartition(n_tasks, "shard", "lane").groupBy("shard", "lane")
+        def by_lane(rows: DataFrame, lane: Column) -> GroupedData:
+            laned = rows.join(lanes, "shard").withColumn("lane", lane).drop("n_lanes")
+            spread = laned.repartition(_LANE_TASKS * task_count(self._spark), "shard", "lane")
+            return spread.groupBy("shard", "lane")
 
-        tasks = by_task(visits, one_lane).cogroup(by_task(shards, every_lane))
-        return tasks.applyInArrow(search_shard, schema)
+        one_lane = F.pmod(F.xxhash64("domain_id"), F.col("n_lanes"))
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+        tasks = by_lane(visits, one_lane).cogroup(by_lane(shards, every_lane))
+        return tasks.applyInArrow(search_lane, schema)
 
-    def _depth_for(
-        self, probes: DataFrame, selection: Nearest, avoid: str | None, recall: float
-    ) -> int | None:
+    def _depth_for(self, probes: DataFrame, search: Search, recall: float) -> int | None:
         """The cells to visit for ``recall``, measured by an exact search of sampled probes.
 
         The measure errs on the safe side by two standard errors. If the sample has too few
@@ -156,159 +165,77 @@ class VectorIndex:
         """
         sample = _hash_sample(probes, "domain_id", self._limits.calibration_probes)
         sample = sample.withColumn("probe", F.col("embedding"))
-        exact = self.nearest(sample, selection.k, selection.min_score, avoid)
+        exact = self.nearest(sample, search.selection.k, search.selection.min_score, search.avoid)
         pairs = self._targets.join(F.broadcast(exact.select("target_id", "probe")), "target_id")
         pairs = pairs.select("probe", "embedding").toArrow()
-        position = math.ceil(len(pairs) * recall + 2 * math.sqrt(len(pairs) * recall * (1 - recall)))
+        n_wanted = len(pairs) * recall
+        position = math.ceil(n_wanted + 2 * math.sqrt(n_wanted * (1 - recall)))
         if position >= len(pairs):
             return None
         depths = self._cells.value.depths(normalized(as_matrix(pairs["probe"])), unit_matrix(pairs))
         return int(np.sort(depths)[position])
 
-    @cached_property
+    @property
     def _n_cells(self) -> int:
-        n_targets = self._targets.count() if self._all_targets is None else len(self._all_targets)
-        return min(self._limits.cells, 4 * math.isqrt(n_targets))
-
-    @cached_property
-    def _sample(self) -> pa.Table:
-        if self._all_targets is not None:
-            return self._all_targets
-        size = self._n_cells * self._limits.sample_per_cell
-        return _hash_sample(self._targets, "target_id", size).toArrow()
+        return min(self._limits.cells, 4 * math.isqrt(self._n_targets))
 
     @cached_property
     def _cells(self) -> Broadcast:
-        return self._broadcast(Cells.fit(unit_matrix(self._sample), self._n_cells))
+        return broadcast(self._spark, Cells.fit(unit_matrix(self._in_memory), self._n_cells))
 
     @cached_property
     def _flat_block(self) -> Broadcast:
-        return self._broadcast(Block(self._all_targets))
+        return broadcast(self._spark, Block(self._in_memory))
 
     @cached_property
     def _cell_block(self) -> Broadcast:
-        cells = self._cells.value
-        whole_cells = cells.cell_of(cells.zones(unit_matrix(self._all_targets)))
-        return self._broadcast(Block(self._all_targets, whole_cells))
+        zones = self._cells.value.zones(unit_matrix(self._in_memory))
+        return broadcast(self._spark, Block(self._in_memory, without_rings(zones)))
 
     @cached_property
     def _floor_block(self) -> Broadcast:
-        return self._broadcast(Block(self._sample[: self._limits.floor_sample]))
+        return broadcast(self._spark, Block(self._in_memory[: self._limits.floor_sample]))
 
     @cached_property
     def _shards(self) -> tuple[DataFrame, Broadcast]:
         """The targets with their ``zone`` and ``shard``, and the layout of the shards.
 
-        Zones are laid end to end and the line is cut into equal shards. A hash of its id gives a
-        target its place within its zone's stretch.
+        Zones, of which there is a bounded number, are laid end to end, and the line is cut into
+        equal shards. A hash of its id gives a target its place within its zone's stretch.
         """
-        cells, shard_size = self._cells, self._limits.shard_targets
+        cells, size = self._cells, self._limits.shard_targets
 
         def add_zones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.append_column("zone", pa.array(cells.value.zones(unit_matrix(batch))))
 
-        zoned_schema = StructType(list(self._targets.schema)).add("zone", "long")
-        (zoned,) = save_step(self._targets.mapInArrow(add_zones, zoned_schema))
+        schema = _extended(self._targets, "zone BIGINT")
+        (zoned,) = save_step(self._targets.mapInArrow(add_zones, schema))
         stretches = zoned.groupBy("zone").count().toArrow().sort_by("zone")
         ends = np.cumsum(stretches["count"].to_numpy())
         starts = ends - stretches["count"].to_numpy()
-        layout = _Layout(stretches["zone"].to_numpy(), starts // shard_size, (ends - 1) // shard_size)
-        stretches = zoned.sparkSession.createDataFrame(stretches.append_column("start", [starts]))
+        layout = ShardLayout(stretches["zone"].to_numpy(), starts // size, (ends - 1) // size)
+        stretches = self._spark.createDataFrame(stretches.append_column("start", [starts]))
         place = F.col("start") + F.pmod(F.xxhash64("target_id"), F.col("count"))
         shards = zoned.join(F.broadcast(stretches), "zone").select(
-            *zoned.columns, F.floor(place / shard_size).alias("shard")
+            *zoned.columns, F.floor(place / size).alias("shard")
         )
-        return shards, self._broadcast(layout)
-
-
-_ROUTE_COLUMNS = "bar DOUBLE, shards ARRAY<BIGINT>"
-
-
-def _hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """At most ``size`` rows, the same ones in every run. Samples steer a search; they never cut it."""
-    return rows.orderBy(F.hash(key), key).limit(size)
-
+        return shards, broadcast(self._spark, layout)
 
-@dataclass(frozen=True)
-class _Layout:
-    """The occupied zones in order, with the first and last shard that each one extends over."""
 
-    zones: np.ndarray
-    first_shards: np.ndarray
-    last_shards: np.ndarray
+def _carried(probes: DataFrame) -> list[str]:
+    return [name for name in probes.columns if name != "embedding"]
 
-    @property
-    def n_shards(self) -> int:
-        return self.last_shards[-1] + 1
 
-    def shards_for(self, visits: np.ndarray) -> pa.ListArray:
-        """For each row of a probe-by-zone matrix, the shards that hold any of its zones."""
-        shards = np.arange(self.n_shards)
-        so_far = np.pad(visits.cumsum(axis=1, dtype=np.int32), [(0, 0), (1, 0)])
-        first_zones = np.searchsorted(self.last_shards, shards)
-        end_zones = np.searchsorted(self.first_shards, shards, side="right")
-        rows, needed = np.nonzero(so_far[:, end_zones] > so_far[:, first_zones])
-        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(visits) + 1)), needed)
+def _extended(rows: DataFrame, *more: StructType | str) -> StructType:
+    parts = (StructType.fromDDL(part) if isinstance(part, str) else part for part in more)
+    return StructType([field for part in (rows.schema, *parts) for field in part]).toNullable()
 
 
-@dataclass(frozen=True)
-class _Search:
-    """One search as its tasks see it.
+def _place_among(*group: str) -> Column:
+    return F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), "target_id"))
 
-    A probe's *bar* decides which zones it visits. In an exact search it is a score that no wanted
-    match falls below. In an approximate one it is the cosine that a cell's centre must reach.
-    """
 
-    selection: Selection
-    avoid: str | None
-    depth: int | None
-    cells: Broadcast | None
-    carried: list[str]
-
-    def routed(self, batch: pa.RecordBatch, layout: _Layout, sample: Block) -> Iterator[pa.RecordBatch]:
-        for step in row_steps(len(batch), len(layout.zones) + layout.n_shards):
-            probes = batch[step]
-            vectors = unit_matrix(probes)
-            bars = self._bars(probes, vectors)
-            if self.depth is None and isinstance(self.selection, Nearest):
-                # The k-th best of any sample is a floor under the k-th best of all targets.
-                found = self._reduce(probes, vectors, sample, np.ones((len(probes), 1), bool))
-                last = found.take(ranks(found) == self.selection.k)
-                bars[last.rows] = last.scores
-            shards = layout.shards_for(self._visits(vectors, bars, layout.zones))
-            yield probes.append_column("bar", pa.array(bars)).append_column("shards", shards)
-
-    def matches(self, batch: pa.RecordBatch, block: Block) -> Iterator[pa.RecordBatch]:
-        for step in row_steps(len(batch), len(block.zones)):
-            probes = batch[step]
-            vectors = unit_matrix(probes)
-            visits = self._visits(vectors, self._bars(probes, vectors), block.zones)
-            found = self._reduce(probes, vectors, block, visits)
-            yield pa.record_batch(
-                {name: probes[name].take(found.rows) for name in self.carried}
-                | {
-                    "target_id": block.ids[found.targets],
-                    "tag": block.tag_names.take(block.tags[found.targets]),
-                    "score": found.scores,
-                    "rank": ranks(found),
-                    "n_targets": found.counts,
-                }
-            )
-
-    def _reduce(self, probes: pa.RecordBatch, vectors: np.ndarray, block: Block, visits: np.ndarray):
-        tiles = block.tiles(vectors, visits, probes[self.avoid] if self.avoid else None)
-        return self.selection.reduce(tiles, block, len(probes))
-
-    def _bars(self, probes: pa.RecordBatch, vectors: np.ndarray) -> np.ndarray:
-        if "bar" in probes.schema.names:
-            return probes["bar"].to_numpy()
-        if self.depth is not None:
-            return self.cells.value.cuts(vectors, self.depth)
-        return np.full(len(probes), float(self.selection.min_score))
-
-    def _visits(self, vectors: np.ndarray, bars: np.ndarray, zones: np.ndarray) -> np.ndarray:
-        if self.cells is None:
-            return np.ones((len(vectors), len(zones)), bool)
-        cells = self.cells.value
-        return (cells.can_reach if self.depth is None else cells.is_near)(vectors, bars, zones)
+def _hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, the same in every run. Samples only steer a search, never cut it."""
+    return rows.orderBy(F.hash(key), key).limit(size)

@@ -33,7 +33,7 @@ def test_restarts_neither_lose_nor_double(spark, as_if_large, awkward_dir, tmp_p
     write_marker = Folder.write
 
     def stop_if_due(moment, marker):
-        if stops[:1] == [f"{moment} {marker.partition('-')[2]}"]:
+        if stops and f"{moment} {marker.partition('-')[2]}".startswith(stops[0]):
             raise InterruptedError(stops.pop(0))
 
     def write_marker_or_stop(folder, marker):
