@@ -47,7 +47,8 @@ def _parse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _collate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Flatten reports into one long CSV per organism."""
-    return summarize.collate_folders(spark, args.reports, args.output_dir).groupBy("organism").count()
+    collated = summarize.collate_folders(spark, args.reports, args.output_dir)
+    return collated.groupBy("organism").count()
 
 
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -99,11 +100,13 @@ def build_parser() -> argparse.ArgumentParser:
         for argument in positional:
             command.add_argument(argument)
         for option in folders:
-            command.add_argument(option, nargs="+", required=True, action=_Folders, help=_FOLDERS_HELP)
+            command.add_argument(
+                option, nargs="+", required=True, action=_Folders, help=_FOLDERS_HELP
+            )
         return command
 
     searching = add("search", _search, "organism", "input_dir", "output_dir")
-    searching.add_argument("command", nargs="+", help="after --; may use {input} {output} {scratch}")
+    searching.add_argument("command", nargs="+", help="after --; with {input} {output} {scratch}")
     searching.add_argument("--time-limit", type=float, default=3600, help="seconds per structure")
     searching.add_argument("--retry-failed", action="store_true", help="repeat failed searches")
     searching.add_argument("--scratch-dir", help="mounted folder for the command's files")

@@ -31,7 +31,7 @@ _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 _PLAIN_FIELD = r'[^\t"]*+\t'
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_LINE = (
-    rf"\A{_PLAIN_FIELD * PLDDT_FIELD}[0-9]{{1,3}}+\.?+[0-9]{{0,20}}+\t"
+    rf"\A{_PLAIN_FIELD * PLDDT_FIELD} *+[0-9]{{1,3}}+\.?+[0-9]{{0,20}}+\t"
     rf"{_PLAIN_FIELD * (METADATA_FIELD - PLDDT_FIELD - 1)}"
     rf'\{{ ?+"{FAMILY_KEY}": ?+{_PLAIN_STRING}'
     rf'(?:, ?+(?!"{FAMILY_KEY}"){_PLAIN_STRING}: ?+{_PLAIN_STRING})*+ ?+\}}\z'

@@ -29,9 +29,11 @@ def chance_of_at_least(found: str, marked: str, drawn: str, population: Column |
 
 def chance_of_any(marked: str, drawn: str, population: str) -> Column:
     """The chance of at least one of the ``marked`` items among ``drawn`` of ``population``."""
-    return _as_column(
-        lambda *counts: -np.expm1(log_probability(0 * counts[0], *counts)), marked, drawn, population
-    )
+    return _as_column(_chance_of_any, marked, drawn, population)
+
+
+def _chance_of_any(marked, drawn, population) -> np.ndarray:
+    return -np.expm1(log_probability(np.zeros_like(marked), marked, drawn, population))
 
 
 def _as_column(function, *columns: Column | str) -> Column:

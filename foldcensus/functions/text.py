@@ -51,7 +51,7 @@ def _number(text: Column, pattern: str, data_type: str) -> Column:
 
 
 def decimal_number(text: Column) -> Column:
-    """The finite number that ``text`` spells, or null. A bare cast would accept ``1d`` or ``nan``."""
+    """The finite number that ``text`` spells, or null. A bare cast would take ``1d`` too."""
     return bind(_number(text, _DECIMAL, "double"), lambda value: F.when(is_present(value), value))
 
 

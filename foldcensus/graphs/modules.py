@@ -111,7 +111,7 @@ def _finish_block(arcs: pd.DataFrame) -> pd.DataFrame:
 def _move_nodes(
     arcs: pd.DataFrame, module: dict, volume: dict, total_weight: int, upwards: bool = False
 ) -> pd.DataFrame:
-    """Move the nodes of one block until none gains, updating ``module`` and the modules' ``volume``."""
+    """Move the nodes of one block until none gains, updating ``module`` and ``volume``."""
     ties = {}
     for arc in arcs.itertuples():
         ties.setdefault(arc.node, {})[arc.neighbour] = arc.weight

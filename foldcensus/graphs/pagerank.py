@@ -44,7 +44,8 @@ def visit_rates(
 
     def solve(inflows: DataFrame) -> DataFrame:
         blocks = inflows.withColumn("block", block_of("node", n_blocks)).groupBy("block")
-        return blocks.applyInPandas(solve_block, arcs.select("node", F.lit(0.0).alias("rate")).schema)
+        schema = arcs.select("node", F.lit(0.0).alias("rate")).schema
+        return blocks.applyInPandas(solve_block, schema)
 
     (rates,) = save_step(solve(arcs.withColumn("neighbour_rate", F.lit(mean_rate))))
     change = math.inf if n_blocks > 1 else 0

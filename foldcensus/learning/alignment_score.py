@@ -12,13 +12,14 @@ _TYPICAL_RESIDUES = 120
 
 
 def features() -> dict[str, Column]:
-    """The cheap values of a hit. One that is missing or implausible is flagged and set to typical."""
-    plddt, score = F.col("plddt"), F.col("score")
+    """The cheap values of a hit. A missing or implausible one is flagged and taken as typical."""
+    plddt, score = F.col("plddt"), clipped(F.col("score"), -1, 1)
     confidence = F.when((plddt > 1) & (plddt <= 100), (plddt - _TYPICAL_PLDDT) / 100)
     residues = F.abs(F.col("res_end").cast("long") - F.col("res_start")) + 1
     size = F.log(residues / _TYPICAL_RESIDUES)
     return {
         "intercept": F.lit(1.0),
+        "raw_score": F.col("score"),
         "score": score,
         "score_squared": score * score,
         "confidence": F.zeroifnull(confidence),

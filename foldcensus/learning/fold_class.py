@@ -25,7 +25,7 @@ _TRIAL_FOLDS = 5
 
 
 def fit(library: DataFrame) -> DataFrame:
-    """The model: one row per family with its ``architecture`` and its direction as ``embedding``."""
+    """The model: each family's ``architecture``, and its direction as ``embedding``."""
     return family_sums(library).select(
         "cath_id",
         cath_node("cath_id", _ARCHITECTURE_LEVEL).alias("architecture"),
@@ -36,7 +36,9 @@ def fit(library: DataFrame) -> DataFrame:
 
 def predict(domains: DataFrame, model: DataFrame) -> DataFrame:
     """Each usable domain's most probable architecture as ``predicted``, with its ``confidence``."""
-    components = model.withColumns({"target_id": F.xxhash64("cath_id"), "tag": F.col("architecture")})
+    components = model.select(
+        F.xxhash64("cath_id").alias("target_id"), F.col("architecture").alias("tag"), "embedding"
+    )
     nearest = VectorIndex(usable(components)).nearest(
         usable(domains).select("domain_id", "embedding"), _COMPONENTS
     )

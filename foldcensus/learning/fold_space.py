@@ -34,7 +34,8 @@ def assign_clusters(domains: DataFrame, k: int) -> DataFrame:
         return vectors.withColumn("cluster", F.lit(0))
     # The default block solver fails when there are fewer distinct vectors than clusters.
     k_means = KMeans(k=k, seed=_SEED, maxIter=_MAX_ITERATIONS, solver="row")
-    return k_means.setFeaturesCol("unit").setPredictionCol("cluster").fit(vectors).transform(vectors)
+    model = k_means.setFeaturesCol("unit").setPredictionCol("cluster").fit(vectors)
+    return model.transform(vectors)
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def cluster_centres(clustered: DataFrame) -> DataFrame:
 
 
 def distances_to_centres(clustered: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each domain's Euclidean distance to the centre of its cluster; there are at most k centres."""
+    """Each domain's Euclidean distance to its own one of the at most k centres."""
     offsets = F.zip_with(vector_to_array(F.col("unit")), "centre", lambda own, centre: own - centre)
     squared = F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset)
     return clustered.join(F.broadcast(centres), "cluster").select(

@@ -25,9 +25,10 @@ def features() -> dict[str, Column]:
 
 
 def timed_files(structure_files: DataFrame, search_attempts: DataFrame) -> DataFrame:
-    """Each structure file with its ``n_atoms`` and, if it was searched, its ``observed_seconds``."""
+    """Each structure file with its ``n_atoms`` and, once searched, its ``observed_seconds``."""
     n_atoms = F.zeroifnull(F.regexp_count("content", F.lit(r"ATOM(?<![^\r\n]ATOM)"))).cast("long")
-    sized = structures.identify(structure_files).select(*STRUCTURE, "file_name", n_atoms.alias("n_atoms"))
+    files = structures.identify(structure_files)
+    sized = files.select(*STRUCTURE, "file_name", n_atoms.alias("n_atoms"))
     return attach(sized, attempts.mean_durations(search_attempts), STRUCTURE, "left")
 
 

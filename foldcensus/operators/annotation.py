@@ -29,7 +29,9 @@ def outcomes(structure_ids: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def outcome_counts(statuses: DataFrame, structure_ids: DataFrame, organisms: DataFrame) -> DataFrame:
+def outcome_counts(
+    statuses: DataFrame, structure_ids: DataFrame, organisms: DataFrame
+) -> DataFrame:
     """How many files and structures each organism has, and how many reach each outcome."""
     outcome = F.when(F.col("n_files") > 1, "duplicate_id").otherwise(
         F.coalesce("status", F.lit("missing"))

@@ -44,26 +44,24 @@ def last_attempts(attempts: DataFrame) -> DataFrame:
 
 
 def retry_queue(structure_ids: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Structures that were never searched or whose last search failed, with their failure streak."""
-    successes = last_attempts(attempts.where(~failed())).drop("last")
-    failures = attempts.where(failed()).select(*STRUCTURE, _in_time_order().alias("attempt"))
+    """Structures never searched or whose last search failed, with their failures in a row."""
+    latest = last_attempts(attempts)
+    needs_search = failed(F.col("last.exit_code"))
+    in_streak = F.col("last_success").isNull() | (_in_time_order() > F.col("last_success"))
     streaks = (
-        attach(failures, successes, STRUCTURE, "left")
-        .where(F.col("last_success").isNull() | (F.col("attempt") > F.col("last_success")))
-        .hint("rebalance", "attempt")
+        attach(attempts.where(failed()), latest.where(needs_search), STRUCTURE)
+        .where(in_streak)
+        .dropDuplicates(["attempt_id"])
         .groupBy(*STRUCTURE)
-        .agg(
-            F.count_distinct("attempt.attempt_id").alias("n_failures"),
-            F.max("attempt").alias("last"),
-        )
+        .count()
     )
     return (
-        structure_ids.join(streaks, STRUCTURE, "left")
-        .join(successes, STRUCTURE, "left")
-        .where(F.col("last").isNotNull() | F.col("last_success").isNull())
+        structure_ids.join(latest, STRUCTURE, "left")
+        .where(needs_search)
+        .join(streaks, STRUCTURE, "left")
         .select(
             *STRUCTURE,
-            F.zeroifnull("n_failures").alias("n_failures"),
+            F.zeroifnull("count").alias("n_failures"),
             F.col("last.attempt_id").alias("last_attempt_id"),
             F.col("last.exit_code").alias("last_exit_code"),
         )

@@ -4,7 +4,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.graphs.components import connected_components
@@ -144,18 +144,21 @@ def _network(hits: DataFrame, min_structures: int) -> tuple[DataFrame, DataFrame
 def network_components(hits: DataFrame, min_structures: int) -> DataFrame:
     """Each family's connected group, where ``min_structures`` shared proteins make a link."""
     nodes, links = _network(hits, min_structures)
-    return (
-        nodes.join(connected_components(links), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-        .select(
-            F.col("node").alias("cath_id"),
-            "component",
-            F.count("*").over(Window.partitionBy("component")).alias("component_size"),
-            "degree",
-        )
+    return _in_groups(nodes, connected_components(links), "component").select(
+        "cath_id", "component", "component_size", "degree"
     )
 
 
+def _in_groups(nodes: DataFrame, groups: DataFrame, name: str) -> DataFrame:
+    """Each family with the size of its group, named by its smallest code; others stand alone."""
+    members = nodes.join(groups.toDF("node", "group"), "node", "left")
+    members = members.withColumn("group", F.coalesce("group", "node"))
+    facts = members.groupBy("group").agg(
+        F.min("node").alias(name), F.count("*").alias(f"{name}_size")
+    )
+    return attach(members, facts, "group").withColumnRenamed("node", "cath_id")
+
+
 def centrality(hits: DataFrame, min_structures: int, damping: float) -> DataFrame:
     """Each family's weighted PageRank in the network; the values add up to 1."""
     nodes, links = _network(hits, min_structures)
@@ -175,15 +178,7 @@ def modules(hits: DataFrame, min_structures: int) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("weight").alias("inside"))
     )
-    module = Window.partitionBy(F.coalesce("module", "node"))
-    return (
-        nodes.join(groups, "node", "left")
-        .join(inside, "node", "left")
-        .select(
-            F.col("node").alias("cath_id"),
-            F.min("node").over(module).alias("module"),
-            F.count("*").over(module).alias("module_size"),
-            "strength",
-            F.try_divide(F.zeroifnull("inside"), "strength").alias("inside_share"),
-        )
+    inside_share = F.try_divide(F.zeroifnull("inside"), "strength").alias("inside_share")
+    return _in_groups(nodes.join(inside, "node", "left"), groups, "module").select(
+        "cath_id", "module", "module_size", "strength", inside_share
     )

@@ -25,7 +25,7 @@ BANDS = {
 CONFIDENT_PLDDT = BANDS["confident"][0]
 
 # Means that differ by less than this fraction differ only by the rounding of their sums.
-_ROUNDING_NOISE = 1e-13
+_ROUNDING_NOISE = 1e-12
 
 _WEIGHTS_PER_STEP = 1 << 17
 

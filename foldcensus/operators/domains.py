@@ -1,18 +1,21 @@
 """The domains along a protein chain: their best hits, their order and the residues they cover.
 
-Hits are first reduced to one row per domain or per starting residue. What a structure brings to a
-window or a list is thus bounded by the length of its chain, not by its number of hits.
+Hits are first reduced to one row per domain or per starting residue. Scans along a chain then go
+stretch by stretch, so that no window grows with the size of a structure.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldcensus.functions.values import is_present, label
+from foldcensus.functions.values import clipped, is_present, label
 from foldcensus.operators.families import classified
 from foldcensus.schemas import STRUCTURE
 
 _DOMAIN = [*STRUCTURE, "domain_no"]
 
+# How many consecutive domain or residue numbers make a stretch.
+_STRETCH = 1 << 16
+
 
 def _scored(hits: DataFrame) -> DataFrame:
     return hits.where(F.col("domain_no").isNotNull() & is_present("score"))
@@ -72,38 +75,67 @@ def architectures(hits: DataFrame) -> DataFrame:
     )
 
 
+def _stretch(number: str) -> Column:
+    return F.floor(F.col(number) / _STRETCH)
+
+
 def tandem_repeats(hits: DataFrame) -> DataFrame:
-    """The stretches of two or more consecutively numbered domains of one family."""
-    same_family = Window.partitionBy(*STRUCTURE, "cath_id").orderBy("domain_no")
-    # Along an unbroken stretch, the domain number and the row number rise together.
-    stretch = F.col("domain_no").cast("long") - F.row_number().over(same_family)
+    """The runs of two or more consecutively numbered domains of one family."""
+    first, length = F.col("first_domain_no").cast("long"), F.col("n_domains")
+    singles = domain_families(hits).withColumns(
+        {"first_domain_no": F.col("domain_no"), "n_domains": F.lit(1)}
+    )
+    runs = _joined_runs(singles, _stretch("domain_no"))
+    # Only runs at the edge of their stretch can go on in another one, so only they have to meet.
+    at_edge = (first % _STRETCH == 0) | ((first + length) % _STRETCH == 0)
+    runs = _joined_runs(runs.where(at_edge | (length > 1)), F.when(~at_edge, first))
+    return runs.where(length > 1).select(*STRUCTURE, "first_domain_no", "n_domains", "cath_id")
+
+
+def _joined_runs(runs: DataFrame, group: Column) -> DataFrame:
+    """Join the runs of a structure and family that follow each other within one ``group``."""
+    keys = [*STRUCTURE, "cath_id", "group"]
+    domains_so_far = F.sum("n_domains").over(Window.partitionBy(*keys).orderBy("first_domain_no"))
+    numbers_skipped = F.col("first_domain_no") - domains_so_far + F.col("n_domains")
     return (
-        domain_families(hits)
-        .withColumn("stretch", stretch)
-        .groupBy(*STRUCTURE, "cath_id", "stretch")
-        .agg(F.min("domain_no").alias("first_domain_no"), F.count("*").alias("n_domains"))
-        .where(F.col("n_domains") > 1)
-        .select(*STRUCTURE, "first_domain_no", "n_domains", "cath_id")
+        runs.withColumn("group", group)
+        .withColumn("numbers_skipped", numbers_skipped)
+        .groupBy(*keys, "numbers_skipped")
+        .agg(
+            F.min("first_domain_no").alias("first_domain_no"), F.sum("n_domains").alias("n_domains")
+        )
     )
 
 
 def residue_coverage(hits: DataFrame) -> DataFrame:
     """The residues that classified hits cover, the runs they form and the longest gap between."""
-    earlier = (
-        Window.partitionBy(*STRUCTURE).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = F.sequence(_stretch("res_start"), _stretch("res_end"))
+    start = F.greatest("res_start", F.col("stretch") * _STRETCH)
+    end = F.least("res_end", (F.col("stretch") + 1) * _STRETCH - 1)
+    ranges = (
+        classified(hits.where(F.col("res_start") <= F.col("res_end")))
+        .withColumn("stretch", F.explode(stretches))
+        .groupBy(*STRUCTURE, "stretch", start.alias("start"))
+        .agg(F.max(end).alias("end"))
+        .withColumn("n_covered", F.col("end") - F.col("start") + 1)
+        .withColumns({"n_segments": F.lit(1), "longest_gap": F.lit(0)})
     )
-    start, end, reached = F.col("start"), F.col("end"), F.col("reached")
-    gap = start - reached - 1
-    newly_covered = F.greatest(end - F.greatest(start - 1, reached), F.lit(0))
+    by_stretch = _joined_coverage(ranges, [*STRUCTURE, "stretch"])
+    return _joined_coverage(by_stretch, STRUCTURE).drop("start", "end")
+
+
+def _joined_coverage(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """The coverage of each group's parts together. Only parts without gaps may overlap."""
+    earlier = Window.partitionBy(*keys).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    gap, n_covered = F.col("gap"), F.col("n_covered")
     return (
-        classified(hits.where(F.col("res_start") <= F.col("res_end")))
-        .groupBy(*STRUCTURE, F.col("res_start").cast("long").alias("start"))
-        .agg(F.max("res_end").cast("long").alias("end"))
-        .withColumn("reached", F.max(end).over(earlier))
-        .groupBy(*STRUCTURE)
+        parts.withColumn("gap", F.col("start") - F.max("end").over(earlier) - 1)
+        .groupBy(*keys)
         .agg(
-            F.sum(newly_covered).alias("n_covered"),
-            (F.count_if(gap > 0) + 1).alias("n_segments"),
-            F.greatest(F.max(gap), F.lit(0)).alias("longest_gap"),
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.sum(n_covered - clipped(-gap, 0, n_covered)).alias("n_covered"),
+            (F.sum("n_segments") - F.count_if(gap <= 0)).alias("n_segments"),
+            F.max(F.greatest(gap, "longest_gap")).alias("longest_gap"),
         )
     )

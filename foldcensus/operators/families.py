@@ -55,20 +55,17 @@ def family_sets(hits: DataFrame) -> DataFrame:
 
 def top_families(hits: DataFrame, limit: int) -> DataFrame:
     """Each organism's ``limit`` most frequent families with their share of its classified hits."""
-    organism = Window.partitionBy("organism")
-    ranking = organism.orderBy(F.desc("n_hits"), "cath_id")
-    total = F.sum("n_hits").over(organism)
-    return (
-        profiles(hits)
-        .select(
-            "organism",
-            F.row_number().over(ranking).cast("long").alias("rank"),
-            "cath_id",
-            "n_hits",
-            (F.col("n_hits") / total).alias("share"),
-            (F.sum("n_hits").over(ranking) / total).alias("cumulative_share"),
-        )
-        .where(F.col("rank") <= limit)
+    counts = profiles(hits)
+    totals = counts.groupBy("organism").agg(F.sum("n_hits").alias("total"))
+    ranking = Window.partitionBy("organism").orderBy(F.desc("n_hits"), "cath_id")
+    top = counts.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= limit)
+    return top.join(totals, "organism").select(
+        "organism",
+        F.col("rank").cast("long"),
+        "cath_id",
+        "n_hits",
+        (F.col("n_hits") / F.col("total")).alias("share"),
+        (F.sum("n_hits").over(ranking) / F.col("total")).alias("cumulative_share"),
     )
 
 
@@ -185,7 +182,10 @@ def enrichment(hits: DataFrame) -> DataFrame:
     population = counts.where(is_total).agg(F.sum("n_structures")).scalar()
     found = counts.where(~is_total).withColumn("population", population)
     family_sizes = counts.groupBy("cath_id").agg(F.sum("n_structures").alias("in_family"))
-    chance = hypergeometric.chance_of_at_least("n_structures", "in_family", "in_organism", "population")
+    chance = hypergeometric.chance_of_at_least(
+        "n_structures", "in_family", "in_organism", "population"
+    )
+    p_value = F.when(F.col("chance") < _SMALLEST_P_VALUE, 0.0).otherwise(F.col("chance"))
     tests = (
         attach(found, family_sizes, "cath_id")
         .withColumn("chance", chance)
@@ -194,7 +194,7 @@ def enrichment(hits: DataFrame) -> DataFrame:
             "cath_id",
             "n_structures",
             (F.col("in_family") / F.col("population") * F.col("in_organism")).alias("expected"),
-            F.when(F.col("chance") < _SMALLEST_P_VALUE, 0.0).otherwise(F.col("chance")).alias("p_value"),
+            p_value.alias("p_value"),
         )
     )
     return with_q_values(checkpoint(tests))

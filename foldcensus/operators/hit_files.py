@@ -13,6 +13,8 @@ from foldcensus.functions.json_objects import json_members, last_member
 from foldcensus.schemas import STRUCTURE
 from foldcensus.session import checkpoint
 
+SUMMARY_COLUMNS = ["status", "error", "n_hits", "mean_plddt", "counts"]
+
 
 def is_ok() -> Column:
     return F.col("status") == "ok"
@@ -62,6 +64,11 @@ def summarize(parsed: DataFrame) -> DataFrame:
     ).drop("hits", "header")
 
 
+def verdicts(files: DataFrame) -> DataFrame:
+    """The structure and the summary columns of each hit file among ``files``."""
+    return summarize(parse(files)).select(*STRUCTURE, *SUMMARY_COLUMNS)
+
+
 def accepted_reports(files: DataFrame) -> DataFrame:
     """The summary of each hit file that passes the check."""
     return summarize(parse(files).where(is_ok()))

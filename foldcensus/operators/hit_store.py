@@ -123,7 +123,9 @@ def size_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     return (
         both.groupBy(*STRUCTURE)
-        .agg(F.count_if("is_before").alias("before"), F.count_if(~F.col("is_before")).alias("after"))
+        .agg(
+            F.count_if("is_before").alias("before"), F.count_if(~F.col("is_before")).alias("after")
+        )
         .groupBy("organism")
         .agg(
             F.sum("before").alias("rows_before"),

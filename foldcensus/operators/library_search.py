@@ -31,7 +31,7 @@ def nearest_domains(
     min_score: float | None = None,
     recall: float | None = None,
 ) -> DataFrame:
-    """Each usable domain's ``k`` closest library domains: ``rank``, id, ``cath_id`` and ``score``."""
+    """Each usable domain's ``k`` closest library domains, with rank, ``cath_id`` and score."""
     matches = library_index(library).nearest(usable(domains), k, min_score, recall=recall)
     return matches.withColumnRenamed("tag", "cath_id")
 
@@ -80,7 +80,7 @@ def novel_domains(
 
 
 def agreement(domains: DataFrame, library: DataFrame, hits: DataFrame) -> DataFrame:
-    """How well the families found by vector match the stored ones, over each organism's structures."""
+    """For each organism, how well its structures' families by vector match the stored ones."""
     probes = domains.select("domain_id", *STRUCTURE, "embedding")
     new = nearest_domains(probes, classified(library)).select(*STRUCTURE, "cath_id", F.lit(True))
     stored = classified(hits).select(*STRUCTURE, "cath_id", F.lit(False).alias("is_new"))
@@ -174,7 +174,8 @@ def representatives(library: DataFrame) -> DataFrame:
     to_others = F.aggregate(products, F.lit(-1.0), lambda so_far, product: so_far + product)
     centrality = F.round(F.try_divide(to_others, F.col("n_members") - 1), SCORE_DECIMALS)
     chosen = F.min_by(
-        F.struct("target_id", "centrality", "embedding"), F.struct(-F.col("centrality"), "target_id")
+        F.struct("target_id", "centrality", "embedding"),
+        F.struct(-F.col("centrality"), "target_id"),
     )
     return (
         attach(usable(library), family_sums(library), "cath_id")

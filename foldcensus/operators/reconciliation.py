@@ -93,7 +93,8 @@ def stale_hit_files(
 
 def legacy_id_collisions(search_output: DataFrame) -> DataFrame:
     """Hit files whose report the older naming rule misnames, or lets another file overwrite."""
-    named = hit_files.identify(search_output).select(*STRUCTURE, names.legacy_id().alias("legacy_id"))
+    legacy_id = names.legacy_id().alias("legacy_id")
+    named = hit_files.identify(search_output).select(*STRUCTURE, legacy_id)
     shared = named.groupBy("organism", "legacy_id").count().where(F.col("count") > 1)
     return (
         attach(named, shared, ["organism", "legacy_id"], "left")
@@ -105,7 +106,8 @@ def legacy_id_collisions(search_output: DataFrame) -> DataFrame:
 def rerun_changes(search_output: DataFrame, report_files: DataFrame) -> DataFrame:
     """The families that an accepted hit file counts differently from the structure's report."""
     new = hit_files.accepted_reports(search_output).select(*STRUCTURE, F.col("counts").alias("new"))
-    old = reports.typed(report_files).where("is_intact").select(*STRUCTURE, F.col("counts").alias("old"))
+    intact = reports.typed(report_files).where("is_intact")
+    old = intact.select(*STRUCTURE, F.col("counts").alias("old"))
     is_old = F.col("index") < F.col("n_old")
     old_count, new_count = F.col("old_count"), F.col("new_count")
     return (

@@ -8,8 +8,9 @@ from foldcensus.graphs.chains import follow_chains
 
 
 def resolve_changes(family_changes: DataFrame) -> DataFrame:
-    """What finally becomes of each changed label. One caught in a loop of renames stays as it is."""
-    chains = follow_chains(family_changes.select("old_cath_id", "new_cath_id").toDF("node", "target"))
+    """What finally becomes of each changed label. One caught in a loop of renames stays."""
+    successors = family_changes.select("old_cath_id", "new_cath_id")
+    chains = follow_chains(successors.toDF("node", "target"))
     loops, is_withdrawn = ~F.col("ends"), F.col("target").isNull()
     return chains.select(
         F.col("node").alias("cath_id"),

@@ -26,7 +26,7 @@ def _first_copies(domains: DataFrame, *keys: str) -> DataFrame:
 
 
 def _later_copies(domains: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The ``domain_id`` of each domain that :func:`_first_copies` left out, with its ``first_id``."""
+    """Each ``domain_id`` that :func:`_first_copies` left out, with its ``first_id``."""
     copied = firsts.where(F.col("n_copies") > 1).withColumnRenamed("domain_id", "first_id")
     copies = domains.join(copied, "embedding").where(F.col("domain_id") != F.col("first_id"))
     return copies.select("domain_id", "first_id")

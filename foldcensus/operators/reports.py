@@ -57,7 +57,7 @@ def parse(files: DataFrame) -> DataFrame:
 
 
 def collate(files: DataFrame) -> DataFrame:
-    """One row per usable body line beside its report's stated id and mean, all as unchecked text."""
+    """Each usable body line beside its report's stated id and mean, all as unchecked text."""
     usable = F.slice("body", 1, F.col("n_collated").cast("int"))
     return (
         parse(files)

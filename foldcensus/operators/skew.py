@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from foldcensus.session import checkpoint
 
 
-def attach(rows: DataFrame, facts: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, facts: DataFrame, keys: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join per-key aggregates back onto their rows, in place of a window over the key.
 
     Adaptive execution can split a hot key only where both sides come straight from a shuffle,

@@ -49,7 +49,8 @@ def structure_label_counts(hits: DataFrame) -> DataFrame:
 
 def structure_means(hits: DataFrame) -> DataFrame:
     """The mean pLDDT of each structure that has a present one."""
-    return hits.where(is_present("plddt")).groupBy(*STRUCTURE).agg(F.avg("plddt").alias("mean_plddt"))
+    counted = hits.where(is_present("plddt"))
+    return counted.groupBy(*STRUCTURE).agg(F.avg("plddt").alias("mean_plddt"))
 
 
 def plddt_statistics(means: DataFrame, organisms: DataFrame) -> DataFrame:

@@ -4,29 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcensus import filesystem
-from foldcensus.filesystem import OrganismFolders
+from foldcensus.filesystem import Folder, OrganismFolders
 from foldcensus.functions import names
 from foldcensus.operators import annotation, hit_files, library_search, structures
+from foldcensus.operators.hit_files import SUMMARY_COLUMNS
 from foldcensus.schemas import STRUCTURE
+from foldcensus.session import checkpoint
 from foldcensus.sinks.named_files import write_reports
-from foldcensus.sinks.tables import save_table
+from foldcensus.sinks.tables import save_table, table_location
 from foldcensus.sources.folders import list_folders, read_folders
 
 REPORTS_FOLDER = "reports"
 STATUS_TABLE = "status"
-REPORT_COLUMNS = ["status", "error", "n_hits", "mean_plddt", "counts"]
 
 
 def publish(
-    outcomes: DataFrame, output_dir: str, report_folders: OrganismFolders | None = None
+    outcomes: DataFrame,
+    output_dir: str,
+    report_folders: OrganismFolders | None = None,
+    work_list: DataFrame | None = None,
 ) -> DataFrame:
-    """Store the ``status`` table and write a report file for each of its 'ok' rows.
+    """Store and return the ``status`` table, and write a report file for each 'ok' outcome.
 
-    Reports go to ``reports/<organism>/`` unless ``report_folders`` names other places.
+    Reports go to ``reports/<organism>/`` unless ``report_folders`` names other places. If the
+    outcomes cover only a ``work_list``, all other structures keep their stored status.
     """
+    location = table_location(output_dir, STATUS_TABLE)
+    if work_list is not None and Folder(location).exists():
+        others = outcomes.sparkSession.read.schema(outcomes.schema).parquet(location)
+        outcomes = checkpoint(outcomes.union(others.join(work_list, STRUCTURE, "left_anti")))
     stored = save_table(outcomes, output_dir, STATUS_TABLE)
+    renewed = stored if work_list is None else stored.join(work_list, STRUCTURE, "left_semi")
     folders = report_folders or filesystem.join(output_dir, REPORTS_FOLDER)
-    write_reports(stored.where(hit_files.is_ok()), folders)
+    write_reports(renewed.where(hit_files.is_ok()), folders)
     return stored
 
 
@@ -39,8 +49,8 @@ def annotate(
 ) -> DataFrame:
     """Check and parse the hit file of every structure, or of those on ``work_list``."""
     ids = structures.structure_ids(structures.on_work_list(structure_files, work_list))
-    results = hit_files.summarize(hit_files.parse(search_output)).select(*STRUCTURE, *REPORT_COLUMNS)
-    return publish(annotation.outcomes(ids, results), output_dir, report_folders)
+    outcomes = annotation.outcomes(ids, hit_files.verdicts(search_output))
+    return publish(outcomes, output_dir, report_folders, work_list)
 
 
 def annotate_folder(
@@ -72,10 +82,10 @@ def parse(
         preference = F.struct(hit_files.is_ok(), "modified_at", "file_name")
         results = (
             results.groupBy("organism", names.legacy_id().alias("structure_id"))
-            .agg(F.max_by(F.struct(*REPORT_COLUMNS), preference).alias("winner"))
+            .agg(F.max_by(F.struct(*SUMMARY_COLUMNS), preference).alias("winner"))
             .select(*STRUCTURE, "winner.*")
         )
-    return publish(results.select(*STRUCTURE, *REPORT_COLUMNS), output_dir, report_folders)
+    return publish(results.select(*STRUCTURE, *SUMMARY_COLUMNS), output_dir, report_folders)
 
 
 def search_library(
@@ -101,6 +111,7 @@ def annotate_by_embedding(
 ) -> DataFrame:
     """Search by vector and write a report for each structure with hits. Returns them collated."""
     hits = search_library(domains, library, output_dir, k, min_score)
-    collated = annotation.collate_hits(hits.withColumn("hit_pos", F.struct("domain_id", "rank")))
+    hits = hits.withColumn("hit_pos", F.struct("domain_id", "rank"))
+    collated = checkpoint(annotation.collate_hits(hits))
     write_reports(annotation.nest_reports(collated), filesystem.join(output_dir, REPORTS_FOLDER))
     return collated

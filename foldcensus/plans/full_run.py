@@ -10,7 +10,7 @@ from foldcensus.filesystem import Folder
 from foldcensus.operators import hit_files, summaries
 from foldcensus.plans.annotate import STATUS_TABLE, annotate
 from foldcensus.sinks import csv_exports
-from foldcensus.sinks.tables import save_table
+from foldcensus.sinks.tables import save_table, table_location
 
 TOTALS_TABLE = "family_totals"
 STATISTICS_TABLE = "plddt_statistics"
@@ -37,7 +37,7 @@ def run_all_stages(
             markers.write(stage)
 
     def stored(name: str) -> DataFrame:
-        return organisms.sparkSession.read.parquet(filesystem.join(output_dir, name))
+        return organisms.sparkSession.read.parquet(table_location(output_dir, name))
 
     inputs = (summaries.listed(files, organisms) for files in (structure_files, search_output))
     once("annotation", lambda: annotate(*inputs, output_dir))
@@ -50,7 +50,8 @@ def run_all_stages(
 
 
 def _collate(reports: DataFrame, output_dir: str) -> None:
-    rows = reports.select("organism", F.col("structure_id").alias("id"), "mean_plddt", F.inline("counts"))
+    structure_id = F.col("structure_id").alias("id")
+    rows = reports.select("organism", structure_id, "mean_plddt", F.inline("counts"))
     csv_exports.write_collated(rows, output_dir)
 
 

@@ -5,13 +5,12 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcensus import filesystem
 from foldcensus.functions.values import UNASSIGNED, label, utc_date
 from foldcensus.operators import summaries
 from foldcensus.sinks import csv_exports
-from foldcensus.sinks.tables import VersionedTable, save_table
+from foldcensus.sinks.tables import VersionedTable, save_table, table_location
 
-_STATISTICS_TABLE = "plddt_statistics"
+_STATISTICS_TABLE = "organism_statistics"
 _STATISTICS = "organism STRING, run INT, n_structures BIGINT, mean_plddt DOUBLE, plddt_std DOUBLE"
 _TOTALS = "organism STRING, cath_id STRING, count BIGINT, first_load STRING, last_load STRING"
 
@@ -29,9 +28,11 @@ def start_statistics(hits: DataFrame, organisms: DataFrame, output_dir: str) ->
     return table
 
 
-def append_statistics(hits: DataFrame, organisms: DataFrame, output_dir: str, run: int) -> DataFrame:
+def append_statistics(
+    hits: DataFrame, organisms: DataFrame, output_dir: str, run: int
+) -> DataFrame:
     """Add the organisms that the statistics table lacks, and return the whole table."""
-    location = filesystem.join(output_dir, _STATISTICS_TABLE)
+    location = table_location(output_dir, _STATISTICS_TABLE)
     reader = hits.sparkSession.read.schema(_STATISTICS)
     absent = organisms.join(reader.parquet(location), "organism", "left_anti")
     if not absent.isEmpty():
@@ -45,7 +46,7 @@ def totals_table(organisms: DataFrame, location: str) -> VersionedTable:
     """The running family totals at ``location``. A new table starts with UNASSIGNED rows of 0."""
     table = VersionedTable(organisms.sparkSession, location, _TOTALS)
     if not table.labels():
-        seeds = organisms.select("organism", F.lit(UNASSIGNED).alias("cath_id"), F.lit(0).alias("count"))
+        seeds = organisms.withColumns({"cath_id": F.lit(UNASSIGNED), "count": F.lit(0)})
         table.commit(table.latest().unionByName(seeds, allowMissingColumns=True), "start")
     return table
 

@@ -1,52 +1,32 @@
 """Running a search command on every structure across the cluster, then reporting on its output.
 
-A search can take minutes, far too long to risk on the commit of a whole Spark job. Tasks therefore
-record each result in a *journal* as they go. Hit files, reports and the status table are all made
-from the journal, and neither a retried task nor a restarted job repeats what it already holds.
+Results go into a journal first. Hit files, reports and the status table are all made from it, and
+neither a retried task nor a restarted job repeats a search that it already holds.
 """
 
-import time
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from foldcensus import filesystem
 from foldcensus.filesystem import Folder, OrganismFolders
 from foldcensus.functions import names
 from foldcensus.operators import annotation, attempts, hit_files, structures
-from foldcensus.operators.skew import attach
-from foldcensus.plans.annotate import REPORT_COLUMNS, publish
+from foldcensus.plans.annotate import publish
 from foldcensus.plans.search_command import SearchCommand
+from foldcensus.plans.search_journal import JOURNAL_FOLDER, SEARCH_INPUT, TaskJournal, read_journal
 from foldcensus.schemas import STRUCTURE
-from foldcensus.session import task_count
+from foldcensus.session import checkpoint, for_each_partition, task_count
 from foldcensus.sinks.named_files import write_files
 from foldcensus.sources.folders import read_folders
 
 HIT_FILES_FOLDER = "hit_files"
 
-_ENTRY = pa.schema(
-    {
-        "organism": pa.string(),
-        "structure_id": pa.string(),
-        "input_digest": pa.int64(),
-        "exit_code": pa.int32(),
-        "stderr": pa.string(),
-        "hit_file": pa.string(),
-        "started_at": pa.timestamp("us", "UTC"),
-        "finished_at": pa.timestamp("us", "UTC"),
-    }
-)
-_INPUT = [*STRUCTURE, "input_digest"]
-
-# Quick searches share a journal file; at most this much finished work can be lost to a stop.
-_SECONDS_PER_FILE = 2
-
 
 def search_and_annotate(
     structure_files: DataFrame,
@@ -57,45 +37,37 @@ def search_and_annotate(
     retry_failed: bool = False,
     scratch_dir: str | None = None,
 ) -> DataFrame:
-    """Search every structure, or those on ``work_list``, and publish the results.
+    """Search every structure, or those on ``work_list``, and return the status table.
 
     Hit files and reports go to ``hit_files/<organism>/`` and ``reports/<organism>/``, or both to
-    ``file_folders``. A journal entry counts only for the same command and the same file content.
-    ``scratch_dir`` is a mounted folder for commands that work on files; it defaults to one inside
-    ``output_dir``.
+    ``file_folders``. An earlier search is reused only for the same command and file content; a
+    failed one is repeated with ``retry_failed`` or when it is on the work list. ``scratch_dir`` is
+    a mounted folder for commands that work on files, by default one inside ``output_dir``.
     """
-    journal = filesystem.join(output_dir, "journal", command.fingerprint())
+    spark = structure_files.sparkSession
+    journal = filesystem.join(output_dir, JOURNAL_FOLDER, command.fingerprint())
     scratch = Folder(scratch_dir or filesystem.join(output_dir, "_scratch"))
     if command.needs_files() and not scratch.is_mounted:
         raise ValueError("A command that works on files needs a mounted scratch_dir.")
 
-    spark = structure_files.sparkSession
-    files = structures.on_work_list(structure_files, work_list)
-    ids = structures.structure_ids(files)
-    inputs = attach(
-        structures.identify(files), ids.where(F.col("n_files") > 1), STRUCTURE, "left_anti"
-    ).select(*STRUCTURE, F.xxhash64("content").alias("input_digest"), "content")
-
-    finished = _read_journal(spark, journal)
-    if retry_failed:
+    files = structures.identify(structures.on_work_list(structure_files, work_list))
+    digest = F.max(F.xxhash64("content")).alias("input_digest")
+    ids = checkpoint(files.groupBy(*STRUCTURE).agg(F.count("*").alias("n_files"), digest))
+    inputs = ids.where(F.col("n_files") == 1)
+
+    finished = read_journal(spark, journal)
+    if retry_failed or work_list is not None:
         finished = finished.where(~attempts.failed())
-    _search(inputs.join(finished, _INPUT, "left_anti"), command, journal, scratch.path)
-
-    latest = F.max_by(F.struct("exit_code", "stderr", "hit_file"), "finished_at").alias("latest")
-    results = (
-        _read_journal(spark, journal)
-        .join(inputs, _INPUT, "left_semi")
-        .groupBy(*_INPUT)
-        .agg(latest)
-        .select(*STRUCTURE, "latest.*")
-        .withColumn("content", F.when(~attempts.failed(), F.col("hit_file")))
-    )
-    written = results.where(F.col("content").isNotNull())
+    pending = files.join(inputs.join(finished, SEARCH_INPUT, "left_anti"), STRUCTURE)
+    _search(pending, command, journal, scratch.path)
+
+    results = checkpoint(_latest_results(read_journal(spark, journal), inputs))
     write_files(
-        written.withColumn("file_name", names.file_name(names.HIT_FILE_SUFFIX)),
+        results.where(F.col("content").isNotNull()),
         file_folders or filesystem.join(output_dir, HIT_FILES_FOLDER),
     )
-    return publish(annotation.outcomes(ids, _judge(results)), output_dir, file_folders)
+    outcomes = annotation.outcomes(ids, _judge(results))
+    return publish(outcomes, output_dir, file_folders, work_list)
 
 
 def search_folder(
@@ -111,65 +83,43 @@ def search_folder(
     return search_and_annotate(files, command, output_dir, {organism: output_dir}, **options)
 
 
-def _judge(results: DataFrame) -> DataFrame:
-    failed, wrote_nothing = attempts.failed(), F.col("hit_file").isNull()
-    status = F.when(failed, "search_failed").when(wrote_nothing, "missing")
-    error = F.when(failed, F.col("stderr")).when(wrote_nothing, "no hit file")
-    return (
-        hit_files.summarize(hit_files.parse_content(results))
-        .withColumns({"status": status.otherwise(F.col("status")), "error": error.otherwise(F.col("error"))})
-        .select(*STRUCTURE, *REPORT_COLUMNS, "exit_code")
-    )
-
-
-def _read_journal(spark: SparkSession, journal: str) -> DataFrame:
-    schema = from_arrow_schema(_ENTRY)
-    if not Folder(journal).exists():
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(journal, recursiveFileLookup=True)
-
-
 def _search(pending: DataFrame, command: SearchCommand, journal: str, scratch_dir: str) -> None:
     run = uuid.uuid4().hex[:12]
 
-    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log = _TaskJournal(filesystem.join(journal, f"{run}-{TaskContext.get().partitionId()}"))
+    def search_partition(batches: Iterator[pa.RecordBatch]) -> None:
+        log = TaskJournal(filesystem.join(journal, f"{run}-{TaskContext.get().partitionId()}"))
         for batch in batches:
-            for file in batch.to_pylist():
-                if (file["organism"], file["structure_id"]) not in log.inherited:
-                    started = _now()
-                    outcome = command.run(file["structure_id"], file.pop("content") or "", scratch_dir)
-                    log.add(file | outcome._asdict() | {"started_at": started, "finished_at": _now()})
+            for organism, structure_id, digest, content in zip(*batch.to_pydict().values()):
+                search = partial(command.run, structure_id, content or "", scratch_dir)
+                log.record((organism, structure_id, digest), search)
         log.flush()
-        return iter(())
-
-    spread = pending.repartition(task_count(pending.sparkSession), *_INPUT)
-    spread.mapInArrow(search_partition, "structure_id STRING").write.format("noop").mode("append").save()
 
+    spread = pending.repartition(task_count(pending.sparkSession), *SEARCH_INPUT)
+    for_each_partition(spread.select(*SEARCH_INPUT, "content"), search_partition)
 
-class _TaskJournal:
-    """The journal folder of one task. ``inherited`` is what its lost attempts already finished."""
 
-    def __init__(self, location: str):
-        self._folder = Folder(location)
-        self._entries, self._flushed_at = [], time.monotonic()
-        self.inherited = set()
-        for name in self._folder.files():
-            if name.endswith(".parquet"):
-                done = pq.ParquetFile(pa.BufferReader(self._folder.read(name))).read(STRUCTURE)
-                self.inherited.update(zip(*done.to_pydict().values()))
-
-    def add(self, entry: dict) -> None:
-        self._entries.append(entry)
-        if time.monotonic() - self._flushed_at >= _SECONDS_PER_FILE:
-            self.flush()
-
-    def flush(self) -> None:
-        if self._entries:
-            with self._folder.replacing(f"{uuid.uuid4().hex}.parquet") as stream:
-                pq.write_table(pa.Table.from_pylist(self._entries, _ENTRY), stream)
-        self._entries, self._flushed_at = [], time.monotonic()
+def _latest_results(journal: DataFrame, inputs: DataFrame) -> DataFrame:
+    """The last search of each input. What a failed one wrote does not become ``content``."""
+    latest = F.max_by(F.struct("exit_code", "stderr", "hit_file"), "finished_at")
+    return (
+        journal.join(inputs, SEARCH_INPUT, "left_semi")
+        .repartition(task_count(journal.sparkSession), *SEARCH_INPUT)
+        .groupBy(*SEARCH_INPUT)
+        .agg(latest.alias("latest"))
+        .select(*STRUCTURE, names.file_name(names.HIT_FILE_SUFFIX).alias("file_name"), "latest.*")
+        .withColumn("content", F.when(~attempts.failed(), F.col("hit_file")))
+        .withColumn("wrote_nothing", F.col("hit_file").isNull())
+        .drop("hit_file")
+    )
 
 
-def _now() -> int:
-    return time.time_ns() // 1000
+def _judge(results: DataFrame) -> DataFrame:
+    failed, wrote_nothing = attempts.failed(), F.col("wrote_nothing")
+    status = F.when(failed, "search_failed").when(wrote_nothing, "missing")
+    error = F.when(failed, F.col("stderr")).when(wrote_nothing, "no hit file")
+    return (
+        hit_files.summarize(hit_files.parse_content(results))
+        .withColumn("status", status.otherwise(F.col("status")))
+        .withColumn("error", error.otherwise(F.col("error")))
+        .select(*STRUCTURE, *hit_files.SUMMARY_COLUMNS, "exit_code")
+    )

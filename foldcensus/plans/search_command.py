@@ -67,7 +67,8 @@ class SearchCommand:
             outcome = self._execute(argv, "" if self._mentions("{input}") else structure)
             if not self._mentions("{output}"):
                 return outcome
-            return outcome._replace(hit_file=Folder(attempt).read_text(structure_id + HIT_FILE_SUFFIX))
+            written = Folder(attempt).read_text(structure_id + HIT_FILE_SUFFIX)
+            return outcome._replace(hit_file=written)
 
     def _mentions(self, placeholder: str) -> bool:
         return any(placeholder in argument for argument in self.argv)

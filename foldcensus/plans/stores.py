@@ -29,7 +29,8 @@ def report_store(spark: SparkSession, location: str) -> VersionedTable:
 
 def _replace(store: VersionedTable, keys: DataFrame, rows: DataFrame, label: str) -> None:
     """Put ``rows`` in place of all stored rows that match a row of ``keys``."""
-    touched = attach(store.latest_per_organism(), keys.select("organism").distinct(), "organism", "left_semi")
+    organisms = keys.select("organism").distinct()
+    touched = attach(store.latest_per_organism(), organisms, "organism", "left_semi")
     kept = touched.join(keys, keys.columns, "left_anti")
     store.commit(kept.unionByName(rows, allowMissingColumns=True), label)
 
@@ -61,7 +62,8 @@ def merge_hits(store: VersionedTable, search_output: DataFrame) -> DataFrame:
 
     Returns those structures with their ``action``, 'inserted' or 'replaced'.
     """
-    stored = store.latest_per_organism().groupBy(*STRUCTURE).agg(F.max("searched_at").alias("stored_at"))
+    stored_at = F.max("searched_at").alias("stored_at")
+    stored = store.latest_per_organism().groupBy(*STRUCTURE).agg(stored_at)
     is_new = F.col("stored_at").isNull()
     (applied,) = save_step(
         hit_files.parse(search_output)
@@ -85,14 +87,19 @@ def merge_hits(store: VersionedTable, search_output: DataFrame) -> DataFrame:
 def upsert_reports(store: VersionedTable, search_output: DataFrame) -> DataFrame:
     """Store a report for each accepted hit file; other stored reports stay as they are.
 
-    Returns the written reports' names with their ``action``, 'inserted' or 'replaced'.
+    Returns the written reports' structures with their ``n_families`` and their ``action``,
+    'inserted' or 'replaced'.
     """
-    key = ["organism", "file_name"]
-    existing = store.latest_per_organism().select(*key, F.lit("replaced").alias("action"))
-    written = report_files(hit_files.accepted_reports(search_output))
-    (written,) = save_step(written.withColumn("modified_at", F.current_timestamp()))
-    _replace(store, written.select(*key), written, "rerun")
-    return written.select(*key).join(existing, key, "left").fillna("inserted", "action")
+    existing = reports.identify(store.latest_per_organism())
+    accepted = hit_files.accepted_reports(search_output).select(*STRUCTURE, "mean_plddt", "counts")
+    (accepted,) = save_step(accepted)
+    files = report_files(accepted).withColumn("modified_at", F.current_timestamp())
+    _replace(store, files.select("organism", "file_name"), files, "rerun")
+    return accepted.join(existing, STRUCTURE, "left").select(
+        *STRUCTURE,
+        F.size("counts").alias("n_families"),
+        F.when(F.col("file_name").isNull(), "inserted").otherwise("replaced").alias("action"),
+    )
 
 
 def compact_hits(store: VersionedTable, hits: DataFrame | None = None) -> DataFrame:

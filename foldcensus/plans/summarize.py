@@ -13,13 +13,13 @@ from foldcensus.sources.folders import organisms_of, read_folders
 def collate(report_files: DataFrame, output_dir: str) -> DataFrame:
     """Export all reports as one long CSV per organism."""
     collated = checkpoint(reports.collate(report_files))
-    csv_exports.write_collated(collated, output_dir)
+    csv_exports.write_collated(collated, output_dir, reports.identify(report_files))
     return collated
 
 
 def collate_folders(spark: SparkSession, folders: OrganismFolders, output_dir: str) -> DataFrame:
-    """:func:`collate` for reports that lie in folders."""
-    return collate(read_folders(spark, folders, REPORT_SUFFIX), output_dir)
+    """:func:`collate` for reports that lie in folders, opening each file only once."""
+    return collate(checkpoint(read_folders(spark, folders, REPORT_SUFFIX)), output_dir)
 
 
 def collate_hits(hits: DataFrame, output_dir: str) -> DataFrame:

@@ -20,11 +20,14 @@ def plan_restart(
     actions = reconciliation.restart_actions(structure_files, search_output, report_files)
     plan = save_table(actions, output_dir, "restart_plan")
     for action in ("search", "parse"):
-        save_table(plan.where(F.col("action") == action).select(*STRUCTURE), output_dir, f"to_{action}")
+        work_list = plan.where(F.col("action") == action).select(*STRUCTURE)
+        save_table(work_list, output_dir, f"to_{action}")
     return plan
 
 
-def queue_retries(structure_files: DataFrame, search_attempts: DataFrame, output_dir: str) -> DataFrame:
+def queue_retries(
+    structure_files: DataFrame, search_attempts: DataFrame, output_dir: str
+) -> DataFrame:
     """Store the structures that still need a search as the work list ``retry_queue``."""
     queue = attempts.retry_queue(structures.structure_ids(structure_files), search_attempts)
     return save_table(queue, output_dir, "retry_queue")

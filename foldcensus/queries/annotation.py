@@ -31,14 +31,17 @@ SELECT s.organism, s.structure_id,
        n_hits, mean_plddt, counts
 FROM structures s
 LEFT JOIN judged_files USING (organism, structure_id)
-LEFT JOIN new_reports r ON r.organism = s.organism AND r.structure_id = s.structure_id AND n_files = 1
+LEFT JOIN new_reports r
+    ON r.organism = s.organism AND r.structure_id = s.structure_id AND n_files = 1
 """
 
 
 def search_and_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a whole search: one process of the dry-run command for every structure file."""
     outcomes = search.search_and_annotate(
-        read_table(spark, data_dir, "structure_files"), dry_run_command(), work_folder(spark, "search")
+        read_table(spark, data_dir, "structure_files"),
+        dry_run_command(),
+        work_folder(spark, "search"),
     )
     n_families = F.array_size("counts").cast("long").alias("n_families")
     return outcomes.select(*STRUCTURE, "status", "exit_code", "n_hits", n_families, "mean_plddt")

@@ -64,14 +64,15 @@ FROM hit_lines QUALIFY reason IS NOT NULL
 
 
 def damaged_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each damaged report still reaches the collation, the totals and the statistics."""
+    """How much of each damaged report still reaches the collation, totals and statistics."""
     return reports.damaged(reports.typed(read_table(spark, data_dir, "report_files")))
 
 
 DAMAGED_REPORT_AUDIT_SQL = f"""
 WITH {sql.REPORTS}
 SELECT organism, file_name, n_lines, count(line_no) AS n_body_lines,
-       count(*) FILTER (is_collated) AS n_collated, count(*) FILTER (is_summed) AS n_summed, mean_used
+       count(*) FILTER (is_collated) AS n_collated, count(*) FILTER (is_summed) AS n_summed,
+       mean_used
 FROM reports LEFT JOIN body_lines USING (organism, structure_id) WHERE NOT is_intact GROUP BY ALL
 """
 
@@ -106,9 +107,11 @@ latest AS (
     ORDER BY started_at DESC, attempt_id DESC
 )
 SELECT organism, structure_id, (s.modified_at > h.modified_at) IS TRUE AS input_changed,
-       (failed AND started_at > h.modified_at) IS TRUE AS rerun_failed, attempt_id AS last_attempt_id
+       (failed AND started_at > h.modified_at) IS TRUE AS rerun_failed,
+       attempt_id AS last_attempt_id
 FROM tsv_files h
-LEFT JOIN structures s USING (organism, structure_id) LEFT JOIN latest USING (organism, structure_id)
+LEFT JOIN structures s USING (organism, structure_id)
+LEFT JOIN latest USING (organism, structure_id)
 WHERE len(lines) >= 2 AND (input_changed OR rerun_failed)
 """
 
@@ -128,7 +131,7 @@ QUALIFY legacy_id <> structure_id OR n_sharing > 1
 
 
 def hit_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct header lines of the hit files, which give away moved columns and lost headers."""
+    """The distinct header lines of hit files, which give away moved columns and lost headers."""
     return hit_files.header_layouts(read_spread(spark, data_dir, "hit_files"))
 
 
@@ -140,7 +143,8 @@ headers AS (
     FROM judged_files WHERE len(lines) > 0 GROUP BY ALL
 )
 SELECT * EXCLUDE (fields), if(header = '', 0, len(fields)) AS n_fields, fields[4] AS plddt_field,
-       fields[16] AS metadata_field, row_number() OVER (ORDER BY n_files DESC, header) = 1 AS is_usual
+       fields[16] AS metadata_field,
+       row_number() OVER (ORDER BY n_files DESC, header) = 1 AS is_usual
 FROM (SELECT *, {sql.fields("header")} AS fields FROM headers)
 """
 
@@ -162,7 +166,7 @@ FROM members GROUP BY ALL
 
 
 def rerun_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The families that parsing the current hit files would add to, drop from or change in reports."""
+    """The families that the current hit files would add to, drop from or recount in reports."""
     return reconciliation.rerun_changes(
         read_spread(spark, data_dir, "hit_files"), read_table(spark, data_dir, "report_files")
     )

@@ -51,14 +51,16 @@ WITH {sql.STRUCTURE_MEANS}
 SELECT *, (z_score < -2) IS TRUE AS is_low
 FROM (SELECT *, avg(mean_plddt) OVER peers AS organism_mean,
              CASE WHEN count(DISTINCT round(mean_plddt, 10)) OVER peers > 1
-                  THEN (mean_plddt - organism_mean) / stddev_samp(mean_plddt) OVER peers END AS z_score
+                  THEN (mean_plddt - organism_mean) / stddev_samp(mean_plddt) OVER peers
+             END AS z_score
       FROM structure_means WINDOW peers AS (PARTITION BY organism))
 """
 
 
 def approx_plddt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five approximate quantiles of each organism's hit pLDDT."""
-    return confidence.plddt_quantiles(read_table(spark, data_dir, "stored_hits"), (5, 25, 50, 75, 95))
+    hits = read_table(spark, data_dir, "stored_hits")
+    return confidence.plddt_quantiles(hits, percents=(5, 25, 50, 75, 95))
 
 
 def bootstrap_plddt_interval(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ MIN_LINK_STRUCTURES = 2
 
 _DOMAIN_FAMILIES = f"""{sql.CLASSIFIED},
 domain_families AS (
-    SELECT DISTINCT ON (organism, structure_id, domain_no) organism, structure_id, domain_no, cath_id
+    SELECT DISTINCT ON (organism, structure_id, domain_no)
+        organism, structure_id, domain_no, cath_id
     FROM classified WHERE domain_no IS NOT NULL AND isfinite(score) ORDER BY score DESC, hit_pos
 )"""
 
@@ -57,8 +58,8 @@ residues AS (
 )
 SELECT organism, structure_id, count(*) AS n_covered, 1 + count(*) FILTER (gap > 0) AS n_segments,
        coalesce(max(gap), 0) AS longest_gap
-FROM (SELECT *, residue - 1 - lag(residue) OVER (PARTITION BY organism, structure_id ORDER BY residue)
-          AS gap FROM residues)
+FROM (SELECT *, residue - 1 - lag(residue) OVER chain AS gap
+      FROM residues WINDOW chain AS (PARTITION BY organism, structure_id ORDER BY residue))
 GROUP BY ALL
 """
 
@@ -86,8 +87,8 @@ def tandem_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 TANDEM_REPEATS_SQL = f"""
 WITH {_DOMAIN_FAMILIES},
 marked AS (
-    SELECT *, lag(cath_id) OVER chain = cath_id AND lag(domain_no) OVER chain = domain_no::BIGINT - 1
-        AS continues
+    SELECT *, lag(cath_id) OVER chain = cath_id
+        AND lag(domain_no) OVER chain = domain_no::BIGINT - 1 AS continues
     FROM domain_families WINDOW chain AS (PARTITION BY organism, structure_id ORDER BY domain_no)
 )
 SELECT organism, structure_id, first_domain_no, count(*) AS n_domains, cath_id
@@ -121,10 +122,12 @@ DOMAIN_FUSIONS_SQL = f"""
 WITH {_PAIRS},
 owners AS (SELECT cath_id, list(DISTINCT organism) AS names FROM held GROUP BY ALL),
 fused AS (
-    SELECT cath_a, cath_b, count(*) AS n_fused, first(organism ORDER BY n DESC, organism) AS top_organism
+    SELECT cath_a, cath_b, count(*) AS n_fused,
+           first(organism ORDER BY n DESC, organism) AS top_organism
     FROM (SELECT cath_a, cath_b, organism, count(*) AS n FROM pairs GROUP BY ALL) GROUP BY ALL
 )
-SELECT cath_a, cath_b, n_fused, len(list_intersect(a.names, b.names)) - n_fused AS n_apart, top_organism
+SELECT cath_a, cath_b, n_fused, len(list_intersect(a.names, b.names)) - n_fused AS n_apart,
+       top_organism
 FROM fused JOIN owners a ON a.cath_id = cath_a JOIN owners b ON b.cath_id = cath_b WHERE n_apart > 0
 """
 

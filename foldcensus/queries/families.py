@@ -48,7 +48,8 @@ def approx_family_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def human_ecoli_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families of the two standard organisms side by side, with their relative frequency."""
-    compared = families.compare_organisms(read_table(spark, data_dir, "stored_hits"), *STANDARD_ORGANISMS)
+    hits = read_table(spark, data_dir, "stored_hits")
+    compared = families.compare_organisms(hits, *STANDARD_ORGANISMS)
     return compared.withColumnsRenamed(
         {
             f"{side}_{measure}": f"{organism}_{measure}"
@@ -83,7 +84,8 @@ WITH {sql.HELD_FAMILIES},
 margins AS (
     SELECT *, (SELECT count(DISTINCT (organism, structure_id)) FROM held) AS everyone
     FROM (SELECT organism, cath_id, count(*) AS n_structures FROM held GROUP BY ALL)
-    JOIN (SELECT organism, count(DISTINCT structure_id) AS drawn FROM held GROUP BY ALL) USING (organism)
+    JOIN (SELECT organism, count(DISTINCT structure_id) AS drawn FROM held GROUP BY ALL)
+        USING (organism)
     JOIN (SELECT cath_id, count(*) AS marked FROM held GROUP BY ALL) USING (cath_id)
 ), tails AS (
     SELECT organism, cath_id, n_structures, drawn * marked / everyone AS expected,
@@ -102,14 +104,16 @@ SELECT * EXCLUDE (scaled), min(scaled) OVER (ORDER BY p_value DESC) AS q_value F
 
 
 def organism_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How alike every two organisms are in the families they have and in how often they use them."""
+    """How alike every two organisms are in which families they have and how often."""
     return similarity_matrix(read_table(spark, data_dir, "stored_hits"))
 
 
 ORGANISM_SIMILARITY_SQL = f"""
 WITH {sql.CLASSIFIED},
 profiles AS (SELECT organism, cath_id, count(*) AS n FROM classified GROUP BY ALL),
-sizes AS (SELECT organism, count(*) AS n_codes, sqrt(sum(n * n)) AS norm FROM profiles GROUP BY ALL),
+sizes AS (
+    SELECT organism, count(*) AS n_codes, sqrt(sum(n * n)) AS norm FROM profiles GROUP BY ALL
+),
 common AS (
     SELECT a.organism AS name_a, b.organism AS name_b, count(*) AS n, sum(a.n * b.n) AS product
     FROM profiles a JOIN profiles b USING (cath_id) GROUP BY ALL
@@ -129,7 +133,8 @@ def family_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FAMILY_CONSERVATION_SQL = f"""
 WITH {sql.CLASSIFIED}, counted AS (FROM classified JOIN organisms USING (organism))
-SELECT *, n_organisms = clade_size AS is_core, count(*) OVER (PARTITION BY cath_id) = 1 AS is_exclusive
+SELECT *, n_organisms = clade_size AS is_core,
+       count(*) OVER (PARTITION BY cath_id) = 1 AS is_exclusive
 FROM (SELECT clade, cath_id, count(DISTINCT organism) AS n_organisms FROM counted GROUP BY ALL)
 JOIN (SELECT clade, count(DISTINCT organism) AS clade_size FROM counted GROUP BY ALL) USING (clade)
 """

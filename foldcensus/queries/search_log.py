@@ -20,7 +20,8 @@ WITH {sql.STRUCTURES}, {sql.ATTEMPTS},
 numbered AS (
     SELECT *, row_number() OVER backwards AS age, bool_and(failed) OVER backwards AS in_streak
     FROM attempts
-    WINDOW backwards AS (PARTITION BY organism, structure_id ORDER BY started_at DESC, attempt_id DESC)
+    WINDOW backwards AS (
+        PARTITION BY organism, structure_id ORDER BY started_at DESC, attempt_id DESC)
 )
 SELECT organism, structure_id, count(*) FILTER (in_streak) AS n_failures,
        max(attempt_id) FILTER (age = 1) AS last_attempt_id,
@@ -50,7 +51,7 @@ FROM failures GROUP BY ALL
 
 
 def search_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each organism's search time, the part of it that failed, and its peak of parallel searches."""
+    """Each organism's search time, the part that failed, and its peak of parallel searches."""
     return attempts.search_cost(read_table(spark, data_dir, "search_attempts"))
 
 

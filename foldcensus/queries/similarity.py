@@ -22,18 +22,21 @@ APPROXIMATE_RECALL = 0.95
 
 
 def _domains_and_library(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_spread(spark, data_dir, "query_domains"), read_table(spark, data_dir, "library_domains")
+    domains = read_spread(spark, data_dir, "query_domains")
+    return domains, read_table(spark, data_dir, "library_domains")
 
 
 def domain_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five closest library domains of every query domain."""
-    hits = annotate.search_library(*_domains_and_library(spark, data_dir), work_folder(spark, "search"), k=5)
+    domains, library = _domains_and_library(spark, data_dir)
+    hits = annotate.search_library(domains, library, work_folder(spark, "vector-search"), k=5)
     return hits.select("domain_id", "rank", *STRUCTURE, "target_id", "cath_id", "score")
 
 
 DOMAIN_SEARCH_SQL = f"""
 WITH {sql.LIBRARY_SCORES}
-SELECT domain_id, rank, organism, structure_id, target_id, cath_id, score FROM ranked WHERE rank <= 5
+SELECT domain_id, rank, organism, structure_id, target_id, cath_id, score
+FROM ranked WHERE rank <= 5
 """
 
 
@@ -68,7 +71,8 @@ def novel_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 NOVEL_DOMAINS_SQL = f"""
 WITH {sql.LIBRARY_SCORES}
 SELECT domain_id, organism, structure_id, plddt, target_id, score AS best_score
-FROM domains LEFT JOIN (SELECT domain_id, target_id, score FROM ranked WHERE rank = 1) USING (domain_id)
+FROM domains
+LEFT JOIN (SELECT domain_id, target_id, score FROM ranked WHERE rank = 1) USING (domain_id)
 WHERE isfinite(plddt) AND plddt >= {CONFIDENT_PLDDT} AND (score >= {RESEMBLANCE_SCORE}) IS NOT TRUE
 """
 
@@ -87,8 +91,8 @@ best AS (
 ), compared AS (
     SELECT organism, len(list_intersect(found, stored)) / list_unique(found || stored) AS jaccard
     FROM (SELECT organism, structure_id, list(DISTINCT cath_id) AS found FROM best GROUP BY ALL)
-    JOIN (SELECT organism, structure_id, list(DISTINCT cath_id) AS stored FROM classified GROUP BY ALL)
-        USING (organism, structure_id)
+    JOIN (SELECT organism, structure_id, list(DISTINCT cath_id) AS stored
+          FROM classified GROUP BY ALL) USING (organism, structure_id)
 )
 SELECT organism, count(*) AS n_structures, count(*) FILTER (jaccard = 1) AS n_equal,
        count(*) FILTER (jaccard = 0) AS n_disjoint, avg(jaccard) AS mean_jaccard
@@ -157,8 +161,9 @@ FROM neighbours WHERE rank <= 5 GROUP BY ALL HAVING n_votes >= 3
 
 
 def score_cutoff_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each minimum score would cost in coverage and gain in precision, on the library itself."""
-    return library_search.cutoff_curve(read_spread(spark, data_dir, "library_domains"), range(0, 100, 5))
+    """What each minimum score costs in coverage and gains in precision, on the library itself."""
+    library = read_spread(spark, data_dir, "library_domains")
+    return library_search.cutoff_curve(library, percents=range(0, 100, 5))
 
 
 SCORE_CUTOFF_CURVE_SQL = f"""

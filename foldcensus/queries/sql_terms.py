@@ -17,7 +17,8 @@ def lines(text: str) -> str:
 def decimal_number(text: str) -> str:
     number = f"try_cast({trimmed(text)} AS DOUBLE)"
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    return f"if(regexp_full_match({trimmed(text)}, '{pattern}') AND isfinite({number}), {number}, NULL)"
+    is_decimal = f"regexp_full_match({trimmed(text)}, '{pattern}') AND isfinite({number})"
+    return f"if({is_decimal}, {number}, NULL)"
 
 
 def fields(line: str) -> str:

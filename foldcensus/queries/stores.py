@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcensus.functions.arrays import array_mean
-from foldcensus.functions.names import HIT_FILE_SUFFIX
-from foldcensus.functions.report_text import joined_counts
-from foldcensus.operators import hit_files, hit_store, relabelling, reports
+from foldcensus.functions.names import HIT_FILE_SUFFIX, REPORT_SUFFIX
+from foldcensus.functions.report_text import HEAD_LINES, joined_counts
+from foldcensus.operators import annotation, hit_files, hit_store, relabelling, reports
 from foldcensus.plans import stores
 from foldcensus.queries import sql_terms as sql
+from foldcensus.queries.summaries import COLLATE_STORED_HITS_SQL
 from foldcensus.schemas import STRUCTURE
 from foldcensus.session import work_folder
-from foldcensus.sinks.named_files import write_hit_files
+from foldcensus.sinks.named_files import write_hit_files, write_reports
 from foldcensus.sinks.tables import save_table
 from foldcensus.sources.folders import read_folders
 from foldcensus.sources.tables import read_spread, read_table, read_tables
@@ -64,16 +65,44 @@ FROM stored_hits WHERE isfinite(plddt) GROUP BY ALL
 """
 
 
+def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the hit store as text reports, and return what the summaries can read from each."""
+    folders = work_folder(spark, "report-export")
+    collated = annotation.collate_hits(read_table(spark, data_dir, "stored_hits"))
+    write_reports(annotation.nest_reports(collated), folders)
+    return reports.typed(read_folders(spark, folders, REPORT_SUFFIX)).select(
+        "organism", "file_name", "mean_plddt", joined_counts().alias("counts"), "is_intact"
+    )
+
+
+EXPORT_REPORTS_SQL = f"""
+WITH report_files AS (
+    SELECT organism, structure_id || '.parsed' AS file_name,
+           concat_ws(chr(10), '#' || structure_id || ' Results. mean plddt: ' || max(mean_plddt),
+                     'cath_id,count',
+                     string_agg(cath_id || ',' || count, chr(10) ORDER BY position)) AS content
+    FROM ({COLLATE_STORED_HITS_SQL}) GROUP BY organism, structure_id
+), {sql.REPORTS}
+SELECT organism, file_name, mean_plddt,
+       coalesce(string_agg(cath_id || ',' || n, ';' ORDER BY line_no) FILTER (is_summed), '')
+           AS counts,
+       is_intact
+FROM reports JOIN body_lines USING (organism, structure_id) GROUP BY ALL
+"""
+
+
 def rerun_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report store after a rerun: each report as 'inserted', 'replaced' or 'kept'."""
     store = stores.report_store(spark, work_folder(spark, "report-store"))
     store.commit(reports.identify(read_table(spark, data_dir, "report_files")), "existing")
     written = stores.upsert_reports(store, read_spread(spark, data_dir, "hit_files"))
-    return (
-        reports.parse_titles(store.latest_per_organism())
-        .join(written, ["organism", "file_name"], "left")
-        .fillna("kept", "action")
-        .select("organism", F.col("structure_id").alias("report_id"), "action", "mean_plddt", "n_lines")
+    stored = reports.parse_titles(store.latest_per_organism())
+    return stored.join(written, STRUCTURE, "left").select(
+        "organism",
+        F.col("structure_id").alias("report_id"),
+        F.coalesce("action", F.lit("kept")).alias("action"),
+        "mean_plddt",
+        F.coalesce(HEAD_LINES + F.col("n_families"), "n_lines").alias("n_lines"),
     )
 
 
@@ -112,7 +141,8 @@ applied AS (
 )
 SELECT organism, structure_id, action, count(*) AS n_hits,
        count(DISTINCT coalesce(cath_id, 'None')) AS n_families,
-       coalesce(avg(plddt) FILTER (isfinite(plddt)), 0) AS mean_plddt, max(searched_at) AS searched_at
+       coalesce(avg(plddt) FILTER (isfinite(plddt)), 0) AS mean_plddt,
+       max(searched_at) AS searched_at
 FROM (FROM applied UNION ALL
       SELECT organism, structure_id, 'kept', plddt, cath_id, searched_at
       FROM stored_hits ANTI JOIN applied USING (organism, structure_id))
@@ -164,7 +194,8 @@ FROM labels LEFT JOIN ends USING (cath_id)
 
 def hit_store_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each organism's stored rows with a bad confidence, label, residue range or target."""
-    return hit_store.quality(*read_tables(spark, data_dir, "stored_hits", "library_domains", "organisms"))
+    tables = read_tables(spark, data_dir, "stored_hits", "library_domains", "organisms")
+    return hit_store.quality(*tables)
 
 
 HIT_STORE_QUALITY_SQL = f"""

@@ -119,7 +119,8 @@ def stream_domain_search(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_DOMAIN_SEARCH_SQL = f"""
 WITH {sql.LIBRARY_SCORES},
 best AS MATERIALIZED (
-    SELECT domain_id, target_id, coalesce(cath_id, 'None') AS cath_id, score FROM ranked WHERE rank = 1
+    SELECT domain_id, target_id, coalesce(cath_id, 'None') AS cath_id, score
+    FROM ranked WHERE rank = 1
 )
 SELECT domain_id,
        CASE WHEN domain_id NOT IN (SELECT domain_id FROM domains) THEN 'unusable'

@@ -7,10 +7,14 @@ from foldcensus.operators import reports, summaries
 from foldcensus.plans import increments, summarize
 from foldcensus.queries import sql_terms as sql
 from foldcensus.session import work_folder
+from foldcensus.sources.csv_exports import read_collated, read_statistics
 from foldcensus.sources.tables import read_table, read_tables
 
 STANDARD_ORGANISMS = ("human", "ecoli")
 
+_POSITION = """row_number() OVER (PARTITION BY organism ORDER BY cath_id <> 'UNASSIGNED', cath_id)
+    AS position"""
+
 
 def collate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable line of every report beside that report's id and mean, as they are written."""
@@ -36,8 +40,9 @@ def summarize_families(spark: SparkSession, data_dir: str) -> DataFrame:
 SUMMARIZE_FAMILIES_SQL = f"""
 WITH {sql.REPORTS}
 SELECT organism, cath_id, sum(n)::BIGINT AS count,
-       row_number() OVER (PARTITION BY organism ORDER BY cath_id <> 'UNASSIGNED', cath_id) AS position
-FROM (SELECT organism, cath_id, n FROM body_lines SEMI JOIN organisms USING (organism) WHERE is_summed
+       {_POSITION}
+FROM (SELECT organism, cath_id, n
+      FROM body_lines SEMI JOIN organisms USING (organism) WHERE is_summed
       UNION ALL SELECT organism, 'UNASSIGNED', 0 FROM organisms)
 GROUP BY organism, cath_id
 """
@@ -84,9 +89,9 @@ def family_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.family_summary(summaries.structure_label_counts(hits), organisms)
 
 
-FAMILY_TOTALS_SQL = """
-SELECT organism, cath_id, count(structure_id) AS count, count(DISTINCT structure_id) AS n_structures,
-       row_number() OVER (PARTITION BY organism ORDER BY cath_id <> 'UNASSIGNED', cath_id) AS position
+FAMILY_TOTALS_SQL = f"""
+SELECT organism, cath_id, count(structure_id) AS count,
+       count(DISTINCT structure_id) AS n_structures, {_POSITION}
 FROM (SELECT organism, coalesce(cath_id, 'None') AS cath_id, structure_id
       FROM stored_hits SEMI JOIN organisms USING (organism)
       UNION ALL SELECT organism, 'UNASSIGNED', NULL FROM organisms)
@@ -114,7 +119,7 @@ FROM organisms LEFT JOIN structure_means USING (organism) GROUP BY organism
 
 
 def update_family_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The family totals after merging each month's load in turn, and offering the last one twice."""
+    """The family totals after merging each month's load in turn, the last one offered twice."""
     organisms, hits = read_tables(spark, data_dir, "organisms", "stored_hits")
     totals = increments.totals_table(organisms, work_folder(spark, "family-totals"))
     loads = increments.monthly_loads(hits)
@@ -131,3 +136,22 @@ FROM (SELECT organism, coalesce(cath_id, 'None') AS cath_id,
       UNION ALL SELECT organism, 'UNASSIGNED', NULL FROM organisms)
 GROUP BY ALL
 """
+
+
+def reload_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the hit store as CSV, then rebuild totals and statistics from those files alone."""
+    organisms, hits = read_tables(spark, data_dir, "organisms", "stored_hits")
+    output_dir = work_folder(spark, "csv-exports")
+    summarize.collate_hits(hits, output_dir)
+    summarize.export_statistics(summaries.structure_means(hits), organisms, output_dir)
+    counts = read_collated(spark, output_dir).select(
+        "organism", "cath_id", F.col("count").cast("long"), F.lit(1).alias("n_structures")
+    )
+    totals = summaries.with_unassigned(counts, organisms)
+    return totals.join(read_statistics(spark, output_dir), "organism")
+
+
+RELOAD_CSV_EXPORTS_SQL = f"""
+SELECT totals.* EXCLUDE (position), mean_plddt, plddt_std
+FROM ({FAMILY_TOTALS_SQL}) totals JOIN ({APPEND_ORGANISM_STATISTICS_SQL}) USING (organism)
+"""

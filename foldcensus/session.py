@@ -3,9 +3,11 @@
 import pickle
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,11 +53,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.partition("[")[0] != "local":
+    named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named and urlsplit(named).path.strip("./") not in (current or ""):
+        context.setCheckpointDir(named)
+    elif current is None:
+        if not named and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all nodes share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="foldcensus-"))
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="foldcensus-"))
     return context.getCheckpointDir()
 
 
@@ -90,6 +94,21 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def run_to_end(rows: DataFrame) -> None:
+    """Compute every row and keep none."""
+    rows.write.format("noop").mode("append").save()
+
+
+def for_each_partition(rows: DataFrame, action: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    """``foreachPartition`` on Arrow batches. A task can run twice, so ``action`` must bear that."""
+
+    def act(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        action(batches)
+        return iter(())
+
+    run_to_end(rows.mapInArrow(act, "nothing BOOLEAN"))
+
+
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with the code of its class."""
     return spark.sparkContext.broadcast(_WithCode(value))

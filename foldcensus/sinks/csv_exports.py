@@ -19,7 +19,6 @@ STATISTICS_HEADER = "organism,mean plddt,plddt std\r\n"
 
 _DIALECT = {
     "format": "csv",
-    "header": True,
     "lineSep": "\r\n",
     "escape": '"',
     "emptyValue": "",
@@ -28,19 +27,24 @@ _DIALECT = {
 }
 
 
-def write_collated(collated: DataFrame, output_dir: str) -> None:
+def write_collated(collated: DataFrame, output_dir: str, reported: DataFrame | None = None) -> None:
     """Write ``collated/organism=<name>/*.csv``, replacing older output of the same organisms.
 
-    This export grows with the data, so a large organism gets several part files.
+    This export grows with the data, so a large organism gets several part files. An organism that
+    occurs in ``reported`` but has no rows gets a file with just the header.
     """
-    write_rows(
-        collated.select("organism", *COLLATED_COLUMNS),
-        filesystem.join(output_dir, COLLATED_FOLDER),
-        by_organism=True,
-        mode="overwrite",
-        partitionOverwriteMode="dynamic",
-        **_DIALECT,
-    )
+    _write_parts(collated.select("organism", *COLLATED_COLUMNS), output_dir, header=True)
+    if reported is not None:
+        organisms, with_rows = (rows.select("organism").distinct() for rows in (reported, collated))
+        header_row = (F.lit(name).alias(name) for name in COLLATED_COLUMNS)
+        headers = organisms.subtract(with_rows).select("organism", *header_row)
+        _write_parts(headers, output_dir, header=False)
+
+
+def _write_parts(rows: DataFrame, output_dir: str, header: bool) -> None:
+    location = filesystem.join(output_dir, COLLATED_FOLDER)
+    replacing = {"mode": "overwrite", "partitionOverwriteMode": "dynamic"}
+    write_rows(rows, location, by_organism=True, header=header, **replacing, **_DIALECT)
 
 
 def write_family_summaries(totals: DataFrame, output_dir: str) -> None:

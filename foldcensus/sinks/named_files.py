@@ -20,29 +20,39 @@ from foldcensus.filesystem import Folder, OrganismFolders
 from foldcensus.functions import hit_lines, names
 from foldcensus.functions.report_text import format_report
 from foldcensus.functions.values import is_present
-from foldcensus.session import task_count
+from foldcensus.session import for_each_partition, task_count
 
 _FILE = ["organism", "file_name"]
 
 
-def write_files(files: DataFrame, folders: OrganismFolders, header: str = "") -> None:
-    """Write ``header`` and ``content`` to ``file_name`` in the folder of ``organism``.
+def write_files(files: DataFrame, folders: OrganismFolders) -> None:
+    """Write each row's ``content`` to ``file_name`` in the folder of its ``organism``."""
+    _write(_by_file(files), folders, header="")
 
-    Neighbouring rows with the same name make up one file; no file is ever held in memory whole.
-    """
+
+def write_lines(lines: DataFrame, folders: OrganismFolders, header: str, order: str) -> None:
+    """Like :func:`write_files` for rows that are single lines, which ``order`` puts in sequence."""
+    _write(_by_file(lines).sortWithinPartitions(*_FILE, order), folders, header)
+
+
+def _by_file(rows: DataFrame) -> DataFrame:
+    """Time goes per file, not per byte, so files are dealt out evenly however small they are."""
+    return rows.repartition(task_count(rows.sparkSession), *_FILE)
+
+
+def _write(files: DataFrame, folders: OrganismFolders, header: str) -> None:
+    """Neighbouring rows with the same name make up one file, which is never held whole."""
     folders = filesystem.absolute(folders)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> None:
         folder_of = lru_cache(lambda name: Folder(filesystem.organism_folder(folders, name)))
         for (organism, file_name), pieces in groupby(_pieces(batches), key=itemgetter(0)):
             with folder_of(organism).replacing(file_name) as stream:
                 stream.write(header.encode())
                 for _, text in pieces:
                     stream.write(text.encode())
-        return iter(())
 
-    written = files.select(*_FILE, "content").mapInArrow(write, "file_name STRING")
-    written.write.format("noop").mode("append").save()
+    for_each_partition(files.select(*_FILE, "content"), write)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, str], str]]:
@@ -56,12 +66,6 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, str]
         yield from zip(keys, pc.binary_join(stretches, pa.scalar("", content.type)).to_pylist())
 
 
-def write_lines(lines: DataFrame, folders: OrganismFolders, header: str, order: str) -> None:
-    """Like :func:`write_files` for rows that are single lines, which ``order`` puts in sequence."""
-    by_file = lines.repartition(task_count(lines.sparkSession), *_FILE)
-    write_files(by_file.sortWithinPartitions(*_FILE, order), folders, header)
-
-
 def report_files(reports: DataFrame) -> DataFrame:
     """Name and text of ``<id>.parsed`` for rows with a structure, its mean and its counts."""
     text = format_report(F.col("structure_id"), F.col("mean_plddt"), F.col("counts"))

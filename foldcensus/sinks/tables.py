@@ -31,12 +31,17 @@ def write_rows(rows: DataFrame, location: str, by_organism: bool, **options) ->
 def _with_columns_of(stored: DataFrame, schema: StructType, *extra: str) -> DataFrame:
     """Undo what partitioning does: it moves ``organism`` last and turns an empty name into null."""
     organism = F.coalesce("organism", F.lit("")).alias("organism")
-    return stored.select(*(organism if name == "organism" else name for name in schema.names), *extra)
+    columns = (organism if name == "organism" else name for name in schema.names)
+    return stored.select(*columns, *extra)
+
+
+def table_location(output_dir: str, name: str) -> str:
+    return filesystem.join(output_dir, f"{name}.parquet")
 
 
 def save_table(rows: DataFrame, output_dir: str, name: str, by_organism: bool = False) -> DataFrame:
-    """Write the table ``<output_dir>/<name>`` in place of an older one, and return it as stored."""
-    location = filesystem.join(output_dir, name)
+    """Write ``<output_dir>/<name>.parquet`` in place of an older one, and return it as stored."""
+    location = table_location(output_dir, name)
     write_rows(rows, location, by_organism, mode="overwrite")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(location)
     return _with_columns_of(stored, rows.schema) if by_organism else stored
@@ -115,5 +120,6 @@ class VersionedTable:
         schema = StructType(list(self._schema)).add("version", "integer")
         if not folders:
             return self._spark.createDataFrame([], schema).limit(0)
-        stored = self._spark.read.schema(schema).option("basePath", self._location).parquet(*folders)
+        reader = self._spark.read.schema(schema).option("basePath", self._location)
+        stored = reader.parquet(*folders)
         return _with_columns_of(stored, self._schema, "version") if self._by_organism else stored

@@ -19,7 +19,9 @@ _CHARACTERS_PER_BATCH = 16 << 20
 def organisms_of(spark: SparkSession, folders: OrganismFolders) -> DataFrame:
     """One row for each ``organism`` that has a folder, even an empty one."""
     names = sorted(folders if isinstance(folders, Mapping) else Folder(folders).subfolders())
-    return spark.createDataFrame(pa.table({"organism": pa.array(names, pa.string())}))
+    # Rows made from a list have no size estimate. With one, Spark would take all the files that
+    # stem from these few rows for small, and broadcast them in joins.
+    return spark.createDataFrame([(name,) for name in names], "organism STRING")
 
 
 def list_folders(spark: SparkSession, folders: OrganismFolders, suffix: str = "") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from foldcensus import filesystem
-from foldcensus.session import default_settings
+from foldcensus.session import default_settings, run_to_end
 from foldcensus.sinks.tables import VersionedTable
 
 # State that no watermark trims must not live on the heap, nor be uploaded whole with each batch.
@@ -52,7 +52,9 @@ class StreamingJob(ABC):
         self.start(availableNow=True).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: StructType | str, by_organism: bool = False) -> VersionedTable:
+    def _table(
+        self, name: str, schema: StructType | str, by_organism: bool = False
+    ) -> VersionedTable:
         location = filesystem.join(self._output_dir, name)
         return VersionedTable(self._stream.sparkSession, location, schema, by_organism)
 
@@ -63,6 +65,6 @@ def commit_once(table: VersionedTable, rows: DataFrame, label: str) -> None:
     A replayed batch is still run to its end, because Spark saves a stream's state as it does so.
     """
     if label in table.labels():
-        rows.write.format("noop").mode("append").save()
+        run_to_end(rows)
     else:
         table.commit(rows, label)

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 
 from foldcensus.operators import hit_files, reports, summaries
-from foldcensus.plans.annotate import REPORT_COLUMNS
-from foldcensus.schemas import STRUCTURE
 from foldcensus.streaming.job import StreamingJob, commit_once
 
 
@@ -12,8 +10,7 @@ class ReportWriter(StreamingJob):
     """Parses each hit file on arrival into the table ``reports``, or else into ``quarantine``."""
 
     def __init__(self, search_output: DataFrame, output_dir: str):
-        parsed = hit_files.summarize(hit_files.parse(search_output))
-        super().__init__(parsed.select(*STRUCTURE, *REPORT_COLUMNS), output_dir)
+        super().__init__(hit_files.verdicts(search_output), output_dir)
         self.reports = self._table("reports", self._stream.schema)
         self.quarantine = self._table("quarantine", self._stream.schema)
 
@@ -42,5 +39,6 @@ class FamilySummary(StreamingJob):
         commit_once(self.summary, totals, label)
 
     def result(self) -> DataFrame:
-        totals = self.summary.latest()
-        return totals if self.summary.labels() else summaries.with_unassigned(totals, self._organisms)
+        if self.summary.labels():
+            return self.summary.latest()
+        return summaries.with_unassigned(self.summary.latest(), self._organisms)

@@ -29,7 +29,9 @@ class Cells:
     @classmethod
     def fit(cls, sample: np.ndarray, n_cells: int) -> "Cells":
         """Place centres by spherical k-means, numbered so that similar ones follow each other."""
-        centres = cls._k_means(sample, n_cells).centres
+        cells = cls._k_means(sample, n_cells)
+        # No cell may be empty, or a probe that visits only its nearest ones could find nothing.
+        centres = cells.centres[np.unique(cells.zones(sample) // _RINGS)]
         regions = cls._k_means(centres, math.isqrt(len(centres)))
         return cls(centres[np.argsort(regions.zones(centres), kind="stable")])
 

@@ -6,6 +6,7 @@ All of it, including the corrupted file contents and error messages, is made up
 import math
 import random
 from datetime import timedelta
+from itertools import cycle, product
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +30,18 @@ IDS = [
     *("1abc", "1abe", "1ab", "test", "_u", "a b", "a+b", "a%20b", "a,b", "a:b", "modèle_β", "𝛂"),
     "L" * 200,
 ]
-FAMILIES = ["1.10.8.10", "1.1.8.10", "1.10.8.100", "1.10.80.1", "2.60.40.10", "3.40.50.300", "10.1.1.1"]
+FAMILIES = "1.10.8.10 1.1.8.10 1.10.8.100 1.10.80.1 2.60.40.10 3.40.50.300 10.1.1.1".split()
 ODD_LABELS = [
     *(None, "", "None", "UNASSIGNED", "unassigned", "2.50", "1.10.8.10 ", "1.10.8.10\n"),
     *('say "x"\t\\', "a,b", "١.٢.٣.٤"),
 ]
 MISSING = [None, math.nan, math.inf, -math.inf]
 
-GOOD_NUMBERS = ["80", "70.25", " 7.5e1 ", "-3", "+.5", "5.", "131.5", "0.0001", "\xa060\x85", '"90"']
+EDGE_PLDDTS = [*MISSING, -1.0, 50.0, 70.0, 90.0, 101.0]
+GOOD_NUMBERS = [
+    *("80", "70.25", " 7.5e1 ", "-3", "+.5", "5."),
+    *("131.5", "0.0001", "\xa060\x85", '"90"'),
+]
 BAD_NUMBERS = ["", "n/a", "nan", "inf", "1d", "1_0", "77,5", "1e999", "0x10", ".", "١٢", "1 2"]
 GOOD_METADATA = [
     '{"cath": null}',
@@ -79,7 +84,7 @@ def build():
     library, domains = _vectors(rng)
     listed = sorted({*ORGANISMS, "no data", "flat"} - {"Ecoli"})
     return {
-        "organisms": [(name, [None, "x", "y", "x"][index % 4]) for index, name in enumerate(listed)],
+        "organisms": list(zip(listed, cycle([None, "x", "y", "x"]))),
         "structure_files": _files(rng, ".pdb", _structure),
         "hit_files": _files(rng, "_search.tsv", _hit_file),
         "report_files": _files(rng, ".parsed", _report),
@@ -114,18 +119,21 @@ def _files(rng, suffix, make_lines):
     rows = []
     for organism in dict.fromkeys(ORGANISMS):
         names = [name + suffix for name in IDS if rng.random() < 0.85]
-        names += [f"P0.v2{suffix}", f".P1{suffix}", f"P2{suffix}.bak", f"P3{suffix.upper()}", suffix]
+        names += [f"P0.v2{suffix}", f".P1{suffix}", f"P2{suffix}.bak", f"P3{suffix.upper()}"]
+        names += [suffix]
         for name in names:
             ending = _mostly(rng, "\n", ["\r\n", "\r"], 0.3)
             content = ending.join(make_lines(rng)) + _mostly(rng, ending, ["", "", ending * 2])
-            rows.append((name, organism, _moment(rng), _mostly(rng, content, [None, "", "\n"], 0.06)))
+            moment = _moment(rng)
+            rows.append((name, organism, moment, _mostly(rng, content, [None, "", "\n"], 0.06)))
     return rows
 
 
 def _structure(rng):
     def atom():
         residue = _mostly(rng, rng.choice(["ALA", "GLY"]), ['A"\\', "é\tβ", "   "])
-        confidence = _mostly(rng, f"{rng.uniform(20, 99):6.2f}", ["******", '"1.5"', "\t7", ""], 0.08)
+        number = f"{rng.uniform(20, 99):6.2f}"
+        confidence = _mostly(rng, number, ["******", '"1.5"', "\t7", ""], 0.08)
         return f"ATOM{' ' * 13}{residue}{' ' * 40}{confidence}"
 
     atoms = [atom() for _ in range(rng.randint(0, 5))]
@@ -151,17 +159,18 @@ def _report(rng):
 
 
 def _stored_hits(rng):
-    sizes = {(organism, name): rng.randint(0, 8) for organism in ORGANISMS for name in [*IDS, "../x"]}
+    sizes = {structure: rng.randint(0, 8) for structure in product(ORGANISMS, [*IDS, "../x"])}
     sizes["human", "P0"] = sum(sizes.values()) // 2
     rows = []
     for (organism, name), size in sizes.items():
         for position in range(size):
             start, searched_at = rng.randrange(1, 90, 5), _moment(rng)
             rare_family = f"4.{rng.randint(1, 3)}.1.{rng.randint(1, 25)}"
-            family = _mostly(rng, rng.choice([*FAMILIES, *FAMILIES[:1] * 4, rare_family]), ODD_LABELS)
+            code = rng.choice([*FAMILIES, *FAMILIES[:1] * 4, rare_family])
+            family = _mostly(rng, code, ODD_LABELS)
             hit = (
                 *(name, organism, position - 2),
-                _mostly(rng, round(rng.uniform(30, 99), 1), [*MISSING, -1.0, 50.0, 70.0, 90.0, 101.0], 0.3),
+                _mostly(rng, round(rng.uniform(30, 99), 1), EDGE_PLDDTS, 0.3),
                 family,
                 _mostly(rng, rng.randint(1, 2 + size // 3), [None, -1, 2**31 - 1], 0.1),
                 _mostly(rng, start, [None, -4], 0.05),
@@ -174,8 +183,15 @@ def _stored_hits(rng):
             )
             rows += [hit] * _mostly(rng, 1, [2, 3], 0.1)
     blank = (None,) * 6 + (NOON, NOON)
-    rows += [(f"S{size}", "flat", pos, 70.1, "2.50", *blank) for size in (1, 3, 7) for pos in range(size)]
-    rows += [("alone", "single", 1, 55.0, "9.9.9.9", *blank), ("alone", "blank", 1, None, None, *blank)]
+    for size in (1, 3, 7):
+        rows += [(f"S{size}", "flat", position, 70.1, "2.50", *blank) for position in range(size)]
+    rows.append(("alone", "single", 1, 55.0, "9.9.9.9", *blank))
+    rows.append(("alone", "blank", 1, None, None, *blank))
+    # A chain so long that its ranges and repeats run across the stretches in which it is scanned.
+    ranges = [(65500, 65535), (65536, 65540), (65600, 200000), (131000, 131100), (262150, 262160)]
+    for position, (start, end) in enumerate(ranges):
+        values = (position, 80.0, FAMILIES[0], 65533 + position, start, end, 1, 0.5, 0.5)
+        rows.append(("giant", "ecoli", *values, NOON, NOON))
     rng.shuffle(rows)
     return rows
 
@@ -222,14 +238,18 @@ def _vectors(rng):
 
     vectors = [near(rng.randrange(11), rng.choice([0.25, 0.33, 0.5, 0.9])) for _ in range(170)]
     # A path of close relatives that leads away from the library, and many copies of a few vectors.
-    vectors += [(shapes[0] * math.cos(step / 4) + shapes[11] * math.sin(step / 4)).tolist() for step in range(12)]
-    vectors += [near(10, 0.3)] * 80 + [library[0][1]] * 10 + [[4 * x for x in vectors[0]]] + unusable
+    for angle in np.arange(12) / 4:
+        vectors.append((shapes[0] * math.cos(angle) + shapes[11] * math.sin(angle)).tolist())
+    vectors += [near(10, 0.3)] * 80 + [library[0][1]] * 10
+    vectors += [[4 * value for value in vectors[0]], *unusable]
+    plddts = [*MISSING, 69.9, 70.0, 85.5, 93.0]
     domains = [
-        (rng.choice(ORGANISMS), rng.choice(IDS[:8]), rng.choice([*MISSING, 69.9, 70.0, 85.5, 93.0]), vector, _moment(rng))
+        (rng.choice(ORGANISMS), rng.choice(IDS[:8]), rng.choice(plddts), vector, _moment(rng))
         for vector in vectors
     ]
 
     def with_ids(rows):
-        return [(number, *row) for number, row in zip(rng.sample(range(-5, len(rows)), len(rows)), rows)]
+        ids = rng.sample(range(-5, len(rows)), len(rows))
+        return [(number, *row) for number, row in zip(ids, rows)]
 
     return with_ids(library), with_ids(domains)

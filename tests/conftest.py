@@ -53,7 +53,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Makes small tables take the paths of large ones: many partitions and batches, no broadcasts."""
+    """Makes small tables act like large ones: many partitions and batches, and no broadcasts."""
     settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

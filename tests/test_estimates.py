@@ -5,6 +5,7 @@ import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pytest
@@ -24,7 +25,7 @@ def test_quantiles_are_close_in_rank(spark, data_dir):
         if is_present(hit["plddt"]):
             values[hit["organism"]].append(hit["plddt"])
     rows = sorted(confidence.approx_plddt_quantiles(spark, data_dir).collect())
-    assert [row[:2] for row in rows] == [(o, p) for o in sorted(values) for p in (5, 25, 50, 75, 95)]
+    assert [row[:2] for row in rows] == list(product(sorted(values), (5, 25, 50, 75, 95)))
     for organism, percent, n_hits, plddt in rows:
         ordered = sorted(values[organism])
         positions = range(bisect_left(ordered, plddt) + 1, bisect_right(ordered, plddt) + 1)
@@ -58,7 +59,8 @@ def test_sketches_of_overlapping_loads_combine(spark):
 def check_frequent_targets(found, targets):
     counts = Counter(target for target in targets if target is not None)
     total = counts.total()
-    assert {target for target, count in counts.items() if count >= 0.002 * total} <= set(dict(found))
+    required = {target for target, count in counts.items() if count >= 0.002 * total}
+    assert required <= set(dict(found))
     for target, estimate in found:
         assert counts[target] >= 0.001 * total
         assert abs(estimate - counts[target]) <= 0.0005 * total
@@ -95,13 +97,14 @@ def test_bootstrap_intervals_are_as_wide_as_theory_says(spark, data_dir, setting
 
     settings({"spark.sql.shuffle.partitions": "13"})
     again = sorted(confidence.bootstrap_plddt_interval(spark, data_dir).collect())
-    assert np.array([row[3:] for row in again]) == pytest.approx(np.array([row[3:] for row in rows]), abs=1e-8)
+    assert [row[3:] for row in again] == [pytest.approx(row[3:], abs=1e-8) for row in rows]
 
 
 def test_resampling_weights_are_independent_poisson_numbers():
     weights = poisson_weights(np.arange(-500, 500), 1001)
     assert weights.shape == (1000, 1001)
-    assert (weights.mean(), weights.var(), (weights == 0).mean()) == pytest.approx((1, 1, 1 / math.e), abs=0.01)
+    assert (weights.mean(), weights.var()) == pytest.approx((1, 1), abs=0.01)
+    assert (weights == 0).mean() == pytest.approx(1 / math.e, abs=0.01)
     assert weights.sum(axis=0).var() == pytest.approx(1000, rel=0.15)
 
 

@@ -15,6 +15,8 @@ from foldcensus.graphs.pagerank import visit_rates
 from foldcensus.queries import domains
 from tests.support import is_family_code, smallest_connected, table_rows
 
+CLIQUES = [range(start, start + 6) for start in range(0, 36, 6)]
+
 in_one_block_and_many = pytest.mark.parametrize("block_links", [BLOCK_LINKS, 60])
 
 
@@ -57,7 +59,7 @@ def family_network(data_dir):
 
 def ring_of_cliques():
     """Six groups of six nodes, tight within and tied to the next by one weak link."""
-    inner = {pair: 5 for start in range(0, 36, 6) for pair in combinations(range(start, start + 6), 2)}
+    inner = {pair: 5 for clique in CLIQUES for pair in combinations(clique, 2)}
     return inner | {(start, (start + 7) % 36): 1 for start in range(0, 36, 6)}
 
 
@@ -94,7 +96,7 @@ def test_planted_modules_are_found(spark, block_links):
     modules = defaultdict(set)
     for node, module in find_modules(links_frame(spark, ring_of_cliques()), block_links).collect():
         modules[module].add(node)
-    assert sorted(modules.values(), key=min) == [set(range(start, start + 6)) for start in range(0, 36, 6)]
+    assert sorted(modules.values(), key=min) == [set(clique) for clique in CLIQUES]
 
 
 def test_family_centrality(spark, data_dir):

@@ -16,7 +16,8 @@ from tests.support import all_scores, assert_same_rows, run_sql, usable_vectors
 
 
 def assert_copies_agree(vectors, values):
-    assert len({(v.tobytes(), value) for v, value in zip(vectors, values)}) == len(np.unique(vectors, axis=0))
+    outcomes = {(vector.tobytes(), value) for vector, value in zip(vectors, values)}
+    assert len(outcomes) == len(np.unique(vectors, axis=0))
 
 
 def test_fold_classes_agree_with_close_library_domains(spark, data_dir):
@@ -35,7 +36,7 @@ def test_fold_classes_agree_with_close_library_domains(spark, data_dir):
 def test_the_classifier_reports_its_held_out_accuracy(spark, sample_dir, tmp_path):
     tables = read_tables(spark, sample_dir, "library_domains", "query_domains")
     models.train_fold_classifier(*tables, str(tmp_path))
-    n_held_out, accuracy = spark.read.parquet(f"{tmp_path}/held_out").first()
+    n_held_out, accuracy = spark.read.parquet(f"{tmp_path}/held_out.parquet").first()
     assert n_held_out > 1000
     assert 0.8 < accuracy < 1
 
@@ -43,7 +44,8 @@ def test_the_classifier_reports_its_held_out_accuracy(spark, sample_dir, tmp_pat
 def test_every_scored_hit_gets_an_alignment_estimate(spark, data_dir):
     predictions = learning.learn_alignment_score(spark, data_dir).toArrow()
     expected = """
-        SELECT DISTINCT organism, structure_id, hit_pos, if(isfinite(tm_score), tm_score, NULL) tm_score
+        SELECT DISTINCT organism, structure_id, hit_pos,
+               if(isfinite(tm_score), tm_score, NULL) AS tm_score
         FROM stored_hits WHERE isfinite(score)"""
     assert_same_rows(predictions.drop("predicted"), run_sql(data_dir, expected))
     assert all(0 <= value <= 1 for value in predictions["predicted"].to_pylist())
@@ -57,8 +59,8 @@ def test_alignment_estimates_beat_a_straight_line(spark, sample_dir, tmp_path):
     line = np.polyval(np.polyfit(aligned.score, aligned.tm_score, 1), aligned.score)
     rmse = math.sqrt(((predictions.predicted - predictions.tm_score) ** 2).mean())
     assert rmse < math.sqrt(((line - aligned.tm_score) ** 2).mean())
-    assert spark.read.parquet(f"{tmp_path}/held_out").first().rmse == pytest.approx(rmse)
-    model = LinearModel.from_table(spark.read.parquet(f"{tmp_path}/model"))
+    assert spark.read.parquet(f"{tmp_path}/held_out.parquet").first().rmse == pytest.approx(rmse)
+    model = LinearModel.from_table(spark.read.parquet(f"{tmp_path}/model.parquet"))
     reused = alignment_score.errors(alignment_score.predict(scored, model))
     assert reused.first().rmse == pytest.approx(rmse, rel=0.01)
 
@@ -68,7 +70,10 @@ def test_a_structure_has_no_say_in_its_own_estimates(spark, awkward_dir, tmp_pat
     is_chosen = (F.col("organism") == "human") & (F.col("structure_id") == "P0")
     altered = hits.withColumn("tm_score", F.when(is_chosen, 1.0).otherwise(F.col("tm_score")))
     before, after = (
-        models.train_alignment_model(rows, str(tmp_path)).groupBy(is_chosen).avg("predicted").collect()
+        models.train_alignment_model(rows, str(tmp_path))
+        .groupBy(is_chosen)
+        .avg("predicted")
+        .collect()
         for rows in (hits, altered)
     )
     assert dict(after)[True] == pytest.approx(dict(before)[True])
@@ -92,15 +97,17 @@ def test_search_times_beat_the_median(spark, sample_dir, tmp_path):
     timed = models.train_search_time_model(*tables, str(tmp_path)).toPandas().dropna()
     error = (timed.predicted_seconds - timed.observed_seconds).abs().mean()
     assert error < 0.9 * (timed.observed_seconds.median() - timed.observed_seconds).abs().mean()
-    assert spark.read.parquet(f"{tmp_path}/held_out").first().mean_absolute_error == pytest.approx(error)
-    model = LinearModel.from_table(spark.read.parquet(f"{tmp_path}/model"))
+    held_out = spark.read.parquet(f"{tmp_path}/held_out.parquet").first()
+    assert held_out.mean_absolute_error == pytest.approx(error)
+    model = LinearModel.from_table(spark.read.parquet(f"{tmp_path}/model.parquet"))
     reused = search_time.errors(search_time.predict(search_time.timed_files(*tables), model))
     assert reused.first().mean_absolute_error == pytest.approx(error, rel=0.05)
 
 
 def test_clusters_are_tight_and_reproducible(spark, data_dir, tmp_path):
     domains, vectors = usable_vectors(data_dir, "query_domains")
-    ids, clusters, distances = zip(*sorted(learning.cluster_domain_vectors(spark, data_dir).collect()))
+    rows = learning.cluster_domain_vectors(spark, data_dir).collect()
+    ids, clusters, distances = zip(*sorted(rows))
     assert list(ids) == [domain["domain_id"] for domain in domains]
     assert_copies_agree(vectors, clusters)
     used, own = np.unique(clusters, return_inverse=True)
@@ -114,13 +121,14 @@ def test_clusters_are_tight_and_reproducible(spark, data_dir, tmp_path):
     reordered = read_table(spark, data_dir, "query_domains").repartition(5, "organism")
     again = sorted(models.cluster_domains(reordered, 50, str(tmp_path)).collect())
     assert tuple(row.cluster for row in again) == clusters
-    stored = sorted(spark.read.parquet(f"{tmp_path}/centres").collect())
+    stored = sorted(spark.read.parquet(f"{tmp_path}/centres.parquet").collect())
     assert np.array([row.centre for row in stored]) == pytest.approx(centres)
 
 
 def test_the_map_shows_the_two_main_directions(spark, data_dir):
     _, vectors = usable_vectors(data_dir, "query_domains")
-    placed = np.array([row[1:] for row in sorted(learning.domain_vector_map(spark, data_dir).collect())])
+    rows = learning.domain_vector_map(spark, data_dir).collect()
+    placed = np.array([row[1:] for row in sorted(rows)])
     left, lengths, _ = np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False)
     expected = left[:, :2] * lengths[:2]
     assert placed == pytest.approx(expected * np.sign((expected * placed).sum(axis=0)), abs=1e-9)
@@ -130,8 +138,9 @@ def test_the_map_shows_the_two_main_directions(spark, data_dir):
 def test_later_domains_join_a_stored_map(spark, awkward_dir, tmp_path):
     domains = read_table(spark, awkward_dir, "query_domains")
     placed = set(models.map_domains(domains, str(tmp_path)).collect())
-    axes = spark.read.parquet(f"{tmp_path}/map_axes")
-    assert set() < set(fold_space.place_on_map(domains.where("organism = 'ecoli'"), axes).collect()) < placed
+    axes = spark.read.parquet(f"{tmp_path}/map_axes.parquet")
+    later = fold_space.place_on_map(domains.where("organism = 'ecoli'"), axes)
+    assert set() < set(later.collect()) < placed
 
 
 def test_a_single_vector_is_its_own_centre(spark, awkward_dir, tmp_path):

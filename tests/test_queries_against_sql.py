@@ -1,6 +1,5 @@
 """Every query that can be stated in SQL gives the rows of that statement."""
 
-import pyarrow as pa
 import pytest
 
 from foldcensus.queries import all_queries, sql_statement
@@ -22,5 +21,7 @@ def test_query_matches_its_statement(spark, data_dir, name):
 def test_query_copes_with_empty_tables(spark, empty_dir, name):
     query = QUERIES[name]
     actual = query(spark, empty_dir).toArrow()
-    nothing = pa.Table.from_pylist([], actual.schema)
-    assert_same_rows(actual, run_sql(empty_dir, sql_statement(query)) if name in STATED else nothing)
+    if name in STATED:
+        assert_same_rows(actual, run_sql(empty_dir, sql_statement(query)))
+    else:
+        assert len(actual) == 0

@@ -9,6 +9,7 @@ from foldcensus.operators import hit_files, library_search, reconciliation, repo
 from foldcensus.operators.skew import attach, ordered_slices, running_min, running_sum
 from foldcensus.plans.increments import monthly_loads
 from foldcensus.queries.summaries import family_totals
+from foldcensus.sources.folders import read_folders
 from foldcensus.sources.tables import read_table, read_tables
 
 
@@ -41,14 +42,21 @@ def test_matching_names_reads_no_contents(spark, awkward_dir, plan_of):
     assert "content" not in plan_of(reconciliation.incomplete_ids(*tables))
 
 
+def test_files_from_folders_are_not_taken_for_small(spark, tmp_path, plan_of):
+    files = read_folders(spark, {"human": str(tmp_path)})
+    assert "Broadcast" not in plan_of(reconciliation.restart_actions(files, files, files))
+
+
 def test_totals_read_three_columns_of_the_store_once(spark, awkward_dir, plan_of):
-    scans = re.findall(r"stored_hits.*ReadSchema: (\S+)", plan_of(family_totals(spark, awkward_dir)))
+    plan = plan_of(family_totals(spark, awkward_dir))
+    scans = re.findall(r"stored_hits.*ReadSchema: (\S+)", plan)
     assert scans == ["struct<structure_id:string,organism:string,cath_id:string>"]
 
 
 def test_a_load_is_selected_at_the_scan(spark, awkward_dir, plan_of):
     _, load = monthly_loads(read_table(spark, awkward_dir, "stored_hits"))[0]
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(loaded_at.*LessThan\(loaded_at", plan_of(load))
+    pushed = r"PushedFilters: .*GreaterThanOrEqual\(loaded_at.*LessThan\(loaded_at"
+    assert re.search(pushed, plan_of(load))
 
 
 def test_a_small_library_is_searched_without_a_shuffle(spark, awkward_dir, plan_of):

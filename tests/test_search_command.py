@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldcensus.cli import main
-from foldcensus.plans import search, work_lists
+from foldcensus.plans import search, search_journal, work_lists
 from foldcensus.plans.annotate import annotate_folder
 from foldcensus.plans.search_command import NOT_STARTED, TIMED_OUT, SearchCommand
 from foldcensus.sources.folders import read_folders
@@ -63,7 +63,7 @@ def test_each_failure_stays_with_its_structure(spark, command, tmp_path):
         "silent": ("missing", 0),
     }
     assert outcomes.where(F.col("exit_code") == 3).first().error == "no memory\n"
-    assert calls(tmp_path) == dict.fromkeys(["good id", "empty", "bad", "fail", "hang", "silent"], 1)
+    assert calls(tmp_path) == Counter(["good id", "empty", "bad", "fail", "hang", "silent"])
     assert folder_contents(tmp_path / "out", "good*") == {
         "good id_search.tsv": HITS,
         "good id.parsed": "#good id Results. mean plddt: 80.0\ncath_id,count\n1.10.8.10,1\n",
@@ -91,7 +91,7 @@ def test_a_restart_searches_only_what_is_new_or_changed(spark, command, tmp_path
 
 
 def test_a_retried_task_keeps_what_its_lost_attempt_finished(spark, command, tmp_path, monkeypatch):
-    monkeypatch.setattr(search, "_SECONDS_PER_FILE", 0)
+    monkeypatch.setattr(search_journal, "_SECONDS_PER_FILE", 0)
     monkeypatch.setattr(search, "task_count", lambda _: 1)
     contents = {f"P{number}.pdb": "crash" if number == 10 else HITS for number in range(20)}
     outcomes = search.search_and_annotate(files_frame(spark, contents), command, f"{tmp_path}/out")
@@ -105,15 +105,30 @@ def test_the_work_lists_of_a_restart_plan_complete_the_run(spark, command, tmp_p
 
     def plan():
         folders = (read_folders(spark, {"human": folder}) for folder in (inputs, outputs, outputs))
-        return dict(work_lists.plan_restart(*folders, f"{tmp_path}/plan").drop("organism").collect())
+        actions = work_lists.plan_restart(*folders, f"{tmp_path}/plan")
+        return dict(actions.drop("organism").collect())
 
     assert plan() == {"searched": "parse", "waiting": "search"}
-    annotate_folder(spark, "human", inputs, outputs, spark.read.parquet(f"{tmp_path}/plan/to_parse"))
+    to_parse = spark.read.parquet(f"{tmp_path}/plan/to_parse.parquet")
+    annotate_folder(spark, "human", inputs, outputs, to_parse)
     monkeypatch.setattr("foldcensus.cli.build_session", lambda: spark)
-    work_list = f"--work-list={tmp_path}/plan/to_search"
+    work_list = f"--work-list={tmp_path}/plan/to_search.parquet"
     main(["search", work_list, "human", inputs, outputs, "--", *command.argv])
     assert plan() == {"searched": "done", "waiting": "done"}
     assert calls(tmp_path) == {"waiting": 1}
+    status = spark.read.parquet(f"{outputs}/status.parquet")
+    assert statuses(status) == {"searched": ("ok", None), "waiting": ("ok", 0)}
+
+
+def test_the_journal_feeds_the_retry_queue(spark, command, tmp_path):
+    files, output_dir = files_frame(spark, {"good.pdb": HITS, "fail.pdb": "fail"}), str(tmp_path)
+    queue = None
+    for n_failures in (1, 2):
+        search.search_and_annotate(files, command, output_dir, work_list=queue)
+        log = search_journal.attempt_log(spark, output_dir)
+        queue = work_lists.queue_retries(files, log, output_dir)
+        assert queue.drop("last_attempt_id").collect() == [("human", "fail", n_failures, 3)]
+    assert calls(tmp_path) == {"good": 1, "fail": 2}
 
 
 def test_the_time_limit_also_ends_child_processes(tmp_path):

@@ -4,12 +4,11 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from foldcensus.filesystem import Folder
 from foldcensus.operators import relabelling
 from foldcensus.plans import annotate, increments, models, stores
-from foldcensus.schemas import STORED_HITS
+from foldcensus.schemas import STORED_HITS, TABLES
 from foldcensus.sinks.tables import VersionedTable
 from foldcensus.sources.tables import read_table, read_tables
 from tests.support import NOON, files_frame, folder_contents, hit_file
@@ -68,7 +67,8 @@ def test_the_ways_to_read_a_versioned_table(spark, tmp_path):
 def test_a_merge_replaces_whole_structures_once_and_only_by_newer_searches(spark, tmp_path):
     store = stores.hit_store(spark, str(tmp_path))
     old = [("human", name, 1, "old") for name in ("newer", "same time", "rejected")]
-    store.commit(hits_frame(spark, *old, ("human", "newer", 2, "old"), ("ecoli", "newer", 1, "old")), "load")
+    old += [("human", "newer", 2, "old"), ("ecoli", "newer", 1, "old")]
+    store.commit(hits_frame(spark, *old), "load")
     before = labels(store.latest_per_organism())
     good, bad = hit_file((70, "new")), hit_file((70, "new"), ("n/a", "new"))
     later = {"newer_search.tsv": good, "fresh_search.tsv": good, "rejected_search.tsv": bad}
@@ -130,7 +130,7 @@ def test_imports_add_up_without_doubling(spark, tmp_path):
     for files in (first, first, second):
         hits = stores.import_hit_files(files, str(tmp_path))
     assert labels(hits) == [("human", "a", "x"), ("human", "a", "x"), ("human", "b", "y")]
-    rejected = spark.read.parquet(f"{tmp_path}/rejected_files")
+    rejected = spark.read.parquet(f"{tmp_path}/rejected_files.parquet")
     assert rejected.collect() == [("human", "c_search.tsv", "malformed", "line 2: blank")]
 
 
@@ -138,16 +138,17 @@ def test_imported_reports_keep_their_pairs_in_order(spark, tmp_path):
     files = files_frame(spark, {"a.parsed": "#x: 1\nh\nb,+02\na,1\nb,3\n", "b.parsed": "#b: 1\n"})
     (report,) = stores.import_reports(files, str(tmp_path)).collect()
     assert report.counts == [("b", 2), ("a", 1), ("b", 3)]
-    assert (tmp_path / "typed_reports/organism=human").is_dir()
-    assert spark.read.parquet(f"{tmp_path}/damaged_reports").first().file_name == "b.parsed"
+    assert (tmp_path / "typed_reports.parquet/organism=human").is_dir()
+    assert spark.read.parquet(f"{tmp_path}/damaged_reports.parquet").first().file_name == "b.parsed"
 
 
 def test_each_load_is_added_to_the_totals_exactly_once(spark, tmp_path):
     organisms = organisms_frame(spark, "human")
     load = hits_frame(spark, ("human", "P1", 1, "a"), ("unlisted", "P1", 1, "a"))
-    assert increments.merge_load(increments.totals_table(organisms, str(tmp_path)), load, organisms, "2025-01")
+    totals = increments.totals_table(organisms, str(tmp_path))
+    assert increments.merge_load(totals, load, organisms, "2025-01")
     with stop_before_commit():
-        increments.merge_load(increments.totals_table(organisms, str(tmp_path)), load, organisms, "2025-02")
+        increments.merge_load(totals, load, organisms, "2025-02")
     totals = increments.totals_table(organisms, str(tmp_path))
     assert not increments.merge_load(totals, load, organisms, "2025-01")
     assert increments.merge_load(totals, load, organisms, "2025-02")
@@ -162,7 +163,8 @@ def test_appending_statistics_leaves_existing_rows_alone(spark, tmp_path):
     late = early.union(hits_frame(spark, ("human", "P2", 1, "a"), ("yeast", "P1", 1, "a")))
     increments.start_statistics(late, organisms_frame(spark, "older run"), str(tmp_path))
     increments.start_statistics(early, organisms_frame(spark, "human"), str(tmp_path))
-    table = increments.append_statistics(late, organisms_frame(spark, "human", "yeast"), str(tmp_path), 2)
+    both = organisms_frame(spark, "human", "yeast")
+    table = increments.append_statistics(late, both, str(tmp_path), run=2)
     assert sorted(table.collect()) == [("human", 1, 1, 50.0, 0.0), ("yeast", 2, 1, 50.0, 0.0)]
     assert folder_contents(tmp_path) == {
         "plDDT_means.csv": "organism,mean plddt,plddt std\r\nhuman,50.0,0.0\r\nyeast,50.0,0.0\r\n"
@@ -175,9 +177,10 @@ def test_relabelling_keeps_every_row_and_null_labels(spark):
         "old_cath_id STRING, new_cath_id STRING",
     )
     before = ["a", "a", "gone", "loop", "other", None]
-    hits = hits_frame(spark, *(("human", "P1", position, label) for position, label in enumerate(before)))
+    hits = hits_frame(spark, *(("human", "P1", *hit) for hit in enumerate(before)))
     after = relabelling.relabel(hits, relabelling.resolve_changes(changes)).orderBy("hit_pos")
-    assert [hit.cath_id for hit in after.collect()] == ["c", "c", "UNASSIGNED", "loop", "other", None]
+    final_labels = [hit.cath_id for hit in after.collect()]
+    assert final_labels == ["c", "c", "UNASSIGNED", "loop", "other", None]
     assert same_rows(after.drop("cath_id"), hits.drop("cath_id"))
 
 
@@ -187,23 +190,23 @@ def test_annotation_by_vector_stores_hits_reports_and_what_it_left_out(spark, tm
 
     library = spark.createDataFrame(
         [(1, "far", vector(0, 1)), (2, None, vector(1, 1)), (3, "near", vector(5)), (4, "x", [])],
-        "target_id BIGINT, cath_id STRING, embedding ARRAY<FLOAT>",
+        TABLES["library_domains"],
     )
     domains = spark.createDataFrame(
-        [(7, "human", "P1", 60.0, vector(2)), (8, "human", "P2", 90.0, vector(0))],
-        "domain_id BIGINT, organism STRING, structure_id STRING, plddt DOUBLE, embedding ARRAY<FLOAT>",
+        [(7, "human", "P1", 60.0, vector(2), NOON), (8, "human", "P2", 90.0, vector(0), NOON)],
+        TABLES["query_domains"],
     )
     annotate.annotate_by_embedding(domains, library, str(tmp_path), k=3, min_score=0.707107)
     assert folder_contents(tmp_path / "reports/human") == {
         "P1.parsed": "#P1 Results. mean plddt: 60.0\ncath_id,count\nnear,1\nNone,1\n"
     }
-    assert spark.read.parquet(f"{tmp_path}/hits/organism=human").count() == 2
-    left_out = spark.read.parquet(f"{tmp_path}/unusable_vectors")
+    assert spark.read.parquet(f"{tmp_path}/hits.parquet/organism=human").count() == 2
+    left_out = spark.read.parquet(f"{tmp_path}/unusable_vectors.parquet")
     assert sorted(left_out.collect()) == [("library", 4), ("query", 8)]
 
 
 def test_the_small_library_is_a_part_of_the_library(spark, awkward_dir, tmp_path):
     (library,) = read_tables(spark, awkward_dir, "library_domains")
     chosen = models.build_small_library(library, str(tmp_path))
-    small = spark.read.parquet(f"{tmp_path}/small_library")
+    small = spark.read.parquet(f"{tmp_path}/small_library.parquet")
     assert same_rows(small, library.join(chosen, "target_id", "left_semi"))

@@ -1,4 +1,4 @@
-"""Streaming jobs give the batch answer in any arrival order, and across stops at the worst moments."""
+"""Streaming jobs give the batch answer in any arrival order, and across ill-timed stops."""
 
 from datetime import timedelta
 
@@ -18,7 +18,9 @@ STREAMS = {name: query for name, query in all_queries().items() if name.startswi
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_restarts_neither_lose_nor_double(spark, as_if_large, awkward_dir, tmp_path, monkeypatch, name):
+def test_restarts_neither_lose_nor_double(
+    spark, as_if_large, awkward_dir, tmp_path, monkeypatch, name
+):
     def shuffled_feed(spark, data_dir, table):
         feed_dir = tmp_path / table
         if not feed_dir.exists():
@@ -48,10 +50,11 @@ def test_restarts_neither_lose_nor_double(spark, as_if_large, awkward_dir, tmp_p
     for stop in list(stops):
         with pytest.raises(StreamingQueryException, match=stop):
             query(spark, awkward_dir)
-    assert_same_rows(query(spark, awkward_dir).toArrow(), run_sql(awkward_dir, sql_statement(query)))
+    expected = run_sql(awkward_dir, sql_statement(query))
+    assert_same_rows(query(spark, awkward_dir).toArrow(), expected)
 
 
-def test_a_replay_comes_in_several_batches_and_bad_files_go_to_quarantine(spark, awkward_dir, tmp_path):
+def test_a_replay_comes_in_batches_and_bad_files_go_to_quarantine(spark, awkward_dir, tmp_path):
     job = ReportWriter(replay(spark, awkward_dir, "hit_files", n_batches=3), str(tmp_path))
     job.catch_up()
     assert job.reports.labels() == ["batch-0", "batch-1", "batch-2"]
@@ -69,7 +72,8 @@ def test_a_late_hit_file_withdraws_its_structure_from_the_overdue(spark, tmp_pat
         job.catch_up()
         return {row.structure_id for row in job.overdue_at(NOON + timedelta(hours=hours)).collect()}
 
-    feeds = deliver("structure_files", "a.pdb", "b.pdb", "c.pdb"), deliver("hit_files", "a_search.tsv")
+    structures = deliver("structure_files", "a.pdb", "b.pdb", "c.pdb")
+    feeds = structures, deliver("hit_files", "a_search.tsv")
     job = OverdueStructures(*feeds, timedelta(hours=24), f"{tmp_path}/job")
     assert overdue_after(24) == set()
     assert overdue_after(25) == {"b", "c"}

@@ -52,10 +52,13 @@ def test_fields_follow_tab_separated_csv(spark):
     lines = examples(glued("a", "\t", '"', '""', " ", "\\", "\x85").filter(bool))
     raw = hit_lines.raw_fields(F.col("value"))
     fields = F.transform(raw, lambda field: hit_lines.field(F.array(field), 0))
-    assert evaluate(spark, lines, fields) == [next(csv.reader([line], delimiter="\t")) for line in lines]
+    expected = [next(csv.reader([line], delimiter="\t")) for line in lines]
+    assert evaluate(spark, lines, fields) == expected
 
 
-@pytest.mark.parametrize(("expression", "parse"), [(text.decimal_number, float), (text.integer, int)])
+@pytest.mark.parametrize(
+    ("expression", "parse"), [(text.decimal_number, float), (text.integer, int)]
+)
 def test_numbers_are_plain_and_in_range(spark, expression, parse):
     def expected(spelling):
         try:
@@ -66,7 +69,8 @@ def test_numbers_are_plain_and_in_range(spark, expression, parse):
         return value if in_range and "_" not in spelling else None
 
     pieces = ("0", "7", "999", ".", "e", "E", "+", "-", " ", "\xa0", "d", "f", "_", "nan", "inf")
-    spellings = examples(glued(*pieces, max_size=5), 3000) + [str(2**63), str(-(2**63)), "0" * 30 + "1"]
+    spellings = examples(glued(*pieces, max_size=5), 3000)
+    spellings += [str(2**63), str(-(2**63)), "0" * 30 + "1"]
     assert evaluate(spark, spellings, expression(F.col("value"))) == list(map(expected, spellings))
 
 
@@ -97,9 +101,11 @@ def test_json_members_follow_strict_json(spark):
     )
     objects = st.dictionaries(words, values, max_size=3).map(json.dumps)
     damage = glued(*'{}[]",:\\ 0', '"end":null', max_size=2)
-    documents = examples(st.builds(spliced, objects, st.integers(0, 99), st.integers(0, 2), damage), 2000)
+    damaged = st.builds(spliced, objects, st.integers(0, 99), st.integers(0, 2), damage)
+    documents = examples(damaged, 2000)
     documents += examples(objects, 300) + awkward_tables.GOOD_METADATA + awkward_tables.BAD_METADATA
-    assert evaluate(spark, documents, json_members(F.col("value"))) == list(map(expected, documents))
+    members = evaluate(spark, documents, json_members(F.col("value")))
+    assert members == list(map(expected, documents))
 
 
 def test_a_bad_hit_line_is_named_by_its_first_fault(spark):
@@ -114,7 +120,7 @@ def test_a_bad_hit_line_is_named_by_its_first_fault(spark):
         hit_line(1, metadata='{"cath": "a", "cath": 1.10}'): "bad_family",
         hit_line(1, metadata='{"cath": 1.10, "cath": null}') + "\textra": None,
     }
-    (hits,) = evaluate(spark, [["header", *faults]], hit_lines.parse_hit_lines("value"), "ARRAY<STRING>")
+    (hits,) = evaluate(spark, ["\n".join(["header", *faults])], hit_lines.parse_hit_lines("value"))
     assert [hit.fault for hit in hits] == list(faults.values())
     assert hits[-1][:2] == (1.0, "None")
 

@@ -66,13 +66,15 @@ def test_best_target_of_each_tag(index, probes, rankings):
         for target, tag, score in ranking:
             if score >= 0.7:
                 matches[domain, tag].append((target, score))
-    found = index.best_per_tag(probes, 0.7).select("domain_id", "tag", "target_id", "score", "n_targets")
-    assert Counter(found.collect()) == {(*key, *group[0], len(group)): 1 for key, group in matches.items()}
+    found = index.best_per_tag(probes, 0.7)
+    rows = found.select("domain_id", "tag", "target_id", "score", "n_targets").collect()
+    assert Counter(rows) == {(*key, *group[0], len(group)): 1 for key, group in matches.items()}
 
 
 def test_a_dense_group_gives_few_connections(spark):
     close = np.ones((300, 64)) + np.random.default_rng(0).normal(0, 0.01, (300, 64))
-    rows = spark.createDataFrame(enumerate(close.tolist()), "domain_id BIGINT, embedding ARRAY<FLOAT>")
+    schema = "domain_id BIGINT, embedding ARRAY<FLOAT>"
+    rows = spark.createDataFrame(enumerate(close.tolist()), schema)
     index = VectorIndex(rows.withColumns({"target_id": F.col("domain_id"), "tag": F.lit("")}))
     links = index.connections(rows.coalesce(1), 0.9).collect()
     assert len(links) < 2 * 300
@@ -81,7 +83,8 @@ def test_a_dense_group_gives_few_connections(spark):
 
 def test_zones_rule_out_most_targets_and_never_a_match():
     rng = np.random.default_rng(0)
-    vectors = normalized(rng.normal(size=(40, 64)).repeat(50, axis=0) + rng.normal(0, 0.3, (2000, 64)))
+    shapes = rng.normal(size=(40, 64)).repeat(50, axis=0)
+    vectors = normalized(shapes + rng.normal(0, 0.3, shapes.shape))
     cells = Cells.fit(vectors, 160)
     visits = cells.can_reach(vectors, np.full(2000, 0.9), cells.zones(vectors))
     assert visits[all_scores(vectors, vectors) >= 0.9].all()
@@ -92,7 +95,8 @@ def test_reciprocal_matches_are_the_same_from_either_side(spark, awkward_dir, li
     domains = read_table(spark, awkward_dir, "query_domains")
     swapped = relatives.reciprocal_best_matches(domains, "ecoli", "human", limits)
     expected = run_sql(awkward_dir, similarity.RECIPROCAL_BEST_MATCHES_SQL).to_pylist()
-    assert sorted(swapped.select("second_domain_id", "first_domain_id", "score").collect()) == sorted(
+    pairs = swapped.select("second_domain_id", "first_domain_id", "score")
+    assert sorted(pairs.collect()) == sorted(
         (row["human_domain_id"], row["ecoli_domain_id"], row["score"]) for row in expected
     )
 
@@ -123,7 +127,8 @@ def labels_by_brute_force(data_dir):
             if row not in labelled and scores.max() >= (0.8 if step else 0.7)
         }
         if not new:
-            return [(d["domain_id"], *labelled.get(row, [None] * 3)) for row, d in enumerate(domains)]
+            ids = (domain["domain_id"] for domain in domains)
+            return [(number, *labelled.get(row, [None] * 3)) for row, number in enumerate(ids)]
         labelled = dict(sorted((labelled | new).items()))
         families, sources = [label[0] for label in labelled.values()], vectors[list(labelled)]
 

@@ -116,7 +116,8 @@ def test_separate_jobs_from_the_command_line(command_line, folders):
 
 
 def test_one_run_gives_the_same_outputs_as_the_separate_jobs(command_line, folders):
-    command_line("run", folders / "out", "--structures", folders / "in", "--hit-files", folders / "hits")
+    inputs = "--structures", folders / "in", "--hit-files", folders / "hits"
+    command_line("run", folders / "out", *inputs)
     assert folder_contents(folders / "out/reports/human") == HUMAN_REPORTS
     assert collated_lines(folders / "out", "human") == HUMAN_COLLATED
     assert folder_contents(folders / "out") == SUMMARIES
@@ -155,9 +156,9 @@ def test_legacy_ids_lose_trailing_letters_only_on_request(command_line, tmp_path
     write_folder(tmp_path / "hits/human", dict.fromkeys(names, hit_file((50, "a"))))
     command_line("parse", tmp_path / "new", "--hit-files", tmp_path / "hits")
     command_line("parse", tmp_path / "old", "--legacy-ids", "--hit-files", tmp_path / "hits")
-    written = {run: set(folder_contents(tmp_path / run / "reports/human")) for run in ("new", "old")}
-    assert written["new"] == {"1abc.parsed", "1abe.parsed", "test.parsed"}
-    assert written["old"] == {"1ab.parsed", ".parsed"}
+    new, old = (set(folder_contents(tmp_path / run / "reports/human")) for run in ("new", "old"))
+    assert new == {"1abc.parsed", "1abe.parsed", "test.parsed"}
+    assert old == {"1ab.parsed", ".parsed"}
 
 
 def test_each_summary_salvages_its_own_part_of_damaged_reports(spark, tmp_path):
@@ -171,6 +172,15 @@ def test_each_summary_salvages_its_own_part_of_damaged_reports(spark, tmp_path):
     assert statistics.first() == ("human", 4, 30.0, pytest.approx(21.602469))
 
 
+def test_reports_without_families_replace_older_rows_by_a_lone_header(spark, tmp_path):
+    for body in ("a,1\n", ""):
+        report = {"r.parsed": f"#r Results. mean plddt: 0\ncath_id,count\n{body}"}
+        reports = {"human": write_folder(tmp_path / "reports", report)}
+        summarize.collate_folders(spark, reports, str(tmp_path))
+    parts = folder_contents(tmp_path / "collated/organism=human", "*.csv")
+    assert list(parts.values()) == ["id,mean_plddt,cath_id,count\r\n"]
+
+
 def test_csv_exports_quote_only_what_needs_it(spark, tmp_path):
     report = '#a,b Results. mean plddt:\ncath_id,count\nsay "x" , 1\n'
     reports = {"x,y": write_folder(tmp_path / "reports", {"r.parsed": report})}
