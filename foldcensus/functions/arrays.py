@@ -30,7 +30,8 @@ def array_mean(values: str) -> Column:
         total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + (value - origin))
         return F.try_divide(total, F.size(values))
 
-    return bind(mean_offset(F.lit(0.0)), lambda rough: rough + mean_offset(rough))
+    shares = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value / F.size(values))
+    return bind(shares, lambda rough: rough + mean_offset(rough))
 
 
 @cache

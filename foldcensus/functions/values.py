@@ -28,6 +28,16 @@ def clipped(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def bitmap_word(number: str) -> Column:
+    """Which 64-bit word of a bitmap holds the integer in the column ``number``."""
+    return F.shiftright(number, 6)
+
+
+def bitmap_bit(number: str) -> Column:
+    """The bit that stands for ``number`` within its :func:`bitmap_word`."""
+    return F.expr(f"shiftleft(1L, int({number} & 63))")
+
+
 def label(cath_id: Column | str = "cath_id") -> Column:
     """The label as reports spell it."""
     return F.coalesce(cath_id, F.lit(NO_LABEL))

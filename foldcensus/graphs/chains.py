@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcensus.session import save_step
+from foldcensus.checkpoints import save_and_measure
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     )
     previously_open = None
     while True:
-        chains, n_open = save_step(_jump(chains), F.count_if(is_open))
+        chains, n_open = save_and_measure(_jump(chains), F.count_if(is_open))
         # While any finite chain is open, some chain along it closes in every step.
         if n_open in (0, previously_open):
             return chains

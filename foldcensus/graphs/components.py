@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foldcensus.checkpoints import save_and_measure
 from foldcensus.graphs.chains import follow_chains
 from foldcensus.graphs.links import BLOCK_LINKS
-from foldcensus.session import save_step
 
 
 def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> Da
         stars = links.hint("rebalance").mapInArrow(
             lambda batches: _contract(batches, block_links), star_schema
         )
-        stars, n_blocks = save_step(stars, F.count_if("opens_block"))
+        stars, n_blocks = save_and_measure(stars, F.count_if("opens_block"))
         links = stars.select("node", "neighbour")
         if n_blocks <= 1:
             return _compose(components, links.toDF("node", "component"))

@@ -11,17 +11,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldcensus.checkpoints import save_and_measure, save_step
 from foldcensus.graphs.links import BLOCK_LINKS, block_count, block_of, both_ways
-from foldcensus.operators.skew import attach
-from foldcensus.session import save_step
+from foldcensus.skew import attach
 
 _MIN_GAIN = 1e-6
 
 
 def find_modules(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     """Each linked ``node`` with its ``module``, which is named after some linked node."""
-    arcs, n_arcs, total_weight = save_step(both_ways(links), F.count("*"), F.sum("weight"))
-    return save_step(_modules(arcs, n_arcs, total_weight, block_links))[0]
+    arcs, n_arcs, total_weight = save_and_measure(both_ways(links), F.count("*"), F.sum("weight"))
+    return save_step(_modules(arcs, n_arcs, total_weight, block_links))
 
 
 def _modules(arcs: DataFrame, n_arcs: int, total_weight: int, block_links: int) -> DataFrame:
@@ -32,7 +32,7 @@ def _modules(arcs: DataFrame, n_arcs: int, total_weight: int, block_links: int)
         return _by_block(arcs, 1).applyInPandas(_finish_block, schema)
     groups = _group_nodes(arcs, total_weight, n_blocks)
     contracted = _between_modules(arcs, groups).toDF(*arcs.columns)
-    contracted, n_left = save_step(contracted, F.count("*"))
+    contracted, n_left = save_and_measure(contracted, F.count("*"))
     if n_left == n_arcs:
         return groups
     coarser = _modules(contracted, n_left, total_weight, block_links).toDF("module", "merged")
@@ -94,7 +94,7 @@ def _sweep(
     own = attach(groups, volumes, "module").select("node", "module", "volume")
     others = own.toDF("neighbour", "neighbour_module", "neighbour_volume")
     placed = arcs.join(own, "node").join(others, "neighbour")
-    return save_step(_by_block(placed, n_blocks).applyInPandas(move, groups.schema))[0]
+    return save_step(_by_block(placed, n_blocks).applyInPandas(move, groups.schema))
 
 
 def _finish_block(arcs: pd.DataFrame) -> pd.DataFrame:

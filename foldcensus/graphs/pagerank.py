@@ -7,9 +7,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldcensus.checkpoints import save_and_measure, save_step
 from foldcensus.graphs.links import BLOCK_LINKS, block_count, block_of, both_ways
-from foldcensus.operators.skew import attach
-from foldcensus.session import save_step
+from foldcensus.skew import attach
 
 
 def visit_rates(
@@ -24,7 +24,7 @@ def visit_rates(
     arcs = both_ways(links)
     strengths = arcs.groupBy("neighbour").agg(F.sum("weight").alias("strength"))
     passed_on = (damping * F.col("weight") / F.col("strength")).alias("share")
-    arcs, n_arcs = save_step(
+    arcs, n_arcs = save_and_measure(
         attach(arcs, strengths, "neighbour").select("node", "neighbour", passed_on), F.count("*")
     )
     n_blocks = block_count(n_arcs, block_links)
@@ -47,11 +47,11 @@ def visit_rates(
         schema = arcs.select("node", F.lit(0.0).alias("rate")).schema
         return blocks.applyInPandas(solve_block, schema)
 
-    (rates,) = save_step(solve(arcs.withColumn("neighbour_rate", F.lit(mean_rate))))
+    rates = save_step(solve(arcs.withColumn("neighbour_rate", F.lit(mean_rate))))
     change = math.inf if n_blocks > 1 else 0
     while change > tolerance:
         solved = solve(arcs.join(rates.toDF("neighbour", "neighbour_rate"), "neighbour"))
-        compared, change = save_step(
+        compared, change = save_and_measure(
             solved.join(rates.toDF("node", "previous"), "node"),
             F.max(F.abs(F.col("rate") / F.col("previous") - 1)),
         )

@@ -10,8 +10,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldcensus.checkpoints import checkpoint
 from foldcensus.learning.moments import gram_matrices
-from foldcensus.session import checkpoint, task_count
+from foldcensus.tasks import task_count
 from foldcensus.vectors.embeddings import DIMENSIONS, unit_matrix, unit_vector, usable
 
 _SEED = 7

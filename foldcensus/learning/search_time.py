@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from foldcensus.functions.values import clipped
 from foldcensus.learning.regression import LinearModel
 from foldcensus.operators import attempts, structures
-from foldcensus.operators.skew import attach
 from foldcensus.schemas import STRUCTURE
+from foldcensus.skew import attach
 
 # Keeps even a wild extrapolation positive and finite.
 _MAX_LOG_SECONDS = 20

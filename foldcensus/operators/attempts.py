@@ -6,11 +6,11 @@ The log can deliver a row twice, so everything that counts attempts counts disti
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldcensus.checkpoints import checkpoint
 from foldcensus.functions import text
 from foldcensus.functions.values import MICROS_PER_SECOND, micros_between, utc_hour
-from foldcensus.operators.skew import attach, ordered_slices, running_sum
 from foldcensus.schemas import STRUCTURE
-from foldcensus.session import checkpoint
+from foldcensus.skew import attach, ordered_slices, running_sum
 
 
 def failed(exit_code: Column | None = None) -> Column:

@@ -7,13 +7,15 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldcensus.checkpoints import checkpoint, save_and_measure
+from foldcensus.functions.values import bitmap_bit, bitmap_word
 from foldcensus.graphs.components import connected_components
 from foldcensus.graphs.links import both_ways
 from foldcensus.graphs.modules import find_modules
 from foldcensus.graphs.pagerank import visit_rates
 from foldcensus.operators.families import family_sets
-from foldcensus.operators.skew import attach
-from foldcensus.session import checkpoint, save_step, task_count
+from foldcensus.skew import attach
+from foldcensus.tasks import task_count
 
 _PAIR = ["cath_a", "cath_b"]
 
@@ -86,8 +88,8 @@ def fusions(hits: DataFrame) -> DataFrame:
     bitmaps = (
         _members(sets)
         .join(numbers, "organism")
-        .groupBy("cath_id", F.shiftright("number", 6))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(number & 63))")))
+        .groupBy("cath_id", bitmap_word("number"))
+        .agg(F.bit_or(bitmap_bit("number")))
     )
     n_with_both = F.sum(F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b"))))
     with_a = attach(fused, bitmaps.toDF("cath_a", "word", "bits_a"), "cath_a")
@@ -103,7 +105,7 @@ def fusions(hits: DataFrame) -> DataFrame:
 def frequent_sets(hits: DataFrame, min_structures: int, min_support: Fraction) -> DataFrame:
     """The sets of two or more families that enough structures contain, found by FP-growth."""
     sets = family_sets(hits).where(F.size("families") > 0).select("families")
-    sets, n_structures = save_step(sets, F.count("*"))
+    sets, n_structures = save_and_measure(sets, F.count("*"))
     needed = max(min_structures, math.ceil(n_structures * min_support))
     if needed > n_structures:
         found = sets.select(F.col("families").alias("items"), F.lit(0).cast("long").alias("freq"))

@@ -8,12 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldcensus.checkpoints import checkpoint
 from foldcensus.functions.values import clipped, is_present
 from foldcensus.operators.families import classified
-from foldcensus.operators.skew import attach, ordered_slices, running_sum
 from foldcensus.operators.summaries import for_every_organism, structure_means
 from foldcensus.schemas import STRUCTURE
-from foldcensus.session import checkpoint, task_count
+from foldcensus.skew import attach, ordered_slices, running_sum
+from foldcensus.tasks import task_count
 
 # The customary pLDDT bands, each from its lower bound up to but not including its upper one.
 BANDS = {

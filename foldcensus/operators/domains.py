@@ -7,7 +7,7 @@ stretch by stretch, so that no window grows with the size of a structure.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldcensus.functions.values import clipped, is_present, label
+from foldcensus.functions.values import bitmap_bit, bitmap_word, clipped, is_present, label
 from foldcensus.operators.families import classified
 from foldcensus.schemas import STRUCTURE
 
@@ -27,17 +27,22 @@ def _best_first(*carried: str) -> Column:
 
 
 def best_hits(hits: DataFrame) -> DataFrame:
-    """Each domain's best hit, and the best of its hits with another label."""
+    """Each domain's best hit, and the best of its hits with another label.
+
+    Positions are counted in bitmaps. That ignores twice-delivered rows without first shuffling
+    every hit to remove them.
+    """
     ranking = F.sort_array(F.collect_list("hit"))
     return (
         _scored(hits)
-        .select(*_DOMAIN, "hit_pos", label().alias("cath_id"), "target_id", "score")
-        .distinct()
-        .groupBy(*_DOMAIN, "cath_id")
+        .withColumn("cath_id", label())
+        .groupBy(*_DOMAIN, "cath_id", bitmap_word("hit_pos"))
         .agg(
-            F.count("*").alias("n_hits"),
+            F.bit_count(F.bit_or(bitmap_bit("hit_pos"))).alias("n_hits"),
             F.min(_best_first("cath_id", "target_id", "score")).alias("hit"),
         )
+        .groupBy(*_DOMAIN, "cath_id")
+        .agg(F.sum("n_hits").alias("n_hits"), F.min("hit").alias("hit"))
         .groupBy(*_DOMAIN)
         .agg(
             F.sum("n_hits").alias("n_hits"),

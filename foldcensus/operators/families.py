@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldcensus.checkpoints import checkpoint
 from foldcensus.functions import hypergeometric
 from foldcensus.functions.arrays import evaluated_once
 from foldcensus.functions.values import CATH_LEVELS, cath_node, is_family_code
-from foldcensus.operators.skew import attach, ordered_slices, running_min, running_sum
 from foldcensus.schemas import STRUCTURE
-from foldcensus.session import checkpoint
+from foldcensus.skew import attach, ordered_slices, running_min, running_sum
 
 _SMALLEST_P_VALUE = 1e-300
 

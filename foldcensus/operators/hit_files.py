@@ -7,11 +7,11 @@ shuffle, runs in the JVM, and works unchanged on a stream.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldcensus.checkpoints import checkpoint
 from foldcensus.functions import hit_lines, names, text
 from foldcensus.functions.arrays import array_mean, evaluated_once, first_seen_counts, leading_run
 from foldcensus.functions.json_objects import json_members, last_member
 from foldcensus.schemas import STRUCTURE
-from foldcensus.session import checkpoint
 
 SUMMARY_COLUMNS = ["status", "error", "n_hits", "mean_plddt", "counts"]
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from foldcensus.functions.values import label, present
 from foldcensus.operators.families import classified
-from foldcensus.operators.skew import attach
 from foldcensus.schemas import STRUCTURE
+from foldcensus.skew import attach
 from foldcensus.vectors.blocks import SCORE_DECIMALS
 from foldcensus.vectors.embeddings import is_usable, unit_vector, usable
 from foldcensus.vectors.index import VectorIndex

@@ -11,8 +11,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldcensus.checkpoints import save_and_measure
 from foldcensus.operators.families import profiles
-from foldcensus.session import save_step, task_count
+from foldcensus.tasks import task_count
 
 _ORGANISMS_PER_BLOCK = 256
 _FAMILIES_PER_PRODUCT = 8192
@@ -21,7 +22,7 @@ _RESULT = "organism_a STRING, organism_b STRING, n_shared BIGINT, jaccard DOUBLE
 
 def similarity_matrix(hits: DataFrame) -> DataFrame:
     """Shared families, Jaccard index and profile cosine for every two organisms."""
-    counts, n_organisms = save_step(profiles(hits), F.approx_count_distinct("organism"))
+    counts, n_organisms = save_and_measure(profiles(hits), F.approx_count_distinct("organism"))
     n_tasks = task_count(hits.sparkSession)
     n_blocks = max(math.ceil(n_organisms / _ORGANISMS_PER_BLOCK), math.isqrt(2 * n_tasks))
     own, other = F.pmod(F.hash("organism"), F.lit(n_blocks)), F.col("other_block")

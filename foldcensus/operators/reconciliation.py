@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from foldcensus.functions import names
 from foldcensus.operators import attempts, hit_files, reports, structures
-from foldcensus.operators.skew import attach
 from foldcensus.schemas import STRUCTURE
+from foldcensus.skew import attach
 
 
 def _structure_times(structure_files: DataFrame) -> DataFrame:

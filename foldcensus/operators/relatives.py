@@ -9,11 +9,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldcensus.checkpoints import checkpoint, save_and_measure
 from foldcensus.graphs.components import connected_components
 from foldcensus.operators.families import classified
 from foldcensus.operators.library_search import library_index, unmatched_domains
-from foldcensus.operators.skew import attach
-from foldcensus.session import checkpoint, save_step, task_count
+from foldcensus.skew import attach
+from foldcensus.tasks import task_count
 from foldcensus.vectors.embeddings import usable
 from foldcensus.vectors.index import DEFAULT_LIMITS, Limits, VectorIndex
 
@@ -137,7 +138,7 @@ def transitive_labels(
         found = index.best(_keeping_vector(_as_probes(waiting)), min_score)
         this_pass = F.when(F.col("tag").isNotNull(), pass_no).cast("long").alias("round_no")
         found = _with_kept_vector(found).select(*domains.columns, "tag", this_pass, "score")
-        found, n_labelled = save_step(found, F.count("tag"))
+        found, n_labelled = save_and_measure(found, F.count("tag"))
         waiting = found.where(F.col("tag").isNull())
         if not n_labelled:
             break

@@ -5,7 +5,7 @@ totals need an integer after it, and the statistics need only the title. All of
 first line they cannot use. As with hit files, a report is judged inside its own row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.functions import names, report_text, text
@@ -74,10 +74,14 @@ def collate(files: DataFrame) -> DataFrame:
     )
 
 
+def _summed_pairs() -> Column:
+    usable = F.slice("body", 1, F.col("n_summed").cast("int"))
+    return F.transform(usable, lambda line: line.dropFields("count_text"))
+
+
 def family_counts(files: DataFrame) -> DataFrame:
     """``organism``, ``cath_id`` and ``count`` of the body lines that enter the family totals."""
-    usable = F.slice("body", 1, F.col("n_summed").cast("int"))
-    return parse(files).select("organism", F.inline(usable)).drop("count_text")
+    return parse(files).select("organism", F.inline(_summed_pairs()))
 
 
 def stated_means(files: DataFrame) -> DataFrame:
@@ -85,9 +89,19 @@ def stated_means(files: DataFrame) -> DataFrame:
     return parse_titles(files).where("mean_used").select("organism", "mean_plddt")
 
 
+def counts_and_means(files: DataFrame) -> DataFrame:
+    """The rows of :func:`family_counts` and, with a null ``cath_id``, of :func:`stated_means`."""
+    is_title = F.col("cath_id").isNull() & F.col("mean_used")
+    return (
+        parse(files)
+        .select("*", F.inline(F.concat(F.array(F.lit(None)), _summed_pairs())))
+        .withColumn("mean_plddt", F.when(is_title, F.col("mean_plddt")))
+        .select("organism", "cath_id", "count", "mean_plddt")
+    )
+
+
 def typed(files: DataFrame) -> DataFrame:
     """One compact row per report, with its usable pairs as ``counts`` and the text left behind."""
-    usable = F.slice("body", 1, F.col("n_summed").cast("int"))
     return parse(files).select(
         "organism",
         "file_name",
@@ -95,7 +109,7 @@ def typed(files: DataFrame) -> DataFrame:
         "modified_at",
         "stated_id",
         "mean_plddt",
-        F.transform(usable, lambda line: line.dropFields("count_text")).alias("counts"),
+        _summed_pairs().alias("counts"),
         "n_lines",
         F.size("body").cast("long").alias("n_body_lines"),
         "n_collated",

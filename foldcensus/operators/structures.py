@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.functions import names
-from foldcensus.operators.skew import attach
 from foldcensus.schemas import STRUCTURE
+from foldcensus.skew import attach
 
 
 def identify(files: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """The per-organism results of a run: family totals and pLDDT statistics."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldcensus.checkpoints import checkpoint
 from foldcensus.functions.values import UNASSIGNED, is_present, label
 from foldcensus.schemas import STRUCTURE
 
@@ -58,9 +59,26 @@ def plddt_statistics(means: DataFrame, organisms: DataFrame) -> DataFrame:
 
     Every structure weighs the same. Pooling its hits instead would favour long proteins.
     """
-    statistics = means.groupBy("organism").agg(
-        F.count("*").alias("n_structures"),
+    return for_every_organism(means.groupBy("organism").agg(*_plddt_measures()), organisms)
+
+
+def _plddt_measures() -> list[Column]:
+    return [
+        F.count("mean_plddt").alias("n_structures"),
         F.avg("mean_plddt").alias("mean_plddt"),
         F.stddev_samp("mean_plddt").alias("plddt_std"),
+    ]
+
+
+def both_summaries(rows: DataFrame, organisms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`family_summary` and :func:`plddt_statistics` from a single pass over ``rows``.
+
+    A row has either a ``cath_id`` with its ``count``, or a structure's ``mean_plddt``.
+    """
+    total = F.try_sum("count").alias("count")
+    sums = checkpoint(rows.groupBy("organism", "cath_id").agg(total, *_plddt_measures()))
+    is_family = F.col("cath_id").isNotNull()
+    return (
+        family_summary(sums.where(is_family).select("organism", "cath_id", "count"), organisms),
+        for_every_organism(sums.where(~is_family).drop("cath_id", "count"), organisms),
     )
-    return for_every_organism(statistics, organisms)

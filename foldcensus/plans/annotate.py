@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcensus import filesystem
+from foldcensus.checkpoints import checkpoint
 from foldcensus.filesystem import Folder, OrganismFolders
 from foldcensus.functions import names
 from foldcensus.operators import annotation, hit_files, library_search, structures
 from foldcensus.operators.hit_files import SUMMARY_COLUMNS
 from foldcensus.schemas import STRUCTURE
-from foldcensus.session import checkpoint
 from foldcensus.sinks.named_files import write_reports
 from foldcensus.sinks.tables import save_table, table_location
 from foldcensus.sources.folders import list_folders, read_folders

@@ -4,10 +4,10 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from foldcensus.checkpoints import checkpoint
 from foldcensus.learning import alignment_score, fold_class, fold_space, search_time
 from foldcensus.learning.regression import LinearModel
 from foldcensus.operators import library_search
-from foldcensus.session import checkpoint
 from foldcensus.sinks.tables import save_table
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcensus import filesystem
+from foldcensus.checkpoints import checkpoint
 from foldcensus.filesystem import Folder, OrganismFolders
 from foldcensus.functions import names
 from foldcensus.operators import annotation, attempts, hit_files, structures
@@ -21,9 +22,9 @@ from foldcensus.plans.annotate import publish
 from foldcensus.plans.search_command import SearchCommand
 from foldcensus.plans.search_journal import JOURNAL_FOLDER, SEARCH_INPUT, TaskJournal, read_journal
 from foldcensus.schemas import STRUCTURE
-from foldcensus.session import checkpoint, for_each_partition, task_count
 from foldcensus.sinks.named_files import write_files
 from foldcensus.sources.folders import read_folders
+from foldcensus.tasks import for_each_partition, task_count
 
 HIT_FILES_FOLDER = "hit_files"
 

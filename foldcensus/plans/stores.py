@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcensus import filesystem
+from foldcensus.checkpoints import save_step
 from foldcensus.operators import hit_files, reports
 from foldcensus.operators.hit_store import without_copies
-from foldcensus.operators.skew import attach
 from foldcensus.schemas import FILES, STORED_HITS, STRUCTURE
-from foldcensus.session import save_step
 from foldcensus.sinks.named_files import report_files
 from foldcensus.sinks.tables import VersionedTable, save_table
+from foldcensus.skew import attach
 
 _TYPED_HITS = "organism STRING, structure_id STRING, hit_pos BIGINT, plddt DOUBLE, cath_id STRING"
 
@@ -40,7 +40,7 @@ def import_hit_files(search_output: DataFrame, output_dir: str) -> DataFrame:
 
     A file replaces whatever was loaded for its structure before, so loading twice doubles nothing.
     """
-    (parsed,) = save_step(hit_files.parse(search_output).drop("header"))
+    parsed = save_step(hit_files.parse(search_output).drop("header"))
     rejected = parsed.where(~hit_files.is_ok()).select("organism", "file_name", "status", "error")
     save_table(rejected, output_dir, "rejected_files")
     location = filesystem.join(output_dir, "hits")
@@ -52,7 +52,7 @@ def import_hit_files(search_output: DataFrame, output_dir: str) -> DataFrame:
 
 def import_reports(files: DataFrame, output_dir: str) -> DataFrame:
     """Load intact reports into the table ``typed_reports``; list the ``damaged_reports``."""
-    (typed,) = save_step(reports.typed(files))
+    typed = save_step(reports.typed(files))
     save_table(reports.damaged(typed), output_dir, "damaged_reports")
     return save_table(reports.intact(typed), output_dir, "typed_reports", by_organism=True)
 
@@ -65,7 +65,7 @@ def merge_hits(store: VersionedTable, search_output: DataFrame) -> DataFrame:
     stored_at = F.max("searched_at").alias("stored_at")
     stored = store.latest_per_organism().groupBy(*STRUCTURE).agg(stored_at)
     is_new = F.col("stored_at").isNull()
-    (applied,) = save_step(
+    applied = save_step(
         hit_files.parse(search_output)
         .where(hit_files.is_ok())
         .join(stored, STRUCTURE, "left")
@@ -92,7 +92,7 @@ def upsert_reports(store: VersionedTable, search_output: DataFrame) -> DataFrame
     """
     existing = reports.identify(store.latest_per_organism())
     accepted = hit_files.accepted_reports(search_output).select(*STRUCTURE, "mean_plddt", "counts")
-    (accepted,) = save_step(accepted)
+    accepted = save_step(accepted)
     files = report_files(accepted).withColumn("modified_at", F.current_timestamp())
     _replace(store, files.select("organism", "file_name"), files, "rerun")
     return accepted.join(existing, STRUCTURE, "left").select(

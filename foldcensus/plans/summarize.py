@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldcensus.checkpoints import checkpoint
 from foldcensus.filesystem import OrganismFolders
 from foldcensus.functions.names import REPORT_SUFFIX
 from foldcensus.operators import annotation, reports, summaries
-from foldcensus.session import checkpoint
 from foldcensus.sinks import csv_exports
 from foldcensus.sources.folders import organisms_of, read_folders
 
@@ -29,13 +29,6 @@ def collate_hits(hits: DataFrame, output_dir: str) -> DataFrame:
     return collated
 
 
-def export_family_totals(counts: DataFrame, organisms: DataFrame, output_dir: str) -> DataFrame:
-    """Total per-structure family counts and write each organism's summary CSV."""
-    totals = checkpoint(summaries.family_summary(counts, organisms))
-    csv_exports.write_family_summaries(totals, output_dir)
-    return totals
-
-
 def export_statistics(means: DataFrame, organisms: DataFrame, output_dir: str) -> DataFrame:
     """Reduce per-structure means to one row per organism and write the statistics CSV."""
     statistics = checkpoint(summaries.plddt_statistics(means, organisms))
@@ -47,15 +40,16 @@ def summarize(
     report_files: DataFrame, organisms: DataFrame, output_dir: str
 ) -> tuple[DataFrame, DataFrame]:
     """Write and return both summaries of the reports: family totals and pLDDT statistics."""
-    return (
-        export_family_totals(reports.family_counts(report_files), organisms, output_dir),
-        export_statistics(reports.stated_means(report_files), organisms, output_dir),
-    )
+    totals, statistics = summaries.both_summaries(reports.counts_and_means(report_files), organisms)
+    totals, statistics = checkpoint(totals), checkpoint(statistics)
+    csv_exports.write_family_summaries(totals, output_dir)
+    csv_exports.write_statistics(statistics, output_dir)
+    return totals, statistics
 
 
 def summarize_folders(
     spark: SparkSession, folders: OrganismFolders, output_dir: str
 ) -> tuple[DataFrame, DataFrame]:
-    """:func:`summarize` for reports that lie in folders, opening each file only once."""
-    report_files = checkpoint(read_folders(spark, folders, REPORT_SUFFIX))
+    """:func:`summarize` for reports that lie in folders."""
+    report_files = read_folders(spark, folders, REPORT_SUFFIX)
     return summarize(report_files, organisms_of(spark, folders), output_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcensus.checkpoints import work_folder
 from foldcensus.functions import names
 from foldcensus.functions.report_text import joined_counts
 from foldcensus.operators import annotation, hit_files, structures
@@ -10,7 +11,6 @@ from foldcensus.plans import annotate, full_run, search
 from foldcensus.plans.search_command import dry_run_command
 from foldcensus.queries import sql_terms as sql
 from foldcensus.schemas import STRUCTURE
-from foldcensus.session import work_folder
 from foldcensus.sources.tables import read_spread, read_table, read_tables
 
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldcensus.checkpoints import work_folder
 from foldcensus.operators import hit_files, reconciliation, reports
 from foldcensus.plans import work_lists
 from foldcensus.queries import sql_terms as sql
-from foldcensus.session import work_folder
 from foldcensus.sources.tables import read_spread, read_table, read_tables
 
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldcensus.checkpoints import work_folder
 from foldcensus.operators import families
 from foldcensus.operators.organism_similarity import similarity_matrix
 from foldcensus.queries import sql_terms as sql
 from foldcensus.queries.summaries import STANDARD_ORGANISMS
-from foldcensus.session import work_folder
 from foldcensus.sinks.tables import save_table
 from foldcensus.sources.tables import read_table, read_tables
 

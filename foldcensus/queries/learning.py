@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldcensus.checkpoints import work_folder
 from foldcensus.plans import models
-from foldcensus.session import work_folder
 from foldcensus.sources.tables import read_spread, read_table, read_tables
 
 

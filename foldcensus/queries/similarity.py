@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldcensus.checkpoints import work_folder
 from foldcensus.operators import library_search, relatives
 from foldcensus.operators.confidence import CONFIDENT_PLDDT
 from foldcensus.plans import annotate, models
 from foldcensus.queries import sql_terms as sql
 from foldcensus.queries.summaries import STANDARD_ORGANISMS
 from foldcensus.schemas import STRUCTURE
-from foldcensus.session import work_folder
 from foldcensus.sources.tables import read_spread, read_table
 
 # The cosine from which two domains resemble each other, belong to one family, are close

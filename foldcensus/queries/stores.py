@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcensus.checkpoints import work_folder
 from foldcensus.functions.arrays import array_mean
 from foldcensus.functions.names import HIT_FILE_SUFFIX, REPORT_SUFFIX
 from foldcensus.functions.report_text import HEAD_LINES, joined_counts
@@ -11,7 +12,6 @@ from foldcensus.plans import stores
 from foldcensus.queries import sql_terms as sql
 from foldcensus.queries.summaries import COLLATE_STORED_HITS_SQL
 from foldcensus.schemas import STRUCTURE
-from foldcensus.session import work_folder
 from foldcensus.sinks.named_files import write_hit_files, write_reports
 from foldcensus.sinks.tables import save_table
 from foldcensus.sources.folders import read_folders

@@ -4,12 +4,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldcensus.checkpoints import work_folder
 from foldcensus.functions.report_text import joined_counts
 from foldcensus.operators import hit_store
 from foldcensus.queries import sql_terms as sql
 from foldcensus.queries.similarity import FAMILY_SCORE
 from foldcensus.queries.summaries import SUMMARIZE_FAMILIES_SQL
-from foldcensus.session import work_folder
 from foldcensus.sources.feeds import replay
 from foldcensus.sources.tables import read_table
 from foldcensus.streaming.hits import DomainLabeller, HitIngest

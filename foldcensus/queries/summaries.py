@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcensus.checkpoints import work_folder
 from foldcensus.operators import reports, summaries
 from foldcensus.plans import increments, summarize
 from foldcensus.queries import sql_terms as sql
-from foldcensus.session import work_folder
 from foldcensus.sources.csv_exports import read_collated, read_statistics
 from foldcensus.sources.tables import read_table, read_tables
 

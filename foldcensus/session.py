@@ -1,20 +1,9 @@
-"""The Spark session and the shared folder that holds intermediate results."""
+"""The Spark session and its settings."""
 
-import pickle
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import urlsplit
 
-import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-
-from foldcensus import filesystem
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -34,6 +23,10 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``settings`` that the session leaves unset."""
@@ -45,78 +38,3 @@ def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
     finally:
         for name in unset:
             spark.conf.unset(name)
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every node can reach.
-
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
-    if named and urlsplit(named).path.strip("./") not in (current or ""):
-        context.setCheckpointDir(named)
-    elif current is None:
-        if not named and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all nodes share.")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="foldcensus-"))
-    return context.getCheckpointDir()
-
-
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A location inside the shared folder that no earlier call has used."""
-    return filesystem.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def save_step(rows: DataFrame, *measures: Column) -> tuple:
-    """Write one step of a loop to the shared folder. Returns it, then each aggregate's value.
-
-    The aggregates are taken during the write. Unlike a checkpoint, a written table also resets
-    Spark's size estimates, which would otherwise multiply from one step to the next.
-    """
-    spark, observation = rows.sparkSession, Observation()
-    named = [measure.alias(f"measure_{index}") for index, measure in enumerate(measures)]
-    location = work_folder(spark, "step")
-    rows.observe(observation, F.count("*"), *named).write.parquet(location)
-    values = [observation.get[f"measure_{index}"] for index in range(len(measures))]
-    return spark.read.schema(rows.schema).parquet(location), *values
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work whose cost Spark cannot tell from its size in bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
-
-
-def run_to_end(rows: DataFrame) -> None:
-    """Compute every row and keep none."""
-    rows.write.format("noop").mode("append").save()
-
-
-def for_each_partition(rows: DataFrame, action: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
-    """``foreachPartition`` on Arrow batches. A task can run twice, so ``action`` must bear that."""
-
-    def act(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        action(batches)
-        return iter(())
-
-    run_to_end(rows.mapInArrow(act, "nothing BOOLEAN"))
-
-
-def broadcast(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of bounded size together with the code of its class."""
-    return spark.sparkContext.broadcast(_WithCode(value))
-
-
-class _WithCode:
-    def __init__(self, value: object):
-        self._pickled = cloudpickle.dumps(value)
-
-    def __reduce__(self) -> tuple:
-        return pickle.loads, (self._pickled,)

@@ -20,7 +20,7 @@ from foldcensus.filesystem import Folder, OrganismFolders
 from foldcensus.functions import hit_lines, names
 from foldcensus.functions.report_text import format_report
 from foldcensus.functions.values import is_present
-from foldcensus.session import for_each_partition, task_count
+from foldcensus.tasks import for_each_partition, task_count
 
 _FILE = ["organism", "file_name"]
 

@@ -10,6 +10,9 @@ from foldcensus import filesystem
 from foldcensus.filesystem import Folder
 from foldcensus.session import default_settings
 
+# Spark's default timestamp encoding has no statistics, so scans could not skip by time.
+_PRUNABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # Writing by organism costs per file, not per byte, so even little data is worth several tasks.
 _MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -20,12 +23,12 @@ def write_rows(rows: DataFrame, location: str, by_organism: bool, **options) ->
     When dividing by organism, rebalancing gives a small one a single file and splits a large one
     over as many tasks as its size calls for.
     """
-    options = {"format": "parquet"} | options
-    if not by_organism:
-        rows.write.save(location, **options)
-        return
-    with default_settings(rows.sparkSession, _MANY_FILES):
-        rows.hint("rebalance", "organism").write.save(location, partitionBy="organism", **options)
+    writer, settings = rows.write, _PRUNABLE_TIMES
+    if by_organism:
+        writer = rows.hint("rebalance", "organism").write.partitionBy("organism")
+        settings = settings | _MANY_FILES
+    with default_settings(rows.sparkSession, settings):
+        writer.format("parquet").save(location, **options)
 
 
 def _with_columns_of(stored: DataFrame, schema: StructType, *extra: str) -> DataFrame:

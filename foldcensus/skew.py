@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldcensus.session import checkpoint
+from foldcensus.checkpoints import checkpoint
 
 
 def attach(

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcensus.checkpoints import work_folder
 from foldcensus.schemas import TABLES
-from foldcensus.session import work_folder
 from foldcensus.sources.tables import read_table
 
 # The column that tells when a row of each growing table arrived.

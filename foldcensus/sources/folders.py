@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldcensus import filesystem
 from foldcensus.filesystem import Folder, OrganismFolders
 from foldcensus.schemas import FILES
-from foldcensus.session import task_count
+from foldcensus.tasks import task_count
 
 _NAMES_PER_BATCH = 10_000
 _CHARACTERS_PER_BATCH = 16 << 20

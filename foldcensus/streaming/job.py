@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from foldcensus import filesystem
-from foldcensus.session import default_settings, run_to_end
+from foldcensus.session import default_settings
 from foldcensus.sinks.tables import VersionedTable
+from foldcensus.tasks import run_to_end, task_count
 
 # State that no watermark trims must not live on the heap, nor be uploaded whole with each batch.
 _STATE_ON_DISK = {
@@ -44,7 +45,10 @@ class StreamingJob(ABC):
             .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
             .trigger(**trigger)
         )
-        with default_settings(self._stream.sparkSession, _STATE_ON_DISK):
+        spark = self._stream.sparkSession
+        # The width of a stream's state is fixed at its first start and never adapts.
+        width = {"spark.sql.shuffle.partitions": str(task_count(spark))}
+        with default_settings(spark, _STATE_ON_DISK | width):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """An append-only table of stream batches that can be searched by time."""
 
 from bisect import bisect_left
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,9 @@ class TimedLog:
         if hours:
             commit_once(self.table, rows, f"{label}_{hours[0]}_{hours[-1]}")
 
-    def during(self, hours: list[int]) -> DataFrame:
-        """The stored rows of the sorted ``hours``."""
+    def during(self, hours: Iterable[int]) -> DataFrame:
+        """The stored rows of ``hours``, and perhaps some from between them."""
+        hours = sorted(hours)
 
         def overlaps(label: str) -> bool:
             first, last = map(int, label.split("_")[-2:])

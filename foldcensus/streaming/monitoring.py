@@ -29,9 +29,11 @@ class SearchProgress(StreamingJob):
 
 
 class OverdueStructures(StreamingJob):
-    """Keeps in ``unanswered`` the structure files that have no hit file within ``patience``.
+    """Tracks the structure files that have no hit file within ``patience``.
 
-    Either file may arrive first, so the names and times of hit files are kept in ``answers``.
+    Either file may arrive first, so the names and times of hit files are kept in ``answers``. A
+    structure file that finds none there goes into ``opened``, and into ``closed`` if one comes
+    later. A batch looks only at the stored hours within ``patience`` of its own.
     """
 
     def __init__(
@@ -49,28 +51,38 @@ class OverdueStructures(StreamingJob):
             *STRUCTURE, F.col("modified_at").alias("answered_at")
         )
         super().__init__(questions.unionByName(answers, allowMissingColumns=True), output_dir)
-        self.unanswered = self._table("unanswered", questions.schema)
         self._answers = TimedLog(self._table("answers", answers.schema), "answered_at")
-        self._hours_of_patience = math.ceil(patience / timedelta(hours=1))
+        self._opened = TimedLog(self._table("opened", questions.schema), "modified_at")
+        self._closed = self._table("closed", "organism STRING, file_name STRING")
+        self._delays = range(math.ceil(patience / timedelta(hours=1)) + 1)
 
     def store(self, batch: DataFrame, label: str) -> None:
         is_answer = F.col("answered_at").isNotNull()
-        answered = hours_of(batch, "answered_at")
-        self._answers.append(batch.where(is_answer), answered, label)
-
-        # Files that were already waiting need only the new answers; new files, those in their time.
-        delays = range(self._hours_of_patience + 1)
-        awaited = {hour + delay for hour in hours_of(batch, "modified_at") for delay in delays}
-        answers = self._answers.during(sorted(awaited.union(answered)))
-        waiting = batch.where(~is_answer).drop("answered_at").unionByName(self.unanswered.latest())
-        is_timely = answers["answered_at"].between(waiting["modified_at"], waiting["due_at"])
-        is_answered = [waiting[name] == answers[name] for name in STRUCTURE] + [is_timely]
-        commit_once(self.unanswered, waiting.join(answers, is_answered, "left_anti"), label)
+        answers, answered = batch.where(is_answer), hours_of(batch, "answered_at")
+        questions, asked = batch.where(~is_answer), hours_of(batch, "modified_at")
+
+        self._answers.append(answers, answered, label)
+        waiting = self._opened.during({hour - delay for hour in answered for delay in self._delays})
+        commit_once(self._closed, _against(waiting, answers, "left_semi"), label)
+
+        known = self._answers.during({hour + delay for hour in asked for delay in self._delays})
+        self._opened.append(_against(questions, known, "left_anti"), asked, label)
 
     def result(self) -> DataFrame:
         """All unanswered structure files, as if every deadline had passed."""
-        return self.unanswered.latest().drop("modified_at")
+        opened, closed = self._opened.table.appended(), self._closed.appended()
+        return opened.join(closed, closed.columns, "left_anti").drop("modified_at")
 
     def overdue_at(self, moment: datetime) -> DataFrame:
         """The unanswered structure files whose deadline lies before ``moment``."""
         return self.result().where(F.col("due_at") < moment)
+
+
+def _against(questions: DataFrame, answers: DataFrame, how: str) -> DataFrame:
+    """Join structure files to the hit files that answer them in time."""
+    same_structure = [F.col(f"question.{name}") == F.col(f"answer.{name}") for name in STRUCTURE]
+    is_timely = F.col("answer.answered_at").between(
+        F.col("question.modified_at"), F.col("question.due_at")
+    )
+    condition = [*same_structure, is_timely]
+    return questions.alias("question").join(answers.alias("answer"), condition, how)

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldcensus.session import broadcast, save_step, task_count
+from foldcensus.checkpoints import save_step
+from foldcensus.tasks import broadcast, task_count
 from foldcensus.vectors.blocks import Block
 from foldcensus.vectors.cells import Cells, without_rings
 from foldcensus.vectors.embeddings import as_matrix, normalized, unit_matrix
@@ -142,10 +143,10 @@ class VectorIndex:
             batch = pa.concat_batches(visitors.to_batches())
             return pa.Table.from_batches(search.matches(batch, block))
 
-        (routed,) = save_step(probes.mapInArrow(route, _extended(probes, ROUTE_COLUMNS)))
+        routed = save_step(probes.mapInArrow(route, _extended(probes, ROUTE_COLUMNS)))
         visits = routed.withColumn("shard", F.explode("shards")).drop("shards")
         n_lanes = F.ceil(F.count("*") / self._limits.task_probes).alias("n_lanes")
-        (lanes,) = save_step(visits.groupBy("shard").agg(n_lanes))
+        lanes = save_step(visits.groupBy("shard").agg(n_lanes))
 
         def by_lane(rows: DataFrame, lane: Column) -> GroupedData:
             laned = rows.join(lanes, "shard").withColumn("lane", lane).drop("n_lanes")
@@ -210,7 +211,7 @@ class VectorIndex:
                 yield batch.append_column("zone", pa.array(cells.value.zones(unit_matrix(batch))))
 
         schema = _extended(self._targets, "zone BIGINT")
-        (zoned,) = save_step(self._targets.mapInArrow(add_zones, schema))
+        zoned = save_step(self._targets.mapInArrow(add_zones, schema))
         stretches = zoned.groupBy("zone").count().toArrow().sort_by("zone")
         ends = np.cumsum(stretches["count"].to_numpy())
         starts = ends - stretches["count"].to_numpy()

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from foldcensus import session
+from foldcensus import checkpoints
 from foldcensus.filesystem import Folder
 from foldcensus.plans.work_lists import write_manifest
 from foldcensus.sinks.named_files import write_files, write_lines
@@ -71,10 +71,10 @@ def test_a_failed_write_leaves_the_old_file_and_no_draft(tmp_path):
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        checkpoints.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
 def test_work_folders_are_fresh_and_inside_the_shared_folder(spark):
-    first, second = (session.work_folder(spark, "trial") for _ in range(2))
+    first, second = (checkpoints.work_folder(spark, "trial") for _ in range(2))
     assert first != second
     assert first.startswith(spark.sparkContext.getCheckpointDir())

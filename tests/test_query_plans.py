@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldcensus.operators import hit_files, library_search, reconciliation, reports
-from foldcensus.operators.skew import attach, ordered_slices, running_min, running_sum
 from foldcensus.plans.increments import monthly_loads
 from foldcensus.queries.summaries import family_totals
+from foldcensus.skew import attach, ordered_slices, running_min, running_sum
 from foldcensus.sources.folders import read_folders
 from foldcensus.sources.tables import read_table, read_tables
 

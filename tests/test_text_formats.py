@@ -132,7 +132,7 @@ def test_counts_keep_first_seen_order(spark):
 
 
 def test_the_mean_of_equal_values_is_that_value(spark):
-    lists = [[value] * size for value in (0.1, 64.9381, 70.1) for size in (3, 7, 10, 1000)]
+    lists = [[value] * size for value in (0.1, 64.9381, 70.1, 1e308) for size in (3, 7, 10, 1000)]
     lists += [[80.0, 90.0, 70.0], [88.5, 91.5]]
     means = evaluate(spark, [*lists, []], array_mean("value"), "ARRAY<DOUBLE>")
     assert means == [*map(statistics.mean, lists), None]
