@@ -6,6 +6,9 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Scaling by a power of two is exact, and this one keeps the sum of any array from overflowing.
+_HEADROOM = 2.0**32
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once; Spark shares nothing inside array lambdas."""
@@ -26,12 +29,17 @@ def leading_run(flags: Column) -> Column:
 def array_mean(values: str) -> Column:
     """The mean, null for an empty array. A second pass removes the rounding error of the sum."""
 
-    def mean_offset(origin: Column) -> Column:
-        total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + (value - origin))
-        return F.try_divide(total, F.size(values))
+    def mean(numbers: Column) -> Column:
+        def total(term: Callable[[Column], Column]) -> Column:
+            return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + term(number))
+
+        size = F.size(numbers)
+        return bind(
+            F.try_divide(total(lambda number: number / _HEADROOM), size) * _HEADROOM,
+            lambda rough: rough + F.try_divide(total(lambda number: number - rough), size),
+        )
 
-    shares = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value / F.size(values))
-    return bind(shares, lambda rough: rough + mean_offset(rough))
+    return bind(F.col(values), mean)
 
 
 @cache

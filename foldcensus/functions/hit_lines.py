@@ -27,14 +27,15 @@ _RAW_FIELD = rf'\t((?:"{_INSIDE_QUOTES}"?)?+[^\t]*+)'
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 
 # Nearly every line is *plain*: sixteen unquoted fields, an ordinary number as pLDDT, and as
-# metadata a flat object of unescaped strings that starts with the family.
+# metadata a flat object of unescaped strings and simple numbers that starts with the family.
 _PLAIN_FIELD = r'[^\t"]*+\t'
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_VALUE = rf"(?:{_PLAIN_STRING}|(?:0|[1-9][0-9]{{0,9}}+)(?:\.[0-9]{{1,20}}+)?+)"
 _PLAIN_LINE = (
     rf"\A{_PLAIN_FIELD * PLDDT_FIELD} *+[0-9]{{1,3}}+\.?+[0-9]{{0,20}}+\t"
     rf"{_PLAIN_FIELD * (METADATA_FIELD - PLDDT_FIELD - 1)}"
     rf'\{{ ?+"{FAMILY_KEY}": ?+{_PLAIN_STRING}'
-    rf'(?:, ?+(?!"{FAMILY_KEY}"){_PLAIN_STRING}: ?+{_PLAIN_STRING})*+ ?+\}}\z'
+    rf'(?:, ?+(?!"{FAMILY_KEY}"){_PLAIN_STRING}: ?+{_PLAIN_VALUE})*+ ?+\}}\z'
 )
 
 

@@ -161,8 +161,7 @@ def metadata_keys(files: DataFrame) -> DataFrame:
     )
     return (
         identify(files)
-        .select("organism", "file_name", F.posexplode(text.lines("content")).alias("index", "line"))
-        .where(F.col("index") > 0)
+        .select("organism", "file_name", F.explode(text.lines("content", skipped=1)).alias("line"))
         .withColumn("fields", hit_lines.raw_fields(F.col("line")))
         .withColumn("members", evaluated_once(json_members(metadata)))
         .select("organism", "file_name", F.inline(counted))

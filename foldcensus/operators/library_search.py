@@ -64,19 +64,15 @@ def candidate_families(domains: DataFrame, library: DataFrame, min_score: float)
     )
 
 
-def unmatched_domains(domains: DataFrame, library: DataFrame, min_score: float) -> DataFrame:
-    """The usable domains whose best ``target_id`` and ``score``, if any, miss ``min_score``."""
-    best = library_index(library).best(usable(domains)).drop("tag")
-    return best.where(F.col("score").isNull() | (F.col("score") < min_score))
-
-
 def novel_domains(
     domains: DataFrame, library: DataFrame, min_plddt: float, min_score: float
 ) -> DataFrame:
     """Confidently predicted domains that resemble nothing in the library."""
     confident = domains.where(present("plddt") >= min_plddt)
     confident = confident.select("domain_id", *STRUCTURE, "plddt", "embedding")
-    return unmatched_domains(confident, library, min_score).withColumnRenamed("score", "best_score")
+    best = library_index(library).best(usable(confident)).drop("tag")
+    is_novel = F.col("score").isNull() | (F.col("score") < min_score)
+    return best.where(is_novel).withColumnRenamed("score", "best_score")
 
 
 def agreement(domains: DataFrame, library: DataFrame, hits: DataFrame) -> DataFrame:

@@ -1,22 +1,25 @@
 """Comparing query domains with each other, where both sides of the search grow with the data.
 
-Equal vectors always get equal scores, so a set of copies takes part in a search only once.
+Equal vectors always get equal scores, so a set of copies takes part in a search only once. A
+*crowd*, a large group of nearly equal vectors, is dealt with first, without comparing its pairs.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldcensus.checkpoints import checkpoint, save_and_measure
+from foldcensus.checkpoints import checkpoint, save_and_measure, save_step
 from foldcensus.graphs.components import connected_components
 from foldcensus.operators.families import classified
-from foldcensus.operators.library_search import library_index, unmatched_domains
+from foldcensus.operators.library_search import library_index
 from foldcensus.skew import attach
 from foldcensus.tasks import task_count
 from foldcensus.vectors.embeddings import usable
 from foldcensus.vectors.index import DEFAULT_LIMITS, Limits, VectorIndex
+from foldcensus.vectors.sampling import crowd_leader, hash_sample
 
 
 def _first_copies(domains: DataFrame, *keys: str) -> DataFrame:
@@ -44,6 +47,18 @@ def _as_probes(domains: DataFrame) -> DataFrame:
     return probes.repartition(task_count(domains.sparkSession), "domain_id")
 
 
+def _best_with_vector(
+    index: VectorIndex, probes: DataFrame, min_score: float, avoid: str | None = None
+) -> DataFrame:
+    """:meth:`VectorIndex.best`, keeping each probe's ``embedding`` for a further search."""
+    found = index.best(probes.withColumn("kept", F.col("embedding")), min_score, avoid)
+    return found.withColumnRenamed("kept", "embedding")
+
+
+def _is_matched() -> Column:
+    return F.col("score").isNotNull()
+
+
 def reciprocal_best_matches(
     domains: DataFrame, first: str, second: str, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
@@ -71,25 +86,40 @@ def reciprocal_best_matches(
 
 
 def cross_organism_matches(
-    domains: DataFrame, min_score: float, recall: float | None, limits: Limits = DEFAULT_LIMITS
+    domains: DataFrame,
+    min_score: float,
+    recall: float,
+    tolerance: float,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Each domain's closest relative in another organism, if one reaches ``min_score``."""
+    """Each domain's closest relative in another organism, if one reaches ``min_score``.
+
+    Of the domains that have one, about the share ``recall`` get a match within ``tolerance`` of it.
+    """
     probes = usable(domains).select("domain_id", "organism", "embedding")
     # Of two copies from different organisms, at least one is foreign to any probe.
     copy = F.struct("domain_id", "organism")
-    targets = (
+    targets, n_targets = save_and_measure(
         _first_copies(probes, "organism")
         .groupBy(F.xxhash64("embedding"), "embedding")
         .agg(F.array_distinct(F.array(F.min(copy), F.max(copy))).alias("copies"))
-        .select(F.inline("copies"), "embedding")
-    )
-    index = _as_targets(checkpoint(targets), limits, tag="organism")
-    return index.nearest(probes, 1, min_score, avoid="organism", recall=recall).select(
-        "domain_id",
-        F.col("target_id").alias("match_domain_id"),
-        F.col("tag").alias("match_organism"),
-        "score",
+        .select(F.inline("copies"), "embedding"),
+        F.count("*"),
     )
+    found = []
+    good_enough, crowd_share = 1 - tolerance, limits.crowd / max(n_targets, 1)
+    if crowd_leader(targets, good_enough, crowd_share, limits.probe_sample) is not None:
+        # No score exceeds 1, so the members of a crowd find a good enough match in any sample.
+        sample = hash_sample(targets, "domain_id", limits.probe_sample)
+        index = _as_targets(sample, limits, tag="organism")
+        tried = save_step(_best_with_vector(index, probes, good_enough, avoid="organism"))
+        found.append(tried.where(_is_matched()))
+        probes = tried.where(~_is_matched()).select(probes.columns)
+    index = _as_targets(targets, limits, tag="organism")
+    found.append(index.nearest(probes, 1, min_score, avoid="organism", recall=recall))
+    matches = (part.select("domain_id", "target_id", "tag", "score") for part in found)
+    names = "domain_id", "match_domain_id", "match_organism", "score"
+    return reduce(DataFrame.union, matches).toDF(*names)
 
 
 def novel_clusters(
@@ -100,16 +130,14 @@ def novel_clusters(
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Single-linkage clusters of the domains that match nothing in the library."""
-    probes = domains.select("domain_id", "organism", "embedding")
-    unmatched = unmatched_domains(_keeping_vector(probes), library, min_library_score)
-    unmatched = checkpoint(_with_kept_vector(unmatched).select(probes.columns))
-    distinct = checkpoint(_first_copies(unmatched))
-    links = _as_targets(distinct, limits).connections(_as_probes(distinct), min_link_score)
-    links = links.union(_later_copies(unmatched, distinct)).toDF("node", "neighbour")
-
+    probes = usable(domains).select("domain_id", "organism", "embedding")
+    searched = _best_with_vector(library_index(library), probes, min_library_score)
+    unmatched = checkpoint(searched.where(~_is_matched()).select(probes.columns))
+    links = reduce(DataFrame.union, _spanning_links(unmatched, min_link_score, limits))
+    clusters = connected_components(links.toDF("node", "neighbour"))
     members = (
         unmatched.drop("embedding")
-        .join(connected_components(links).toDF("domain_id", "cluster_id"), "domain_id", "left")
+        .join(clusters.toDF("domain_id", "cluster_id"), "domain_id", "left")
         .withColumn("cluster_id", F.coalesce("cluster_id", "domain_id"))
     )
     sizes = members.groupBy("cluster_id").agg(
@@ -118,6 +146,25 @@ def novel_clusters(
     return attach(members, sizes, "cluster_id").select("domain_id", *sizes.columns)
 
 
+def _spanning_links(domains: DataFrame, min_score: float, limits: Limits) -> Iterator[DataFrame]:
+    """Tables of id pairs that together connect exactly what scores of ``min_score`` connect."""
+    rest, n_rest = save_and_measure(_first_copies(domains), F.count("*"))
+    yield _later_copies(domains, rest)
+    while n_rest:
+        leader_id = crowd_leader(rest, min_score, limits.crowd / n_rest, limits.probe_sample)
+        if leader_id is None:
+            yield _as_targets(rest, limits).connections(_as_probes(rest), min_score)
+            return
+        # A crowd is connected through its leader, so only its links to the rest are still open.
+        leader = _as_targets(rest.where(F.col("domain_id") == leader_id), limits)
+        placed, n_rest = save_and_measure(
+            _best_with_vector(leader, _as_probes(rest), min_score), F.count_if(~_is_matched())
+        )
+        crowd, rest = placed.where(_is_matched()), placed.where(~_is_matched())
+        yield crowd.select("domain_id", "target_id")
+        yield _as_targets(crowd, limits).connections(_as_probes(rest), min_score)
+
+
 def transitive_labels(
     domains: DataFrame,
     library: DataFrame,
@@ -135,26 +182,17 @@ def transitive_labels(
     index, min_score = library_index(classified(library)), min_library_score
     waiting, labelled = distinct, []
     for pass_no in count():
-        found = index.best(_keeping_vector(_as_probes(waiting)), min_score)
-        this_pass = F.when(F.col("tag").isNotNull(), pass_no).cast("long").alias("round_no")
-        found = _with_kept_vector(found).select(*domains.columns, "tag", this_pass, "score")
-        found, n_labelled = save_and_measure(found, F.count("tag"))
-        waiting = found.where(F.col("tag").isNull())
+        found = _best_with_vector(index, _as_probes(waiting), min_score)
+        this_pass = F.when(_is_matched(), pass_no).cast("long").alias("round_no")
+        found = found.select(*domains.columns, "tag", this_pass, "score")
+        found, n_labelled = save_and_measure(found, F.count_if(_is_matched()))
+        waiting = found.where(~_is_matched())
         if not n_labelled:
             break
-        labelled.append(found.where(F.col("tag").isNotNull()))
+        labelled.append(found.where(_is_matched()))
         index, min_score = _as_targets(labelled[-1], limits, tag="tag"), min_link_score
 
     labels = reduce(DataFrame.union, labelled, waiting).drop("embedding")
     copies = _later_copies(domains, distinct)
     inherited = copies.join(labels.withColumnRenamed("domain_id", "first_id"), "first_id")
     return labels.union(inherited.select(labels.columns)).withColumnRenamed("tag", "cath_id")
-
-
-def _keeping_vector(probes: DataFrame) -> DataFrame:
-    """A search drops the ``embedding`` of its probes; this carries a copy through it."""
-    return probes.withColumn("kept_vector", F.col("embedding"))
-
-
-def _with_kept_vector(found: DataFrame) -> DataFrame:
-    return found.withColumnRenamed("kept_vector", "embedding")

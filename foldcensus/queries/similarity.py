@@ -122,7 +122,9 @@ QUALIFY row_number() OVER (PARTITION BY human_domain_id ORDER BY score DESC, eco
 def approx_cross_organism_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """A close relative in another organism for nearly every domain that has one."""
     domains = read_spread(spark, data_dir, "query_domains")
-    return relatives.cross_organism_matches(domains, RELATIVE_SCORE, APPROXIMATE_RECALL)
+    return relatives.cross_organism_matches(
+        domains, RELATIVE_SCORE, APPROXIMATE_RECALL, tolerance=0.01
+    )
 
 
 def novel_fold_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldcensus.checkpoints import save_step
+from foldcensus.checkpoints import save_and_measure, save_step
 from foldcensus.tasks import broadcast, task_count
 from foldcensus.vectors.blocks import Block
 from foldcensus.vectors.cells import Cells, without_rings
 from foldcensus.vectors.embeddings import as_matrix, normalized, unit_matrix
+from foldcensus.vectors.sampling import hash_sample
 from foldcensus.vectors.search import MATCH_COLUMNS, ROUTE_COLUMNS, Search, ShardLayout
 from foldcensus.vectors.selections import BestPerTag, Connections, Nearest
 
@@ -38,7 +39,8 @@ class Limits:
     cells: int = 8_192
     sample_per_cell: int = 16
     floor_sample: int = 4_096
-    calibration_probes: int = 1_000
+    probe_sample: int = 1_000
+    crowd: int = 2_000
 
 
 DEFAULT_LIMITS = Limits()
@@ -62,9 +64,9 @@ class VectorIndex:
         self._n_targets = len(self._in_memory)
         self._is_sharded = self._n_targets > limits.broadcast_targets
         if self._is_sharded:
-            self._targets, self._n_targets = save_step(self._targets, F.count("*"))
+            self._targets, self._n_targets = save_and_measure(self._targets, F.count("*"))
             sample_size = self._n_cells * limits.sample_per_cell
-            self._in_memory = _hash_sample(self._targets, "target_id", sample_size).toArrow()
+            self._in_memory = hash_sample(self._targets, "target_id", sample_size).toArrow()
 
     def nearest(
         self,
@@ -90,12 +92,15 @@ class VectorIndex:
         ranked = found.withColumn("rank", _place_among("domain_id")).where(F.col("rank") <= k)
         return ranked.withColumn("rank", F.col("rank").cast("long"))
 
-    def best(self, probes: DataFrame, min_score: float = -1.0) -> DataFrame:
+    def best(
+        self, probes: DataFrame, min_score: float = -1.0, avoid: str | None = None
+    ) -> DataFrame:
         """Every probe once, with its best target, or with nulls if none reaches ``min_score``."""
         if self._is_sharded:
-            found = self.nearest(probes.select("domain_id", "embedding"), 1, min_score)
-            return probes.drop("embedding").join(found.drop("rank"), "domain_id", "left")
-        search = Search(Nearest(1, min_score), _carried(probes), keep_unmatched=True)
+            found = self.nearest(probes, 1, min_score, avoid)
+            found = found.select("domain_id", "target_id", "tag", "score")
+            return probes.drop("embedding").join(found, "domain_id", "left")
+        search = Search(Nearest(1, min_score), _carried(probes), avoid, keep_unmatched=True)
         return self._join(probes, search).drop("rank", "n_targets")
 
     def best_per_tag(self, probes: DataFrame, min_score: float) -> DataFrame:
@@ -164,7 +169,7 @@ class VectorIndex:
         The measure errs on the safe side by two standard errors. If the sample has too few
         matches to allow that, the answer is None and the search stays exact.
         """
-        sample = _hash_sample(probes, "domain_id", self._limits.calibration_probes)
+        sample = hash_sample(probes, "domain_id", self._limits.probe_sample)
         sample = sample.withColumn("probe", F.col("embedding"))
         exact = self.nearest(sample, search.selection.k, search.selection.min_score, search.avoid)
         pairs = self._targets.join(F.broadcast(exact.select("target_id", "probe")), "target_id")
@@ -235,8 +240,3 @@ def _extended(rows: DataFrame, *more: StructType | str) -> StructType:
 
 def _place_among(*group: str) -> Column:
     return F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), "target_id"))
-
-
-def _hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """At most ``size`` rows, the same in every run. Samples only steer a search, never cut it."""
-    return rows.orderBy(F.hash(key), key).limit(size)

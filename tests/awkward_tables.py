@@ -241,6 +241,8 @@ def _vectors(rng):
     for angle in np.arange(12) / 4:
         vectors.append((shapes[0] * math.cos(angle) + shapes[11] * math.sin(angle)).tolist())
     vectors += [near(10, 0.3)] * 80 + [library[0][1]] * 10
+    # Two crowds of nearly equal vectors, one of them close to some looser relatives.
+    vectors += [near(9, 0.01) for _ in range(30)] + [near(8, 1e-6) for _ in range(25)]
     vectors += [[4 * value for value in vectors[0]], *unusable]
     plddts = [*MISSING, 69.9, 70.0, 85.5, 93.0]
     domains = [

@@ -1,10 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from foldcensus.session import build_session
 from tests import awkward_tables
+from tests.support import AS_IF_LARGE, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -39,29 +41,13 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Changes session settings for the length of one test."""
-    previous = {}
-
-    def change(values):
-        for name, value in values.items():
-            previous.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in previous.items():
-        spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture
 def as_if_large(settings):
-    """Makes small tables act like large ones: many partitions and batches, and no broadcasts."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
-            "spark.sql.shuffle.partitions": "3",
-        }
-    )
+    settings(AS_IF_LARGE)
 
 
 @pytest.fixture(params=["sample", "awkward"])

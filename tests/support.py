@@ -3,6 +3,7 @@
 import json
 import math
 import re
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -14,6 +15,26 @@ from foldcensus.schemas import FILES, TABLES
 
 NOON = datetime(2025, 2, 1, 12, tzinfo=UTC)
 
+# These make small tables act like large ones: many partitions and batches, and no broadcasts.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
+    "spark.sql.shuffle.partitions": "3",
+}
+
+
+@contextmanager
+def changed_settings(spark, values):
+    previous = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
 
 def hit_line(plddt, family=None, metadata=None):
     """A made-up hit line with filler in the fields that nothing reads."""

@@ -42,9 +42,10 @@ def walker_shares(matrix, damping):
 
 
 def modularity(matrix, modules):
+    """Summed in whole numbers, so that comparisons are exact."""
     strength, total = matrix.sum(axis=1), matrix.sum()
     together = np.equal.outer(modules, modules)
-    return ((matrix - np.outer(strength, strength) / total) * together).sum() / total
+    return ((matrix * total - np.outer(strength, strength)) * together).sum() / total**2
 
 
 def family_network(data_dir):
@@ -120,4 +121,10 @@ def test_family_modules_cannot_be_improved_by_merging(spark, data_dir):
     quality = modularity(matrix, modules)
     assert quality >= 0
     for a, b in combinations(set(modules[matrix.any(axis=1)]), 2):
-        assert modularity(matrix, np.where(modules == a, b, modules)) <= quality + 1e-12
+        assert modularity(matrix, np.where(modules == a, b, modules)) <= quality
+
+
+def test_the_sample_network_has_clear_modules(spark, sample_dir):
+    nodes, matrix = family_network(sample_dir)
+    rows = sorted(domains.family_modules(spark, sample_dir).collect())
+    assert modularity(matrix, np.array([nodes.index(row.module) for row in rows])) > 0.4

@@ -1,27 +1,60 @@
 """Every query that can be stated in SQL gives the rows of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from foldcensus.queries import all_queries, sql_statement
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, changed_settings, run_sql
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_statement(query)]
 
 
+def run_selected(request, spark, data_dir):
+    """Start the queries of all selected tests side by side, as one alone leaves most cores idle."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_dir):
+    with changed_settings(spark, AS_IF_LARGE):
+        return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_sample_tables(sample_runs, sample_dir, name):
+    actual = sample_runs[name].result()
+    assert len(actual) > 0
+    assert_same_rows(actual, run_sql(sample_dir, sql_statement(QUERIES[name])))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    query = QUERIES[name]
-    actual = query(spark, data_dir).toArrow()
+def test_awkward_tables(awkward_runs, awkward_dir, name):
+    actual = awkward_runs[name].result()
     assert len(actual) > 0
-    assert_same_rows(actual, run_sql(data_dir, sql_statement(query)))
+    assert_same_rows(actual, run_sql(awkward_dir, sql_statement(QUERIES[name])))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    query = QUERIES[name]
-    actual = query(spark, empty_dir).toArrow()
+def test_empty_tables(empty_runs, empty_dir, name):
+    actual = empty_runs[name].result()
     if name in STATED:
-        assert_same_rows(actual, run_sql(empty_dir, sql_statement(query)))
+        assert_same_rows(actual, run_sql(empty_dir, sql_statement(QUERIES[name])))
     else:
         assert len(actual) == 0

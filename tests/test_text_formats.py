@@ -6,7 +6,9 @@ import json
 import math
 import re
 import statistics
+import time
 from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 from foldcensus.functions import hit_lines, text
 from foldcensus.functions.arrays import array_mean, first_seen_counts
 from foldcensus.functions.json_objects import json_members
+from foldcensus.operators import hit_files
 from tests import awkward_tables
-from tests.support import hit_line
+from tests.support import files_frame, hit_file, hit_line
 
 
 def examples(strategy, count=1000):
@@ -37,6 +40,11 @@ def glued(*pieces, max_size=12):
     return st.lists(st.sampled_from(pieces), max_size=max_size).map("".join)
 
 
+def spliced(document, position, width, insert):
+    position %= len(document) + 1
+    return document[:position] + insert + document[position + width :]
+
+
 def evaluate(spark, values, expression, data_type="STRING"):
     rows = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
     return [row[0] for row in rows.select(expression).collect()]
@@ -89,10 +97,6 @@ def test_json_members_follow_strict_json(spark):
             for key, value in members
         ]
 
-    def spliced(document, position, width, insert):
-        position %= len(document) + 1
-        return document[:position] + insert + document[position + width :]
-
     words = st.text('as"\\{é\n', max_size=3)
     values = st.recursive(
         st.none() | st.booleans() | st.integers() | st.floats() | words,
@@ -108,6 +112,31 @@ def test_json_members_follow_strict_json(spark):
     assert members == list(map(expected, documents))
 
 
+def test_every_small_damage_to_a_hit_line_is_judged_like_python_does(spark):
+    def expected(line):
+        try:
+            (fields,) = csv.reader([line], delimiter="\t")
+            family = json.loads(fields[15])["cath"]
+            return (float(fields[3]), family) if isinstance(family, str) else None
+        except (LookupError, TypeError, ValueError):
+            return None
+
+    intact = hit_line(80.5, metadata='{"cath": "1.2", "cat": "b", "res": 10.5}')
+    changes = product(range(len(intact) + 1), (0, 1), ["", *'\t "\\{}[],:.-0eh'])
+    lines = [spliced(intact, *change) for change in changes]
+    (hits,) = evaluate(spark, ["\n".join(["header", *lines])], hit_lines.parse_hit_lines("value"))
+    assert [None if hit.fault else hit[:2] for hit in hits] == list(map(expected, lines))
+
+
+def test_a_file_of_many_lines_and_families_takes_no_quadratic_time(spark):
+    content = hit_file(*((number % 100, f"F{number % 50_000}") for number in range(200_000)))
+    started = time.monotonic()
+    report = hit_files.accepted_reports(files_frame(spark, {"long_search.tsv": content})).first()
+    assert (report.n_hits, report.mean_plddt) == (200_000, 49.5)
+    assert report.counts == [(f"F{number}", 4) for number in range(50_000)]
+    assert time.monotonic() - started < 60
+
+
 def test_a_bad_hit_line_is_named_by_its_first_fault(spark):
     # Hit lines corrupted on purpose, made up for the test.
     faults = {

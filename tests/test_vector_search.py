@@ -15,7 +15,7 @@ from foldcensus.vectors.embeddings import normalized, usable
 from foldcensus.vectors.index import Limits, VectorIndex
 from tests.support import all_scores, run_sql, smallest_connected, usable_vectors
 
-TIGHT = Limits(broadcast_targets=10, shard_targets=25, task_probes=100, floor_sample=20)
+TIGHT = Limits(broadcast_targets=10, shard_targets=25, task_probes=100, floor_sample=20, crowd=20)
 
 
 @pytest.fixture(params=[Limits(), TIGHT], ids=["broadcast", "sharded"])
@@ -196,5 +196,5 @@ def test_most_domains_get_their_closest_foreign_relative(spark, data_dir):
 
 def test_the_approximate_search_also_works_on_shards(spark, awkward_dir):
     domains = read_table(spark, awkward_dir, "query_domains")
-    matches = relatives.cross_organism_matches(domains, 0.8, 0.95, TIGHT)
+    matches = relatives.cross_organism_matches(domains, 0.8, 0.95, 0.01, TIGHT)
     check_cross_organism_matches(matches.collect(), awkward_dir)
