@@ -126,5 +126,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
-    args.job(build_session(), args).show()
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    try:
+        args.job(build_session(), args).show()
+    except FileNotFoundError as error:
+        parser.error(str(error))

@@ -75,6 +75,11 @@ class Folder:
     def exists(self) -> bool:
         return self._store.get_file_info(self.path).type == fs.FileType.Directory
 
+    def create(self) -> None:
+        if not self._created:
+            self._store.create_dir(self.path)
+            self._created = True
+
     def files(self) -> Iterator[str]:
         return (name for name, is_folder in self._entries() if not is_folder)
 
@@ -100,9 +105,7 @@ class Folder:
     @contextmanager
     def replacing(self, name: str) -> Iterator[pa.NativeFile]:
         """A stream whose bytes appear under ``name`` all at once, or not at all."""
-        if not self._created:
-            self._store.create_dir(self.path)
-            self._created = True
+        self.create()
         draft = f"{self.path}/.{uuid.uuid4().hex}.tmp"
         stream = self._store.open_output_stream(draft, compression=None)
         try:

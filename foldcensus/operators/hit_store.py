@@ -15,6 +15,8 @@ from foldcensus.functions.values import (
 )
 from foldcensus.schemas import HIT, STRUCTURE
 
+_SKETCH_BUCKETS = 64
+
 
 def without_copies(hits: DataFrame) -> DataFrame:
     """Each hit once.
@@ -90,16 +92,19 @@ def library_usage(hits: DataFrame, library: DataFrame) -> DataFrame:
 
 
 def frequent_targets(hits: DataFrame, min_share: float) -> DataFrame:
-    """The targets with at least ``min_share`` of all hits, from one fixed-size sketch per task.
+    """The targets with at least ``min_share`` of all hits, from sketches of fixed size.
 
     Counts are off by less than a quarter of ``min_share`` of all hits. No target that reaches the
-    share is missed, and none below half of it is returned.
+    share is missed, and none below half of it is returned. Targets are dealt into a fixed number
+    of buckets, so that no one task has to merge all the sketches.
     """
     n_reported, n_tracked = int(2 / min_share), int(16 / min_share)
     sketch = F.call_function("approx_top_k", "target_id", F.lit(n_reported), F.lit(n_tracked))
     return (
         hits.where(F.col("target_id").isNotNull())
-        .agg(F.count("*").alias("n_all"), sketch.alias("top"))
+        .groupBy(F.pmod(F.hash("target_id"), F.lit(_SKETCH_BUCKETS)))
+        .agg(F.count("*").alias("n_hits"), sketch.alias("top"))
+        .agg(F.sum("n_hits").alias("n_all"), F.flatten(F.collect_list("top")).alias("top"))
         .select("n_all", F.inline("top"))
         .where(F.col("count") >= F.col("n_all") * min_share * 0.75)
         .select(F.col("item").alias("target_id"), F.col("count").alias("n_hits"))

@@ -36,9 +36,11 @@ def _later_copies(domains: DataFrame, firsts: DataFrame) -> DataFrame:
     return copies.select("domain_id", "first_id")
 
 
-def _as_targets(domains: DataFrame, limits: Limits, tag: str = "domain_id") -> VectorIndex:
+def _as_targets(
+    domains: DataFrame, n_domains: int, limits: Limits, tag: str = "domain_id"
+) -> VectorIndex:
     columns = {"target_id": F.col("domain_id"), "tag": F.col(tag)}
-    return VectorIndex(domains.withColumns(columns), limits)
+    return VectorIndex(domains.withColumns(columns), limits, n_domains)
 
 
 def _as_probes(domains: DataFrame) -> DataFrame:
@@ -67,14 +69,16 @@ def reciprocal_best_matches(
     Only domains that someone chose are searched in the opposite direction.
     """
     domains = domains.where(F.col("organism").isin(first, second))
-    distinct = checkpoint(_first_copies(usable(domains), "organism"))
-    ours, theirs = (distinct.where(F.col("organism") == name) for name in (first, second))
+    sides = [F.col("organism") == name for name in (first, second)]
+    distinct = _first_copies(usable(domains), "organism")
+    distinct, n_ours, n_theirs = save_and_measure(distinct, *map(F.count_if, sides))
+    ours, theirs = map(distinct.where, sides)
     pair = ["first_domain_id", "second_domain_id"]
 
-    forward = _as_targets(theirs, limits).nearest(_as_probes(ours))
+    forward = _as_targets(theirs, n_theirs, limits).nearest(_as_probes(ours))
     forward = checkpoint(forward.select("domain_id", "target_id", "score").toDF(*pair, "score"))
     chosen = theirs.join(forward, F.col("domain_id") == F.col("second_domain_id"), "left_semi")
-    backward = _as_targets(ours, limits).nearest(_as_probes(chosen))
+    backward = _as_targets(ours, n_ours, limits).nearest(_as_probes(chosen))
 
     structures = domains.select("domain_id", "structure_id")
     return (
@@ -106,16 +110,15 @@ def cross_organism_matches(
         .select(F.inline("copies"), "embedding"),
         F.count("*"),
     )
-    found = []
-    good_enough, crowd_share = 1 - tolerance, limits.crowd / max(n_targets, 1)
-    if crowd_leader(targets, good_enough, crowd_share, limits.probe_sample) is not None:
+    found, good_enough = [], 1 - tolerance
+    if crowd_leader(targets, n_targets, good_enough, limits.crowd, limits.probe_sample) is not None:
         # No score exceeds 1, so the members of a crowd find a good enough match in any sample.
-        sample = hash_sample(targets, "domain_id", limits.probe_sample)
-        index = _as_targets(sample, limits, tag="organism")
+        sample = hash_sample(targets, n_targets, "domain_id", limits.probe_sample)
+        index = _as_targets(sample, sample.count(), limits, tag="organism")
         tried = save_step(_best_with_vector(index, probes, good_enough, avoid="organism"))
         found.append(tried.where(_is_matched()))
         probes = tried.where(~_is_matched()).select(probes.columns)
-    index = _as_targets(targets, limits, tag="organism")
+    index = _as_targets(targets, n_targets, limits, tag="organism")
     found.append(index.nearest(probes, 1, min_score, avoid="organism", recall=recall))
     matches = (part.select("domain_id", "target_id", "tag", "score") for part in found)
     names = "domain_id", "match_domain_id", "match_organism", "score"
@@ -150,19 +153,20 @@ def _spanning_links(domains: DataFrame, min_score: float, limits: Limits) -> Ite
     """Tables of id pairs that together connect exactly what scores of ``min_score`` connect."""
     rest, n_rest = save_and_measure(_first_copies(domains), F.count("*"))
     yield _later_copies(domains, rest)
-    while n_rest:
-        leader_id = crowd_leader(rest, min_score, limits.crowd / n_rest, limits.probe_sample)
+    while True:
+        leader_id = crowd_leader(rest, n_rest, min_score, limits.crowd, limits.probe_sample)
         if leader_id is None:
-            yield _as_targets(rest, limits).connections(_as_probes(rest), min_score)
-            return
+            break
         # A crowd is connected through its leader, so only its links to the rest are still open.
-        leader = _as_targets(rest.where(F.col("domain_id") == leader_id), limits)
-        placed, n_rest = save_and_measure(
-            _best_with_vector(leader, _as_probes(rest), min_score), F.count_if(~_is_matched())
+        leader = _as_targets(rest.where(F.col("domain_id") == leader_id), 1, limits)
+        placed, n_crowd = save_and_measure(
+            _best_with_vector(leader, _as_probes(rest), min_score), F.count_if(_is_matched())
         )
         crowd, rest = placed.where(_is_matched()), placed.where(~_is_matched())
+        n_rest -= n_crowd
         yield crowd.select("domain_id", "target_id")
-        yield _as_targets(crowd, limits).connections(_as_probes(rest), min_score)
+        yield _as_targets(crowd, n_crowd, limits).connections(_as_probes(rest), min_score)
+    yield _as_targets(rest, n_rest, limits).connections(_as_probes(rest), min_score)
 
 
 def transitive_labels(
@@ -190,7 +194,7 @@ def transitive_labels(
         if not n_labelled:
             break
         labelled.append(found.where(_is_matched()))
-        index, min_score = _as_targets(labelled[-1], limits, tag="tag"), min_link_score
+        index, min_score = _as_targets(labelled[-1], n_labelled, limits, "tag"), min_link_score
 
     labels = reduce(DataFrame.union, labelled, waiting).drop("embedding")
     copies = _later_copies(domains, distinct)

@@ -62,6 +62,7 @@ def annotate_folder(
 ) -> DataFrame:
     """Annotate one organism whose hit files lie in ``output_dir``; its reports join them there."""
     structure_files = list_folders(spark, {organism: input_dir}, names.STRUCTURE_SUFFIX)
+    Folder(output_dir).create()
     search_output = read_folders(spark, {organism: output_dir}, names.HIT_FILE_SUFFIX)
     return annotate(structure_files, search_output, output_dir, {organism: output_dir}, work_list)
 

@@ -40,7 +40,7 @@ _ENTRY = pa.schema(
 )
 
 # Quick searches share a file; at most this much finished work can be lost to a stop.
-_SECONDS_PER_FILE = 2
+_SECONDS_PER_FILE = 0.5
 
 
 def read_journal(spark: SparkSession, location: str) -> DataFrame:

@@ -17,7 +17,13 @@ _CHARACTERS_PER_BATCH = 16 << 20
 
 
 def organisms_of(spark: SparkSession, folders: OrganismFolders) -> DataFrame:
-    """One row for each ``organism`` that has a folder, even an empty one."""
+    """One row for each ``organism`` that has a folder, even an empty one.
+
+    A folder that does not exist is an error, so that a mistyped path cannot pass as no data.
+    """
+    for location in folders.values() if isinstance(folders, Mapping) else [folders]:
+        if not Folder(location).exists():
+            raise FileNotFoundError(f"No such folder: {location}")
     names = sorted(folders if isinstance(folders, Mapping) else Folder(folders).subfolders())
     # Rows made from a list have no size estimate. With one, Spark would take all the files that
     # stem from these few rows for small, and broadcast them in joins.

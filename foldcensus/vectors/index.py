@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldcensus.checkpoints import save_and_measure, save_step
+from foldcensus.checkpoints import save_step
 from foldcensus.tasks import broadcast, task_count
 from foldcensus.vectors.blocks import Block
 from foldcensus.vectors.cells import Cells, without_rings
@@ -54,19 +54,20 @@ class VectorIndex:
 
     Probes have a unique ``domain_id`` and a usable ``embedding``. Results hold their other columns,
     plus the ``target_id``, ``tag`` and ``score`` of a match. A score is the cosine in double
-    precision, rounded to six decimals.
+    precision, rounded to six decimals. The targets are counted unless ``n_targets`` is given.
     """
 
-    def __init__(self, targets: DataFrame, limits: Limits = DEFAULT_LIMITS):
+    def __init__(
+        self, targets: DataFrame, limits: Limits = DEFAULT_LIMITS, n_targets: int | None = None
+    ):
         self._spark, self._limits = targets.sparkSession, limits
-        self._targets = targets.select("target_id", "tag", "embedding")
-        self._in_memory = self._targets.limit(limits.broadcast_targets + 1).toArrow()
-        self._n_targets = len(self._in_memory)
+        self._n_targets = targets.count() if n_targets is None else n_targets
         self._is_sharded = self._n_targets > limits.broadcast_targets
+        self._targets = in_memory = targets.select("target_id", "tag", "embedding")
         if self._is_sharded:
-            self._targets, self._n_targets = save_and_measure(self._targets, F.count("*"))
             sample_size = self._n_cells * limits.sample_per_cell
-            self._in_memory = hash_sample(self._targets, "target_id", sample_size).toArrow()
+            in_memory = hash_sample(self._targets, self._n_targets, "target_id", sample_size)
+        self._in_memory = in_memory.toArrow()
 
     def nearest(
         self,
@@ -169,7 +170,7 @@ class VectorIndex:
         The measure errs on the safe side by two standard errors. If the sample has too few
         matches to allow that, the answer is None and the search stays exact.
         """
-        sample = hash_sample(probes, "domain_id", self._limits.probe_sample)
+        sample = hash_sample(probes, probes.count(), "domain_id", self._limits.probe_sample)
         sample = sample.withColumn("probe", F.col("embedding"))
         exact = self.nearest(sample, search.selection.k, search.selection.min_score, search.avoid)
         pairs = self._targets.join(F.broadcast(exact.select("target_id", "probe")), "target_id")

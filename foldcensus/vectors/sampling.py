@@ -9,20 +9,24 @@ from foldcensus.vectors.embeddings import unit_matrix
 _CROWD_EVIDENCE = 20
 
 
-def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """At most ``size`` rows, the same ones in every run."""
-    return rows.orderBy(F.hash(key), key).limit(size)
+def hash_sample(rows: DataFrame, n_rows: int, key: str, size: int) -> DataFrame:
+    """At most ``size`` of the ``n_rows`` rows, the same ones in every run.
+
+    Tasks first thin their rows to about twice that in all, so that little meets in one place.
+    """
+    is_candidate = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(max(n_rows, 1))) < 2 * size
+    return rows.where(is_candidate).orderBy(F.hash(key), key).limit(size)
 
 
 def crowd_leader(
-    domains: DataFrame, min_score: float, min_share: float, sample_size: int
+    domains: DataFrame, n_domains: int, min_score: float, min_size: int, sample_size: int
 ) -> int | None:
-    """The id of a domain against which about ``min_share`` of all reach ``min_score``, if any."""
-    if min_share > 1:
+    """The id of a domain against which about ``min_size`` or more reach ``min_score``, if any."""
+    if n_domains < min_size:
         return None
-    sample = hash_sample(domains, "domain_id", sample_size).toArrow()
+    sample = hash_sample(domains, n_domains, "domain_id", sample_size).toArrow()
     vectors = unit_matrix(sample)
     n_close = (vectors @ vectors.T >= min_score).sum(axis=1)
-    if n_close.max(initial=0) < max(_CROWD_EVIDENCE, min_share * len(sample)):
+    if n_close.max(initial=0) < max(_CROWD_EVIDENCE, min_size / n_domains * len(sample)):
         return None
     return sample["domain_id"][n_close.argmax()].as_py()

@@ -115,6 +115,13 @@ def test_separate_jobs_from_the_command_line(command_line, folders):
     assert not (folders / "out/collated/organism=yeast").exists()
 
 
+def test_a_mistyped_folder_is_refused_before_anything_is_written(command_line, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        command_line("summarize", tmp_path, "--reports", f"human={tmp_path}/humna")
+    assert "No such folder" in capsys.readouterr().err
+    assert folder_contents(tmp_path) == {}
+
+
 def test_one_run_gives_the_same_outputs_as_the_separate_jobs(command_line, folders):
     inputs = "--structures", folders / "in", "--hit-files", folders / "hits"
     command_line("run", folders / "out", *inputs)
