@@ -5,12 +5,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldcensus.functions.names import HIT_FILE_SUFFIX, STRUCTURE_SUFFIX
-from foldcensus.plans import annotate, full_run, search, summarize
+from foldcensus.functions.names import HIT_FILE_SUFFIX, REPORT_SUFFIX, STRUCTURE_SUFFIX
+from foldcensus.plans import annotate, full_run, search, summarize, work_lists
 from foldcensus.plans.search_command import SearchCommand
 from foldcensus.queries import all_queries
 from foldcensus.session import build_session
 from foldcensus.sources.folders import list_folders, organisms_of, read_folders
+from foldcensus.sources.tables import read_tables
 
 _FOLDERS_HELP = "a root with one subfolder per organism, or several ORGANISM=FOLDER"
 
@@ -45,6 +46,25 @@ def _parse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return results.groupBy("status").count()
 
 
+def _annotate_vectors(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Label domain vectors by their nearest library domains and report on each structure."""
+    tables = read_tables(spark, args.data_dir, "query_domains", "library_domains")
+    collated = annotate.annotate_by_embedding(*tables, args.output_dir, args.k, args.min_score)
+    return collated.groupBy("organism").sum("count")
+
+
+def _plan_restart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the lists of structures that a stopped run still has to search or to parse."""
+    inputs, outputs = {args.organism: args.input_dir}, {args.organism: args.output_dir}
+    plan = work_lists.plan_restart(
+        read_folders(spark, inputs, STRUCTURE_SUFFIX, with_content=False),
+        read_folders(spark, outputs, HIT_FILE_SUFFIX),
+        read_folders(spark, outputs, REPORT_SUFFIX),
+        args.output_dir,
+    )
+    return plan.groupBy("action").count()
+
+
 def _collate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Flatten reports into one long CSV per organism."""
     collated = summarize.collate_folders(spark, args.reports, args.output_dir)
@@ -115,6 +135,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--work-list", help="Parquet table of organism and structure_id")
     parsing = add("parse", _parse, "output_dir", folders=["--hit-files"])
     parsing.add_argument("--legacy-ids", action="store_true", help="name reports as older runs did")
+    by_vector = add("annotate-vectors", _annotate_vectors, "data_dir", "output_dir")
+    by_vector.add_argument("-k", type=int, default=1, help="hits per domain")
+    by_vector.add_argument("--min-score", type=float, help="lowest cosine that counts as a hit")
+    add("plan-restart", _plan_restart, "organism", "input_dir", "output_dir")
     add("collate", _collate, "output_dir", folders=["--reports"])
     add("summarize", _summarize, "output_dir", folders=["--reports"])
     add("run", _run, "output_dir", folders=["--structures", "--hit-files"])

@@ -12,8 +12,9 @@ from foldcensus.schemas import STRUCTURE
 
 N_FOLDS = 5
 
-# Just enough shrinkage to keep constant or duplicated features solvable.
+# Just enough shrinkage to keep constant or duplicated features solvable, at any number of rows.
 _RIDGE = 1e-3
+_RELATIVE_RIDGE = 1e-10
 
 
 def fold() -> Column:
@@ -35,8 +36,9 @@ class LinearModel:
         by_fold = gram_matrices(training, values, len(features) + 1, fold(), N_FOLDS)
         everything = by_fold.sum(axis=0, keepdims=True)
         grams = np.concatenate([everything - by_fold, everything])
-        ridge = _RIDGE * np.eye(len(features))
-        weights = np.linalg.solve(grams[:, :-1, :-1] + ridge, grams[:, :-1, -1:])[:, :, 0]
+        among_features, with_target = grams[:, :-1, :-1], grams[:, :-1, -1:]
+        ridge = np.eye(len(features)) * (_RIDGE + _RELATIVE_RIDGE * among_features)
+        weights = np.linalg.solve(among_features + ridge, with_target)[:, :, 0]
         return cls(dict(zip(features, weights.T.tolist())))
 
     @classmethod

@@ -20,13 +20,13 @@ from foldcensus.tasks import task_count
 _PAIR = ["cath_a", "cath_b"]
 
 
-def distinct_sets(hits: DataFrame) -> DataFrame:
-    """Each combination of ``families`` in each organism with its ``n_structures``, computed once.
+def _distinct_sets(hits: DataFrame, *keys: str) -> DataFrame:
+    """Each combination of ``families`` within ``keys`` with its ``n_structures``, computed once.
 
     Proteins repeat a limited stock of combinations, so this table is far smaller than the hits.
     """
     sets = family_sets(hits).where(F.size("families") > 0)
-    return checkpoint(sets.groupBy("organism", "families").agg(F.count("*").alias("n_structures")))
+    return checkpoint(sets.groupBy(*keys, "families").agg(F.count("*").alias("n_structures")))
 
 
 def _members(sets: DataFrame) -> DataFrame:
@@ -39,19 +39,20 @@ def _pairs(sets: DataFrame) -> DataFrame:
     These pairs are the result itself. A combination is first cut into one row per leading family,
     and the rows are spread out, so that a giant protein does not become one task's work.
     """
+    carried = [*sets.drop("families").columns, "cath_a"]
     later = F.slice("families", F.col("index") + 2, F.size("families"))
     return (
         sets.select("*", F.posexplode("families").alias("index", "cath_a"))
         .where(F.col("index") + 1 < F.size("families"))
-        .select("organism", "n_structures", "cath_a", later.alias("later"))
-        .repartition("organism", "cath_a", F.col("later")[0])
-        .select("organism", "n_structures", "cath_a", F.explode("later").alias("cath_b"))
+        .select(*carried, later.alias("later"))
+        .repartition(*carried, "later")
+        .select(*carried, F.explode("later").alias("cath_b"))
     )
 
 
 def cooccurrence(hits: DataFrame) -> DataFrame:
     """How many structures and organisms have each pair, and its lift over chance."""
-    sets = distinct_sets(hits)
+    sets = _distinct_sets(hits, "organism")
     sizes = _members(sets).groupBy("cath_id").agg(F.sum("n_structures"))
     population = sets.agg(F.sum("n_structures")).scalar()
     pairs = (
@@ -73,7 +74,7 @@ def fusions(hits: DataFrame) -> DataFrame:
 
     The organisms that have both families are counted from bitmaps, 64 organisms to a row.
     """
-    sets = distinct_sets(hits)
+    sets = _distinct_sets(hits, "organism")
     most_first = F.struct(-F.col("n_structures"), "organism")
     fused = (
         _pairs(sets)
@@ -127,7 +128,7 @@ def frequent_sets(hits: DataFrame, min_structures: int, min_support: Fraction) -
 
 def _network(hits: DataFrame, min_structures: int) -> tuple[DataFrame, DataFrame]:
     """All families with their degree and strength, and the links between them."""
-    sets = distinct_sets(hits)
+    sets = _distinct_sets(hits)
     links = checkpoint(
         _pairs(sets)
         .groupBy(F.col("cath_a").alias("node"), F.col("cath_b").alias("neighbour"))

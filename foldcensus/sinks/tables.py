@@ -82,7 +82,8 @@ class VersionedTable:
         folders = Folder(self._location).subfolders()
         taken = [int(name.partition("=")[2]) for name in folders if name.startswith("version=")]
         version = max(taken, default=0) + 1
-        write_rows(rows.select(*self._schema.names), self._folder(version), self._by_organism)
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+        write_rows(typed, self._folder(version), self._by_organism)
         self._markers.write(f"{version}-{label}")
 
     def latest(self) -> DataFrame:

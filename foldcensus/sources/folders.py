@@ -49,10 +49,13 @@ def list_folders(spark: SparkSession, folders: OrganismFolders, suffix: str = ""
     return organisms_of(spark, folders).mapInArrow(list_files, "organism STRING, file_name STRING")
 
 
-def read_folders(spark: SparkSession, folders: OrganismFolders, suffix: str = "") -> DataFrame:
+def read_folders(
+    spark: SparkSession, folders: OrganismFolders, suffix: str = "", with_content: bool = True
+) -> DataFrame:
     """The listed files with their times and whole texts; an unreadable file has null content.
 
-    Only names are shuffled, so the files of one large folder are read by the whole cluster.
+    Only names are shuffled, so the files of one large folder are read by the whole cluster. A job
+    that needs just the times can leave every ``content`` null with ``with_content=False``.
     """
     folders = filesystem.absolute(folders)
     schema = pa.schema(
@@ -71,7 +74,7 @@ def read_folders(spark: SparkSession, folders: OrganismFolders, suffix: str = ""
             for file in batch.to_pylist():
                 folder = folder_of(file["organism"])
                 file["modified_at"] = folder.modified_micros(file["file_name"]) or 0
-                file["content"] = folder.read_text(file["file_name"])
+                file["content"] = folder.read_text(file["file_name"]) if with_content else None
                 files.append(file)
                 size += len(file["content"] or "")
                 if size >= _CHARACTERS_PER_BATCH:

@@ -2,21 +2,34 @@
 
 from pyspark.sql import DataFrame
 
+from foldcensus.filesystem import OrganismFolders
 from foldcensus.operators import hit_files, reports, summaries
+from foldcensus.sinks.named_files import write_reports
 from foldcensus.streaming.job import StreamingJob, commit_once
 
 
 class ReportWriter(StreamingJob):
-    """Parses each hit file on arrival into the table ``reports``, or else into ``quarantine``."""
+    """Parses each hit file on arrival into the table ``reports``, or else into ``quarantine``.
 
-    def __init__(self, search_output: DataFrame, output_dir: str):
+    With ``report_folders``, each report is also written there as a ``<id>.parsed`` file.
+    """
+
+    def __init__(
+        self,
+        search_output: DataFrame,
+        output_dir: str,
+        report_folders: OrganismFolders | None = None,
+    ):
         super().__init__(hit_files.verdicts(search_output), output_dir)
+        self._report_folders = report_folders
         self.reports = self._table("reports", self._stream.schema)
         self.quarantine = self._table("quarantine", self._stream.schema)
 
     def store(self, batch: DataFrame, label: str) -> None:
         batch.persist()
         try:
+            if self._report_folders:
+                write_reports(batch.where(hit_files.is_ok()), self._report_folders)
             commit_once(self.reports, batch.where(hit_files.is_ok()), label)
             commit_once(self.quarantine, batch.where(~hit_files.is_ok()), label)
         finally:

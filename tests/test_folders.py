@@ -67,6 +67,14 @@ def test_a_failed_write_leaves_the_old_file_and_no_draft(tmp_path):
     assert folder_contents(tmp_path) == {"a.parsed": "old"}
 
 
+def test_a_folder_in_a_store_that_is_not_mounted():
+    folder = Folder("mock:///bucket/ør vika%20")
+    assert not folder.is_mounted and not folder.exists()
+    for content in (b"old", b"new"):
+        folder.write("_a.parsed", content)
+    assert (list(folder.files()), folder.read_text("_a.parsed")) == (["_a.parsed"], "new")
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

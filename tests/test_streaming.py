@@ -55,8 +55,10 @@ def test_restarts_neither_lose_nor_double(
 
 
 def test_a_replay_comes_in_batches_and_bad_files_go_to_quarantine(spark, awkward_dir, tmp_path):
-    job = ReportWriter(replay(spark, awkward_dir, "hit_files", n_batches=3), str(tmp_path))
+    feed = replay(spark, awkward_dir, "hit_files", n_batches=3)
+    job = ReportWriter(feed, str(tmp_path), report_folders=f"{tmp_path}/files")
     job.catch_up()
+    assert len(list(tmp_path.glob("files/*/*.parsed"))) == job.reports.appended().count()
     assert job.reports.labels() == ["batch-0", "batch-1", "batch-2"]
     assert {row.status for row in job.reports.appended().collect()} == {"ok"}
     assert {row.status for row in job.quarantine.appended().collect()} == {"empty", "malformed"}

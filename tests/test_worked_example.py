@@ -200,6 +200,21 @@ def test_csv_exports_quote_only_what_needs_it(spark, tmp_path):
     }
 
 
+def test_a_restart_plan_from_the_command_line(spark, command_line, folders):
+    command_line("plan-restart", "human", folders / "in/human", folders / "hits/human")
+    for action, expected in {"parse": {"P1", "P2", "P3"}, "search": {"P5", "P6"}}.items():
+        work_list = spark.read.parquet(f"{folders}/hits/human/to_{action}.parquet")
+        assert {row.structure_id for row in work_list.collect()} == expected
+
+
+def test_annotation_by_vector_from_the_command_line(spark, command_line, awkward_dir, tmp_path):
+    command_line("annotate-vectors", awkward_dir, tmp_path, "-k", 2, "--min-score", 0.7)
+    hits = spark.read.parquet(f"{tmp_path}/hits.parquet")
+    assert hits.agg(F.max("rank"), F.min("score") >= 0.7).first() == (2, True)
+    n_structures = hits.select("organism", "structure_id").distinct().count()
+    assert len(list(tmp_path.glob("reports/*/*.parsed"))) == n_structures
+
+
 def test_a_query_can_be_saved_from_the_command_line(spark, command_line, awkward_dir, tmp_path):
     command_line("query", "top_families", awkward_dir, "--save", tmp_path / "top")
     assert spark.read.parquet(f"{tmp_path}/top").agg(F.max("rank")).first()[0] == 10
