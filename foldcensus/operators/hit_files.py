@@ -64,9 +64,12 @@ def summarize(parsed: DataFrame) -> DataFrame:
     ).drop("hits", "header")
 
 
-def verdicts(files: DataFrame) -> DataFrame:
+def verdicts(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     """The structure and the summary columns of each hit file among ``files``."""
-    return summarize(parse(files)).select(*STRUCTURE, *SUMMARY_COLUMNS)
+    summaries = summarize(parse(files))
+    if keep_empty:
+        summaries = accept_header_only(summaries)
+    return summaries.select(*STRUCTURE, *SUMMARY_COLUMNS)
 
 
 def accepted_reports(files: DataFrame) -> DataFrame:

@@ -46,10 +46,14 @@ def annotate(
     output_dir: str,
     report_folders: OrganismFolders | None = None,
     work_list: DataFrame | None = None,
+    keep_empty: bool = False,
 ) -> DataFrame:
-    """Check and parse the hit file of every structure, or of those on ``work_list``."""
+    """Check and parse the hit file of every structure, or of those on ``work_list``.
+
+    With ``keep_empty``, a hit file that has only a header gets a report of zeros.
+    """
     ids = structures.structure_ids(structures.on_work_list(structure_files, work_list))
-    outcomes = annotation.outcomes(ids, hit_files.verdicts(search_output))
+    outcomes = annotation.outcomes(ids, hit_files.verdicts(search_output, keep_empty))
     return publish(outcomes, output_dir, report_folders, work_list)
 
 

@@ -14,7 +14,6 @@ from foldcensus.operators.hit_store import without_copies
 from foldcensus.schemas import FILES, STORED_HITS, STRUCTURE
 from foldcensus.sinks.named_files import report_files
 from foldcensus.sinks.tables import VersionedTable, save_table
-from foldcensus.skew import attach
 
 _TYPED_HITS = "organism STRING, structure_id STRING, hit_pos BIGINT, plddt DOUBLE, cath_id STRING"
 
@@ -28,9 +27,12 @@ def report_store(spark: SparkSession, location: str) -> VersionedTable:
 
 
 def _replace(store: VersionedTable, keys: DataFrame, rows: DataFrame, label: str) -> None:
-    """Put ``rows`` in place of all stored rows that match a row of ``keys``."""
-    organisms = keys.select("organism").distinct()
-    touched = attach(store.latest_per_organism(), organisms, "organism", "left_semi")
+    """Put ``rows`` in place of all stored rows that match a row of ``keys``.
+
+    One name is collected per partition to rewrite, so that the others are not even read.
+    """
+    organisms = [name for (name,) in keys.select("organism").distinct().collect()]
+    touched = store.latest_per_organism().where(F.col("organism").isin(organisms))
     kept = touched.join(keys, keys.columns, "left_anti")
     store.commit(kept.unionByName(rows, allowMissingColumns=True), label)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from foldcensus.operators import hit_files, library_search, reconciliation, reports
 from foldcensus.plans.increments import monthly_loads
+from foldcensus.plans.stores import hit_store
 from foldcensus.queries.summaries import family_totals
 from foldcensus.skew import attach, ordered_slices, running_min, running_sum
 from foldcensus.sources.folders import read_folders
@@ -59,6 +60,13 @@ def test_a_load_is_selected_at_the_scan(spark, awkward_dir, plan_of):
     assert re.search(pushed, plan_of(load))
 
 
+def test_a_store_is_pruned_by_organism(spark, awkward_dir, tmp_path, plan_of):
+    store = hit_store(spark, str(tmp_path))
+    store.commit(read_table(spark, awkward_dir, "stored_hits"), "load")
+    touched = store.latest_per_organism().where(F.col("organism").isin("ecoli", ""))
+    assert re.search(r"PartitionFilters: \[[^]]*ecoli", plan_of(touched))
+
+
 def test_a_small_library_is_searched_without_a_shuffle(spark, awkward_dir, plan_of):
     tables = read_tables(spark, awkward_dir, "query_domains", "library_domains")
     assert not re.search("Exchange|Join", plan_of(library_search.nearest_domains(*tables, k=5)))

@@ -158,6 +158,13 @@ def test_parser_alone_reports_zeros_for_a_lone_header(command_line, folders):
     assert len(folder_contents(folders / "out/reports/ecoli")) == 3
 
 
+def test_annotation_can_keep_searches_that_found_nothing(spark, folders):
+    inputs = list_folders(spark, f"{folders}/in"), read_folders(spark, f"{folders}/hits")
+    status = annotate.annotate(*inputs, f"{folders}/out", keep_empty=True)
+    assert ("human", "P4", "ok", None, 0, 0.0, []) in status.collect()
+    assert set(folder_contents(folders / "out/reports/human")) == {*HUMAN_REPORTS, "P4.parsed"}
+
+
 def test_legacy_ids_lose_trailing_letters_only_on_request(command_line, tmp_path):
     names = ("1abc_search.tsv", "1abe_search.tsv", "test_search.tsv")
     write_folder(tmp_path / "hits/human", dict.fromkeys(names, hit_file((50, "a"))))
