@@ -52,6 +52,11 @@ def organism_folder(folders: OrganismFolders, organism: str) -> str:
     return join(folders, disk_name(organism))
 
 
+def named_locations(folders: OrganismFolders) -> list[str]:
+    """The root, or each organism's own folder."""
+    return list(folders.values()) if isinstance(folders, Mapping) else [folders]
+
+
 def absolute(folders: OrganismFolders) -> OrganismFolders:
     """``folders`` in a form that means the same in every process."""
     if isinstance(folders, Mapping):

@@ -24,11 +24,10 @@ def seconds() -> Column:
     return F.when(micros > 0, micros / MICROS_PER_SECOND)
 
 
-def distinct_attempts(attempts: DataFrame) -> DataFrame:
-    """Each attempt once, without its bulky error text."""
-    return attempts.select(
-        "attempt_id", *STRUCTURE, "started_at", "finished_at", "exit_code"
-    ).distinct()
+def distinct_attempts(attempts: DataFrame, *carried: str) -> DataFrame:
+    """Each attempt once, with its times, its exit code and the ``carried`` columns."""
+    columns = [*carried, "started_at", "finished_at", "exit_code"]
+    return attempts.select("attempt_id", *columns).distinct().select(columns)
 
 
 def _in_time_order() -> Column:
@@ -85,9 +84,36 @@ def failure_causes(attempts: DataFrame) -> DataFrame:
     )
 
 
+def worker_reliability(attempts: DataFrame, suspect_above: float) -> DataFrame:
+    """Each named worker's failure rate, in standard errors from that of all the other workers."""
+    workers = checkpoint(
+        distinct_attempts(attempts.where(F.col("worker").isNotNull()), "worker")
+        .groupBy("worker")
+        .agg(*_outcome_measures())
+    )
+    n_own, failed_own = F.col("n_attempts"), F.col("n_failed")
+    n_all, failed_all = (workers.agg(F.sum(count)).scalar() for count in (n_own, failed_own))
+    rate = failed_all / n_all
+    variance = rate * (1 - rate) * n_own * (1 - n_own / n_all)
+    z_score = F.try_divide(failed_own - rate * n_own, F.sqrt(variance))
+    return (
+        workers.withColumn("failure_rate", failed_own / n_own)
+        .withColumn("z_score", z_score)
+        .withColumn("is_suspect", (F.col("z_score") > suspect_above).eqNullSafe(True))
+    )
+
+
+def _outcome_measures() -> list[Column]:
+    return [
+        F.count("*").alias("n_attempts"),
+        F.count_if(failed()).alias("n_failed"),
+        F.avg(F.when(~failed(), seconds())).alias("mean_seconds"),
+    ]
+
+
 def search_cost(attempts: DataFrame) -> DataFrame:
     """Each organism's attempts, their time, and the most that ever ran at once."""
-    attempts = checkpoint(distinct_attempts(attempts).drop("attempt_id", "structure_id"))
+    attempts = checkpoint(distinct_attempts(attempts, "organism"))
     totals = attempts.groupBy("organism").agg(
         F.count("*").alias("n_attempts"),
         F.count_if(failed()).alias("n_failed"),
@@ -119,7 +145,7 @@ def _peak_running(attempts: DataFrame) -> DataFrame:
 
 def mean_durations(attempts: DataFrame) -> DataFrame:
     """The mean time of each structure's successful searches, as ``observed_seconds``."""
-    timed = distinct_attempts(attempts.where(~failed() & seconds().isNotNull()))
+    timed = distinct_attempts(attempts.where(~failed() & seconds().isNotNull()), *STRUCTURE)
     return timed.groupBy(*STRUCTURE).agg(F.avg(seconds()).alias("observed_seconds"))
 
 
@@ -129,9 +155,5 @@ def hourly_progress(attempts: DataFrame) -> DataFrame:
         attempts.select("attempt_id", "organism", "started_at", "finished_at", "exit_code")
         .dropDuplicates(["attempt_id"])
         .groupBy("organism", utc_hour("started_at").alias("hour_start"))
-        .agg(
-            F.count("*").alias("n_attempts"),
-            F.count_if(failed()).alias("n_failed"),
-            F.avg(F.when(~failed(), seconds())).alias("mean_seconds"),
-        )
+        .agg(*_outcome_measures())
     )

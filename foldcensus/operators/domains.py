@@ -7,7 +7,16 @@ stretch by stretch, so that no window grows with the size of a structure.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldcensus.functions.values import bitmap_bit, bitmap_word, clipped, is_present, label
+from foldcensus.checkpoints import checkpoint
+from foldcensus.functions.values import (
+    CATH_LEVELS,
+    bitmap_bit,
+    bitmap_word,
+    cath_node,
+    clipped,
+    is_present,
+    label,
+)
 from foldcensus.operators.families import classified
 from foldcensus.schemas import STRUCTURE
 
@@ -62,6 +71,30 @@ def best_hits(hits: DataFrame) -> DataFrame:
     )
 
 
+def confused_families(hits: DataFrame) -> DataFrame:
+    """The pairs of families that come first and second for a domain, and by what margin."""
+    winner, rival = F.col("cath_id"), F.col("rival_cath_id")
+    shared_levels = sum(
+        (cath_node("cath_a", level) == cath_node("cath_b", level)).cast("int")
+        for level in CATH_LEVELS
+    )
+    return (
+        best_hits(classified(hits))
+        .where(rival.isNotNull())
+        .groupBy(*_unordered_pair(winner, rival))
+        .agg(
+            F.count("*").alias("n_domains"),
+            F.count_if(winner < rival).alias("n_won_by_a"),
+            F.avg(F.col("score") - F.col("rival_score")).alias("mean_margin"),
+        )
+        .withColumn("shared_levels", shared_levels)
+    )
+
+
+def _unordered_pair(one: Column, other: Column) -> list[Column]:
+    return [F.least(one, other).alias("cath_a"), F.greatest(one, other).alias("cath_b")]
+
+
 def domain_families(hits: DataFrame) -> DataFrame:
     """Each domain with the family of its best classified hit."""
     best = F.min(_best_first("cath_id"))["cath_id"]
@@ -80,6 +113,27 @@ def architectures(hits: DataFrame) -> DataFrame:
     )
 
 
+def neighbour_orders(hits: DataFrame) -> DataFrame:
+    """For different families in consecutively numbered domains, how often each comes first."""
+    chain = checkpoint(domain_families(hits))
+    following = chain.select(
+        *STRUCTURE,
+        (F.col("domain_no").cast("long") - 1).alias("domain_no"),
+        F.col("cath_id").alias("next_cath_id"),
+    )
+    first, second = F.col("cath_id"), F.col("next_cath_id")
+    return (
+        chain.join(following, _DOMAIN)
+        .where(first != second)
+        .groupBy(*_unordered_pair(first, second))
+        .agg(
+            F.count_if(first < second).alias("n_a_first"),
+            F.count_if(first > second).alias("n_b_first"),
+            F.count_distinct("organism").alias("n_organisms"),
+        )
+    )
+
+
 def _stretch(number: str) -> Column:
     return F.floor(F.col(number) / _STRETCH)
 

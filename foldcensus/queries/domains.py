@@ -45,6 +45,32 @@ FROM ranked GROUP BY ALL
 """
 
 
+def family_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of families that compete for the same domains, which the search may confuse."""
+    return domains.confused_families(read_table(spark, data_dir, "stored_hits"))
+
+
+FAMILY_CONFUSION_SQL = f"""
+WITH {sql.CLASSIFIED},
+contests AS (
+    SELECT list(cath_id ORDER BY score DESC, hit_pos) AS labels,
+           list(score ORDER BY score DESC) AS scores, labels[1] AS winner,
+           list_filter(labels, lambda other: other <> winner)[1] AS rival
+    FROM classified WHERE domain_no IS NOT NULL AND isfinite(score)
+    GROUP BY organism, structure_id, domain_no
+), pairs AS (
+    SELECT least(winner, rival) AS cath_a, greatest(winner, rival) AS cath_b, count(*) AS n_domains,
+           count(*) FILTER (winner < rival) AS n_won_by_a,
+           avg(scores[1] - scores[list_position(labels, rival)]) AS mean_margin
+    FROM contests WHERE rival IS NOT NULL GROUP BY ALL
+)
+SELECT *, list_filter([1, 2, 3, 4],
+                      lambda n: split_part(cath_a, '.', n) <> split_part(cath_b, '.', n))[1] - 1
+    AS shared_levels
+FROM pairs
+"""
+
+
 def residue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each chain its classified hits cover, and the longest stretch left between."""
     return domains.residue_coverage(read_table(spark, data_dir, "stored_hits"))
@@ -99,6 +125,22 @@ GROUP BY ALL HAVING n_domains > 1
 """
 
 
+def domain_order_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The families that sit next to each other on a chain, and how often in either order."""
+    return domains.neighbour_orders(read_table(spark, data_dir, "stored_hits"))
+
+
+DOMAIN_ORDER_BIAS_SQL = f"""
+WITH {_DOMAIN_FAMILIES}
+SELECT least(cath_id, next_id) AS cath_a, greatest(cath_id, next_id) AS cath_b,
+       count(*) FILTER (cath_id < next_id) AS n_a_first,
+       count(*) FILTER (cath_id > next_id) AS n_b_first, count(DISTINCT organism) AS n_organisms
+FROM (SELECT *, lead(cath_id) OVER chain AS next_id, lead(domain_no) OVER chain AS next_no
+      FROM domain_families WINDOW chain AS (PARTITION BY organism, structure_id ORDER BY domain_no))
+WHERE next_no = domain_no::BIGINT + 1 AND next_id <> cath_id GROUP BY ALL
+"""
+
+
 def family_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of families that share a protein, and how much more often than by chance."""
     return combinations.cooccurrence(read_table(spark, data_dir, "stored_hits"))

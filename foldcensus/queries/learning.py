@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldcensus.checkpoints import work_folder
 from foldcensus.plans import models
+from foldcensus.queries import sql_terms as sql
 from foldcensus.sources.tables import read_spread, read_table, read_tables
 
 
@@ -22,12 +23,27 @@ def learn_alignment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.train_alignment_model(hits, work_folder(spark, "alignment-score"))
 
 
+SCORED_HITS_SQL = """
+SELECT DISTINCT organism, structure_id, hit_pos, if(isfinite(tm_score), tm_score, NULL) AS tm_score
+FROM stored_hits WHERE isfinite(score)
+"""
+
+
 def learn_search_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted search time of every structure file, from a model blind to its attempts."""
     tables = read_tables(spark, data_dir, "structure_files", "search_attempts")
     return models.train_search_time_model(*tables, work_folder(spark, "search-time"))
 
 
+TIMED_FILES_SQL = f"""
+WITH {sql.STRUCTURES}, {sql.ATTEMPTS}
+SELECT organism, file_name,
+       len(list_filter({sql.lines("content")}, lambda line: line LIKE 'ATOM%')) AS n_atoms,
+       avg(duration) FILTER (NOT failed) AS observed_seconds
+FROM pdb_files LEFT JOIN attempts USING (organism, structure_id) GROUP BY ALL
+"""
+
+
 def cluster_domain_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query domain's place among fifty k-means clusters of shapes."""
     domains = read_table(spark, data_dir, "query_domains")

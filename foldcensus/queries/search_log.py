@@ -65,3 +65,27 @@ FROM (SELECT *, (SELECT count(*) FROM attempts b WHERE b.organism = a.organism
       FROM attempts a)
 GROUP BY ALL
 """
+
+
+def worker_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each worker's failures and search time, flagging those that fail far more than the rest."""
+    log = read_table(spark, data_dir, "search_attempts")
+    return attempts.worker_reliability(log, suspect_above=3)
+
+
+WORKER_RELIABILITY_SQL = f"""
+WITH {sql.ATTEMPTS},
+workers AS (
+    SELECT worker, count(*) AS n_attempts, count(*) FILTER (failed) AS n_failed,
+           avg(duration) FILTER (NOT failed) AS mean_seconds, avg(failed::INT) AS failure_rate,
+           nullif(sum(n_attempts) OVER () - n_attempts, 0) AS n_others,
+           (sum(n_failed) OVER () - n_failed) / n_others AS other_rate,
+           sum(n_failed) OVER () / sum(n_attempts) OVER () AS pooled
+    FROM attempts WHERE worker IS NOT NULL GROUP BY worker
+)
+SELECT * EXCLUDE (n_others, other_rate, pooled),
+       (failure_rate - other_rate)
+           / nullif(sqrt(pooled * (1 - pooled) * (1 / n_attempts + 1 / n_others)), 0) AS z_score,
+       (z_score > 3) IS TRUE AS is_suspect
+FROM workers
+"""

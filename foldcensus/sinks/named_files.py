@@ -43,6 +43,8 @@ def _by_file(rows: DataFrame) -> DataFrame:
 def _write(files: DataFrame, folders: OrganismFolders, header: str) -> None:
     """Neighbouring rows with the same name make up one file, which is never held whole."""
     folders = filesystem.absolute(folders)
+    for location in filesystem.named_locations(folders):
+        Folder(location).create()
 
     def write(batches: Iterator[pa.RecordBatch]) -> None:
         folder_of = lru_cache(lambda name: Folder(filesystem.organism_folder(folders, name)))

@@ -21,7 +21,7 @@ def organisms_of(spark: SparkSession, folders: OrganismFolders) -> DataFrame:
 
     A folder that does not exist is an error, so that a mistyped path cannot pass as no data.
     """
-    for location in folders.values() if isinstance(folders, Mapping) else [folders]:
+    for location in filesystem.named_locations(folders):
         if not Folder(location).exists():
             raise FileNotFoundError(f"No such folder: {location}")
     names = sorted(folders if isinstance(folders, Mapping) else Folder(folders).subfolders())

@@ -58,11 +58,13 @@ class Cells:
         """For each zone and probe, whether anything in the zone could score the probe's floor."""
         outer_edges = np.arange(1, _RINGS + 1)[:, None] * _RING_WIDTH + _ANGLE_MARGIN
         needed = np.cos(np.minimum(outer_edges + _angle(floors - MARGIN), math.pi)) - MARGIN
-        return self._zone_cosines(probes, zones) >= needed.astype(np.float32)[zones % _RINGS]
+        cosines, cell_of_zone = self._cell_cosines(probes, zones)
+        return cosines[cell_of_zone] >= needed.astype(np.float32)[zones % _RINGS]
 
     def is_near(self, probes: np.ndarray, cuts: np.ndarray, zones: np.ndarray) -> np.ndarray:
         """For each zone and probe, whether the zone's centre scores at least the probe's cut."""
-        return self._zone_cosines(probes, zones) >= (cuts - MARGIN).astype(np.float32)
+        cosines, cell_of_zone = self._cell_cosines(probes, zones)
+        return (cosines >= (cuts - MARGIN).astype(np.float32))[cell_of_zone]
 
     def cuts(self, probes: np.ndarray, depth: int) -> np.ndarray:
         """Each probe's cosine to the farthest of its ``depth`` nearest centres."""
@@ -77,9 +79,10 @@ class Cells:
     def _cosines(self, vectors: np.ndarray) -> np.ndarray:
         return vectors.astype(np.float32) @ self.centres.T
 
-    def _zone_cosines(self, probes: np.ndarray, zones: np.ndarray) -> np.ndarray:
+    def _cell_cosines(self, probes: np.ndarray, zones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A row of cosines for each cell among ``zones``, and which row belongs to each zone."""
         cells, cell_of_zone = np.unique(zones // _RINGS, return_inverse=True)
-        return (self.centres[cells] @ probes.astype(np.float32).T)[cell_of_zone]
+        return self.centres[cells] @ probes.astype(np.float32).T, cell_of_zone
 
 
 def without_rings(zones: np.ndarray) -> np.ndarray:

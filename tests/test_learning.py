@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foldcensus.learning import alignment_score, fold_space, search_time
 from foldcensus.learning.regression import LinearModel
 from foldcensus.plans import models
-from foldcensus.queries import learning, sql_terms
+from foldcensus.queries import learning
 from foldcensus.sources.tables import read_table, read_tables
 from foldcensus.vectors.embeddings import usable
 from tests.support import all_scores, assert_same_rows, run_sql, usable_vectors
@@ -43,11 +43,7 @@ def test_the_classifier_reports_its_held_out_accuracy(spark, sample_dir, tmp_pat
 
 def test_every_scored_hit_gets_an_alignment_estimate(spark, data_dir):
     predictions = learning.learn_alignment_score(spark, data_dir).toArrow()
-    expected = """
-        SELECT DISTINCT organism, structure_id, hit_pos,
-               if(isfinite(tm_score), tm_score, NULL) AS tm_score
-        FROM stored_hits WHERE isfinite(score)"""
-    assert_same_rows(predictions.drop("predicted"), run_sql(data_dir, expected))
+    assert_same_rows(predictions.drop("predicted"), run_sql(data_dir, learning.SCORED_HITS_SQL))
     assert all(0 <= value <= 1 for value in predictions["predicted"].to_pylist())
 
 
@@ -82,13 +78,8 @@ def test_a_structure_has_no_say_in_its_own_estimates(spark, awkward_dir, tmp_pat
 
 def test_every_structure_file_gets_a_search_time(spark, data_dir):
     predictions = learning.learn_search_time(spark, data_dir).toArrow()
-    expected = f"""
-        WITH {sql_terms.STRUCTURES}, {sql_terms.ATTEMPTS}
-        SELECT organism, file_name,
-               len(list_filter({sql_terms.lines("content")}, lambda l: l LIKE 'ATOM%')) AS n_atoms,
-               avg(duration) FILTER (NOT failed) AS observed_seconds
-        FROM pdb_files LEFT JOIN attempts USING (organism, structure_id) GROUP BY ALL"""
-    assert_same_rows(predictions.drop("predicted_seconds"), run_sql(data_dir, expected))
+    expected = run_sql(data_dir, learning.TIMED_FILES_SQL)
+    assert_same_rows(predictions.drop("predicted_seconds"), expected)
     assert all(0 < value < math.inf for value in predictions["predicted_seconds"].to_pylist())
 
 
