@@ -7,9 +7,10 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from foldcensus import filesystem
-from foldcensus.session import is_single_machine
+from foldcensus.session import default_settings, is_single_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,10 +45,12 @@ def save_step(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table.
 
     Readers can then prune its columns, and Spark knows its true size. Loops need that: the size
-    estimate of a checkpoint would multiply from one turn to the next.
+    estimate of a checkpoint would multiply from one turn to the next. Spark releases the shuffles
+    that led to the table as soon as it is written.
     """
     location = work_folder(rows.sparkSession, "step")
-    rows.write.parquet(location)
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

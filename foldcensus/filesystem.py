@@ -96,8 +96,11 @@ class Folder:
         nanos = self._store.get_file_info(self._path_of(name)).mtime_ns
         return None if nanos is None else nanos // 1000
 
+    def open(self, name: str) -> pa.NativeFile:
+        return self._store.open_input_file(self._path_of(name))
+
     def read(self, name: str) -> bytes:
-        with self._store.open_input_file(self._path_of(name)) as stream:
+        with self.open(name) as stream:
             return stream.read()
 
     def read_text(self, name: str) -> str | None:
