@@ -1,139 +1,97 @@
-"""Modules of a weighted graph by the Louvain method (Blondel et al., 2008).
+"""Modules of a weighted graph by a parallel form of the Louvain method (Blondel et al., 2008).
 
 Nodes move to the neighbouring module that raises modularity most. The modules then become the
-nodes of a smaller graph, and this repeats until nothing moves.
+nodes of a smaller graph, and this repeats until nothing moves. Weights are whole numbers and ties
+go by name, so the result does not depend on how the rows are partitioned.
 """
 
-from collections import Counter
-from itertools import count
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldcensus.checkpoints import save_and_measure, save_step
-from foldcensus.graphs.links import BLOCK_LINKS, block_count, block_of, both_ways
+from foldcensus.graphs.links import both_ways
 from foldcensus.skew import attach
 
-_MIN_GAIN = 1e-6
+# A level is contracted once a sweep adds less than this to the modularity.
+_MIN_GAIN = 1e-3
 
 
-def find_modules(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
-    """Each linked ``node`` with its ``module``, which is named after some linked node."""
+def find_modules(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with its ``module``. Merging two modules never raises modularity."""
     arcs, n_arcs, total_weight = save_and_measure(both_ways(links), F.count("*"), F.sum("weight"))
-    return save_step(_modules(arcs, n_arcs, total_weight, block_links))
-
-
-def _modules(arcs: DataFrame, n_arcs: int, total_weight: int, block_links: int) -> DataFrame:
-    """Contract the graph level by level; once it fits one block, that block's task finishes it."""
-    n_blocks = block_count(n_arcs, block_links)
-    if n_blocks == 1:
-        schema = arcs.select("node", F.col("node").alias("module")).schema
-        return _by_block(arcs, 1).applyInPandas(_finish_block, schema)
-    groups = _group_nodes(arcs, total_weight, n_blocks)
-    contracted = _between_modules(arcs, groups).toDF(*arcs.columns)
-    contracted, n_left = save_and_measure(contracted, F.count("*"))
-    if n_left == n_arcs:
-        return groups
-    coarser = _modules(contracted, n_left, total_weight, block_links).toDF("module", "merged")
-    return groups.join(coarser, "module").select("node", F.col("merged").alias("module"))
-
+    return save_step(_modules(arcs, n_arcs, float(total_weight or 1)))
 
-def _by_block(arcs: DataFrame, n_blocks: int):
-    return arcs.withColumn("block", block_of("node", n_blocks)).groupBy("block")
 
-
-def _between_modules(arcs: DataFrame, groups: DataFrame) -> DataFrame:
-    groups = groups.select("node", "module")
-    return (
+def _modules(arcs: DataFrame, n_arcs: int, total_weight: float) -> DataFrame:
+    groups = _group_nodes(arcs, total_weight)
+    contracted = (
         arcs.join(groups, "node")
         .join(groups.toDF("neighbour", "neighbour_module"), "neighbour")
         .groupBy("module", "neighbour_module")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight"))
     )
+    contracted, n_left = save_and_measure(contracted.toDF(*arcs.columns), F.count("*"))
+    if n_left == n_arcs:
+        return groups
+    coarser = _modules(contracted, n_left, total_weight).toDF("module", "merged")
+    return groups.join(coarser, "module").select("node", F.col("merged").alias("module"))
 
 
-def _modularity(arcs: DataFrame, groups: DataFrame, total_weight: int) -> float:
-    share = F.col("weight") / total_weight
-    inside = F.when(F.col("module") == F.col("neighbour_module"), share).otherwise(0)
-    excess = (F.sum(inside) - F.sum(share) ** 2).alias("excess")
-    by_module = _between_modules(arcs, groups).groupBy("module").agg(excess)
-    return by_module.agg(F.sum("excess")).first()[0]
-
-
-def _group_nodes(arcs: DataFrame, total_weight: int, n_blocks: int) -> DataFrame:
-    """The modules of one level, starting from one per node.
-
-    Blocks move their nodes at the same time, each unaware of the others' moves. Moves across
-    blocks go only up or only down the module names in one sweep, which rules out swaps, and a
-    sweep is kept only if it raises modularity.
-    """
+def _group_nodes(arcs: DataFrame, total_weight: float) -> DataFrame:
+    """The modules of one level, starting from one per node."""
     strength = F.sum("weight").alias("strength")
     groups = arcs.groupBy("node", F.col("node").alias("module")).agg(strength)
-    best, last_gain = _modularity(arcs, groups, total_weight), -1
-    for sweep in count():
-        moved = _sweep(arcs, groups, total_weight, n_blocks, upwards=sweep % 2 == 1)
-        quality = _modularity(arcs, moved, total_weight)
-        if quality > best + _MIN_GAIN:
-            groups, best, last_gain = moved, quality, sweep
-        elif sweep - last_gain == 2:
+    while True:
+        moves = _compatible(_best_moves(arcs, groups, total_weight))
+        moved = groups.join(moves, "node", "left").select(
+            "node", F.coalesce("target", "module").alias("module"), "strength", "gain"
+        )
+        moved, gain = save_and_measure(moved, F.sum(F.col("gain").cast("decimal(38,0)")))
+        groups = moved.drop("gain")
+        if 2 * float(gain or 0) < _MIN_GAIN * total_weight**2:
             return groups.drop("strength")
 
 
-def _sweep(
-    arcs: DataFrame, groups: DataFrame, total_weight: int, n_blocks: int, upwards: bool
-) -> DataFrame:
-    def move(block: pd.DataFrame) -> pd.DataFrame:
-        module, volume = {}, {}
-        for arc in block.itertuples():
-            module[arc.node], module[arc.neighbour] = arc.module, arc.neighbour_module
-            volume[arc.module], volume[arc.neighbour_module] = arc.volume, arc.neighbour_volume
-        return _move_nodes(block, module, volume, total_weight, upwards)
-
-    volumes = groups.groupBy("module").agg(F.sum("strength").alias("volume"))
-    own = attach(groups, volumes, "module").select("node", "module", "volume")
-    others = own.toDF("neighbour", "neighbour_module", "neighbour_volume")
-    placed = arcs.join(own, "node").join(others, "neighbour")
-    return save_step(_by_block(placed, n_blocks).applyInPandas(move, groups.schema))
-
-
-def _finish_block(arcs: pd.DataFrame) -> pd.DataFrame:
-    volume = arcs.groupby("node")["weight"].sum().to_dict()
-    module = {node: node for node in volume}
-    groups = _move_nodes(arcs, module, volume, sum(volume.values()))[["node", "module"]]
-    if groups["module"].is_unique:
-        return groups
-    ends = [arcs["node"].map(module), arcs["neighbour"].map(module)]
-    coarser = _finish_block(arcs["weight"].groupby(ends).sum().reset_index())
-    return groups.assign(module=groups["module"].map(coarser.set_index("node")["module"]))
+def _best_moves(arcs: DataFrame, groups: DataFrame, total_weight: float) -> DataFrame:
+    """Each node's best ``target`` module, if moving there alone would be a ``gain``."""
+    volumes = groups.groupBy("module").agg(F.sum("strength").cast("double").alias("volume"))
+    placed = attach(groups, volumes, "module")
+    targets = placed.select("node", "module", "volume").toDF("neighbour", "target", "target_volume")
+    pulls = (
+        arcs.where(F.col("node") != F.col("neighbour"))
+        .join(targets, "neighbour")
+        .groupBy("node", "target", "target_volume")
+        .agg((F.sum("weight") * total_weight).alias("pull"))
+    )
+    strength, is_home = F.col("strength"), F.col("target") == F.col("module")
+    away = F.struct((F.col("pull") - strength * F.col("target_volume")).alias("fit"), "target")
+    at_home = F.sum(F.when(is_home, F.col("pull")).otherwise(0)) - strength * (
+        F.col("volume") - strength
+    )
+    best = F.max(F.when(~is_home, away))
+    return (
+        pulls.join(placed, "node")
+        .groupBy("node", "module", "strength", "volume")
+        .agg(best["target"].alias("target"), (best["fit"] - at_home).alias("gain"))
+        .where(F.col("gain") > 0)
+    )
 
 
-def _move_nodes(
-    arcs: pd.DataFrame, module: dict, volume: dict, total_weight: int, upwards: bool = False
-) -> pd.DataFrame:
-    """Move the nodes of one block until none gains, updating ``module`` and ``volume``."""
-    ties = {}
-    for arc in arcs.itertuples():
-        ties.setdefault(arc.node, {})[arc.neighbour] = arc.weight
-    strength = {node: sum(ties[node].values()) for node in sorted(ties)}
+def _compatible(moves: DataFrame) -> DataFrame:
+    """Moves that raise modularity even when all are made at once. The most urgent is always one.
 
-    moved = True
-    while moved:
-        moved = False
-        for node, own_strength in strength.items():
-            home, pull, choices = module[node], Counter(), set()
-            for neighbour, weight in ties[node].items():
-                if neighbour != node:
-                    pull[module[neighbour]] += weight
-                    if neighbour in ties or (module[neighbour] > home) == upwards:
-                        choices.add(module[neighbour])
-            volume[home] -= own_strength
-            gains = {
-                choice: pull[choice] * total_weight - own_strength * volume[choice]
-                for choice in (home, *sorted(choices))
-            }
-            module[node] = max(gains, key=gains.get)
-            volume[module[node]] += own_strength
-            moved |= module[node] != home
-    rows = [(node, module[node], own_strength) for node, own_strength in strength.items()]
-    return pd.DataFrame(rows, columns=["node", "module", "strength"])
+    A module either gives or takes nodes, as its most urgent move decides. Two moves through the
+    same module then cost each other at most the product of their strengths, and a move is made only
+    if its gain covers that for all more urgent ones.
+    """
+    gain, strength = F.col("gain"), F.col("strength")
+    ends = moves.select("*", F.posexplode(F.array("module", "target")).alias("takes", "end"))
+    queue = Window.partitionBy("end").orderBy(F.desc(gain / strength), "node")
+    fits, ahead = F.first("takes").over(queue) == F.col("takes"), F.sum(strength).over(queue)
+    return (
+        ends.withColumns({"fits": fits, "ahead": ahead - strength})
+        .groupBy("node", "target", "gain", "strength")
+        .agg((F.bool_and("fits") & (gain / strength > F.sum("ahead"))).alias("is_safe"))
+        .where("is_safe")
+        .select("node", "target", "gain")
+    )

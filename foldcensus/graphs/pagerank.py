@@ -1,59 +1,42 @@
-"""Weighted PageRank by block-Jacobi iteration."""
+"""Weighted PageRank by repeated joins."""
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.checkpoints import save_and_measure, save_step
-from foldcensus.graphs.links import BLOCK_LINKS, block_count, block_of, both_ways
+from foldcensus.graphs.links import both_ways
 from foldcensus.skew import attach
 
 
-def visit_rates(
-    links: DataFrame, damping: float, tolerance: float = 1e-10, block_links: int = BLOCK_LINKS
-) -> DataFrame:
+def visit_rates(links: DataFrame, damping: float, tolerance: float = 1e-10) -> DataFrame:
     """How often a random walker visits each linked ``node``; an unlinked one has ``rate`` 1.
 
     The rates solve ``rate = 1 + damping * inflow``; divided by their sum they are the PageRank.
-    Each task solves this for its block of nodes while the inflow from other blocks stands still,
-    and steps repeat until no rate changes by more than the fraction ``tolerance``.
+    Steps repeat until that holds for every node within the fraction ``tolerance``. Links work both
+    ways, which allows Chebyshev acceleration: about 40 steps at damping 0.85 instead of 140.
     """
     arcs = both_ways(links)
-    strengths = arcs.groupBy("neighbour").agg(F.sum("weight").alias("strength"))
+    strengths = arcs.groupBy("node").agg(F.sum("weight").alias("strength"))
     passed_on = (damping * F.col("weight") / F.col("strength")).alias("share")
-    arcs, n_arcs = save_and_measure(
-        attach(arcs, strengths, "neighbour").select("node", "neighbour", passed_on), F.count("*")
-    )
-    n_blocks = block_count(n_arcs, block_links)
-    n_sweeps = math.ceil(math.log(tolerance / 1000, damping))
-    mean_rate = 1 / (1 - damping)
-
-    def solve_block(block: pd.DataFrame) -> pd.DataFrame:
-        node, names = pd.factorize(block["node"])
-        neighbour, share = names.get_indexer(block["neighbour"]), block["share"].to_numpy()
-        inner = neighbour >= 0
-        fixed = 1 + np.bincount(node, ~inner * share * block["neighbour_rate"])
-        node, neighbour, share = node[inner], neighbour[inner], share[inner]
-        rate = np.full(len(names), mean_rate)
-        for _ in range(n_sweeps):
-            rate = fixed + np.bincount(node, share * rate[neighbour], len(names))
-        return pd.DataFrame({"node": names, "rate": rate})
-
-    def solve(inflows: DataFrame) -> DataFrame:
-        blocks = inflows.withColumn("block", block_of("node", n_blocks)).groupBy("block")
-        schema = arcs.select("node", F.lit(0.0).alias("rate")).schema
-        return blocks.applyInPandas(solve_block, schema)
-
-    rates = save_step(solve(arcs.withColumn("neighbour_rate", F.lit(mean_rate))))
-    change = math.inf if n_blocks > 1 else 0
-    while change > tolerance:
-        solved = solve(arcs.join(rates.toDF("neighbour", "neighbour_rate"), "neighbour"))
-        compared, change = save_and_measure(
-            solved.join(rates.toDF("node", "previous"), "node"),
-            F.max(F.abs(F.col("rate") / F.col("previous") - 1)),
+    arcs = save_step(attach(arcs, strengths, "node").select("node", "neighbour", passed_on))
+    start = F.lit(1 / (1 - damping))
+    rates = strengths.select("node", start.alias("rate"), start.alias("previous"))
+    rate, previous, balanced = F.col("rate"), F.col("previous"), 1 + F.col("inflow")
+    stretch, next_stretch = 1.0, 2 / (2 - damping**2)
+    while True:
+        inflows = arcs.join(rates, "node").select("neighbour", F.col("share") * rate)
+        sums = (
+            rates.unionByName(inflows.toDF("node", "inflow"), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(*(F.sum(name).alias(name) for name in ("rate", "previous", "inflow")))
+        )
+        stepped = sums.select(
+            "node",
+            (previous + stretch * (balanced - previous)).alias("rate"),
+            rate.alias("previous"),
+            (F.abs(balanced - rate) > tolerance * rate).alias("is_off"),
         )
-        rates = compared.drop("previous")
-    return rates
+        rates, n_off = save_and_measure(stepped, F.count_if("is_off"))
+        if not n_off:
+            return rates.select("node", previous.alias("rate"))
+        stretch, next_stretch = next_stretch, 4 / (4 - damping**2 * next_stretch)

@@ -1,4 +1,4 @@
-"""Graph computations against brute force, in one block and cut into many."""
+"""Graph computations against brute force."""
 
 import random
 from collections import Counter, defaultdict
@@ -13,12 +13,10 @@ from foldcensus.graphs.links import BLOCK_LINKS
 from foldcensus.graphs.modules import find_modules
 from foldcensus.graphs.pagerank import visit_rates
 from foldcensus.queries import domains
-from tests.support import is_family_code, smallest_connected, table_rows
+from tests.support import AS_IF_LARGE, is_family_code, smallest_connected, table_rows
 
 CLIQUES = [range(start, start + 6) for start in range(0, 36, 6)]
 
-in_one_block_and_many = pytest.mark.parametrize("block_links", [BLOCK_LINKS, 60])
-
 
 def links_frame(spark, weights):
     rows = [(*pair, weight) for pair, weight in weights.items()]
@@ -72,7 +70,7 @@ def test_chains_of_any_length_end_or_loop(spark):
     assert {row.node for row in chains if not row.ends} == {200, 201, 202}
 
 
-@in_one_block_and_many
+@pytest.mark.parametrize("block_links", [BLOCK_LINKS, 60])
 def test_components_of_a_long_path_a_hub_and_scattered_links(spark, block_links):
     rng = random.Random(3)
     links = [*pairwise(rng.sample(range(300), 300)), *((599, leaf) for leaf in range(300, 599))]
@@ -83,23 +81,30 @@ def test_components_of_a_long_path_a_hub_and_scattered_links(spark, block_links)
     assert sorted(found.collect()) == [pair for pair in expected.items() if pair[0] != pair[1]]
 
 
-@in_one_block_and_many
-def test_visit_rates_are_proportional_to_pagerank(spark, block_links):
+def test_visit_rates_are_proportional_to_pagerank(spark):
     weights = ring_of_cliques() | {(0, 36): 20, (37, 38): 2}
-    rates = dict(visit_rates(links_frame(spark, weights), 0.5, 1e-5, block_links).collect())
+    rates = dict(visit_rates(links_frame(spark, weights), 0.85).collect())
     with_unlinked = np.array([rates.get(node, 1) for node in range(40)])
-    expected = walker_shares(adjacency(range(40), weights), 0.5)
-    assert with_unlinked / with_unlinked.sum() == pytest.approx(expected, rel=1e-4)
+    expected = walker_shares(adjacency(range(40), weights), 0.85)
+    assert with_unlinked / with_unlinked.sum() == pytest.approx(expected, rel=1e-9)
 
 
-@in_one_block_and_many
-def test_planted_modules_are_found(spark, block_links):
+def test_planted_modules_are_found(spark):
     modules = defaultdict(set)
-    for node, module in find_modules(links_frame(spark, ring_of_cliques()), block_links).collect():
+    for node, module in find_modules(links_frame(spark, ring_of_cliques())).collect():
         modules[module].add(node)
     assert sorted(modules.values(), key=min) == [set(clique) for clique in CLIQUES]
 
 
+def test_modules_do_not_depend_on_partitions(spark, settings):
+    rng = random.Random(5)
+    pairs = rng.sample(list(combinations(range(40), 2)), 120)
+    links = links_frame(spark, {pair: rng.randint(1, 3) for pair in pairs})
+    in_one = sorted(find_modules(links.coalesce(1)).collect())
+    settings(AS_IF_LARGE)
+    assert sorted(find_modules(links.repartition(7)).collect()) == in_one
+
+
 def test_family_centrality(spark, data_dir):
     nodes, matrix = family_network(data_dir)
     codes, strengths, shares = zip(*sorted(domains.family_centrality(spark, data_dir).collect()))
