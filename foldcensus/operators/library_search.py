@@ -32,8 +32,9 @@ def nearest_domains(
     recall: float | None = None,
 ) -> DataFrame:
     """Each usable domain's ``k`` closest library domains, with rank, ``cath_id`` and score."""
-    matches = library_index(library).nearest(usable(domains), k, min_score, recall=recall)
-    return matches.withColumnRenamed("tag", "cath_id")
+    index, probes = library_index(library), usable(domains)
+    depth = None if recall is None else index.depth_for(probes, recall, k, min_score)
+    return index.nearest(probes, k, min_score, depth=depth).withColumnRenamed("tag", "cath_id")
 
 
 def match_outcomes(domains: DataFrame, index: VectorIndex, min_score: float) -> DataFrame:

@@ -110,16 +110,16 @@ def cross_organism_matches(
         .select(F.inline("copies"), "embedding"),
         F.count("*"),
     )
-    found, good_enough = [], 1 - tolerance
-    if crowd_leader(targets, n_targets, good_enough, limits.crowd, limits.probe_sample) is not None:
-        # No score exceeds 1, so the members of a crowd find a good enough match in any sample.
-        sample = hash_sample(targets, n_targets, "domain_id", limits.probe_sample)
-        index = _as_targets(sample, sample.count(), limits, tag="organism")
-        tried = save_step(_best_with_vector(index, probes, good_enough, avoid="organism"))
-        found.append(tried.where(_is_matched()))
-        probes = tried.where(~_is_matched()).select(probes.columns)
+    # No score exceeds 1, so a score within the tolerance of 1 needs no further search. The members
+    # of a crowd find one in any sample, and so never have to be compared with each other.
+    sample = hash_sample(targets, n_targets, "domain_id", limits.probe_sample)
+    index = _as_targets(sample, sample.count(), limits, tag="organism")
+    tried = save_step(_best_with_vector(index, probes, 1 - tolerance, avoid="organism"))
+    probes = tried.where(~_is_matched()).select(probes.columns)
     index = _as_targets(targets, n_targets, limits, tag="organism")
-    found.append(index.nearest(probes, 1, min_score, avoid="organism", recall=recall))
+    wanted = {"min_score": min_score, "avoid": "organism"}
+    depth = index.depth_for(probes, recall, **wanted)
+    found = tried.where(_is_matched()), index.nearest(probes, depth=depth, **wanted)
     matches = (part.select("domain_id", "target_id", "tag", "score") for part in found)
     names = "domain_id", "match_domain_id", "match_organism", "score"
     return reduce(DataFrame.union, matches).toDF(*names)

@@ -24,7 +24,7 @@ from foldcensus.tasks import broadcast, task_count
 from foldcensus.vectors.blocks import Block
 from foldcensus.vectors.cells import Cells, without_rings
 from foldcensus.vectors.embeddings import as_matrix, normalized, unit_matrix
-from foldcensus.vectors.sampling import hash_sample
+from foldcensus.vectors.sampling import hash_sample, thinned
 from foldcensus.vectors.search import MATCH_COLUMNS, ROUTE_COLUMNS, Search, ShardLayout
 from foldcensus.vectors.selections import BestPerTag, Connections, Nearest
 
@@ -75,18 +75,17 @@ class VectorIndex:
         k: int = 1,
         min_score: float | None = None,
         avoid: str | None = None,
-        recall: float | None = None,
+        depth: int | None = None,
     ) -> DataFrame:
         """Each probe's ``k`` best targets with their ``rank``; ties go to the smaller id.
 
-        Targets whose tag equals the probe's column ``avoid`` are passed over. With ``recall`` the
-        search is approximate: probes visit only as many cells as it takes to find that share of
-        the exact matches.
+        Targets whose tag equals the probe's column ``avoid`` are passed over. With a ``depth``
+        the search is approximate: a probe visits only that many of its nearest cells.
         """
         selection = Nearest(k, -1.0 if min_score is None else min_score)
         search = Search(selection, _carried(probes), avoid)
-        if recall is not None:
-            search = replace(search, depth=self._depth_for(probes, search, recall))
+        if self._n_targets:
+            search = replace(search, depth=depth)
         found = self._join(probes, search).drop("n_targets")
         if not self._is_sharded:
             return found
@@ -164,23 +163,36 @@ class VectorIndex:
         tasks = by_lane(visits, one_lane).cogroup(by_lane(shards, every_lane))
         return tasks.applyInArrow(search_lane, schema)
 
-    def _depth_for(self, probes: DataFrame, search: Search, recall: float) -> int | None:
-        """The cells to visit for ``recall``, measured by an exact search of sampled probes.
+    def depth_for(
+        self,
+        probes: DataFrame,
+        recall: float,
+        k: int = 1,
+        min_score: float | None = None,
+        avoid: str | None = None,
+    ) -> int:
+        """The ``depth`` at which :meth:`nearest` finds the share ``recall`` of the exact matches.
 
-        The measure errs on the safe side by two standard errors. If the sample has too few
-        matches to allow that, the answer is None and the search stays exact.
+        It is measured by an exact search of sampled probes, and errs on the safe side by two
+        standard errors. The sample grows until it has enough matches for that. The depth holds for
+        any probes of the same kind, so later searches can reuse it.
         """
-        sample = hash_sample(probes, probes.count(), "domain_id", self._limits.probe_sample)
-        sample = sample.withColumn("probe", F.col("embedding"))
-        exact = self.nearest(sample, search.selection.k, search.selection.min_score, search.avoid)
-        pairs = self._targets.join(F.broadcast(exact.select("target_id", "probe")), "target_id")
-        pairs = pairs.select("probe", "embedding").toArrow()
-        n_wanted = len(pairs) * recall
-        position = math.ceil(n_wanted + 2 * math.sqrt(n_wanted * (1 - recall)))
-        if position >= len(pairs):
-            return None
+        n_probes, size = probes.count(), self._limits.probe_sample
+        while True:
+            sample = thinned(probes, n_probes, "domain_id", size)
+            sample = sample.withColumn("probe", F.col("embedding"))
+            exact = self.nearest(sample, k, min_score, avoid)
+            pairs = self._targets.join(exact.select("target_id", "probe"), "target_id")
+            pairs = pairs.select("probe", "embedding").toArrow()
+            n_wanted = len(pairs) * recall
+            position = math.ceil(n_wanted + 2 * math.sqrt(n_wanted * (1 - recall)))
+            if position < len(pairs) or size >= n_probes:
+                break
+            size *= 4
+        if not len(pairs):
+            return 1
         depths = self._cells.value.depths(normalized(as_matrix(pairs["probe"])), unit_matrix(pairs))
-        return int(np.sort(depths)[position])
+        return int(np.sort(depths)[min(position, len(pairs) - 1)])
 
     @property
     def _n_cells(self) -> int:

@@ -9,13 +9,17 @@ from foldcensus.vectors.embeddings import unit_matrix
 _CROWD_EVIDENCE = 20
 
 
+def thinned(rows: DataFrame, n_rows: int, key: str, size: int) -> DataFrame:
+    """About ``size`` of the ``n_rows`` rows, the same ones in every run."""
+    return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(max(n_rows, 1))) < size)
+
+
 def hash_sample(rows: DataFrame, n_rows: int, key: str, size: int) -> DataFrame:
     """At most ``size`` of the ``n_rows`` rows, the same ones in every run.
 
     Tasks first thin their rows to about twice that in all, so that little meets in one place.
     """
-    is_candidate = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(max(n_rows, 1))) < 2 * size
-    return rows.where(is_candidate).orderBy(F.hash(key), key).limit(size)
+    return thinned(rows, n_rows, key, 2 * size).orderBy(F.hash(key), key).limit(size)
 
 
 def crowd_leader(

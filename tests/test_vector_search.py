@@ -198,3 +198,17 @@ def test_the_approximate_search_also_works_on_shards(spark, awkward_dir):
     domains = read_table(spark, awkward_dir, "query_domains")
     matches = relatives.cross_organism_matches(domains, 0.8, 0.95, 0.01, TIGHT)
     check_cross_organism_matches(matches.collect(), awkward_dir)
+
+
+def test_a_search_with_few_matches_is_still_approximate(spark):
+    rng = np.random.default_rng(0)
+    targets = rng.normal(size=(400, 64))
+    probes = np.vstack([targets[:200] + rng.normal(0, 0.3, (200, 64)), rng.normal(size=(4800, 64))])
+    schema = "domain_id BIGINT, embedding ARRAY<FLOAT>"
+    targets, probes = (
+        spark.createDataFrame(enumerate(vectors.tolist()), schema) for vectors in (targets, probes)
+    )
+    index = VectorIndex(targets.withColumns({"target_id": F.col("domain_id"), "tag": F.lit("")}))
+    depth = index.depth_for(probes, 0.95, min_score=0.8)
+    assert depth <= 8
+    assert index.nearest(probes, 1, 0.8, depth=depth).count() >= 190
