@@ -2,24 +2,30 @@
 
 An architecture gathers families that lie far apart, so no single direction or linear boundary
 describes it well. Each family instead gets its own von Mises-Fisher component, centred on the mean
-direction of its members. An architecture's probability is the sum over its families among the
-components nearest to the domain.
+direction of its members. An architecture's probability is the sum over all its families.
 """
 
+import math
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.functions.values import cath_node
 from foldcensus.operators.families import classified
 from foldcensus.operators.library_search import family_sums
-from foldcensus.vectors.embeddings import usable
-from foldcensus.vectors.index import VectorIndex
+from foldcensus.tasks import broadcast
+from foldcensus.vectors.blocks import SCORE_DECIMALS, TILE_PAIRS
+from foldcensus.vectors.cells import row_steps
+from foldcensus.vectors.embeddings import unit_matrix, usable
 
 _ARCHITECTURE_LEVEL = 2
 
-# How fast a component's density falls with the cosine, and how many components take part.
+# How fast a component's density falls with the cosine.
 _CONCENTRATION = 30
-_COMPONENTS = 10
 
 _TRIAL_FOLDS = 5
 
@@ -34,26 +40,46 @@ def fit(library: DataFrame) -> DataFrame:
     )
 
 
-def predict(domains: DataFrame, model: DataFrame) -> DataFrame:
-    """Each usable domain's most probable architecture as ``predicted``, with its ``confidence``."""
-    components = model.select(
-        F.xxhash64("cath_id").alias("target_id"), F.col("architecture").alias("tag"), "embedding"
-    )
-    nearest = VectorIndex(usable(components)).nearest(
-        usable(domains).select("domain_id", "embedding"), _COMPONENTS
-    )
+def predict(domains: DataFrame, model: DataFrame, block_components: int = 50_000) -> DataFrame:
+    """Each usable domain's most probable architecture as ``predicted``, with its ``confidence``.
+
+    The model is counted, and broadcast in blocks of about ``block_components``.
+    """
+    vectors = usable(domains).select("domain_id", "embedding")
+    components = usable(model).select("cath_id", "architecture", "embedding")
+    n_blocks = max(1, math.ceil(components.count() / block_components))
+    blocks = (components.where(F.pmod(F.hash("cath_id"), n_blocks) == i) for i in range(n_blocks))
     return (
-        nearest.repartition("domain_id")
-        .groupBy("domain_id", "tag")
-        .agg(F.sum(F.exp(_CONCENTRATION * F.col("score"))).alias("density"))
+        reduce(DataFrame.union, (_densities(vectors, block.toArrow()) for block in blocks))
+        .repartition("domain_id")
+        .groupBy("domain_id", "architecture")
+        .agg(F.sum("density").alias("density"))
         .groupBy("domain_id")
         .agg(
-            F.max(F.struct("density", "tag"))["tag"].alias("predicted"),
+            F.max(F.struct("density", "architecture"))["architecture"].alias("predicted"),
             F.round(F.max("density") / F.sum("density"), 9).alias("confidence"),
         )
     )
 
 
+def _densities(vectors: DataFrame, components: pa.Table) -> DataFrame:
+    """The summed ``density`` of each architecture's components at each domain."""
+    components = components.sort_by([("architecture", "ascending"), ("cath_id", "ascending")])
+    names, firsts = np.unique(components["architecture"].to_numpy(), return_index=True)
+    directions = broadcast(vectors.sparkSession, unit_matrix(components))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for step in row_steps(len(batch), len(directions.value), TILE_PAIRS):
+                cosines = (unit_matrix(batch[step]) @ directions.value.T).round(SCORE_DECIMALS)
+                sums = np.add.reduceat(np.exp(_CONCENTRATION * cosines), firsts, axis=1)
+                ids = np.repeat(batch["domain_id"][step].to_numpy(), len(names))
+                labels = pa.array(np.tile(names, len(sums)), pa.string())
+                yield pa.record_batch([ids, labels, sums.ravel()], ["id", "label", "density"])
+
+    return vectors.mapInArrow(add_up, "domain_id BIGINT, architecture STRING, density DOUBLE")
+
+
 def trial_accuracy(library: DataFrame) -> DataFrame:
     """The accuracy on a fifth of the library, of a model fitted on the rest."""
     is_held_out = F.pmod(F.hash("target_id"), F.lit(_TRIAL_FOLDS)) == 0

@@ -4,39 +4,34 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcensus.checkpoints import checkpoint
+from foldcensus.checkpoints import save_and_measure
+from foldcensus.learning import k_means
 from foldcensus.learning.moments import gram_matrices
-from foldcensus.tasks import task_count
 from foldcensus.vectors.embeddings import DIMENSIONS, unit_matrix, unit_vector, usable
 
-_SEED = 7
-_MAX_ITERATIONS = 20
-
 
 def assign_clusters(domains: DataFrame, k: int) -> DataFrame:
     """Each usable domain's ``unit`` vector and its k-means ``cluster``.
 
-    Seeding depends on the order of the rows, so they are put in an order that depends on their
-    ids alone. Reruns then agree however the input files are laid out.
+    At least 99% of the domains are nearest to the mean of their own cluster. Reruns agree however
+    the input is laid out and however many cores there are.
     """
-    vectors = checkpoint(
-        usable(domains)
-        .repartition(task_count(domains.sparkSession), "domain_id")
-        .sortWithinPartitions("domain_id")
-        .select("domain_id", array_to_vector(unit_vector()).alias("unit"))
-    )
-    if vectors.isEmpty():
-        return vectors.withColumn("cluster", F.lit(0))
-    # The default block solver fails when there are fewer distinct vectors than clusters.
-    k_means = KMeans(k=k, seed=_SEED, maxIter=_MAX_ITERATIONS, solver="row")
-    model = k_means.setFeaturesCol("unit").setPredictionCol("cluster").fit(vectors)
-    return model.transform(vectors)
+    vectors = usable(domains).select("domain_id", "embedding")
+    vectors, n_vectors = save_and_measure(vectors, F.count("*"))
+    centres = k_means.fit_centres(vectors, n_vectors, k)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clusters = k_means.nearest(unit_matrix(batch), centres)
+            yield batch.append_column("cluster", pa.array(clusters))
+
+    assigned = vectors.mapInArrow(assign, vectors.withColumn("cluster", F.lit(0)).schema)
+    return assigned.select("domain_id", array_to_vector(unit_vector()).alias("unit"), "cluster")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from foldcensus.learning import alignment_score, fold_space, search_time
+from foldcensus.learning import alignment_score, fold_class, fold_space, search_time
 from foldcensus.learning.regression import LinearModel
 from foldcensus.plans import models
 from foldcensus.queries import learning
 from foldcensus.sources.tables import read_table, read_tables
-from foldcensus.vectors.embeddings import usable
+from foldcensus.vectors.embeddings import unit_matrix, usable
 from tests.support import all_scores, assert_same_rows, run_sql, usable_vectors
 
 
@@ -33,6 +33,33 @@ def test_fold_classes_agree_with_close_library_domains(spark, data_dir):
     assert (classes[scores.argmax(axis=1)] == predicted)[scores.max(axis=1) >= 0.7].mean() >= 0.8
 
 
+@pytest.mark.parametrize("block_components", [400, 50_000])
+def test_predictions_sum_over_every_family(spark, sample_dir, block_components):
+    library, domains = read_tables(spark, sample_dir, "library_domains", "query_domains")
+    model = fold_class.fit(library)
+    families = model.toArrow()
+    names, owners = np.unique(families["architecture"].to_numpy(), return_inverse=True)
+    scores = all_scores(usable_vectors(sample_dir, "query_domains")[1], unit_matrix(families))
+    densities = np.exp(30 * scores) @ np.eye(len(names))[owners]
+    rows = sorted(fold_class.predict(domains, model, block_components).collect())
+    assert [row.predicted for row in rows] == list(names[densities.argmax(axis=1)])
+    shares = densities.max(axis=1) / densities.sum(axis=1)
+    assert [row.confidence for row in rows] == pytest.approx(list(shares), abs=1e-5)
+
+
+def test_clusters_are_settled_and_the_same_with_any_number_of_tasks(spark, sample_dir):
+    domains = read_table(spark, sample_dir, "query_domains")
+    few, many = (
+        sorted(fold_space.assign_clusters(domains.repartition(n), 50).drop("unit").collect())
+        for n in (3, 8)
+    )
+    assert few == many
+    vectors, clusters = usable_vectors(sample_dir, "query_domains")[1], np.array(few)[:, 1]
+    means = np.array([vectors[clusters == cluster].mean(axis=0) for cluster in range(50)])
+    nearest = np.linalg.norm(vectors[:, None] - means, axis=2).argmin(axis=1)
+    assert (nearest == clusters).mean() >= 0.99
+
+
 def test_the_classifier_reports_its_held_out_accuracy(spark, sample_dir, tmp_path):
     tables = read_tables(spark, sample_dir, "library_domains", "query_domains")
     models.train_fold_classifier(*tables, str(tmp_path))
