@@ -10,6 +10,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cached_property
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,6 +27,11 @@ _FROM_DISK = str.maketrans("\uf02f\uf000", "/\0")
 _RESERVED_NAMES = ("", ".", "..")
 _RESERVED_MARK = "\uf02e"
 
+# The most bytes that common file systems allow in a name.
+LONGEST_NAME = 255
+
+_SUPERSEDED_FOLDER = "_superseded"
+
 
 def join(location: str, *names: str) -> str:
     """A location below ``location``, with a scheme so that Spark and Arrow agree on its meaning."""
@@ -75,7 +81,7 @@ class Folder:
         else:
             uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
             self._store, self.path = fs.FileSystem.from_uri(uri)
-        self._created = False
+        self._location, self._created = location, False
 
     def exists(self) -> bool:
         return self._store.get_file_info(self.path).type == fs.FileType.Directory
@@ -93,21 +99,51 @@ class Folder:
 
     def modified_micros(self, name: str) -> int | None:
         """The time of the last write, or None if there is no such file."""
-        nanos = self._store.get_file_info(self._path_of(name)).mtime_ns
+        nanos = self._store.get_file_info(self.path_of(name)).mtime_ns
         return None if nanos is None else nanos // 1000
 
+    def stamp(self, name: str) -> str | None:
+        """The file's size and time, which change when it does, or None if there is no such file."""
+        info = self._store.get_file_info(self.path_of(name))
+        return f"{info.size} {info.mtime_ns}" if info.is_file else None
+
+    def supersede(self, name: str) -> None:
+        """Note that a file, if there is one, is out of date until it is next written."""
+        if stamp := self.stamp(name):
+            self._notes.write(name, stamp.encode())
+
+    def is_superseded(self, name: str) -> bool:
+        noted = self._has_notes and self._notes.read_text(name)
+        return bool(noted) and noted == self.stamp(name)
+
+    @cached_property
+    def _notes(self) -> "Folder":
+        return Folder(join(self._location, _SUPERSEDED_FOLDER))
+
+    @cached_property
+    def _has_notes(self) -> bool:
+        return self._notes.exists()
+
     def open(self, name: str) -> pa.NativeFile:
-        return self._store.open_input_file(self._path_of(name))
+        return self._store.open_input_file(self.path_of(name))
 
     def read(self, name: str) -> bytes:
         with self.open(name) as stream:
             return stream.read()
 
+    def read_if_possible(self, name: str) -> bytes | None:
+        """The file's bytes, or None if it is gone or forbidden. Passing faults are raised."""
+        try:
+            return self.read(name)
+        except (FileNotFoundError, PermissionError):
+            return None
+
     def read_text(self, name: str) -> str | None:
-        """The file's UTF-8 text, or None if it is unreadable. Passing faults are raised."""
+        """The file's text, or None if it cannot be read or is not UTF-8."""
+        content = self.read_if_possible(name)
         try:
-            return self.read(name).decode()
-        except (FileNotFoundError, PermissionError, UnicodeDecodeError):
+            return None if content is None else content.decode()
+        except UnicodeDecodeError:
             return None
 
     @contextmanager
@@ -119,7 +155,7 @@ class Folder:
         try:
             with stream:
                 yield stream
-            self._store.move(draft, self._path_of(name))
+            self._store.move(draft, self.path_of(name))
         except Exception:
             self._store.delete_file(draft)
             raise
@@ -128,7 +164,18 @@ class Folder:
         with self.replacing(name) as stream:
             stream.write(content)
 
-    def _path_of(self, name: str) -> str:
+    @contextmanager
+    def marked(self) -> Iterator[str]:
+        """The name of a new, empty file that exists for the length of the block."""
+        name = f".{uuid.uuid4().hex}.mark"
+        with self.replacing(name):
+            pass
+        try:
+            yield name
+        finally:
+            self._store.delete_file(self.path_of(name))
+
+    def path_of(self, name: str) -> str:
         return f"{self.path}/{disk_name(name)}"
 
     def _entries(self) -> Iterator[tuple[str, bool]]:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from foldcensus.filesystem import LONGEST_NAME
+
 # The name endings of the three kinds of file that a run handles.
 STRUCTURE_SUFFIX = ".pdb"
 HIT_FILE_SUFFIX = "_search.tsv"
@@ -27,11 +29,16 @@ def without_suffix(suffix: str) -> Column:
     return F.left("file_name", F.length("file_name") - len(suffix))
 
 
-def legacy_id() -> Column:
+def legacy_id(name: str = "file_name") -> Column:
     """The id that older runs gave a hit file: they cut off any trailing letter of the suffix."""
-    return F.rtrim("file_name", F.lit(HIT_FILE_SUFFIX))
+    return F.rtrim(name, F.lit(HIT_FILE_SUFFIX))
 
 
 def file_name(suffix: str) -> Column:
     """The name of a structure's hit file or report."""
     return F.concat("structure_id", F.lit(suffix))
+
+
+def fits_on_disk(name: Column) -> Column:
+    """Whether a file can have this name. A slash or NUL in it is stored as three bytes."""
+    return F.octet_length(F.regexp_replace(name, r"[/\x00]", "123")) <= LONGEST_NAME

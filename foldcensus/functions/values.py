@@ -70,3 +70,8 @@ def utc_date(moment: Column | str) -> Column:
     """The UTC calendar day, whatever the session's time zone."""
     days = _truncated_micros(moment, MICROS_PER_DAY) / MICROS_PER_DAY
     return F.date_from_unix_date(days.cast("int"))
+
+
+def exact_sum(count: Column) -> Column:
+    """The sum of 64-bit counts from files, as a decimal in which it cannot overflow."""
+    return F.sum(count.cast("decimal(38)"))

@@ -27,6 +27,13 @@ def identify(files: DataFrame) -> DataFrame:
     )
 
 
+def on_work_list(files: DataFrame, work_list: DataFrame | None) -> DataFrame:
+    """The hit files of the structures on a list; all files without a list."""
+    if work_list is None:
+        return files
+    return identify(files).join(work_list, STRUCTURE, "left_semi").select(files.columns)
+
+
 def parse_content(rows: DataFrame) -> DataFrame:
     """Replace ``content`` by ``header``, ``n_lines``, ``hits``, ``status`` and ``error``.
 

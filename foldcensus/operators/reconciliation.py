@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.functions import names
+from foldcensus.functions.values import exact_sum
 from foldcensus.operators import attempts, hit_files, reports, structures
 from foldcensus.schemas import STRUCTURE
 from foldcensus.skew import attach
@@ -120,12 +121,13 @@ def rerun_changes(search_output: DataFrame, report_files: DataFrame) -> DataFram
         )
         .groupBy(*STRUCTURE, "pair.cath_id")
         .agg(
-            F.try_sum(F.when(is_old, F.col("pair.count")).otherwise(0)).alias("old_count"),
-            F.try_sum(F.when(~is_old, F.col("pair.count")).otherwise(0)).alias("new_count"),
+            exact_sum(F.when(is_old, F.col("pair.count")).otherwise(0)).alias("old_count"),
+            exact_sum(F.when(~is_old, F.col("pair.count")).otherwise(0)).alias("new_count"),
         )
         .where(old_count != new_count)
         .withColumn(
             "change",
             F.when(old_count == 0, "gained").when(new_count == 0, "lost").otherwise("recounted"),
         )
+        .withColumns({name: F.col(name).try_cast("long") for name in ("old_count", "new_count")})
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldcensus.checkpoints import checkpoint
-from foldcensus.functions.values import UNASSIGNED, is_present, label
+from foldcensus.functions.values import UNASSIGNED, exact_sum, is_present, label
 from foldcensus.schemas import STRUCTURE
 
 
@@ -19,6 +19,12 @@ def for_every_organism(numbers: DataFrame, organisms: DataFrame) -> DataFrame:
 
 
 def with_unassigned(counts: DataFrame, organisms: DataFrame) -> DataFrame:
+    """:func:`exact_totals` as 64-bit integers. A total that does not fit in one is null."""
+    totals = exact_totals(counts, organisms)
+    return totals.withColumns({name: F.col(name).try_cast("long") for name in totals.columns[2:]})
+
+
+def exact_totals(counts: DataFrame, organisms: DataFrame) -> DataFrame:
     """Sum ``counts`` by listed organism and label, giving every organism an UNASSIGNED row."""
     measures = [name for name in counts.columns if name not in ("organism", "cath_id")]
     seeds = organisms.select(
@@ -27,7 +33,7 @@ def with_unassigned(counts: DataFrame, organisms: DataFrame) -> DataFrame:
     totals = (
         counts.unionByName(seeds)
         .groupBy("organism", "cath_id")
-        .agg(*(F.try_sum(name).alias(name) for name in measures))
+        .agg(*(exact_sum(F.col(name)).alias(name) for name in measures))
     )
     return listed(totals, organisms)
 
@@ -59,10 +65,10 @@ def plddt_statistics(means: DataFrame, organisms: DataFrame) -> DataFrame:
 
     Every structure weighs the same. Pooling its hits instead would favour long proteins.
     """
-    return for_every_organism(means.groupBy("organism").agg(*_plddt_measures()), organisms)
+    return for_every_organism(means.groupBy("organism").agg(*plddt_measures()), organisms)
 
 
-def _plddt_measures() -> list[Column]:
+def plddt_measures() -> list[Column]:
     return [
         F.count("mean_plddt").alias("n_structures"),
         F.avg("mean_plddt").alias("mean_plddt"),
@@ -75,8 +81,8 @@ def both_summaries(rows: DataFrame, organisms: DataFrame) -> tuple[DataFrame, Da
 
     A row has either a ``cath_id`` with its ``count``, or a structure's ``mean_plddt``.
     """
-    total = F.try_sum("count").alias("count")
-    sums = checkpoint(rows.groupBy("organism", "cath_id").agg(total, *_plddt_measures()))
+    total = exact_sum(F.col("count")).alias("count")
+    sums = checkpoint(rows.groupBy("organism", "cath_id").agg(total, *plddt_measures()))
     is_family = F.col("cath_id").isNotNull()
     return (
         family_summary(sums.where(is_family).select("organism", "cath_id", "count"), organisms),

@@ -10,9 +10,9 @@ from foldcensus.functions import names
 from foldcensus.operators import annotation, hit_files, library_search, structures
 from foldcensus.operators.hit_files import SUMMARY_COLUMNS
 from foldcensus.schemas import STRUCTURE
-from foldcensus.sinks.named_files import write_reports
+from foldcensus.sinks.named_files import report_files, write_files, write_reports
 from foldcensus.sinks.tables import save_table, table_location
-from foldcensus.sources.folders import list_folders, read_folders
+from foldcensus.sources.folders import list_folders, read_listed
 
 REPORTS_FOLDER = "reports"
 STATUS_TABLE = "status"
@@ -23,20 +23,26 @@ def publish(
     output_dir: str,
     report_folders: OrganismFolders | None = None,
     work_list: DataFrame | None = None,
+    supersede: bool = False,
 ) -> DataFrame:
     """Store and return the ``status`` table, and write a report file for each 'ok' outcome.
 
     Reports go to ``reports/<organism>/`` unless ``report_folders`` names other places. If the
-    outcomes cover only a ``work_list``, all other structures keep their stored status.
+    outcomes cover only a ``work_list``, all other structures keep their stored status. With
+    ``supersede``, the older report of an outcome that is not 'ok' is marked for readers to skip.
     """
     location = table_location(output_dir, STATUS_TABLE)
     if work_list is not None and Folder(location).exists():
-        others = outcomes.sparkSession.read.schema(outcomes.schema).parquet(location)
-        outcomes = checkpoint(outcomes.union(others.join(work_list, STRUCTURE, "left_anti")))
+        others = outcomes.sparkSession.read.parquet(location).join(work_list, STRUCTURE, "anti")
+        outcomes = checkpoint(outcomes.unionByName(others, allowMissingColumns=True))
     stored = save_table(outcomes, output_dir, STATUS_TABLE)
     renewed = stored if work_list is None else stored.join(work_list, STRUCTURE, "left_semi")
     folders = report_folders or filesystem.join(output_dir, REPORTS_FOLDER)
-    write_reports(renewed.where(hit_files.is_ok()), folders)
+    files = report_files(renewed.where(hit_files.is_ok()))
+    if supersede:
+        stale = report_files(renewed.where(~hit_files.is_ok()))
+        files = files.union(stale.withColumn("content", F.lit(None)))
+    write_files(files, folders)
     return stored
 
 
@@ -53,8 +59,8 @@ def annotate(
     With ``keep_empty``, a hit file that has only a header gets a report of zeros.
     """
     ids = structures.structure_ids(structures.on_work_list(structure_files, work_list))
-    outcomes = annotation.outcomes(ids, hit_files.verdicts(search_output, keep_empty))
-    return publish(outcomes, output_dir, report_folders, work_list)
+    verdicts = hit_files.verdicts(hit_files.on_work_list(search_output, work_list), keep_empty)
+    return publish(annotation.outcomes(ids, verdicts), output_dir, report_folders, work_list)
 
 
 def annotate_folder(
@@ -63,12 +69,14 @@ def annotate_folder(
     input_dir: str,
     output_dir: str,
     work_list: DataFrame | None = None,
+    manifest: DataFrame | None = None,
 ) -> DataFrame:
     """Annotate one organism whose hit files lie in ``output_dir``; its reports join them there."""
-    structure_files = list_folders(spark, {organism: input_dir}, names.STRUCTURE_SUFFIX)
+    structure_files = list_folders(spark, {organism: input_dir}, names.STRUCTURE_SUFFIX, manifest)
     Folder(output_dir).create()
-    search_output = read_folders(spark, {organism: output_dir}, names.HIT_FILE_SUFFIX)
-    return annotate(structure_files, search_output, output_dir, {organism: output_dir}, work_list)
+    folders = {organism: output_dir}
+    wanted = hit_files.on_work_list(list_folders(spark, folders, names.HIT_FILE_SUFFIX), work_list)
+    return annotate(structure_files, read_listed(wanted, folders), output_dir, folders, work_list)
 
 
 def parse(

@@ -39,8 +39,8 @@ def run_all_stages(
     def stored(name: str) -> DataFrame:
         return organisms.sparkSession.read.parquet(table_location(output_dir, name))
 
-    listed_files = summaries.listed(structure_files, organisms)
-    once("annotation", lambda: annotate(listed_files, search_output, output_dir))
+    listed = [summaries.listed(files, organisms) for files in (structure_files, search_output)]
+    once("annotation", lambda: annotate(*listed, output_dir))
     reports = stored(STATUS_TABLE).where(hit_files.is_ok())
     once("collation", lambda: _collate(reports, output_dir))
     once("family_totals", lambda: _total_families(reports, organisms, output_dir))

@@ -1,74 +1,70 @@
 """Running a search command on every structure across the cluster, then reporting on its output.
 
 Results go into a journal first. Hit files, reports and the status table are all made from it, and
-neither a retried task nor a restarted job repeats a search that it already holds.
+neither a retried task nor a restarted job repeats a search that it already holds. Older files that
+the latest search of a structure did not replace are marked as superseded, and readers skip them.
 """
 
-import uuid
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcensus import filesystem
-from foldcensus.checkpoints import checkpoint
+from foldcensus.checkpoints import checkpoint, save_and_measure
 from foldcensus.filesystem import Folder, OrganismFolders
 from foldcensus.functions import names
 from foldcensus.operators import annotation, attempts, hit_files, structures
-from foldcensus.plans.annotate import publish
+from foldcensus.plans.annotate import REPORTS_FOLDER, publish
 from foldcensus.plans.search_command import SearchCommand
-from foldcensus.plans.search_journal import JOURNAL_FOLDER, SEARCH_INPUT, TaskJournal, read_journal
+from foldcensus.plans.search_journal import SEARCH_INPUT, Journal, TaskJournal
 from foldcensus.schemas import STRUCTURE
 from foldcensus.sinks.named_files import write_files
-from foldcensus.sources.folders import read_folders
-from foldcensus.tasks import for_each_partition, task_count
+from foldcensus.sources.folders import list_folders, stamp_files
+from foldcensus.tasks import for_each_partition, require_shared, task_count
 
 HIT_FILES_FOLDER = "hit_files"
 
 
+@dataclass(frozen=True)
+class Options:
+    """Which structures a run searches, and how.
+
+    A failed search is repeated with ``retry_failed`` or when it is on the ``work_list``.
+    ``scratch_dir`` is a mounted folder for commands that work on files, by default one inside the
+    output folder. Small tasks keep a few slow searches from holding up the run. A stop loses the
+    searches that a task finished within ``flush_seconds`` of its last write.
+    """
+
+    work_list: DataFrame | None = None
+    retry_failed: bool = False
+    scratch_dir: str | None = None
+    structures_per_task: int = 16
+    flush_seconds: float = 30
+
+
 def search_and_annotate(
     structure_files: DataFrame,
     command: SearchCommand,
     output_dir: str,
     file_folders: OrganismFolders | None = None,
-    work_list: DataFrame | None = None,
-    retry_failed: bool = False,
-    scratch_dir: str | None = None,
+    **options,
 ) -> DataFrame:
-    """Search every structure, or those on ``work_list``, and return the status table.
+    """Search the structures of a table of files, with any :class:`Options`; returns their status.
 
-    Hit files and reports go to ``hit_files/<organism>/`` and ``reports/<organism>/``, or both to
-    ``file_folders``. An earlier search is reused only for the same command and file content; a
-    failed one is repeated with ``retry_failed`` or when it is on the work list. ``scratch_dir`` is
-    a mounted folder for commands that work on files, by default one inside ``output_dir``.
+    The search's files and the reports go to ``hit_files/<organism>/`` and ``reports/<organism>/``,
+    or both to ``file_folders``. An earlier search is reused for the same command and content. Null
+    content is searched as an empty file.
     """
-    spark = structure_files.sparkSession
-    journal = filesystem.join(output_dir, JOURNAL_FOLDER, command.fingerprint())
-    scratch = Folder(scratch_dir or filesystem.join(output_dir, "_scratch"))
-    if command.needs_files() and not scratch.is_mounted:
-        raise ValueError("A command that works on files needs a mounted scratch_dir.")
-
-    files = structures.identify(structures.on_work_list(structure_files, work_list))
-    digest = F.max(F.xxhash64("content")).alias("input_digest")
-    ids = checkpoint(files.groupBy(*STRUCTURE).agg(F.count("*").alias("n_files"), digest))
-    inputs = ids.where(F.col("n_files") == 1)
-
-    finished = read_journal(spark, journal)
-    if retry_failed or work_list is not None:
-        finished = finished.where(~attempts.failed())
-    pending = files.join(inputs.join(finished, SEARCH_INPUT, "left_anti"), STRUCTURE)
-    _search(pending, command, journal, scratch.path)
-
-    results = checkpoint(_latest_results(read_journal(spark, journal), inputs))
-    write_files(
-        results.where(F.col("content").isNotNull()),
-        file_folders or filesystem.join(output_dir, HIT_FILES_FOLDER),
-    )
-    outcomes = annotation.outcomes(ids, _judge(results))
-    return publish(outcomes, output_dir, file_folders, work_list)
+    content = F.coalesce(F.col("content").cast("binary"), F.lit(b""))
+    files = structure_files.withColumns({"stamp": F.xxhash64("content"), "source": content})
+    return _run(files, lambda source: source, command, output_dir, file_folders, Options(**options))
 
 
 def search_folder(
@@ -77,49 +73,140 @@ def search_folder(
     input_dir: str,
     output_dir: str,
     command: SearchCommand,
+    manifest: DataFrame | None = None,
     **options,
 ) -> DataFrame:
-    """Search one organism's folder; its hit files and reports are written into ``output_dir``."""
-    files = read_folders(spark, {organism: input_dir}, names.STRUCTURE_SUFFIX)
-    return search_and_annotate(files, command, output_dir, {organism: output_dir}, **options)
+    """Search one organism's folder; the search's files and the reports go into ``output_dir``.
 
+    Only names travel, and the command gets each file where it lies. An earlier search is reused for
+    the same command, file size and time, so a restart opens no finished structure. A ``manifest``
+    takes the place of listing the folder.
+    """
+    folders = filesystem.absolute({organism: input_dir})
+    listing = list_folders(spark, folders, names.STRUCTURE_SUFFIX, manifest)
+    files = stamp_files(listing, folders).withColumn("source", F.col("file_name"))
 
-def _search(pending: DataFrame, command: SearchCommand, journal: str, scratch_dir: str) -> None:
-    run = uuid.uuid4().hex[:12]
+    def fetch(name: str) -> Path | bytes | None:
+        folder = Folder(folders[organism])
+        return Path(folder.path_of(name)) if folder.is_mounted else folder.read_if_possible(name)
 
-    def search_partition(batches: Iterator[pa.RecordBatch]) -> None:
-        log = TaskJournal(filesystem.join(journal, f"{run}-{TaskContext.get().partitionId()}"))
-        for batch in batches:
-            for organism, structure_id, digest, content in zip(*batch.to_pydict().values()):
-                search = partial(command.run, structure_id, content or "", scratch_dir)
-                log.record((organism, structure_id, digest), search)
-        log.flush()
+    return _run(files, fetch, command, output_dir, {organism: output_dir}, Options(**options))
 
-    spread = pending.repartition(task_count(pending.sparkSession), *SEARCH_INPUT)
-    for_each_partition(spread.select(*SEARCH_INPUT, "content"), search_partition)
+
+def _run(
+    files: DataFrame,
+    fetch: Callable,
+    command: SearchCommand,
+    output_dir: str,
+    file_folders: OrganismFolders | None,
+    options: Options,
+) -> DataFrame:
+    """A file's ``stamp`` changes when the file does, and ``fetch`` gets it from its ``source``."""
+    scratch = Folder(options.scratch_dir or filesystem.join(output_dir, "_scratch"))
+    if command.needs_files() and not scratch.is_mounted:
+        raise ValueError("A command that works on files needs a mounted scratch_dir.")
+    require_shared(files.sparkSession, output_dir)
+    journal = Journal(files.sparkSession, output_dir)
+    journal.close_runs()
+
+    files = structures.identify(structures.on_work_list(files, options.work_list))
+    ids, n_pending = _plan(files, command, journal.entries(), options)
+    if n_pending:
+        search = partial(command.run, scratch_dir=scratch.path)
+        work = partial(_search_partition, search, fetch, journal.new_run(), options.flush_seconds)
+        for_each_partition(_deal(files, ids.where("pending"), n_pending, options), work)
+        journal.close_runs()
+
+    results = checkpoint(_latest_results(ids, journal.entries()))
+    outputs = file_folders or filesystem.join(output_dir, HIT_FILES_FOLDER)
+    reports = file_folders or filesystem.join(output_dir, REPORTS_FOLDER)
+    write_files(_search_output(results), outputs)
+    outcomes = annotation.outcomes(ids, _judge(results))
+    return publish(outcomes, output_dir, reports, options.work_list, supersede=True)
 
 
-def _latest_results(journal: DataFrame, inputs: DataFrame) -> DataFrame:
-    """The last search of each input. What a failed one wrote does not become ``content``."""
-    latest = F.max_by(F.struct("exit_code", "stderr", "hit_file"), "finished_at")
+def _plan(
+    files: DataFrame, command: SearchCommand, finished: DataFrame, options: Options
+) -> tuple[DataFrame, int]:
+    """Each structure with its ``n_files`` and whether it is ``pending``, and how many are."""
+    if options.retry_failed or options.work_list is not None:
+        finished = finished.where(~attempts.failed())
+    finished = finished.groupBy(*SEARCH_INPUT).agg(F.count("*").alias("n_searches"))
+    # The files of a clashing id together match no search that was made of one of them.
+    digest = F.xxhash64(F.lit(command.fingerprint()), F.max("stamp"), F.count("*"))
+    ids = files.groupBy(*STRUCTURE).agg(F.count("*").alias("n_files"), digest.alias("input_digest"))
+    pending = (F.col("n_files") == 1) & F.isnull("n_searches")
+    ids = ids.join(finished, SEARCH_INPUT, "left").withColumn("pending", pending)
+    return save_and_measure(ids.drop("n_searches"), F.count_if("pending"))
+
+
+def _deal(files: DataFrame, pending: DataFrame, n_pending: int, options: Options) -> DataFrame:
+    """The pending files in as many tasks as they call for. The join reuses that one shuffle."""
+    n_tasks = math.ceil(n_pending / options.structures_per_task)
+    n_tasks = max(n_tasks, task_count(files.sparkSession))
+    sides = (rows.repartition(n_tasks, *STRUCTURE) for rows in (files, pending))
+    return DataFrame.join(*sides, STRUCTURE).select(*SEARCH_INPUT, "source")
+
+
+def _search_partition(
+    search: Callable,
+    fetch: Callable,
+    run: str,
+    flush_seconds: float,
+    batches: Iterator[pa.RecordBatch],
+) -> None:
+    log = TaskJournal(filesystem.join(run, str(TaskContext.get().partitionId())), flush_seconds)
+    for batch in batches:
+        for organism, structure_id, digest, source in zip(*batch.to_pydict().values()):
+            attempt = partial(search, structure_id, fetch(source))
+            log.record((organism, structure_id, digest), attempt)
+    log.flush()
+
+
+def _latest_results(ids: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each structure's last search of its present file, and all suffixes ``ever`` written."""
+    is_current = F.col("input_digest") == F.col("current_digest")
+    outcome = F.struct("exit_code", "stdout", "stderr", "files")
+    ever = F.array_union(F.flatten(F.collect_set("files.suffix")), F.lit([names.HIT_FILE_SUFFIX]))
     return (
-        journal.join(inputs, SEARCH_INPUT, "left_semi")
-        .repartition(task_count(journal.sparkSession), *SEARCH_INPUT)
-        .groupBy(*SEARCH_INPUT)
-        .agg(latest.alias("latest"))
-        .select(*STRUCTURE, names.file_name(names.HIT_FILE_SUFFIX).alias("file_name"), "latest.*")
-        .withColumn("content", F.when(~attempts.failed(), F.col("hit_file")))
-        .withColumn("wrote_nothing", F.col("hit_file").isNull())
-        .drop("hit_file")
+        ids.select(*STRUCTURE, F.col("input_digest").alias("current_digest"))
+        .repartition(task_count(ids.sparkSession), *STRUCTURE)
+        .join(entries, STRUCTURE, "left")
+        .groupBy(*STRUCTURE)
+        .agg(F.max_by(outcome, F.when(is_current, F.col("finished_at"))).alias("last"), ever)
+        .toDF(*STRUCTURE, "last", "ever")
+        .select(*STRUCTURE, "last.*", "ever")
+    )
+
+
+def _written(suffix: Column) -> Column:
+    """The bytes that the search wrote under ``suffix``. A failed one's hit file does not count."""
+    content = F.get(F.filter("files", lambda file: file["suffix"] == suffix), 0)["content"]
+    is_void = attempts.failed() & (suffix == names.HIT_FILE_SUFFIX)
+    return F.when(~is_void & names.fits_on_disk(F.concat("structure_id", suffix)), content)
+
+
+def _search_output(results: DataFrame) -> DataFrame:
+    suffix = F.col("suffix")
+    return results.withColumn("suffix", F.explode("ever")).select(
+        "organism",
+        F.concat("structure_id", suffix).alias("file_name"),
+        _written(suffix).alias("content"),
     )
 
 
 def _judge(results: DataFrame) -> DataFrame:
-    failed, wrote_nothing = attempts.failed(), F.col("wrote_nothing")
-    status = F.when(failed, "search_failed").when(wrote_nothing, "missing")
-    error = F.when(failed, F.col("stderr")).when(wrote_nothing, "no hit file")
+    hit_file = _written(F.lit(names.HIT_FILE_SUFFIX))
+    failed, is_missing = attempts.failed(), hit_file.isNull()
+    status = F.when(failed, "search_failed").when(is_missing, "missing")
+    error = (
+        F.when(failed, F.coalesce(F.nullif("stderr", F.lit("")), "stdout"))
+        .when(~names.fits_on_disk(names.file_name(names.HIT_FILE_SUFFIX)), "the id is too long")
+        .when(is_missing, "no hit file")
+    )
+    texts = results.withColumn("content", F.try_validate_utf8(hit_file.cast("string")))
     return (
-        hit_files.summarize(hit_files.parse_content(results))
+        hit_files.summarize(hit_files.parse_content(texts))
         .withColumn("status", status.otherwise(F.col("status")))
         .withColumn("error", error.otherwise(F.col("error")))
         .select(*STRUCTURE, *hit_files.SUMMARY_COLUMNS, "exit_code")

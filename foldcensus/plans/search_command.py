@@ -12,7 +12,7 @@ from importlib import resources
 from pathlib import Path
 from typing import NamedTuple
 
-from foldcensus.filesystem import Folder, disk_name
+from foldcensus.filesystem import LONGEST_NAME, Folder, disk_name
 from foldcensus.functions.names import HIT_FILE_SUFFIX, STRUCTURE_SUFFIX
 
 # The shell's customary exit codes for a command that ran out of time or could not be started.
@@ -21,23 +21,26 @@ NOT_STARTED = 127
 
 
 class Outcome(NamedTuple):
-    """``hit_file`` is the text that the search wrote, or None if it wrote no hit file."""
+    """``files`` has the bytes of each file that the search wrote, under its name's suffix."""
 
     exit_code: int
-    stderr: str
-    hit_file: str | None
+    stdout: str = ""
+    stderr: str = ""
+    files: Sequence[tuple[str, bytes]] = ()
 
 
 @dataclass(frozen=True)
 class SearchCommand:
     """A search program with its arguments, and the seconds after which it is stopped.
 
-    Arguments may hold three placeholders, all inside a folder made for the single attempt:
+    Arguments may hold three placeholders:
 
     - ``{input}``: the structure file. Without it, the structure comes on standard input.
-    - ``{output}``: the prefix to which the program adds ``_search.tsv``. Without it, the hit file
-      is expected on standard output.
+    - ``{output}``: the prefix of the program's files, to which it adds ``_search.tsv`` for the hit
+      file. Without it, the hit file is expected on standard output.
     - ``{scratch}``: a folder for the program's own use.
+
+    The last two lie in a folder that is made for the single attempt.
     """
 
     argv: Sequence[str]
@@ -50,49 +53,60 @@ class SearchCommand:
     def needs_files(self) -> bool:
         return any(map(self._mentions, ("{input}", "{output}", "{scratch}")))
 
-    def run(self, structure_id: str, structure: str, scratch_dir: str) -> Outcome:
-        """Search one structure. A failure of the program is reported, never raised."""
+    def run(self, structure_id: str, structure: Path | bytes | None, scratch_dir: str) -> Outcome:
+        """Search one structure, given by path or as bytes. A failure is reported, never raised."""
+        if structure is None or (isinstance(structure, Path) and not os.access(structure, os.R_OK)):
+            return Outcome(NOT_STARTED, stderr="the structure file cannot be read")
         if not self.needs_files():
             return self._execute(self.argv, structure)
+        stem = disk_name(structure_id)
+        if len((stem + STRUCTURE_SUFFIX).encode()) > LONGEST_NAME:
+            return Outcome(NOT_STARTED, stderr="the id is too long for a file name")
         os.makedirs(scratch_dir, exist_ok=True)
         with tempfile.TemporaryDirectory(dir=scratch_dir, ignore_cleanup_errors=True) as attempt:
-            prefix = os.path.join(attempt, disk_name(structure_id))
-            Path(prefix + STRUCTURE_SUFFIX).write_bytes(structure.encode())
+            if isinstance(structure, bytes):
+                content, structure = structure, Path(attempt, stem + STRUCTURE_SUFFIX)
+                structure.write_bytes(content)
+            output, scratch = Folder(f"{attempt}/output"), Folder(f"{attempt}/scratch")
+            output.create()
+            scratch.create()
             argv = [
-                argument.replace("{scratch}", attempt)
-                .replace("{input}", "{output}" + STRUCTURE_SUFFIX)
-                .replace("{output}", prefix)
+                argument.replace("{scratch}", scratch.path)
+                .replace("{input}", str(structure))
+                .replace("{output}", f"{output.path}/{stem}")
                 for argument in self.argv
             ]
-            outcome = self._execute(argv, "" if self._mentions("{input}") else structure)
-            if not self._mentions("{output}"):
-                return outcome
-            written = Folder(attempt).read_text(structure_id + HIT_FILE_SUFFIX)
-            return outcome._replace(hit_file=written)
+            outcome = self._execute(argv, b"" if self._mentions("{input}") else structure)
+            names = sorted(name for name in output.files() if name.startswith(structure_id))
+            written = [(name.removeprefix(structure_id), output.read(name)) for name in names]
+            return outcome._replace(files=[*outcome.files, *written])
 
     def _mentions(self, placeholder: str) -> bool:
         return any(placeholder in argument for argument in self.argv)
 
-    def _execute(self, argv: Sequence[str], stdin: str) -> Outcome:
+    def _execute(self, argv: Sequence[str], stdin: Path | bytes) -> Outcome:
+        stdin = stdin.read_bytes() if isinstance(stdin, Path) else stdin
         pipes = dict.fromkeys(("stdin", "stdout", "stderr"), subprocess.PIPE)
         try:
             process = subprocess.Popen(argv, start_new_session=True, **pipes)
         except OSError as error:
-            return Outcome(NOT_STARTED, str(error), None)
+            return Outcome(NOT_STARTED, stderr=str(error))
         with process:
             try:
-                stdout, stderr = process.communicate(stdin.encode(), self.time_limit)
+                stdout, stderr = process.communicate(stdin, self.time_limit)
             except subprocess.TimeoutExpired as expiry:
                 # The program has a process group of its own, so this also ends its children.
                 with suppress(ProcessLookupError):
                     os.killpg(process.pid, signal.SIGKILL)
                 notice = f"\nstopped after {self.time_limit:g} seconds"
-                return Outcome(TIMED_OUT, _decoded(expiry.stderr or b"") + notice, None)
-        return Outcome(process.returncode, _decoded(stderr), _decoded(stdout))
+                return Outcome(TIMED_OUT, _decoded(expiry.stdout), _decoded(expiry.stderr) + notice)
+        if process.returncode or self._mentions("{output}"):
+            return Outcome(process.returncode, _decoded(stdout), _decoded(stderr))
+        return Outcome(0, stderr=_decoded(stderr), files=[(HIT_FILE_SUFFIX, stdout)] * bool(stdout))
 
 
-def _decoded(output: bytes) -> str:
-    return output.decode(errors="replace")
+def _decoded(output: bytes | None) -> str:
+    return (output or b"").decode(errors="replace")
 
 
 def dry_run_command(time_limit: float = 600) -> SearchCommand:

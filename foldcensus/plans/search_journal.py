@@ -1,7 +1,8 @@
 """The durable record of finished searches.
 
 A search can take minutes, far too long to risk on the commit of a whole Spark job. Each task
-therefore writes its results as it goes, as small Parquet files in a folder of its own.
+therefore writes its results as it goes, as small Parquet files in a folder of its own. When a run
+has ended or was stopped, those files are read one last time, into a table of few large ones.
 """
 
 import socket
@@ -19,10 +20,9 @@ from foldcensus import filesystem
 from foldcensus.filesystem import Folder
 from foldcensus.plans.search_command import Outcome
 from foldcensus.schemas import STRUCTURE
+from foldcensus.sinks.tables import VersionedTable
 
-JOURNAL_FOLDER = "journal"
-
-# What a search was run on: the structure and a hash of its file's content.
+# What was searched: the structure, and a hash of the command and of the state of its file.
 SEARCH_INPUT = [*STRUCTURE, "input_digest"]
 
 _ENTRY = pa.schema(
@@ -34,26 +34,48 @@ _ENTRY = pa.schema(
         "started_at": pa.timestamp("us", "UTC"),
         "finished_at": pa.timestamp("us", "UTC"),
         "exit_code": pa.int32(),
+        "stdout": pa.string(),
         "stderr": pa.string(),
-        "hit_file": pa.string(),
+        "files": pa.list_(pa.struct({"suffix": pa.string(), "content": pa.binary()})),
     }
 )
 
-# Quick searches share a file; at most this much finished work can be lost to a stop.
-_SECONDS_PER_FILE = 0.5
 
+class Journal:
+    """The searches that were run into ``output_dir``. One job writes there at a time."""
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self._spark, self._schema = spark, from_arrow_schema(_ENTRY)
+        self._runs = filesystem.join(output_dir, "journal", "runs")
+        finished = filesystem.join(output_dir, "journal", "finished")
+        self._finished = VersionedTable(spark, finished, self._schema)
+
+    def new_run(self) -> str:
+        """The location under which the tasks of a run keep their :class:`TaskJournal`."""
+        return filesystem.join(self._runs, uuid.uuid4().hex)
+
+    def close_runs(self) -> None:
+        for run in self._open_runs():
+            self._finished.commit(self._read_runs([run]).hint("rebalance"), run)
+            self._finished.merge_recent()
+
+    def entries(self) -> DataFrame:
+        """Every search so far; a structure has several if it was searched again."""
+        closed, runs = self._finished.appended(), self._open_runs()
+        return closed.union(self._read_runs(runs)) if runs else closed
+
+    def _open_runs(self) -> list[str]:
+        return sorted(set(Folder(self._runs).subfolders()) - set(self._finished.labels()))
 
-def read_journal(spark: SparkSession, location: str) -> DataFrame:
-    """Every entry under ``location``; a structure has several if it was searched again."""
-    schema = from_arrow_schema(_ENTRY)
-    if not Folder(location).exists():
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(location, recursiveFileLookup=True)
+    def _read_runs(self, runs: list[str]) -> DataFrame:
+        folders = (filesystem.join(self._runs, run) for run in runs)
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
 
 def attempt_log(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The searches run into ``output_dir``, with the columns of the table ``search_attempts``."""
-    return read_journal(spark, filesystem.join(output_dir, JOURNAL_FOLDER)).select(
+    """The searches run into ``output_dir``, as in ``search_attempts`` and with their ``stdout``."""
+    entries = Journal(spark, output_dir).entries()
+    return entries.select(
         F.xxhash64(*SEARCH_INPUT, "worker", "started_at").alias("attempt_id"),
         *STRUCTURE,
         "worker",
@@ -62,14 +84,15 @@ def attempt_log(spark: SparkSession, output_dir: str) -> DataFrame:
         "exit_code",
         "stderr",
         F.col("finished_at").alias("logged_at"),
+        "stdout",
     )
 
 
 class TaskJournal:
     """The folder of one task, which a retry of that task takes over."""
 
-    def __init__(self, location: str):
-        self._folder = Folder(location)
+    def __init__(self, location: str, flush_seconds: float):
+        self._folder, self._flush_seconds = Folder(location), flush_seconds
         self._entries, self._flushed_at = [], time.monotonic()
         self._inherited = set()
         for name in self._folder.files():
@@ -85,7 +108,7 @@ class TaskJournal:
         outcome = search()
         entry = (*search_input, socket.gethostname(), started_at, time.time_ns() // 1000, *outcome)
         self._entries.append(dict(zip(_ENTRY.names, entry)))
-        if time.monotonic() - self._flushed_at >= _SECONDS_PER_FILE:
+        if time.monotonic() - self._flushed_at >= self._flush_seconds:
             self.flush()
 
     def flush(self) -> None:

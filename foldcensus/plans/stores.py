@@ -1,7 +1,8 @@
 """Loading and maintaining the stores of hits and reports.
 
-A store is a versioned table divided by organism. A change rewrites only the organisms it touches
-and takes effect all at once, so after a stop every structure is wholly old or wholly new.
+A store is a versioned table divided by organism. A change writes only the structures it touches and
+takes effect all at once, so after a stop every structure is wholly old or wholly new. Readers take
+each structure from the newest version that has it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,22 +20,17 @@ _TYPED_HITS = "organism STRING, structure_id STRING, hit_pos BIGINT, plddt DOUBL
 
 
 def hit_store(spark: SparkSession, location: str) -> VersionedTable:
-    return VersionedTable(spark, location, STORED_HITS, by_organism=True)
+    return VersionedTable(spark, location, STORED_HITS, by_organism=True, key=STRUCTURE)
 
 
 def report_store(spark: SparkSession, location: str) -> VersionedTable:
-    return VersionedTable(spark, location, FILES, by_organism=True)
+    return VersionedTable(spark, location, FILES, by_organism=True, key=["organism", "file_name"])
 
 
-def _replace(store: VersionedTable, keys: DataFrame, rows: DataFrame, label: str) -> None:
-    """Put ``rows`` in place of all stored rows that match a row of ``keys``.
-
-    One name is collected per partition to rewrite, so that the others are not even read.
-    """
-    organisms = [name for (name,) in keys.select("organism").distinct().collect()]
-    touched = store.latest_per_organism().where(F.col("organism").isin(organisms))
-    kept = touched.join(keys, keys.columns, "left_anti")
-    store.commit(kept.unionByName(rows, allowMissingColumns=True), label)
+def _upsert(store: VersionedTable, rows: DataFrame, label: str) -> None:
+    """Put ``rows`` in place of all stored rows with their keys; columns they lack are null."""
+    store.commit(store.latest().limit(0).unionByName(rows, allowMissingColumns=True), label)
+    store.merge_recent()
 
 
 def import_hit_files(search_output: DataFrame, output_dir: str) -> DataFrame:
@@ -45,11 +41,10 @@ def import_hit_files(search_output: DataFrame, output_dir: str) -> DataFrame:
     parsed = save_step(hit_files.parse(search_output).drop("header"))
     rejected = parsed.where(~hit_files.is_ok()).select("organism", "file_name", "status", "error")
     save_table(rejected, output_dir, "rejected_files")
-    location = filesystem.join(output_dir, "hits")
-    store = VersionedTable(parsed.sparkSession, location, _TYPED_HITS, by_organism=True)
-    accepted = parsed.where(hit_files.is_ok()).select(*STRUCTURE)
-    _replace(store, accepted, hit_files.typed_hits(parsed), "import")
-    return store.latest_per_organism()
+    spark, location = parsed.sparkSession, filesystem.join(output_dir, "hits")
+    store = VersionedTable(spark, location, _TYPED_HITS, by_organism=True, key=STRUCTURE)
+    _upsert(store, hit_files.typed_hits(parsed), "import")
+    return store.current()
 
 
 def import_reports(files: DataFrame, output_dir: str) -> DataFrame:
@@ -65,7 +60,7 @@ def merge_hits(store: VersionedTable, search_output: DataFrame) -> DataFrame:
     Returns those structures with their ``action``, 'inserted' or 'replaced'.
     """
     stored_at = F.max("searched_at").alias("stored_at")
-    stored = store.latest_per_organism().groupBy(*STRUCTURE).agg(stored_at)
+    stored = store.appended().groupBy(*STRUCTURE).agg(stored_at)
     is_new = F.col("stored_at").isNull()
     applied = save_step(
         hit_files.parse(search_output)
@@ -82,7 +77,7 @@ def merge_hits(store: VersionedTable, search_output: DataFrame) -> DataFrame:
         )
     )
     hits = hit_files.typed_hits(applied, "searched_at", "loaded_at")
-    _replace(store, applied.select(*STRUCTURE), hits, "merge")
+    _upsert(store, hits, "merge")
     return applied.select(*STRUCTURE, "action")
 
 
@@ -92,11 +87,11 @@ def upsert_reports(store: VersionedTable, search_output: DataFrame) -> DataFrame
     Returns the written reports' structures with their ``n_families`` and their ``action``,
     'inserted' or 'replaced'.
     """
-    existing = reports.identify(store.latest_per_organism())
+    existing = reports.identify(store.current())
     accepted = hit_files.accepted_reports(search_output).select(*STRUCTURE, "mean_plddt", "counts")
     accepted = save_step(accepted)
     files = report_files(accepted).withColumn("modified_at", F.current_timestamp())
-    _replace(store, files.select("organism", "file_name"), files, "rerun")
+    _upsert(store, files, "rerun")
     return accepted.join(existing, STRUCTURE, "left").select(
         *STRUCTURE,
         F.size("counts").alias("n_families"),
@@ -106,6 +101,6 @@ def upsert_reports(store: VersionedTable, search_output: DataFrame) -> DataFrame
 
 def compact_hits(store: VersionedTable, hits: DataFrame | None = None) -> DataFrame:
     """Rewrite the store with each hit once, and return it. ``hits`` defaults to its own rows."""
-    hits = store.latest_per_organism() if hits is None else hits
-    store.commit(without_copies(hits), "compaction")
-    return store.latest_per_organism()
+    hits = store.current() if hits is None else hits
+    store.replace_all(without_copies(hits), "compaction")
+    return store.current()

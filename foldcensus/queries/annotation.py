@@ -42,6 +42,7 @@ def search_and_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "structure_files"),
         dry_run_command(),
         work_folder(spark, "search"),
+        structures_per_task=5000,
     )
     n_families = F.array_size("counts").cast("long").alias("n_families")
     return outcomes.select(*STRUCTURE, "status", "exit_code", "n_hits", n_families, "mean_plddt")

@@ -96,7 +96,7 @@ def rerun_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = stores.report_store(spark, work_folder(spark, "report-store"))
     store.commit(reports.identify(read_table(spark, data_dir, "report_files")), "existing")
     written = stores.upsert_reports(store, read_spread(spark, data_dir, "hit_files"))
-    stored = reports.parse_titles(store.latest_per_organism())
+    stored = reports.parse_titles(store.current())
     return stored.join(written, STRUCTURE, "left").select(
         "organism",
         F.col("structure_id").alias("report_id"),
@@ -123,7 +123,7 @@ def merge_hits_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store.commit(read_table(spark, data_dir, "stored_hits"), "existing")
     applied = stores.merge_hits(store, read_spread(spark, data_dir, "hit_files"))
     return (
-        hit_store.structure_digests(store.latest_per_organism())
+        hit_store.structure_digests(store.current())
         .join(applied, STRUCTURE, "left")
         .fillna("kept", "action")
         .select(*STRUCTURE, "action", "n_hits", "n_families", "mean_plddt", "searched_at")

@@ -89,8 +89,8 @@ FROM attempts GROUP BY ALL
 def stream_overdue_structures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The structure files whose hit file did not follow within a day."""
     return OverdueStructures(
-        replay(spark, data_dir, "structure_files"),
-        replay(spark, data_dir, "hit_files"),
+        replay(spark, data_dir, "structure_files", with_content=False),
+        replay(spark, data_dir, "hit_files", with_content=False),
         timedelta(hours=24),
         work_folder(spark, "live-overdue"),
     ).catch_up()

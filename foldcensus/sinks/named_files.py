@@ -20,14 +20,18 @@ from foldcensus.filesystem import Folder, OrganismFolders
 from foldcensus.functions import hit_lines, names
 from foldcensus.functions.report_text import format_report
 from foldcensus.functions.values import is_present
-from foldcensus.tasks import for_each_partition, task_count
+from foldcensus.tasks import for_each_partition, require_shared, task_count
 
 _FILE = ["organism", "file_name"]
 
 
 def write_files(files: DataFrame, folders: OrganismFolders) -> None:
-    """Write each row's ``content`` to ``file_name`` in the folder of its ``organism``."""
-    _write(_by_file(files), folders, header="")
+    """Write each row's ``content``, text or bytes, to ``file_name`` in its ``organism``'s folder.
+
+    Null content writes nothing, but marks an older file of that name as superseded.
+    """
+    can_exist = F.isnotnull("content") | names.fits_on_disk(F.col("file_name"))
+    _write(_by_file(files.where(can_exist)), folders, header="")
 
 
 def write_lines(lines: DataFrame, folders: OrganismFolders, header: str, order: str) -> None:
@@ -45,19 +49,24 @@ def _write(files: DataFrame, folders: OrganismFolders, header: str) -> None:
     folders = filesystem.absolute(folders)
     for location in filesystem.named_locations(folders):
         Folder(location).create()
+        require_shared(files.sparkSession, location)
 
     def write(batches: Iterator[pa.RecordBatch]) -> None:
         folder_of = lru_cache(lambda name: Folder(filesystem.organism_folder(folders, name)))
         for (organism, file_name), pieces in groupby(_pieces(batches), key=itemgetter(0)):
+            _, first = next(pieces)
+            if first is None:
+                folder_of(organism).supersede(file_name)
+                continue
             with folder_of(organism).replacing(file_name) as stream:
-                stream.write(header.encode())
-                for _, text in pieces:
-                    stream.write(text.encode())
+                stream.write(header.encode() + first)
+                for _, content in pieces:
+                    stream.write(content)
 
-    for_each_partition(files.select(*_FILE, "content"), write)
+    for_each_partition(files.select(*_FILE, F.col("content").cast("binary")), write)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, str], str]]:
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, str], bytes | None]]:
     """The joined content of each stretch of rows that belongs to one file."""
     for batch in filter(len, batches):
         changes = pc.or_(*(pc.not_equal(batch[key][1:], batch[key][:-1]) for key in _FILE))
@@ -65,7 +74,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, str]
         content = batch["content"]
         stretches = pa.LargeListArray.from_arrays(np.append(starts, len(batch)), content)
         keys = zip(*(batch[key].take(starts).to_pylist() for key in _FILE))
-        yield from zip(keys, pc.binary_join(stretches, pa.scalar("", content.type)).to_pylist())
+        yield from zip(keys, pc.binary_join(stretches, pa.scalar(b"", content.type)).to_pylist())
 
 
 def report_files(reports: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Parquet outputs: plain tables that a job can recompute, and stores that must survive a stop."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql.types import StructType
 from foldcensus import filesystem
 from foldcensus.filesystem import Folder
 from foldcensus.session import default_settings
+from foldcensus.skew import attach
 
 # Spark's default timestamp encoding has no statistics, so scans could not skip by time.
 _PRUNABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -16,6 +19,9 @@ _PRUNABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # Writing by organism costs per file, not per byte, so even little data is worth several tasks.
 _MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+_MARKER = re.compile(r"(\d+)(?:\.(\d+)\.(\d+))?-(.*)", re.DOTALL)
+_MERGE_WIDTH = 8
+
 
 def write_rows(rows: DataFrame, location: str, by_organism: bool, **options) -> None:
     """Save ``rows``, as Parquet unless ``options`` name another format.
@@ -50,6 +56,15 @@ def save_table(rows: DataFrame, output_dir: str, name: str, by_organism: bool =
     return _with_columns_of(stored, rows.schema) if by_organism else stored
 
 
+class _Commit(NamedTuple):
+    """A version stands in for all from ``first`` on. Its rows were merged ``tier`` times."""
+
+    version: int
+    first: int
+    tier: int
+    label: str
+
+
 class VersionedTable:
     """A Parquet table that changes only by gaining a numbered folder.
 
@@ -57,6 +72,8 @@ class VersionedTable:
     that stops midway thus leaves the table as it was. Each marker carries a label, such as the
     name of a load or a stream batch, so a restarted job can see what is already applied.
 
+    With a ``key``, a version holds all rows of the keys that it changes, and nothing else.
+
     One job writes at a time. Old versions are never removed here.
     """
 
@@ -66,64 +83,103 @@ class VersionedTable:
         location: str,
         schema: StructType | str,
         by_organism: bool = False,
+        key: Sequence[str] = (),
+        sorted_by: str | None = None,
     ):
         self._spark = spark
         self._location = filesystem.join(location)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._by_organism = by_organism
+        self._by_organism, self._key, self._sorted_by = by_organism, list(key), sorted_by
         self._markers = Folder(filesystem.join(location, "_commits"))
 
     def labels(self) -> list[str]:
         """The labels of all complete versions, oldest first."""
-        return [label for _, label in self._commits()]
+        return [commit.label for commit in self._commits()]
 
     def commit(self, rows: DataFrame, label: str) -> None:
         """Write ``rows`` as the next version."""
-        folders = Folder(self._location).subfolders()
-        taken = [int(name.partition("=")[2]) for name in folders if name.startswith("version=")]
-        version = max(taken, default=0) + 1
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        write_rows(typed, self._folder(version), self._by_organism)
-        self._markers.write(f"{version}-{label}")
+        self._commit(rows, label, first=None, tier=0)
+
+    def replace_all(self, rows: DataFrame, label: str) -> None:
+        """Write ``rows`` as a version after which no earlier one is read."""
+        self._commit(rows, label, first=1, tier=0)
+
+    def merge_recent(self, name: Callable[[list[str]], str] = lambda labels: "merged") -> None:
+        """Merge versions as a counter carries: whenever the newest eight are of one tier.
+
+        Readers then open a number of folders that grows with the logarithm of all commits. The
+        oldest version, usually the first full load, is never rewritten here.
+        """
+        while True:
+            recent = self._live()[1:][-_MERGE_WIDTH:]
+            if len(recent) < _MERGE_WIDTH or recent[0].tier > recent[-1].tier:
+                return
+            rows = self._resolved(recent)
+            if self._sorted_by:
+                rows = rows.repartitionByRange(self._sorted_by, F.xxhash64(*rows.columns))
+            elif not self._by_organism:
+                rows = rows.hint("rebalance")
+            label = name([commit.label for commit in recent])
+            self._commit(rows, label, recent[0].first, recent[-1].tier + 1)
 
     def latest(self) -> DataFrame:
         """The newest version, for a table whose versions each hold all of it."""
-        return self._read(self._folders()[-1:]).drop("version")
+        return self._read(self._live()[-1:]).drop("version")
+
+    def labelled(self, label: str) -> DataFrame:
+        """The rows that were committed under ``label``."""
+        commits = [commit for commit in self._commits() if commit.label == label]
+        return self._read(commits).drop("version")
 
     def appended(self, wanted: Callable[[str], bool] = lambda label: True) -> DataFrame:
         """The rows of all versions with a ``wanted`` label, where each version adds to the rest."""
-        folders = [self._folder(version) for version, label in self._commits() if wanted(label)]
-        return self._read(folders).drop("version")
-
-    def latest_per_key(self, *keys: str) -> DataFrame:
-        """The newest row of each key, for a table whose versions hold the rows that changed."""
-        newest = F.max_by(F.struct(*self._schema.names), "version").alias("newest")
-        return self._read(self._folders()).groupBy(*keys).agg(newest).select("newest.*")
-
-    def latest_per_organism(self) -> DataFrame:
-        """The newest rows of each organism, for a table whose versions hold whole organisms."""
-        newest = {
-            partition: filesystem.join(folder, partition)
-            for folder in self._folders()
-            for partition in Folder(folder).subfolders()
-            if partition.startswith("organism=")
-        }
-        return self._read(list(newest.values())).drop("version")
-
-    def _commits(self) -> list[tuple[int, str]]:
-        markers = (name.partition("-") for name in self._markers.files())
-        return sorted((int(version), label) for version, _, label in markers if version.isdigit())
+        return self._read([c for c in self._live() if wanted(c.label)]).drop("version")
+
+    def current(self) -> DataFrame:
+        """The rows of each key from the newest version that has any."""
+        return self._resolved(self._live())
+
+    def _resolved(self, commits: list[_Commit]) -> DataFrame:
+        rows = self._read(commits)
+        if self._key and len(commits) > 1:
+            changes = self._read(commits[1:]).groupBy(self._key).agg(F.max("version").alias("last"))
+            rows = attach(rows, changes, self._key, "left")
+            rows = rows.where(F.col("version") >= F.zeroifnull("last"))
+        return rows.select(self._schema.names)
+
+    def _commit(self, rows: DataFrame, label: str, first: int | None, tier: int) -> None:
+        version = max((commit.version for commit in self._commits()), default=0) + 1
+        # A stopped job may have left a folder without a marker.
+        while Folder(self._folder(version)).exists():
+            version += 1
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+        if self._sorted_by:
+            typed = typed.sortWithinPartitions(self._sorted_by)
+        write_rows(typed, self._folder(version), self._by_organism)
+        self._markers.write(f"{version}.{first}.{tier}-{label}" if first else f"{version}-{label}")
+
+    def _commits(self) -> list[_Commit]:
+        markers = filter(None, map(_MARKER.fullmatch, self._markers.files()))
+        return sorted(
+            _Commit(int(version), int(first or version), int(tier or 0), label)
+            for version, first, tier, label in map(re.Match.groups, markers)
+        )
+
+    def _live(self) -> list[_Commit]:
+        """The versions for which no later one stands in."""
+        live = []
+        for commit in reversed(self._commits()):
+            if not live or commit.version < live[-1].first:
+                live.append(commit)
+        return live[::-1]
 
     def _folder(self, version: int) -> str:
         return filesystem.join(self._location, f"version={version}")
 
-    def _folders(self) -> list[str]:
-        return [self._folder(version) for version, _ in self._commits()]
-
-    def _read(self, folders: list[str]) -> DataFrame:
+    def _read(self, commits: list[_Commit]) -> DataFrame:
         schema = StructType(list(self._schema)).add("version", "integer")
-        if not folders:
+        if not commits:
             return self._spark.createDataFrame([], schema).limit(0)
         reader = self._spark.read.schema(schema).option("basePath", self._location)
-        stored = reader.parquet(*folders)
+        stored = reader.parquet(*(self._folder(commit.version) for commit in commits))
         return _with_columns_of(stored, self._schema, "version") if self._by_organism else stored

@@ -25,12 +25,16 @@ def read_feed(spark: SparkSession, feed_dir: str, table: str, files_per_batch: i
     return reader.option("maxFileAge", "36500d").parquet(feed_dir)
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, n_batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession, data_dir: str, table: str, n_batches: int = 3, with_content: bool = True
+) -> DataFrame:
     """Stream the unchanged rows of a stored table in ``n_batches``, roughly as they arrived.
 
-    This is how a streaming job is backfilled. Each batch is as parallel as a scan of the table.
+    This is how a streaming job is backfilled. Each batch is as parallel as a scan of the table. A
+    job that needs only the names and times of files can leave their ``content`` null.
     """
     rows = read_table(spark, data_dir, table)
+    rows = rows if with_content else rows.drop("content")
     files_per_batch = max(1, rows.rdd.getNumPartitions())
     # The hash spreads rows that all arrived at the same moment.
     order = ARRIVAL_TIMES[table], F.xxhash64(*rows.columns[:3])

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldcensus import filesystem
 from foldcensus.filesystem import Folder, OrganismFolders
+from foldcensus.functions.names import has_suffix
 from foldcensus.schemas import FILES
 from foldcensus.tasks import task_count
 
+_LISTING = "organism STRING, file_name STRING"
 _NAMES_PER_BATCH = 10_000
 _CHARACTERS_PER_BATCH = 16 << 20
 
@@ -30,13 +32,23 @@ def organisms_of(spark: SparkSession, folders: OrganismFolders) -> DataFrame:
     return spark.createDataFrame([(name,) for name in names], "organism STRING")
 
 
-def list_folders(spark: SparkSession, folders: OrganismFolders, suffix: str = "") -> DataFrame:
+def list_folders(
+    spark: SparkSession,
+    folders: OrganismFolders,
+    suffix: str = "",
+    manifest: DataFrame | None = None,
+) -> DataFrame:
     """``organism`` and ``file_name`` of the files that end in ``suffix``; no file is opened.
 
     Executors do the listing. Empty files and names that start with ``_`` or ``.`` are included,
-    and subfolders are not entered.
+    and subfolders are not entered. A folder is listed by one task, so for very large ones pass a
+    stored ``manifest`` with these two columns, such as an object store's inventory.
     """
     folders = filesystem.absolute(folders)
+    organisms = organisms_of(spark, folders)
+    if manifest is not None:
+        wanted = manifest.where(has_suffix(suffix)).select("organism", "file_name")
+        return wanted.join(organisms, "organism", "left_semi")
 
     def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,16 +58,43 @@ def list_folders(spark: SparkSession, folders: OrganismFolders, suffix: str = ""
                 while names := list(islice(wanted, _NAMES_PER_BATCH)):
                     yield pa.record_batch({"organism": [organism] * len(names), "file_name": names})
 
-    return organisms_of(spark, folders).mapInArrow(list_files, "organism STRING, file_name STRING")
+    return organisms.mapInArrow(list_files, _LISTING)
 
 
 def read_folders(
     spark: SparkSession, folders: OrganismFolders, suffix: str = "", with_content: bool = True
+) -> DataFrame:
+    """:func:`read_listed` for all files that end in ``suffix``."""
+    return read_listed(list_folders(spark, folders, suffix), folders, with_content)
+
+
+def stamp_files(listing: DataFrame, folders: OrganismFolders) -> DataFrame:
+    """The listed files, each with a ``stamp`` of its size and time; no file is opened."""
+    folders = filesystem.absolute(folders)
+
+    def add_stamps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder_of = lru_cache(lambda name: Folder(filesystem.organism_folder(folders, name)))
+        for batch in batches:
+            files = zip(*batch.to_pydict().values())
+            stamps = [folder_of(organism).stamp(name) for organism, name in files]
+            yield batch.append_column("stamp", pa.array(stamps, pa.string()))
+
+    return _spread(listing).mapInArrow(add_stamps, f"{_LISTING}, stamp STRING")
+
+
+def _spread(listing: DataFrame) -> DataFrame:
+    names = listing.select("organism", "file_name")
+    return names.repartition(task_count(listing.sparkSession), *names.columns)
+
+
+def read_listed(
+    listing: DataFrame, folders: OrganismFolders, with_content: bool = True
 ) -> DataFrame:
     """The listed files with their times and whole texts; an unreadable file has null content.
 
     Only names are shuffled, so the files of one large folder are read by the whole cluster. A job
-    that needs just the times can leave every ``content`` null with ``with_content=False``.
+    that needs just the times can leave every ``content`` null with ``with_content=False``. Files
+    that a later search has superseded are passed over.
     """
     folders = filesystem.absolute(folders)
     schema = pa.schema(
@@ -73,6 +112,8 @@ def read_folders(
             files, size = [], 0
             for file in batch.to_pylist():
                 folder = folder_of(file["organism"])
+                if folder.is_superseded(file["file_name"]):
+                    continue
                 file["modified_at"] = folder.modified_micros(file["file_name"]) or 0
                 file["content"] = folder.read_text(file["file_name"]) if with_content else None
                 files.append(file)
@@ -82,5 +123,4 @@ def read_folders(
                     files, size = [], 0
             yield pa.RecordBatch.from_pylist(files, schema)
 
-    names = list_folders(spark, folders, suffix)
-    return names.repartition(task_count(spark), *names.columns).mapInArrow(read_files, FILES)
+    return _spread(listing).mapInArrow(read_files, FILES)

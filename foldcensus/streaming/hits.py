@@ -6,7 +6,7 @@ from foldcensus.operators import library_search
 from foldcensus.operators.hit_store import without_copies
 from foldcensus.schemas import HIT, STORED_HITS
 from foldcensus.streaming.job import StreamingJob, commit_once
-from foldcensus.streaming.log import TimedLog, hours_of
+from foldcensus.streaming.log import TimedLog, hour_of, hours_of
 
 _MATCHES = "domain_id BIGINT, status STRING, target_id BIGINT, cath_id STRING, score DOUBLE"
 
@@ -15,21 +15,28 @@ class HitIngest(StreamingJob):
     """Appends to the table ``hits`` each hit that it does not hold yet.
 
     A copy may come at any distance in time, so stream state would have to hold every key forever.
-    The table itself is asked instead. Copies share their ``loaded_at``, so only the keys of the
-    hours that occur in the batch are read.
+    A compact table of ``keys`` is asked instead. Copies share their ``loaded_at``, so only the keys
+    of the hours that occur in the batch are read.
     """
 
     def __init__(self, hits: DataFrame, output_dir: str):
         super().__init__(hits, output_dir)
-        self._hits = TimedLog(self._table("hits", STORED_HITS, by_organism=True), "loaded_at")
+        self.hits = self._table("hits", STORED_HITS, by_organism=True)
+        self.keys = TimedLog(self._table("keys", _keys_of(hits).schema, sorted_by="hour"))
 
     def store(self, batch: DataFrame, label: str) -> None:
         hours = hours_of(batch, "loaded_at")
-        new_hits = without_copies(batch).join(self._hits.during(hours), HIT, "left_anti")
-        self._hits.append(new_hits, hours, label)
+        new_hits = without_copies(batch).join(self.keys.during(hours), HIT, "left_anti")
+        commit_once(self.hits, new_hits, label)
+        self.keys.append(_keys_of(self.hits.labelled(label)), hours, label)
+        self.hits.merge_recent()
 
     def result(self) -> DataFrame:
-        return self._hits.table.appended()
+        return self.hits.appended()
+
+
+def _keys_of(hits: DataFrame) -> DataFrame:
+    return hits.select(*HIT, hour_of("loaded_at"))
 
 
 class DomainLabeller(StreamingJob):
@@ -44,6 +51,7 @@ class DomainLabeller(StreamingJob):
     def store(self, batch: DataFrame, label: str) -> None:
         outcomes = library_search.match_outcomes(batch, self._index, self._min_score)
         commit_once(self.matches, outcomes, label)
+        self.matches.merge_recent()
 
     def result(self) -> DataFrame:
         return self.matches.appended()

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from foldcensus import filesystem
 from foldcensus.session import default_settings
 from foldcensus.sinks.tables import VersionedTable
-from foldcensus.tasks import run_to_end, task_count
+from foldcensus.tasks import require_shared, run_to_end, task_count
 
 # State that no watermark trims must not live on the heap, nor be uploaded whole with each batch.
 _STATE_ON_DISK = {
@@ -46,6 +46,7 @@ class StreamingJob(ABC):
             .trigger(**trigger)
         )
         spark = self._stream.sparkSession
+        require_shared(spark, self._output_dir)
         # The width of a stream's state is fixed at its first start and never adapts.
         width = {"spark.sql.shuffle.partitions": str(task_count(spark))}
         with default_settings(spark, _STATE_ON_DISK | width):
@@ -56,11 +57,9 @@ class StreamingJob(ABC):
         self.start(availableNow=True).awaitTermination()
         return self.result()
 
-    def _table(
-        self, name: str, schema: StructType | str, by_organism: bool = False
-    ) -> VersionedTable:
+    def _table(self, name: str, schema: StructType | str, **layout) -> VersionedTable:
         location = filesystem.join(self._output_dir, name)
-        return VersionedTable(self._stream.sparkSession, location, schema, by_organism)
+        return VersionedTable(self._stream.sparkSession, location, schema, **layout)
 
 
 def commit_once(table: VersionedTable, rows: DataFrame, label: str) -> None:

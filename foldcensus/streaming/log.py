@@ -1,4 +1,4 @@
-"""An append-only table of stream batches that can be searched by time."""
+"""An append-only table of stream batches that can be searched by the hour."""
 
 from bisect import bisect_left
 from collections.abc import Iterable
@@ -6,43 +6,51 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldcensus.functions.values import MICROS_PER_HOUR
 from foldcensus.sinks.tables import VersionedTable
 from foldcensus.streaming.job import commit_once
 
 
-def hours_of(rows: DataFrame, time: Column | str) -> list[int]:
-    """The distinct hours since 1970 that occur in ``time``, in order."""
-    return sorted(hour for (hour,) in rows.select(_hour(time)).distinct().dropna().collect())
+def hour_of(time: str) -> Column:
+    """The hours since 1970."""
+    return F.floor(F.unix_seconds(time) / 3600).alias("hour")
 
 
-def _hour(time: Column | str) -> Column:
-    return F.floor(F.unix_seconds(time) / 3600)
+def hours_of(rows: DataFrame, time: str) -> list[int]:
+    """The distinct hours that occur in ``time``, in order."""
+    return sorted(hour for (hour,) in rows.select(hour_of(time)).distinct().dropna().collect())
 
 
 class TimedLog:
-    """Labels each batch with the hours it spans, so a lookup opens only batches that can matter."""
+    """Keeps rows with an ``hour`` in a table that is sorted by it.
 
-    def __init__(self, table: VersionedTable, time: str):
-        self.table, self._time = table, time
+    Batches are merged as they pile up, and each version is labelled with the hours it spans. A
+    lookup thus opens few folders, and Parquet's statistics lead it to the wanted hours in them.
+    """
+
+    def __init__(self, table: VersionedTable):
+        self._table = table
 
     def append(self, rows: DataFrame, hours: list[int], label: str) -> None:
-        """Commit rows whose times lie within the sorted ``hours``."""
+        """Commit rows that lie within the sorted ``hours``."""
         if hours:
-            commit_once(self.table, rows, f"{label}_{hours[0]}_{hours[-1]}")
+            commit_once(self._table, rows, f"{label}_{hours[0]}_{hours[-1]}")
+            self._table.merge_recent(_merged_label)
 
     def during(self, hours: Iterable[int]) -> DataFrame:
-        """The stored rows of ``hours``, and perhaps some from between them."""
+        """The stored rows of exactly these hours."""
         hours = sorted(hours)
 
         def overlaps(label: str) -> bool:
-            first, last = map(int, label.split("_")[-2:])
+            first, last = _span(label)
             return bisect_left(hours, first) < bisect_left(hours, last + 1)
 
-        rows = self.table.appended(overlaps)
-        if not hours:
-            return rows
-        start, end = (
-            F.timestamp_micros(F.lit(hour * MICROS_PER_HOUR)) for hour in (hours[0], hours[-1] + 1)
-        )
-        return rows.where(F.col(self._time).between(start, end))
+        return self._table.appended(overlaps).where(F.col("hour").isin(hours))
+
+
+def _span(label: str) -> list[int]:
+    return list(map(int, label.split("_")[-2:]))
+
+
+def _merged_label(labels: list[str]) -> str:
+    hours = [hour for label in labels for hour in _span(label)]
+    return f"merged_{min(hours)}_{max(hours)}"

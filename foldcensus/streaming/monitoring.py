@@ -3,13 +3,20 @@
 import math
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcensus import filesystem
 from foldcensus.operators import attempts, hit_files, structures
 from foldcensus.schemas import STRUCTURE
+from foldcensus.sinks.tables import VersionedTable
 from foldcensus.streaming.job import StreamingJob, commit_once
-from foldcensus.streaming.log import TimedLog, hours_of
+from foldcensus.streaming.log import TimedLog, hour_of, hours_of
+
+_OVERDUE = (
+    "organism STRING, file_name STRING, structure_id STRING, modified_at TIMESTAMP, "
+    "due_at TIMESTAMP"
+)
 
 
 class SearchProgress(StreamingJob):
@@ -19,20 +26,26 @@ class SearchProgress(StreamingJob):
 
     def __init__(self, search_attempts: DataFrame, output_dir: str):
         super().__init__(attempts.hourly_progress(search_attempts), output_dir)
-        self.progress = self._table("progress", self._stream.schema)
+        self.progress = self._table("progress", self._stream.schema, key=["organism", "hour_start"])
 
     def store(self, batch: DataFrame, label: str) -> None:
         commit_once(self.progress, batch, label)
+        self.progress.merge_recent()
 
     def result(self) -> DataFrame:
-        return self.progress.latest_per_key("organism", "hour_start")
+        return self.progress.current()
+
+
+def overdue_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+    """What :class:`OverdueStructures` stores: its newest version lists every unanswered file."""
+    return VersionedTable(spark, filesystem.join(output_dir, "overdue"), _OVERDUE)
 
 
 class OverdueStructures(StreamingJob):
-    """Tracks the structure files that have no hit file within ``patience``.
+    """Keeps the table ``overdue``: the structure files without a hit file within ``patience``.
 
     Either file may arrive first, so the names and times of hit files are kept in ``answers``. A
-    structure file that finds none there goes into ``opened``, and into ``closed`` if one comes
+    structure file that finds none there enters the table, and leaves it again if one comes
     later. A batch looks only at the stored hours within ``patience`` of its own.
     """
 
@@ -48,12 +61,11 @@ class OverdueStructures(StreamingJob):
             "organism", "file_name", "structure_id", "modified_at", due_at.alias("due_at")
         )
         answers = hit_files.identify(search_output).select(
-            *STRUCTURE, F.col("modified_at").alias("answered_at")
+            *STRUCTURE, F.col("modified_at").alias("answered_at"), hour_of("modified_at")
         )
         super().__init__(questions.unionByName(answers, allowMissingColumns=True), output_dir)
-        self._answers = TimedLog(self._table("answers", answers.schema), "answered_at")
-        self._opened = TimedLog(self._table("opened", questions.schema), "modified_at")
-        self._closed = self._table("closed", "organism STRING, file_name STRING")
+        self._answers = TimedLog(self._table("answers", answers.schema, sorted_by="hour"))
+        self.overdue = overdue_table(answers.sparkSession, output_dir)
         self._delays = range(math.ceil(patience / timedelta(hours=1)) + 1)
 
     def store(self, batch: DataFrame, label: str) -> None:
@@ -62,27 +74,25 @@ class OverdueStructures(StreamingJob):
         questions, asked = batch.where(~is_answer), hours_of(batch, "modified_at")
 
         self._answers.append(answers, answered, label)
-        waiting = self._opened.during({hour - delay for hour in answered for delay in self._delays})
-        commit_once(self._closed, _against(waiting, answers, "left_semi"), label)
-
         known = self._answers.during({hour + delay for hour in asked for delay in self._delays})
-        self._opened.append(_against(questions, known, "left_anti"), asked, label)
+        waiting = _unanswered(self.overdue.latest(), answers)
+        opened = _unanswered(questions, known).select(waiting.columns)
+        commit_once(self.overdue, waiting.union(opened).hint("rebalance"), label)
 
     def result(self) -> DataFrame:
         """All unanswered structure files, as if every deadline had passed."""
-        opened, closed = self._opened.table.appended(), self._closed.appended()
-        return opened.join(closed, closed.columns, "left_anti").drop("modified_at")
+        return self.overdue.latest().drop("modified_at")
 
     def overdue_at(self, moment: datetime) -> DataFrame:
         """The unanswered structure files whose deadline lies before ``moment``."""
         return self.result().where(F.col("due_at") < moment)
 
 
-def _against(questions: DataFrame, answers: DataFrame, how: str) -> DataFrame:
-    """Join structure files to the hit files that answer them in time."""
+def _unanswered(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """The structure files that none of these hit files answers in time."""
     same_structure = [F.col(f"question.{name}") == F.col(f"answer.{name}") for name in STRUCTURE]
     is_timely = F.col("answer.answered_at").between(
         F.col("question.modified_at"), F.col("question.due_at")
     )
     condition = [*same_structure, is_timely]
-    return questions.alias("question").join(answers.alias("answer"), condition, how)
+    return questions.alias("question").join(answers.alias("answer"), condition, "left_anti")

@@ -34,6 +34,8 @@ class ReportWriter(StreamingJob):
             commit_once(self.quarantine, batch.where(~hit_files.is_ok()), label)
         finally:
             batch.unpersist()
+        self.reports.merge_recent()
+        self.quarantine.merge_recent()
 
     def result(self) -> DataFrame:
         return self.reports.appended().union(self.quarantine.appended())
@@ -45,13 +47,11 @@ class FamilySummary(StreamingJob):
     def __init__(self, report_files: DataFrame, organisms: DataFrame, output_dir: str):
         super().__init__(reports.family_counts(report_files), output_dir)
         self._organisms = organisms
-        self.summary = self._table("summary", self._stream.schema)
+        self.summary = self._table("summary", "organism STRING, cath_id STRING, count DECIMAL(38)")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        totals = summaries.with_unassigned(batch.union(self.summary.latest()), self._organisms)
+        totals = summaries.exact_totals(batch.union(self.summary.latest()), self._organisms)
         commit_once(self.summary, totals, label)
 
     def result(self) -> DataFrame:
-        if self.summary.labels():
-            return self.summary.latest()
         return summaries.with_unassigned(self.summary.latest(), self._organisms)

@@ -1,19 +1,19 @@
 """Each organism's pLDDT statistics while the hits of its structures are still arriving.
 
-A structure's mean changes with every batch that brings more of its hits. Stream state holds each
-structure's running sum and count. Taking the batch's own hits off them gives the structure's old
-mean, which is withdrawn from its organism's moments as the new one is added. A batch thus costs in
-proportion to its own size, not to all that came before.
+A structure's mean changes with every batch that brings more of its hits. Structures are dealt into
+buckets, and a batch works out the moments of the buckets it touches afresh from their stored means.
+Nothing is ever subtracted, so a mean that was extreme for a while leaves no trace.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldcensus.functions.values import is_present
+from foldcensus.operators import summaries
 from foldcensus.schemas import STRUCTURE
 from foldcensus.streaming.job import StreamingJob, commit_once
 
 _STATISTICS = "organism STRING, n_structures BIGINT, mean_plddt DOUBLE, plddt_std DOUBLE"
+_BUCKETS = 1024
 
 
 class PlddtStatistics(StreamingJob):
@@ -22,56 +22,38 @@ class PlddtStatistics(StreamingJob):
     output_mode = "update"
 
     def __init__(self, hits: DataFrame, output_dir: str):
-        counted = hits.where(is_present("plddt"))
-        running = counted.groupBy(*STRUCTURE).agg(
-            F.sum("plddt").alias("total"), F.count("*").alias("count")
+        bucket = F.pmod(F.hash(*STRUCTURE), F.lit(_BUCKETS))
+        super().__init__(summaries.structure_means(hits).withColumn("bucket", bucket), output_dir)
+        self._means = self._table(
+            "means", self._stream.schema, key=["bucket", *STRUCTURE], sorted_by="bucket"
         )
-        taken_off = counted.select(*STRUCTURE, -F.col("plddt"), F.lit(-1))
-        super().__init__(running.union(taken_off), output_dir)
+        self._moments = self._table("moments", f"bucket INT, {_STATISTICS}")
         self.statistics = self._table("statistics", _STATISTICS)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        revised = _pooled(self.statistics.latest(), _revisions(batch))
-        commit_once(self.statistics, revised, label)
+        commit_once(self._means, batch, label)
+        buckets = self._means.labelled(label).select("bucket").distinct().collect()
+        is_touched = F.col("bucket").isin([row.bucket for row in buckets])
+        renewed = self._means.current().where(is_touched).groupBy("bucket", "organism")
+        moments = renewed.agg(*summaries.plddt_measures())
+        commit_once(self._moments, moments.union(self._moments.latest().where(~is_touched)), label)
+        commit_once(self.statistics, _pooled(self._moments.latest()), label)
+        self._means.merge_recent()
 
     def result(self) -> DataFrame:
         return self.statistics.latest()
 
 
-def _revisions(batch: DataFrame) -> DataFrame:
-    """Each changed structure's new mean with ``sign`` 1, and its old one, if any, with -1."""
-
-    def mean_of(rows: Column) -> Column:
-        return F.try_divide(*(F.sum(F.when(rows, F.col(name))) for name in ("total", "count")))
-
-    means = F.create_map(F.lit(1), mean_of(F.col("count") > 0), F.lit(-1), mean_of(F.lit(True)))
-    return (
-        batch.groupBy(*STRUCTURE)
-        .agg(means.alias("means"))
-        .select("organism", F.explode("means").alias("sign", "mean_plddt"))
-        .where(F.col("mean_plddt").isNotNull())
-    )
-
-
-def _pooled(statistics: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Pool the stored moments with those of the added means, less those of the withdrawn ones."""
-    changes = revisions.groupBy("organism", "sign").agg(
-        F.count("*").alias("n_structures"),
-        F.avg("mean_plddt").alias("mean_plddt"),
-        F.zeroifnull(F.stddev_samp("mean_plddt")).alias("plddt_std"),
-    )
-    sign, size, mean = F.col("sign"), F.col("n_structures"), F.col("mean_plddt")
-    parts = Window.partitionBy("organism")
-    pooled_mean = F.sum(sign * size * mean).over(parts) / F.sum(sign * size).over(parts)
-    squares = (size - 1) * F.col("plddt_std") ** 2 + size * (mean - F.col("pooled_mean")) ** 2
-    variance = F.try_divide(F.sum(sign * squares), F.sum(sign * size) - 1)
+def _pooled(moments: DataFrame) -> DataFrame:
+    size, mean = F.col("n_structures"), F.col("mean_plddt")
+    buckets = Window.partitionBy("organism")
+    squares = (size - 1) * F.zeroifnull("plddt_std") ** 2 + size * (mean - F.col("pooled")) ** 2
     return (
-        changes.unionByName(statistics.withColumn("sign", F.lit(1)))
-        .withColumn("pooled_mean", pooled_mean)
+        moments.withColumn("pooled", F.sum(size * mean).over(buckets) / F.sum(size).over(buckets))
         .groupBy("organism")
         .agg(
-            F.sum(sign * size).alias("n_structures"),
-            F.max("pooled_mean").alias("mean_plddt"),
-            F.sqrt(F.greatest(variance, F.lit(0.0))).alias("plddt_std"),
+            F.sum(size).alias("n_structures"),
+            F.max("pooled").alias("mean_plddt"),
+            F.sqrt(F.zeroifnull(F.try_divide(F.sum(squares), F.sum(size) - 1))).alias("plddt_std"),
         )
     )

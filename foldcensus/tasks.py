@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from foldcensus import filesystem
+from foldcensus.filesystem import Folder
 from foldcensus.session import is_single_machine
 
 
@@ -36,6 +38,21 @@ def for_each_partition(rows: DataFrame, action: Callable[[Iterator[pa.RecordBatc
     run_to_end(rows.mapInArrow(act, "nothing BOOLEAN"))
 
 
+def require_shared(spark: SparkSession, location: str) -> None:
+    """Refuse a mounted path under which each executor of a cluster would see a disk of its own."""
+    location = filesystem.join(location)
+    if is_single_machine(spark) or not Folder(location).is_mounted:
+        return
+    with Folder(location).marked() as mark:
+
+        def look(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"is_blind": [Folder(location).stamp(mark) is None]})
+
+        cores = spark.range(spark.sparkContext.defaultParallelism)
+        if cores.mapInArrow(look, "is_blind BOOLEAN").where("is_blind").count():
+            raise FileNotFoundError(f"{location} is not mounted on every executor.")
+
+
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with the code of its class."""
     return spark.sparkContext.broadcast(_WithCode(value))

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from foldcensus import checkpoints
+from foldcensus import checkpoints, tasks
 from foldcensus.filesystem import Folder
 from foldcensus.plans.work_lists import write_manifest
 from foldcensus.sinks.named_files import write_files, write_lines
@@ -82,6 +82,16 @@ def test_a_cluster_must_name_its_shared_folder(master):
         checkpoints.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_cluster_refuses_a_path_that_its_executors_do_not_share(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tasks, "is_single_machine", lambda _: False)
+    tasks.require_shared(spark, str(tmp_path))
+    # Each process has a working folder of its own, as each node has a disk of its own.
+    monkeypatch.chdir(tmp_path)
+    with pytest.raises(FileNotFoundError, match="not mounted"):
+        tasks.require_shared(spark, "/proc/self/cwd")
+    assert not any(tmp_path.iterdir())
+
+
 def test_work_folders_are_fresh_and_inside_the_shared_folder(spark):
     first, second = (checkpoints.work_folder(spark, "trial") for _ in range(2))
     assert first != second

@@ -63,7 +63,7 @@ def test_a_load_is_selected_at_the_scan(spark, awkward_dir, plan_of):
 def test_a_store_is_pruned_by_organism(spark, awkward_dir, tmp_path, plan_of):
     store = hit_store(spark, str(tmp_path))
     store.commit(read_table(spark, awkward_dir, "stored_hits"), "load")
-    touched = store.latest_per_organism().where(F.col("organism").isin("ecoli", ""))
+    touched = store.current().where(F.col("organism").isin("ecoli", ""))
     assert re.search(r"PartitionFilters: \[[^]]*ecoli", plan_of(touched))
 
 

@@ -1,13 +1,15 @@
 """Running a caller's search program across the cluster."""
 
+import os
 import time
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from foldcensus.cli import main
-from foldcensus.plans import search, search_journal, work_lists
+from foldcensus.plans import search, search_journal, summarize, work_lists
 from foldcensus.plans.annotate import annotate_folder
 from foldcensus.plans.search_command import NOT_STARTED, TIMED_OUT, SearchCommand
 from foldcensus.sources.folders import read_folders
@@ -91,10 +93,10 @@ def test_a_restart_searches_only_what_is_new_or_changed(spark, command, tmp_path
 
 
 def test_a_retried_task_keeps_what_its_lost_attempt_finished(spark, command, tmp_path, monkeypatch):
-    monkeypatch.setattr(search_journal, "_SECONDS_PER_FILE", 0)
     monkeypatch.setattr(search, "task_count", lambda _: 1)
     contents = {f"P{number}.pdb": "crash" if number == 10 else HITS for number in range(20)}
-    outcomes = search.search_and_annotate(files_frame(spark, contents), command, f"{tmp_path}/out")
+    files, options = files_frame(spark, contents), {"flush_seconds": 0, "structures_per_task": 20}
+    outcomes = search.search_and_annotate(files, command, f"{tmp_path}/out", **options)
     assert Counter(statuses(outcomes).values()) == {("ok", 0): 19, ("missing", 0): 1}
     assert calls(tmp_path) == {f"P{number}": 2 if number == 10 else 1 for number in range(20)}
 
@@ -131,13 +133,95 @@ def test_the_journal_feeds_the_retry_queue(spark, command, tmp_path):
     assert calls(tmp_path) == {"good": 1, "fail": 2}
 
 
+@pytest.mark.parametrize("rerun", ["fail", "silent", hit_file(), hit_file(("n/a", "a"))])
+def test_no_later_job_uses_what_a_rerun_did_not_renew(spark, command, tmp_path, rerun):
+    outputs = f"{tmp_path}/out"
+
+    def usable_after(content):
+        inputs = write_folder(tmp_path / "in", {"A.pdb": content})
+        search.search_folder(spark, "human", inputs, outputs, command)
+        annotated = annotate_folder(spark, "human", inputs, outputs).where("status = 'ok'")
+        collated = summarize.collate_folders(spark, {"human": outputs}, f"{tmp_path}/csv")
+        _, statistics = summarize.summarize_folders(spark, {"human": outputs}, f"{tmp_path}/csv")
+        return annotated.count(), collated.count(), statistics.first().n_structures
+
+    write_folder(tmp_path / "in", {"B.pdb": HITS})
+    assert usable_after(HITS) == (2, 2, 2)
+    assert usable_after(rerun) == (1, 1, 1)
+    assert (tmp_path / "out/A.parsed").exists()
+    if rerun == "fail":
+        assert usable_after(HITS) == (2, 2, 2)
+
+
+@pytest.mark.parametrize("argv", [["cat"], ["cp", "{input}", "{output}_search.tsv"]])
+def test_an_id_too_long_for_its_files_fails_alone(spark, tmp_path, argv):
+    inputs = write_folder(tmp_path / "in", {"A.pdb": HITS, "L" * 248 + ".pdb": HITS})
+    outcomes = search.search_folder(spark, "human", inputs, str(tmp_path), SearchCommand(argv, 9))
+    assert outcomes.where("error LIKE '%too long%'").first().structure_id == "L" * 248
+    assert list(folder_contents(tmp_path, "*.parsed")) == ["A.parsed"]
+
+
+@pytest.mark.parametrize("source", ["{input}", "-"])
+def test_bytes_go_in_unchanged_and_all_output_is_kept(spark, tmp_path, source):
+    latin = b"REMARK \xe9\r\n"
+    program = 'cat "$1" > "$2_copy.pdb"; touch "$3/junk"; echo gave up; exit 2'
+    command = SearchCommand(["sh", "-c", program, "search", source, "{output}", "{scratch}"], 9)
+    inputs, outputs = write_folder(tmp_path / "in", {"A.pdb": latin}), tmp_path / "out"
+    outcome = search.search_folder(spark, "human", inputs, str(outputs), command).first()
+    assert (outcome.exit_code, outcome.error) == (2, "gave up\n")
+    assert search_journal.attempt_log(spark, str(outputs)).first().stdout == "gave up\n"
+    kept = {path.name: path.read_bytes() for path in outputs.iterdir() if path.is_file()}
+    assert kept == {"A_copy.pdb": latin}
+
+
+def test_a_finished_restart_opens_neither_structures_nor_task_journals(spark, command, tmp_path):
+    inputs = write_folder(tmp_path / "in", {f"P{number}.pdb": HITS for number in range(20)})
+    outputs = f"{tmp_path}/out"
+    run = partial(search.search_folder, spark, "human", inputs, outputs, command, flush_seconds=0)
+    first = statuses(run())
+    task_journals = list(tmp_path.glob("out/journal/runs/**/*.parquet"))
+    assert len(task_journals) == 20
+    for path in [*task_journals, *tmp_path.glob("in/*")]:
+        before = path.stat()
+        path.write_bytes(bytes(before.st_size))
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert statuses(run()) == first
+    assert len(search_journal.Journal(spark, outputs).entries().inputFiles()) == 1
+
+    work_list = spark.createDataFrame([("human", "P0")], "organism STRING, structure_id STRING")
+    assert statuses(annotate_folder(spark, "human", inputs, outputs, work_list))["P1"] == ("ok", 0)
+
+
+def test_contents_are_shuffled_once_from_a_table_and_never_from_a_folder(
+    spark, as_if_large, command, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(search, "for_each_partition", lambda rows, _: rows.explain("formatted"))
+
+    def shuffled():
+        return [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange" in step]
+
+    search.search_and_annotate(files_frame(spark, {"A.pdb": HITS}), command, f"{tmp_path}/table")
+    assert sum("source#" in step or "content#" in step for step in shuffled()) == 1
+    inputs = write_folder(tmp_path / "in", {"A.pdb": HITS})
+    search.search_folder(spark, "human", inputs, f"{tmp_path}/folder", command)
+    steps = shuffled()
+    assert steps and not any("content#" in step for step in steps)
+
+
+def test_a_manifest_takes_the_place_of_a_listing(spark, command, tmp_path):
+    inputs = write_folder(tmp_path / "in", {"A.pdb": HITS, "unlisted.pdb": HITS})
+    manifest = files_frame(spark, {"A.pdb": None, "gone.pdb": None})
+    outcomes = search.search_folder(spark, "human", inputs, f"{tmp_path}/out", command, manifest)
+    assert statuses(outcomes) == {"A": ("ok", 0), "gone": ("search_failed", NOT_STARTED)}
+
+
 def test_the_time_limit_also_ends_child_processes(tmp_path):
     started = time.monotonic()
-    outcome = SearchCommand(["sh", "-c", "sleep 60 & sleep 60"], 0.2).run("P1", "", str(tmp_path))
+    outcome = SearchCommand(["sh", "-c", "sleep 60 & sleep 60"], 0.2).run("P1", b"", str(tmp_path))
     assert outcome.exit_code == TIMED_OUT
     assert time.monotonic() - started < 10
 
 
 def test_a_missing_program_is_an_outcome(tmp_path):
-    outcome = SearchCommand([f"{tmp_path}/absent"], 1).run("P1", "", str(tmp_path))
-    assert (outcome.exit_code, outcome.hit_file) == (NOT_STARTED, None)
+    outcome = SearchCommand([f"{tmp_path}/absent"], 1).run("P1", b"", str(tmp_path))
+    assert (outcome.exit_code, outcome.files) == (NOT_STARTED, ())

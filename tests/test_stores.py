@@ -50,7 +50,7 @@ def stop_before_commit():
 
 def test_the_ways_to_read_a_versioned_table(spark, tmp_path):
     schema = "organism STRING, key INT, value STRING"
-    table = VersionedTable(spark, str(tmp_path), schema, by_organism=True)
+    table = VersionedTable(spark, str(tmp_path), schema, by_organism=True, key=["key"])
     assert table.latest().collect() == []
     first, second = [("007", 1, "a"), ("007", 2, "b"), ("", 3, "c")], [("007", 1, "d")]
     table.commit(spark.createDataFrame(first, schema), "first")
@@ -60,8 +60,29 @@ def test_the_ways_to_read_a_versioned_table(spark, tmp_path):
     assert table.labels() == ["first", "load-2025/02"]
     assert table.latest().collect() == second
     assert sorted(table.appended().collect()) == sorted(first + second)
-    assert sorted(row.value for row in table.latest_per_key("key").collect()) == ["b", "c", "d"]
-    assert sorted(row.value for row in table.latest_per_organism().collect()) == ["c", "d"]
+    assert sorted(row.value for row in table.current().collect()) == ["b", "c", "d"]
+    assert sorted(table.labelled("first").collect()) == sorted(first)
+    table.replace_all(spark.createDataFrame(second, schema), "anew")
+    assert table.appended().collect() == table.current().collect() == second
+
+
+def test_many_small_changes_leave_few_folders_to_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("foldcensus.sinks.tables._MERGE_WIDTH", 2)
+    table = VersionedTable(spark, str(tmp_path), "key LONG, value LONG", key=["key"])
+    for value in range(12):
+        table.commit(spark.range(1).selectExpr(f"{value % 7} AS key", f"{value} AS value"), "one")
+        table.merge_recent()
+    assert sorted(row.value for row in table.current().collect()) == list(range(5, 12))
+    assert len({path.rpartition("/")[0] for path in table.current().inputFiles()}) == 4
+
+
+def test_merging_one_structure_writes_only_that_structure(spark, tmp_path):
+    store = stores.hit_store(spark, str(tmp_path))
+    store.commit(hits_frame(spark, *(("human", f"P{n}", 1, "old") for n in range(500))), "load")
+    newer = files_frame(spark, {"P7_search.tsv": hit_file((70, "new"))}, modified_at=LATER)
+    stores.merge_hits(store, newer)
+    assert labels(spark.read.parquet(f"{tmp_path}/version=2")) == [("human", "P7", "new")]
+    assert dict(store.current().groupBy("cath_id").count().collect()) == {"old": 499, "new": 1}
 
 
 def test_a_merge_replaces_whole_structures_once_and_only_by_newer_searches(spark, tmp_path):
@@ -69,7 +90,7 @@ def test_a_merge_replaces_whole_structures_once_and_only_by_newer_searches(spark
     old = [("human", name, 1, "old") for name in ("newer", "same time", "rejected")]
     old += [("human", "newer", 2, "old"), ("ecoli", "newer", 1, "old")]
     store.commit(hits_frame(spark, *old), "load")
-    before = labels(store.latest_per_organism())
+    before = labels(store.current())
     good, bad = hit_file((70, "new")), hit_file((70, "new"), ("n/a", "new"))
     later = {"newer_search.tsv": good, "fresh_search.tsv": good, "rejected_search.tsv": bad}
     files = files_frame(spark, later, modified_at=LATER).union(
@@ -78,11 +99,11 @@ def test_a_merge_replaces_whole_structures_once_and_only_by_newer_searches(spark
 
     with stop_before_commit():
         stores.merge_hits(store, files)
-    assert labels(store.latest_per_organism()) == before
+    assert labels(store.current()) == before
 
     applied = stores.merge_hits(store, files)
     assert dict(applied.drop("organism").collect()) == {"newer": "replaced", "fresh": "inserted"}
-    merged = store.latest_per_organism()
+    merged = store.current()
     assert labels(merged) == [
         ("ecoli", "newer", "old"),
         ("human", "fresh", "new"),
@@ -92,7 +113,7 @@ def test_a_merge_replaces_whole_structures_once_and_only_by_newer_searches(spark
     ]
     assert len(list(tmp_path.glob("*/organism=ecoli"))) == 1
     assert stores.merge_hits(store, files).isEmpty()
-    assert same_rows(store.latest_per_organism(), merged)
+    assert same_rows(store.current(), merged)
 
 
 def test_an_upsert_keeps_the_reports_of_failed_searches(spark, tmp_path):
@@ -102,7 +123,7 @@ def test_an_upsert_keeps_the_reports_of_failed_searches(spark, tmp_path):
     files = files_frame(spark, {"good_search.tsv": hit_file((70, "a")), "failed_search.tsv": ""})
 
     def stored():
-        return sorted(store.latest_per_organism().select("file_name", "content").collect())
+        return sorted(store.current().select("file_name", "content").collect())
 
     with stop_before_commit():
         stores.upsert_reports(store, files)
@@ -119,7 +140,7 @@ def test_compaction_drops_copies_and_changes_no_value(spark, awkward_dir, tmp_pa
     store.commit(hits, "load")
     with stop_before_commit():
         stores.compact_hits(store)
-    assert same_rows(store.latest_per_organism(), hits)
+    assert same_rows(store.current(), hits)
     for _ in range(2):
         assert same_rows(stores.compact_hits(store), hits.distinct())
 

@@ -9,9 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from foldcensus.filesystem import Folder
 from foldcensus.queries import all_queries, sql_statement, streams
+from foldcensus.schemas import STORED_HITS
 from foldcensus.sources.feeds import read_feed, replay
-from foldcensus.streaming.monitoring import OverdueStructures
-from foldcensus.streaming.reports import ReportWriter
+from foldcensus.streaming.hits import HitIngest
+from foldcensus.streaming.monitoring import OverdueStructures, overdue_table
+from foldcensus.streaming.reports import FamilySummary, ReportWriter
+from foldcensus.streaming.statistics import PlddtStatistics
 from tests.support import NOON, assert_same_rows, files_frame, run_sql
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
@@ -21,7 +24,7 @@ STREAMS = {name: query for name, query in all_queries().items() if name.startswi
 def test_restarts_neither_lose_nor_double(
     spark, as_if_large, awkward_dir, tmp_path, monkeypatch, name
 ):
-    def shuffled_feed(spark, data_dir, table):
+    def shuffled_feed(spark, data_dir, table, **_):
         feed_dir = tmp_path / table
         if not feed_dir.exists():
             feed_dir.mkdir()
@@ -81,3 +84,49 @@ def test_a_late_hit_file_withdraws_its_structure_from_the_overdue(spark, tmp_pat
     assert overdue_after(25) == {"b", "c"}
     deliver("hit_files", "b_search.tsv")
     assert overdue_after(25) == {"c"}
+    stored = overdue_table(spark, f"{tmp_path}/job").latest()
+    assert [row.file_name for row in stored.collect()] == ["c.pdb"]
+
+
+def feed_of(batches, table, folder):
+    for batch in batches:
+        batch.coalesce(1).write.mode("append").parquet(str(folder))
+    return read_feed(batch.sparkSession, str(folder), table, files_per_batch=1)
+
+
+def hits_frame(spark, *hits, loaded_at=NOON):
+    rows = [(name, "human", 1, plddt, *[None] * 7, NOON, loaded_at) for name, plddt in hits]
+    return spark.createDataFrame(rows, STORED_HITS)
+
+
+def test_a_mean_that_was_extreme_for_a_while_leaves_no_trace(spark, tmp_path):
+    early = hits_frame(spark, ("A", 1e9), ("B", 70.0), ("C", 71.0))
+    late = hits_frame(spark, ("A", -1e9), ("A", 216.0))
+    job = PlddtStatistics(feed_of([early, late], "stored_hits", tmp_path / "in"), f"{tmp_path}/job")
+    assert job.catch_up().collect() == [("human", 3, 71.0, 1.0)]
+
+
+def test_a_total_that_overflows_for_a_while_is_not_lost(spark, tmp_path):
+    batches = (
+        files_frame(spark, {f"{number}.parsed": f"#a: 1\nheader\n{body}"})
+        for number, body in enumerate([f"x,{2**63 - 1}\nx,1", "x,-3"])
+    )
+    organisms = spark.createDataFrame([("human",)], "organism STRING")
+    feed = feed_of(batches, "report_files", tmp_path / "in")
+    totals = FamilySummary(feed, organisms, f"{tmp_path}/job").catch_up().drop("organism")
+    assert dict(totals.collect()) == {"UNASSIGNED": 0, "x": 2**63 - 3}
+
+
+def test_late_copies_are_looked_up_by_hour_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("foldcensus.sinks.tables._MERGE_WIDTH", 2)
+    batches = [
+        hits_frame(spark, (f"P{hour}", 50.0), loaded_at=NOON + timedelta(hours=hour))
+        for hour in range(8)
+    ]
+    feed = feed_of([*batches, batches[0].union(batches[7])], "stored_hits", tmp_path / "in")
+    job = HitIngest(feed, f"{tmp_path}/job")
+    assert job.catch_up().count() == 8
+    noon = int(NOON.timestamp()) // 3600
+    keys = job.keys.during([noon, noon + 7])
+    assert sorted(row.structure_id for row in keys.collect()) == ["P0", "P7"]
+    assert len({path.rpartition("/")[0] for path in keys.inputFiles()}) == 2
