@@ -5,9 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldcensus.checkpoints import CHECKPOINT_SETTING, save_step, shared_folder
 from foldcensus.functions.names import HIT_FILE_SUFFIX, REPORT_SUFFIX, STRUCTURE_SUFFIX
-from foldcensus.plans import annotate, full_run, search, summarize, work_lists
+from foldcensus.plans import annotate, curation, full_run, search, summarize, work_lists
 from foldcensus.plans.search_command import SearchCommand
+from foldcensus.plans.stores import hit_store
 from foldcensus.queries import all_queries
 from foldcensus.session import build_session
 from foldcensus.sources.folders import list_folders, organisms_of, read_folders
@@ -24,17 +26,21 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         args.input_dir,
         args.output_dir,
         SearchCommand(args.command, args.time_limit),
-        work_list=_work_list(spark, args),
+        manifest=_table(spark, args.manifest),
+        work_list=_table(spark, args.work_list),
         retry_failed=args.retry_failed,
         scratch_dir=args.scratch_dir,
+        structures_per_task=args.structures_per_task,
+        flush_seconds=args.flush_seconds,
     )
     return outcomes.groupBy("status").count()
 
 
 def _annotate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report on each structure of a folder from the hit files already in the output folder."""
+    lists = _table(spark, args.work_list), _table(spark, args.manifest)
     outcomes = annotate.annotate_folder(
-        spark, args.organism, args.input_dir, args.output_dir, _work_list(spark, args)
+        spark, args.organism, args.input_dir, args.output_dir, *lists
     )
     return outcomes.groupBy("status").count()
 
@@ -80,15 +86,47 @@ def _summarize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Annotate, collate and summarize all organisms in one restartable run."""
     return full_run.run_all_stages(
-        organisms_of(spark, args.structures),
+        save_step(organisms_of(spark, args.structures)),
         list_folders(spark, args.structures, STRUCTURE_SUFFIX),
         read_folders(spark, args.hit_files, HIT_FILE_SUFFIX),
         args.output_dir,
     )
 
 
+def _find_duplicates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List structure files with equal atoms, and write a work list with one of each group."""
+    folders = {"structure_files": args.structures, "submitted_files": args.submitted}
+    sources = {
+        name: read_folders(spark, root, STRUCTURE_SUFFIX) for name, root in folders.items() if root
+    }
+    return curation.find_duplicates(sources, args.output_dir).groupBy("source").count()
+
+
+def _repair_reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy an older run's reports under their full ids, setting aside copies and damaged ones."""
+    actions = curation.repair_reports(
+        read_folders(spark, args.reports, REPORT_SUFFIX),
+        list_folders(spark, args.structures, STRUCTURE_SUFFIX),
+        list_folders(spark, args.hit_files, HIT_FILE_SUFFIX),
+        hit_store(spark, args.hit_store).current() if args.hit_store else None,
+        args.output_dir,
+    )
+    return actions.groupBy("action").count()
+
+
+def _extract_domains(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Cut structures into the domains that the table stored_hits of a data folder marks."""
+    structure_files = read_folders(spark, args.structures, STRUCTURE_SUFFIX)
+    (hits,) = read_tables(spark, args.data_dir, "stored_hits")
+    models = curation.extract_domains(structure_files, hits, args.output_dir)
+    return models.groupBy("organism").count()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of Parquet tables."""
+    if args.work_dir:
+        spark.conf.set(CHECKPOINT_SETTING, args.work_dir)
+    print("Files and tables that the query writes go to", shared_folder(spark))
     result = all_queries()[args.name](spark, args.data_dir)
     if not args.save:
         return result
@@ -96,8 +134,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(args.save)
 
 
-def _work_list(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    return spark.read.parquet(args.work_list) if args.work_list else None
+def _table(spark: SparkSession, location: str | None) -> DataFrame | None:
+    return spark.read.parquet(location) if location else None
 
 
 class _Folders(argparse.Action):
@@ -130,9 +168,13 @@ def build_parser() -> argparse.ArgumentParser:
     searching.add_argument("--time-limit", type=float, default=3600, help="seconds per structure")
     searching.add_argument("--retry-failed", action="store_true", help="repeat failed searches")
     searching.add_argument("--scratch-dir", help="mounted folder for the command's files")
+    defaults = search.Options()
+    searching.add_argument("--structures-per-task", type=int, default=defaults.structures_per_task)
+    searching.add_argument("--flush-seconds", type=float, default=defaults.flush_seconds)
     annotating = add("annotate", _annotate, "organism", "input_dir", "output_dir")
     for command in (searching, annotating):
         command.add_argument("--work-list", help="Parquet table of organism and structure_id")
+        command.add_argument("--manifest", help="Parquet table of organism and file_name")
     parsing = add("parse", _parse, "output_dir", folders=["--hit-files"])
     parsing.add_argument("--legacy-ids", action="store_true", help="name reports as older runs did")
     by_vector = add("annotate-vectors", _annotate_vectors, "data_dir", "output_dir")
@@ -142,7 +184,14 @@ def build_parser() -> argparse.ArgumentParser:
     add("collate", _collate, "output_dir", folders=["--reports"])
     add("summarize", _summarize, "output_dir", folders=["--reports"])
     add("run", _run, "output_dir", folders=["--structures", "--hit-files"])
+    finding = add("find-duplicates", _find_duplicates, "output_dir", folders=["--structures"])
+    finding.add_argument("--submitted", nargs="+", action=_Folders, help=_FOLDERS_HELP)
+    kinds = ["--reports", "--structures", "--hit-files"]
+    repairing = add("repair-reports", _repair_reports, "output_dir", folders=kinds)
+    repairing.add_argument("--hit-store", help="store of hits whose ids also count as known")
+    add("extract-domains", _extract_domains, "data_dir", "output_dir", folders=["--structures"])
     querying = add("query", _query)
+    querying.add_argument("--work-dir", help="shared folder for the files and tables it writes")
     querying.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     querying.add_argument("data_dir")
     querying.add_argument("--save", help="new folder for the whole result, as Parquet")
@@ -154,5 +203,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.job(build_session(), args).show()
-    except FileNotFoundError as error:
+    except (FileNotFoundError, FileExistsError) as error:
         parser.error(str(error))

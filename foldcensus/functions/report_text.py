@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from foldcensus.functions.arrays import bind
-from foldcensus.functions.text import integer, trimmed
+from foldcensus.functions.text import first_line, integer, trimmed
 
 # The two lines that open every report; the first takes the structure id and the mean.
 REPORT_HEAD = "#%s Results. mean plddt: %s\ncath_id,count\n"
@@ -23,6 +23,14 @@ def stated_mean(title: Column) -> Column:
     return trimmed(F.substring_index(title, ":", -1))
 
 
+def with_id(report: Column, structure_id: Column) -> Column:
+    """The report's text under another id. Everything from the stated mean on stays as it is."""
+    title = first_line(report)
+    mean_at = F.length(title) - F.length(F.substring_index(title, ":", -1)) + 1
+    opening = F.format_string(REPORT_HEAD.partition(":")[0] + ":", structure_id)
+    return F.concat(opening, F.substr(report, mean_at))
+
+
 @cache
 def parse_body_lines(lines: str) -> Column:
     """``(cath_id, count_text, count)`` for each body line in the array column ``lines``.

@@ -14,6 +14,7 @@ STORED_HITS = (
 TABLES = {
     "organisms": "organism STRING, clade STRING",
     "structure_files": FILES,
+    "submitted_files": FILES,
     "hit_files": FILES,
     "report_files": FILES,
     "stored_hits": STORED_HITS,

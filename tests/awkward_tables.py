@@ -83,7 +83,7 @@ def build():
     rng = random.Random(11)
     library, domains = _vectors(rng)
     listed = sorted({*ORGANISMS, "no data", "flat"} - {"Ecoli"})
-    return {
+    tables = {
         "organisms": list(zip(listed, cycle([None, "x", "y", "x"]))),
         "structure_files": _files(rng, ".pdb", _structure),
         "hit_files": _files(rng, "_search.tsv", _hit_file),
@@ -94,6 +94,11 @@ def build():
         "family_changes": _family_changes(),
         "search_attempts": _attempts(rng),
     }
+    restyled = [
+        (f"re-{name}", organism, moment, content and "REMARK\r" + content)
+        for name, organism, moment, content in tables["structure_files"][::3]
+    ]
+    return tables | {"submitted_files": restyled + tables["structure_files"][::2]}
 
 
 def write(tables, folder):
@@ -130,11 +135,13 @@ def _files(rng, suffix, make_lines):
 
 
 def _structure(rng):
+    residue_numbers = iter(["31", "+46 ", "31", "6A", "-4"])
+
     def atom():
         residue = _mostly(rng, rng.choice(["ALA", "GLY"]), ['A"\\', "é\tβ", "   "])
         number = f"{rng.uniform(20, 99):6.2f}"
         confidence = _mostly(rng, number, ["******", '"1.5"', "\t7", ""], 0.08)
-        return f"ATOM{' ' * 13}{residue}{' ' * 40}{confidence}"
+        return f"ATOM{' ' * 13}{residue}  {next(residue_numbers):>4}{' ' * 34}{confidence}"
 
     atoms = [atom() for _ in range(rng.randint(0, 5))]
     return ["HEADER ATOM"] * rng.randint(0, 1) + atoms + [_mostly(rng, "END", ["END ", "ENDMDL"])]
