@@ -153,7 +153,8 @@ def _draw(extra: int) -> Column:
             return F.lit(list(_LETTERS[script]))[place % 2]
 
         alphabet = (
-            F.when(character.rlike(r"\p{N}"), string.digits)
+            F.when((kind == "phone") & (place == 0), string.digits[2:])
+            .when(character.rlike(r"\p{N}"), string.digits)
             .when(~character.rlike(r"\p{L}"), character)
             .when((kind == "secret") & identity.rlike("^[0-9a-f]+$"), "abcdef")
             .when(kind == "secret", string.ascii_lowercase)

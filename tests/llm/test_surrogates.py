@@ -66,7 +66,7 @@ def test_values_keep_format_and_coreference(texts):
     assert address == shouted.lower() != neighbour and address.endswith(".org")
     assert texts[9] == TEXTS[9].replace("jo.77@mail.example.org", address)
     full, dotted, foreign, _ = (re.sub(r"\D", "", number) for number in texts[3].split("|"))
-    assert full == "1" + dotted and foreign.startswith("49")
+    assert full == "1" + dotted and dotted[0] > "1" and foreign.startswith("49")
     card, spaced, mistyped, host = texts[4].split("|")
     assert card == spaced.replace(" ", "") != "4111111111111111"
     assert card.startswith("4") and passes_luhn(card) and mistyped == "4111111111111112"
