@@ -70,7 +70,8 @@ def _judge(docs: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
     own_id = F.col("row.doc_id")
     keep_id = F.when(F.col("rank") == _LAST_RANK, own_id).otherwise(reorder(F.col("rank")))
     judged = save_step(rows.withColumns({"keep_id": keep_id, "kept": own_id.eqNullSafe(keep_id)}))
-    _compare_texts(docs, judged.where(F.col("group_size") > 1))
+    members = judged.where(F.col("group_size") > 1).select("row", "digest", "kept")
+    _compare_texts(docs, members.distinct())
     return judged
 
 
