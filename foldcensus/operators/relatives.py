@@ -190,6 +190,7 @@ def transitive_labels(
         this_pass = F.when(_is_matched(), pass_no).cast("long").alias("round_no")
         found = found.select(*domains.columns, "tag", this_pass, "score")
         found, n_labelled = save_and_measure(found, F.count_if(_is_matched()))
+        index.release()
         waiting = found.where(~_is_matched())
         if not n_labelled:
             break

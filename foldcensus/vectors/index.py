@@ -36,9 +36,8 @@ class Limits:
     broadcast_targets: int = 50_000
     shard_targets: int = 32_768
     task_probes: int = 32_768
-    cells: int = 8_192
-    sample_per_cell: int = 16
-    floor_sample: int = 4_096
+    cells: int = 32_768
+    sample_per_cell: int = 8
     probe_sample: int = 1_000
     crowd: int = 2_000
 
@@ -117,6 +116,12 @@ class VectorIndex:
         search = Search(Connections(min_score), ["domain_id"])
         return self._join(probes, search).select("domain_id", "target_id")
 
+    def release(self) -> None:
+        """Free the executors' copies of what was broadcast. A later search sends them again."""
+        for value in vars(self).values():
+            if isinstance(value, Broadcast):
+                value.unpersist()
+
     def _join(self, probes: DataFrame, search: Search) -> DataFrame:
         schema = _extended(
             probes.select(search.carried), self._targets.drop("embedding").schema, MATCH_COLUMNS
@@ -196,7 +201,9 @@ class VectorIndex:
 
     @property
     def _n_cells(self) -> int:
-        return min(self._limits.cells, 4 * math.isqrt(self._n_targets))
+        """Fine cells give tight bounds, which pays once probes have to travel to them."""
+        fineness = 16 if self._is_sharded else 4
+        return min(self._limits.cells, fineness * math.isqrt(self._n_targets))
 
     @cached_property
     def _cells(self) -> Broadcast:
@@ -213,7 +220,11 @@ class VectorIndex:
 
     @cached_property
     def _floor_block(self) -> Broadcast:
-        return broadcast(self._spark, Block(self._in_memory[: self._limits.floor_sample]))
+        """The most central sampled target of each cell, so that every probe has one near it."""
+        zones = self._cells.value.zones(unit_matrix(self._in_memory))
+        inside_out = np.argsort(zones, kind="stable")
+        _, firsts = np.unique(without_rings(zones[inside_out]), return_index=True)
+        return broadcast(self._spark, Block(self._in_memory.take(inside_out[firsts])))
 
     @cached_property
     def _shards(self) -> tuple[DataFrame, Broadcast]:

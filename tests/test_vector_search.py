@@ -15,7 +15,7 @@ from foldcensus.vectors.embeddings import normalized, usable
 from foldcensus.vectors.index import Limits, VectorIndex
 from tests.support import all_scores, run_sql, smallest_connected, usable_vectors
 
-TIGHT = Limits(broadcast_targets=10, shard_targets=25, task_probes=100, floor_sample=20, crowd=20)
+TIGHT = Limits(broadcast_targets=10, shard_targets=25, task_probes=100, cells=40, crowd=20)
 
 
 @pytest.fixture(params=[Limits(), TIGHT], ids=["broadcast", "sharded"])
