@@ -9,7 +9,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from foldcensus.vectors.embeddings import DIMENSIONS, unit_matrix
 from foldcensus.vectors.sampling import hash_sample

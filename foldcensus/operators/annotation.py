@@ -84,3 +84,10 @@ def nest_reports(collated: DataFrame) -> DataFrame:
         F.max("mean_plddt").alias("mean_plddt"),
         F.transform(pairs, lambda pair: pair.dropFields("position")).alias("counts"),
     )
+
+
+def unnest_reports(reports: DataFrame) -> DataFrame:
+    """The inverse of :func:`nest_reports`."""
+    position = (F.col("pos") + 1).cast("long").alias("position")
+    pairs = reports.select(*STRUCTURE, "mean_plddt", F.posexplode("counts"))
+    return pairs.select(*STRUCTURE, "mean_plddt", "col.*", position)

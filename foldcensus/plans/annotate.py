@@ -125,6 +125,6 @@ def annotate_by_embedding(
     """Search by vector and write a report for each structure with hits. Returns them collated."""
     hits = search_library(domains, library, output_dir, k, min_score)
     hits = hits.withColumn("hit_pos", F.struct("domain_id", "rank"))
-    collated = checkpoint(annotation.collate_hits(hits))
-    write_reports(annotation.nest_reports(collated), filesystem.join(output_dir, REPORTS_FOLDER))
-    return collated
+    reports = checkpoint(annotation.nest_reports(annotation.collate_hits(hits)))
+    write_reports(reports, filesystem.join(output_dir, REPORTS_FOLDER))
+    return annotation.unnest_reports(reports)

@@ -41,7 +41,6 @@ def summarize(
 ) -> tuple[DataFrame, DataFrame]:
     """Write and return both summaries of the reports: family totals and pLDDT statistics."""
     totals, statistics = summaries.both_summaries(reports.counts_and_means(report_files), organisms)
-    totals, statistics = checkpoint(totals), checkpoint(statistics)
     csv_exports.write_family_summaries(totals, output_dir)
     csv_exports.write_statistics(statistics, output_dir)
     return totals, statistics
