@@ -13,7 +13,7 @@ import pytest
 
 from foldcensus.queries import all_queries
 from tests import awkward_tables
-from tests.support import NOON, hit_file
+from tests.support import NOON, hit_file, hit_line
 
 A, B, C = "1.10.8.10", "1.10.9.1", "2.60.40.10"
 
@@ -39,10 +39,23 @@ def at(seconds):
     return NOON + timedelta(seconds=seconds)
 
 
+def vector(*values):
+    return [*values, *[0] * (64 - len(values))]
+
+
 TABLES = {
     "organisms": [("human", "x"), ("ecoli", "x"), ("no data", "x")],
     "stored_hits": [(*hit, None, NOON, NOON) for hit in HITS],
-    "library_domains": [(1, A), (2, B), (3, C), (4, None)],
+    "library_domains": [
+        *[(1, A, vector(1)), (2, B, vector(3, 4)), (3, C, vector(0, 0, 1)), (4, None, [])],
+        *[(5, B, vector(3, 4)), (6, B, vector(4, 3)), (7, A, vector(8, 6))],
+    ],
+    "query_domains": [
+        (1, "human", "P1", 70, vector(2), NOON),
+        (2, "ecoli", "P2", 70, vector(0, 0, 0, 1), NOON),
+        (3, "human", "P2", 90, vector(0), NOON),
+    ],
+    "family_changes": [(A, "interim"), ("interim", C), (B, None)],
     "search_attempts": [
         *[(1, "human", "P1", "w1", at(0), at(10), 1, "killed at 12\n\n", NOON)] * 2,
         (2, "human", "P1", "w2", at(10), at(30), 0, "a warning", NOON),
@@ -60,9 +73,13 @@ TABLES = {
         ("1abc_search.tsv", "human", NOON, hit_file(("n/a", A))),
         ("1abe_search.tsv", "human", NOON, None),
     ],
-    "report_files": [("P1.parsed", "human", NOON, f"#P1: 1\nheader\n{C},1\n{A},1\n{C},1\n")],
+    "report_files": [
+        ("P1.parsed", "human", NOON, f"#P1: 1\nheader\n{C},1\n{A},1\n{C},1\n"),
+        ("P9.parsed", "human", NOON, "#P9: 5\nheader\nx,1\ny,z\nno comma\nx,2\n"),
+    ],
 }
 
+LOCAL_NOON = NOON.astimezone().replace(tzinfo=None)
 BANDS = "very_low", "low", "confident", "very_high"
 HUMAN_PLDDT, ECOLI_PLDDT = (61.25, 22.5 / sqrt(2)), (70, 60 / sqrt(2))
 
@@ -156,7 +173,7 @@ ANSWERS = {
         (1, A, 5, 3, 2, 0.9),
         (2, B, 5, 3, 2, 0.9),
         (3, C, 1, 1, 1, 0.2),
-        (4, None, 0, 0, 0, None),
+        *((target, label, 0, 0, 0, None) for target, label in enumerate([None, B, B, A], 4)),
     ],
     "export_reports": [
         ("human", "P1.parsed", 72.5, f"{A},3;{B},2", True),
@@ -183,6 +200,7 @@ ANSWERS = {
         ("human", "P2", True, True, False),
         ("human", "1abc", True, True, False),
         ("human", "1abe", False, True, False),
+        ("human", "P9", False, False, True),
     ],
     "stale_hit_files": [("human", "P2", False, True, 4), ("human", "1abc", True, False, None)],
     "legacy_id_collisions": [("human", "1abc", "1ab", 2), ("human", "1abe", "1ab", 2)],
@@ -191,6 +209,67 @@ ANSWERS = {
         ("human", "P1", B, 0, 1, "gained"),
         ("human", "P1", C, 2, 0, "lost"),
     ],
+    "annotate_structures": [
+        ("human", "P1", "ok", 3, 1, f"{A},2;{B},1"),
+        ("human", "P2", "ok", 1, 1, f"{A},1"),
+        ("human", "1abc", "malformed", None, None, None),
+    ],
+    "run_outcome_counts": [
+        ("human", 3, 3, 0, 0, 0, 1, 2, 2 / 3),
+        *((organism, *[0] * 7, None) for organism in ("ecoli", "no data")),
+    ],
+    "restart_plan": [
+        ("human", "P1", "done"),
+        ("human", "P2", "parse"),
+        ("human", "1abc", "search"),
+    ],
+    "damaged_report_audit": [("human", "P9.parsed", 6, 4, 2, 1, True)],
+    "hit_layout_drift": [("header", 3, 1, 2, LOCAL_NOON, 1, None, None, True)],
+    "hit_metadata_keys": [("cath", "string", 5, 3)],
+    "quarantine_hit_lines": [("human", "1abc_search.tsv", 2, "bad_plddt", hit_line("n/a", A), 0)],
+    "compact_hit_store": [("human", 9, 8, 2, 1), ("ecoli", 3, 3, 2, 0), ("yeast", 1, 1, 1, 0)],
+    "export_hit_files": [
+        ("human", "P1_search.tsv", 4, 72.5, f"{A};{A};{B};{A}"),
+        ("human", "P2_search.tsv", 4, 50, f"{B};{A};{A};{A}"),
+        ("ecoli", "P1_search.tsv", 2, 100, f"{A};None"),
+        ("ecoli", "P2_search.tsv", 1, 40, B),
+    ],
+    "rerun_report_upsert": [
+        ("human", "P1", "replaced", 1, 4),
+        ("human", "P2", "inserted", 1, 3),
+        ("human", "P9", "kept", 5, 6),
+    ],
+    "relabel_families": [
+        (A, "moved", C, 2, 7),
+        (B, "withdrawn", "UNASSIGNED", 1, 4),
+        (C, "unchanged", C, 0, 1),
+    ],
+    "domain_search": [
+        *[(1, 1, "human", "P1", 1, A, 1), (1, 2, "human", "P1", 6, B, 0.8)],
+        *[(1, 3, "human", "P1", 7, A, 0.8), (1, 4, "human", "P1", 2, B, 0.6)],
+        *[(1, 5, "human", "P1", 5, B, 0.6), (2, 1, "ecoli", "P2", 1, A, 0)],
+        *[(2, 2, "ecoli", "P2", 2, B, 0), (2, 3, "ecoli", "P2", 3, C, 0)],
+        *[(2, 4, "ecoli", "P2", 5, B, 0), (2, 5, "ecoli", "P2", 6, B, 0)],
+    ],
+    "candidate_families": [(1, A, 2, 1, 1, 2), (1, B, 1, 0.8, 6, 2)],
+    "novel_domains": [(2, "ecoli", "P2", 70, 1, 0)],
+    "search_agreement": [("human", 1, 0, 0, 0.5), ("ecoli", 1, 0, 1, 0)],
+    "library_label_check": [(7, A, B, 3)],
+    "family_representatives": [(A, 2, 1, 0.8), (B, 3, 2, 0.98), (C, 1, 3, None)],
+    "score_cutoff_curve": [
+        (percent, assigned, 2, assigned / 6, 2 / assigned)
+        for percent, assigned in zip(range(0, 100, 5), [6, *[5] * 16, 4, 4, 4])
+    ],
+    "stream_search_progress": [("human", LOCAL_NOON, 4, 3, 20)],
+    "stream_hit_ingest": [
+        (organism, NOON.date(), n_hits, n_structures, 0)
+        for organism, n_hits, n_structures in [("human", 8, 2), ("ecoli", 3, 2), ("yeast", 1, 1)]
+    ],
+    "stream_domain_search": [
+        (1, "matched", 1, A, 1),
+        (2, "unmatched", None, None, None),
+        (3, "unusable", None, None, None),
+    ],
 }
 
 
@@ -206,5 +285,20 @@ def runs(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", ANSWERS)
 def test_worked_answer(runs, name):
+    def about(value):
+        return pytest.approx(value) if type(value) in (int, float) else value
+
     rows = sorted(map(tuple, runs[name].result()))
-    assert rows == [pytest.approx(answer) for answer in sorted(ANSWERS[name])]
+    assert rows == [tuple(map(about, answer)) for answer in sorted(ANSWERS[name])]
+
+
+def test_a_set_of_families_is_frequent_from_five_proteins_on(spark, tmp_path):
+    proteins = [[A, B, C]] * 4 + [[A, B, B], [C], ["UNASSIGNED"]]
+    hits = [
+        (f"P{number}", "human", position, 50, label)
+        for number, labels in enumerate(proteins)
+        for position, label in enumerate(labels)
+    ]
+    data_dir = awkward_tables.write({"stored_hits": hits}, tmp_path)
+    rows = all_queries()["frequent_family_sets"](spark, data_dir).collect()
+    assert rows == [(f"{A};{B}", 2, 5, 5 / 6)]
