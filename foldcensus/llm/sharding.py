@@ -13,6 +13,8 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldcensus import filesystem
+
 Path = tuple[str, ...]
 
 
@@ -123,3 +125,12 @@ def assign_shards(rows: DataFrame, tree: Tree, key: str = "doc_id", lanes: int =
         .join(starts, ["shard", "lane"], "left")
         .select(*others, "shard", (F.col("start") + F.col("in_lane") - 1).alias("slot"))
     )
+
+
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write the result of :func:`assign_shards` as Parquet to ``shard=<n>`` in a new folder.
+
+    A large shard gets many files, each with one range of its slots in order.
+    """
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(filesystem.join(folder))

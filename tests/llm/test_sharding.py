@@ -1,11 +1,12 @@
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from foldcensus.llm import queries
-from foldcensus.llm.sharding import Tree, assign_shards, shard_of
+from foldcensus.llm.sharding import Tree, assign_shards, shard_of, write_shards
 from tests.llm.corpus import by_id, frame, with_clashing_columns
 from tests.support import table_rows
 
@@ -71,6 +72,14 @@ def test_slots_do_not_depend_on_partitions_even_with_a_hot_key(spark):
     assert_gapless(many.collect())
 
 
+def test_each_shard_is_written_in_slot_order(spark, as_if_large, tmp_path):
+    placed = assign_shards(frame(spark, ["text"] * 100), Tree.regular(1, 1, 2))
+    write_shards(placed, f"{tmp_path}/shards")
+    for shard, size in placed.groupBy("shard").count().collect():
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        assert pq.read_table(files)["slot"].to_pylist() == list(range(size))
+
+
 def test_odd_rows_and_no_rows(spark):
     tree = Tree.regular(1, 1, 2)
     odd = [(None, "a"), (None, None), (1, ""), (1, ""), (2, "long " * 200_000)]
