@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from foldcensus.checkpoints import save_and_measure, save_step
@@ -19,9 +19,11 @@ from foldcensus.graphs.components import connected_components
 from foldcensus.llm.batches import batch_function
 from foldcensus.llm.documents import row_key, without_rows
 from foldcensus.llm.lsh_forest import Forest, shingle_sets
+from foldcensus.llm.ragged import ranges
 from foldcensus.skew import attach
 
 _PAIR = ["doc_id", "partner"]
+_TILE_DOCUMENTS = 128
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,7 @@ def _judge(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame
     likeliest = candidates.groupBy("doc_id").agg(likeliest)
     groups.connect(copies.select(_PAIR).union(groups.confirmed(likeliest)))
     groups.try_pairs(candidates.join(likeliest, _PAIR, "left_anti").select(_PAIR))
-    groups.try_pairs(_possible_in_crowds(members.where("crowded"), groups))
+    groups.try_pairs(_links_left_in_crowds(members.where("crowded"), groups))
 
     component = F.col("component")
     return groups.labelled(signed).select(
@@ -138,48 +140,102 @@ class _Groups:
                 self.connect(links)
 
 
-def _possible_in_crowds(crowds: DataFrame, groups: _Groups) -> DataFrame:
-    """Every unconnected pair in a crowded root that an exact bound cannot rule out.
+def _links_left_in_crowds(crowds: DataFrame, groups: _Groups) -> DataFrame:
+    """A link from each document in a crowded root to each larger component that it has one with.
 
-    A document can share with another component only its ``n_common`` shingles that occur outside
-    its own. Documents that crowd a root with boilerplate have too few of those to be paired at all.
+    This exact search is what makes it safe to propose only neighbours there. Documents meet
+    components, not each other, and only where the rarest shingle they share leaves room for a link.
     """
-    similarity, is_mixed = groups.similarity, F.min("component") != F.max("component")
+    similarity = groups.similarity
+    sets = _unsettled_sets(crowds, groups)
+    sizes = sets.groupBy("component").agg(F.count("*").alias("size"))
+    openings = save_step(attach(_openings(sets, similarity), sizes, "component"))
+    smallest = openings.groupBy("holders").agg(F.min("n").alias("least_n"))
+    suits_any = similarity.reached(F.col("room"), F.col("n") + F.col("least_n"))
+    openings = save_step(attach(openings, smallest, "holders").where(suits_any))
+    others = openings.groupBy("holders", "size", "component").agg(
+        F.max("room").alias("room"), F.min("n").alias("n")
+    )
+    others = others.select("holders", F.struct("*").alias("other"))
+    is_larger = F.struct("size", "component") < F.struct("other.size", "other.component")
+    possible = similarity.reached(F.least("room", "other.room"), F.col("n") + F.col("other.n"))
+    visits = attach(openings, others, "holders").where(is_larger & possible)
+    visits = visits.select("doc_id", F.col("other.component").alias("target"), "other.size")
+    return _first_links(save_step(visits.distinct()), sets, similarity)
+
+
+def _unsettled_sets(crowds: DataFrame, groups: _Groups) -> DataFrame:
+    """The ``n`` hashed ``shingles`` of each document that shares a crowd with another component."""
+    width = groups.similarity.words
 
     def hashed(texts: pa.Array) -> pa.Array:
-        sets = [shingles.view(np.int64) for shingles in shingle_sets(texts, similarity.words)]
+        sets = [shingles.view(np.int64) for shingles in shingle_sets(texts, width)]
         return pa.array(sets, pa.list_(pa.int64()))
 
-    def in_mixed_groups(rows: DataFrame, key: str) -> DataFrame:
-        mixed = rows.groupBy(key).agg(is_mixed.alias("is_mixed")).where("is_mixed")
-        return attach(rows, mixed, key, "left_semi")
-
     crowds = save_step(groups.labelled(crowds.select("root", "doc_id")))
-    unsettled = in_mixed_groups(crowds, "root").select("doc_id", "component").distinct()
+    is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
+    mixed = crowds.groupBy("root").agg(is_mixed).where("is_mixed")
+    unsettled = attach(crowds, mixed, "root").select("doc_id", "component").distinct()
     sets = groups.texts.join(unsettled, "doc_id").select(
         "doc_id", "component", batch_function(hashed, "ARRAY<LONG>")("text").alias("shingles")
     )
-    shingles = save_step(sets.withColumn("n", F.size("shingles").cast("long"))).select(
-        "doc_id", "component", "n", F.explode("shingles").alias("shingle")
-    )
-    common = in_mixed_groups(shingles, "shingle")
-    bounds = common.groupBy("doc_id", "n").agg(F.count("*").alias("n_common"))
-    n, n_common = F.col("n"), F.col("n_common")
-    bounds = bounds.where(similarity.reached(n_common, n + n_common))
-    hopefuls = save_step(crowds.join(bounds, "doc_id"))
-
-    # Each pair has a member outside the root's largest component, so only those look for partners.
-    roots = hopefuls.groupBy("root", "component").agg(
-        F.count("*").alias("size"), F.min(n).alias("n")
+    return save_step(sets.withColumn("n", F.size("shingles").cast("long")))
+
+
+def _openings(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles of each document that could be the rarest it shares in a link to an outsider.
+
+    Shingles that the same components hold count as one, named ``holders``. ``room`` is how many
+    shingles of the document are as common or more so, and thus the most that such a link can use.
+    Boilerplate comes last in that order, so it opens nothing unless it is most of the document.
+    """
+    shingles = sets.select("doc_id", "component", "n", F.explode("shingles").alias("shingle"))
+    spread = (
+        shingles.select("shingle", "component")
+        .distinct()
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n_holders"), F.bit_xor(F.xxhash64("component")).alias("holders"))
     )
-    largest = F.max_by("component", F.struct("size", "component")).alias("largest")
-    roots = roots.groupBy("root").agg(largest, F.min(n).alias("least_n"))
-    seekers = attach(hopefuls, roots, "root").where(F.col("component") != F.col("largest"))
-    seekers = seekers.where(similarity.reached(n_common, n + F.col("least_n")))
-    partners = hopefuls.select("root", F.struct("*").alias("other"))
-    possible = (F.col("component") != F.col("other.component")) & similarity.reached(
-        F.least(n_common, "other.n_common"), n + F.col("other.n")
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n_holders"), "holders")
+    return (
+        attach(shingles, spread.where(F.col("n_holders") > 1), "shingle")
+        .groupBy("doc_id", "component", "n", "n_holders", "holders")
+        .count()
+        .withColumn("room", F.sum("count").over(commonest_first))
+        .where(similarity.reached(F.col("room"), F.col("n") + F.col("room")))
     )
-    ids = "doc_id", "other.doc_id"
-    pairs = seekers.hint("rebalance").join(partners, "root").where(possible)
-    return pairs.select(F.greatest(*ids), F.least(*ids)).toDF(*_PAIR).distinct()
+
+
+def _first_links(visits: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Look up each visitor's shingles in its ``target`` component, a tile of both at a time."""
+
+    def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
+        sizes, ids = members["n"].to_numpy(), members["doc_id"].to_numpy()
+        shingles = members["shingles"].combine_chunks().flatten().to_numpy()
+        order = np.argsort(shingles)
+        shingles, owners = shingles[order], np.repeat(np.arange(len(ids)), sizes)[order]
+        partners = []
+        for own in (visitor.values.to_numpy() for visitor in visitors["shingles"]):
+            first, end = (shingles.searchsorted(own, side) for side in ("left", "right"))
+            shared = np.bincount(owners[ranges(first, end - first)], minlength=len(ids))
+            partners.append(min(ids[similarity.reached(shared, sizes + len(own))], default=None))
+        links = {"doc_id": visitors["doc_id"], "partner": pa.array(partners, pa.int64())}
+        return pa.table(links).drop_null()
+
+    def one_of(count: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(count) / _TILE_DOCUMENTS))
+
+    def all_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / _TILE_DOCUMENTS) - 1))
+
+    def by_tile(rows: DataFrame) -> GroupedData:
+        columns = "target", "lane", "block", "doc_id", "n", "shingles"
+        return rows.select(*columns).toDF(*columns).groupBy(*columns[:3])
+
+    targets = save_step(visits.groupBy("target", "size").count())
+    visitors = visits.drop("size").join(sets, "doc_id").join(targets, "target")
+    members = sets.join(targets, F.col("component") == F.col("target"))
+    visitors = visitors.withColumn("lane", one_of("count")).withColumn("block", all_of("size"))
+    members = members.withColumn("block", one_of("size")).withColumn("lane", all_of("count"))
+    tiles = by_tile(visitors).cogroup(by_tile(members))
+    return tiles.applyInArrow(search, "doc_id LONG, partner LONG")
