@@ -109,8 +109,8 @@ class Forest:
         crowds = members.where(crowded)
         company = crowds.groupBy("doc_id").agg(F.sum("size").alias("company"))
         hub = F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("partner")
-        hubs = crowds.join(company, "doc_id").groupBy("root").agg(hub)
-        spokes = attach(crowds, hubs, "root").select("doc_id", "partner")
+        hubs = save_step(crowds.join(company, "doc_id").groupBy("root").agg(hub))
+        spokes = crowds.join(hubs, "root").select("doc_id", "partner")
         pairs = neighbours.union(spokes).where(F.col("doc_id") != F.col("partner"))
         return save_step(pairs.groupBy("doc_id", "partner").agg(F.count("*").alias("votes")))
 
