@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcensus.checkpoints import save_and_measure
+
+_BROADCAST_KEYS = 500_000
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -13,6 +17,16 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
 
 
-def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose :func:`row_key` is not in the column ``row`` of ``keys``."""
+def key_table(keys: DataFrame) -> DataFrame:
+    """Save rows of a few dozen bytes each that are to be joined with the corpus.
+
+    They are counted. Few enough are broadcast, which saves shuffling every text.
+    """
+    keys, n_keys = save_and_measure(keys, F.count("*"))
+    return F.broadcast(keys) if n_keys <= _BROADCAST_KEYS else keys
+
+
+def without_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose :func:`row_key` is not in the column ``row`` of ``rows``."""
+    keys = key_table(rows.select("row"))
     return docs.join(keys, row_key(docs) == keys["row"], "left_anti")

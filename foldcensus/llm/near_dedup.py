@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from foldcensus.checkpoints import save_and_measure, save_step
 from foldcensus.graphs.components import connected_components
 from foldcensus.llm.batches import batch_function
-from foldcensus.llm.documents import row_key, without_rows
+from foldcensus.llm.documents import key_table, row_key, without_rows
 from foldcensus.llm.lsh_forest import Forest, shingle_sets
 from foldcensus.llm.ragged import ranges
 from foldcensus.skew import attach
@@ -66,7 +66,7 @@ def drop_near_copies(
 ) -> DataFrame:
     """The rows that :func:`group_near_copies` keeps."""
     dropped = _judge(docs, similarity, forest).where(~F.col("kept"))
-    return without_rows(docs, save_step(dropped.select("row")))
+    return without_rows(docs, dropped)
 
 
 def _judge(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
@@ -79,7 +79,7 @@ def _judge(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame
     copies = save_step(copies.where(F.col("doc_id") != F.col("partner")))
     members = forest.plant(linkable.join(copies, ["doc_id", "set_digest"], "left_anti"))
     candidates = forest.candidates(members)
-    involved = members.select("doc_id").distinct()
+    involved = key_table(members.select("doc_id").distinct())
     texts = save_step(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"))
 
     groups = _Groups(texts, similarity)
