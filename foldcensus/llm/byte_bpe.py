@@ -26,6 +26,8 @@ from foldcensus.tasks import broadcast
 # How the public 50k byte-level vocabularies cut a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Stands before the first token of a piece, which the merges must be able to reach on its own.
+_START = -1
 _MEMO_ENTRIES = 1 << 18
 _LONGEST_MEMO_KEY = 64
 
@@ -79,6 +81,7 @@ class Encoder:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
+        self._tokens = {rank: token for token, rank in self._ranks.items()}
         self._pattern = regex.compile(pattern)
 
     def packed_ids(self, text: str) -> bytes:
@@ -88,13 +91,12 @@ class Encoder:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        """Finds tokens, each as the list of all tokens that it starts with, itself last."""
-        automaton = ahocorasick.Automaton()
-        prefixes = {"": ()}
+        """Finds tokens, each as its length, its id, and the same for its longest proper prefix."""
+        automaton, matches = ahocorasick.Automaton(), {"": None}
         for token in sorted(self._ranks, key=len):
-            shorter = next(token[:n] for n in reversed(range(len(token))) if token[:n] in prefixes)
-            prefixes[token] = (*prefixes[shorter], token)
-            automaton.add_word(token, prefixes[token])
+            shorter = next(token[:n] for n in reversed(range(len(token))) if token[:n] in matches)
+            matches[token] = len(token), self._ranks[token], matches[shorter]
+            automaton.add_word(token, matches[token])
         automaton.make_automaton()
         return automaton
 
@@ -108,27 +110,29 @@ class Encoder:
 
     def _encode_piece(self, piece: str) -> bytes:
         piece = piece.encode().decode("latin-1")
-        tokens = [piece] if piece in self._ranks else self._backtrack(piece)
-        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
-
-    def _backtrack(self, piece: str) -> list[str]:
-        untried = [()] * len(piece)
-        for last, matches in self._automaton.iter(piece):
-            untried[last + 1 - len(matches[-1])] = matches
-        tokens, position = [], 0
-        while position < len(piece):
-            if not untried[position]:
-                position -= len(tokens.pop())
+        ids = [self._ranks[piece]] if piece in self._ranks else self._backtrack(piece)
+        return array("i", ids).tobytes()
+
+    def _backtrack(self, piece: str) -> list[int]:
+        compatible, end = self._compatible, len(piece)
+        untried = [None] * end
+        for last, match in self._automaton.iter(piece):
+            untried[last + 1 - match[0]] = match
+        ids, position = [_START], 0
+        while position < end:
+            if untried[position] is None:
+                position -= len(self._tokens[ids.pop()])
                 continue
-            token, untried[position] = untried[position][-1], untried[position][:-1]
-            if self._compatible[(*tokens[-1:], token)]:
-                tokens.append(token)
-                position += len(token)
-        return tokens
-
-    def _stay_apart(self, tokens: tuple[str, ...]) -> bool:
-        """Replay the merges on one or two tokens, whose length the vocabulary bounds."""
+            length, token, untried[position] = untried[position]
+            if compatible[ids[-1], token]:
+                ids.append(token)
+                position += length
+        return ids[1:]
+
+    def _stay_apart(self, pair: tuple[int, int]) -> bool:
+        """Replay the merges on the bytes of two tokens, whose length the vocabulary bounds."""
         rank_of, never = self._ranks.get, float("inf")
+        tokens = [self._tokens[token] for token in pair if token != _START]
         parts = list("".join(tokens))
         merges = [rank_of(left + right, never) for left, right in pairwise(parts)]
         while merges and (best := min(merges)) != never:
@@ -138,18 +142,24 @@ class Encoder:
             for beside in (at - 1, at):
                 if 0 <= beside < len(merges):
                     merges[beside] = rank_of(parts[beside] + parts[beside + 1], never)
-        return tuple(parts) == tokens
+        return parts == tokens
 
 
 class _Memo(dict):
-    """The results of a function for short keys. It starts afresh when it is full."""
+    """The results of a function for short keys.
+
+    When it is full, its entries are set aside, and only those that are asked for again come back.
+    """
 
     def __init__(self, function: Callable):
-        self._function = function
+        self._function, self._set_aside = function, {}
 
     def __missing__(self, key: Hashable) -> object:
-        value = self._function(key)
+        value = self._set_aside.get(key)
+        if value is None:
+            value = self._function(key)
         if len(self) >= _MEMO_ENTRIES:
+            self._set_aside = self.copy()
             self.clear()
         if len(key) <= _LONGEST_MEMO_KEY:
             self[key] = value
