@@ -15,7 +15,7 @@ from itertools import pairwise
 import ahocorasick
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcensus import filesystem
@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Stands before the first token of a piece, which the merges must be able to reach on its own.
 _START = -1
-_MEMO_ENTRIES = 1 << 18
+_MEMO_ENTRIES = 170_000
 _LONGEST_MEMO_KEY = 64
 
 
@@ -45,30 +45,55 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     Rows are encoded independently, whatever their ids. A null or empty text has no tokens. Of two
     equal merges the left one goes first. No rows give no rows.
     """
-    encoder = broadcast(docs.sparkSession, Encoder(ranks, pattern))
+    token_ids = batch_function(_encoding(docs.sparkSession, ranks, pattern), "ARRAY<INT>")
+    return docs.withColumn("token_ids", token_ids("text"))
+
+
+def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Add ``decoded``, the bytes of ``token_ids``. Nulls and unknown ids give no bytes."""
+    decoded = batch_function(_decoding(rows.sparkSession, ranks), "BINARY")
+    return rows.withColumn("decoded", decoded(F.col("token_ids").cast("array<int>")))
+
+
+def encode_and_decode(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """:func:`encode`, then :func:`decode`, with one Python worker per task instead of two."""
+    spark, names = docs.sparkSession, ["token_ids", "decoded"]
+    encoding, decoding = _encoding(spark, ranks, pattern), _decoding(spark, ranks)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoding(texts)
+        return pa.StructArray.from_arrays([ids, decoding(ids)], names)
+
+    round_trip = batch_function(both, "token_ids ARRAY<INT>, decoded BINARY")
+    rows = docs.withColumn("token_ids", round_trip("text"))
+    return rows.withColumns({name: F.col("token_ids")[name] for name in names})
+
+
+def _encoding(spark: SparkSession, ranks: Mapping[bytes, int], pattern: str) -> Callable:
+    encoder = broadcast(spark, Encoder(ranks, pattern))
 
     def token_ids(texts: pa.Array) -> pa.Array:
         packed = [encoder.value.packed_ids(text or "") for text in texts.to_pylist()]
         data, offsets = flat_bytes(pa.array(packed, pa.large_binary()))
         return pa.ListArray.from_arrays(pa.array(offsets // 4, pa.int32()), data.view("i4"))
 
-    return docs.withColumn("token_ids", batch_function(token_ids, "ARRAY<INT>")("text"))
+    return token_ids
 
 
-def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add ``decoded``, the bytes of ``token_ids``. Nulls and unknown ids give no bytes."""
+def _decoding(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable:
     by_rank = {rank: token for token, rank in ranks.items()}
     unknown = max(by_rank) + 1
     tokens = pa.array([by_rank.get(rank, b"") for rank in range(unknown + 1)], pa.binary())
-    tokens = broadcast(rows.sparkSession, tokens)
+    tokens = broadcast(spark, tokens)
 
     def decoded(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(unknown).to_numpy().view("u4").clip(max=unknown)
         data, offsets = flat_bytes(tokens.value.take(ids))
         return binary_array(data, offsets[offsets_of(lists.value_lengths().fill_null(0))])
 
-    ids = F.col("token_ids").cast("array<int>")
-    return rows.withColumn("decoded", batch_function(decoded, "BINARY")(ids))
+    return decoded
 
 
 class Encoder:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ _TERM_BITS = 18
 N_TERMS = 1 << _TERM_BITS
 _OVERSAMPLING = 8
 _PASSAGES_AT_ONCE = 128
+_STRIPE = 8192
+_TEAM = 1024
 
 
 def terms_of(words: np.ndarray) -> np.ndarray:
@@ -109,14 +112,22 @@ def _gram_product(
 def _sum_over_partitions(
     rows: DataFrame, function: Callable[[Batches], np.ndarray], like: np.ndarray
 ) -> np.ndarray:
-    """Add up one array per partition in a tree, so that no process receives more than a few."""
-    dtype = like.dtype
-
-    def packed(batches: Batches) -> Batches:
-        yield pa.record_batch({"array": [function(batches).tobytes()]})
-
-    partials = map_batches(rows, packed, "array BINARY").rdd
-    total = partials.treeAggregate(
-        0, lambda total, row: total + np.frombuffer(row[0], dtype), lambda a, b: a + b, depth=4
-    )
-    return (np.zeros(like.size, dtype) + total).reshape(like.shape)
+    """Add up one array per partition, stripe by stripe and first within teams of partitions."""
+    dtype, schema = like.dtype, "start LONG, team LONG, stripe BINARY"
+
+    def striped(batches: Batches) -> Batches:
+        values = function(batches).ravel()
+        starts = np.arange(0, values.size, _STRIPE)
+        teams = np.full(len(starts), TaskContext.get().partitionId() // _TEAM)
+        stripes = ragged.binary_array(values, np.append(starts, values.size) * dtype.itemsize)
+        yield pa.record_batch({"start": starts, "team": teams, "stripe": stripes})
+
+    def add(group: pa.Table) -> pa.Table:
+        total = ragged.flat_bytes(group["stripe"])[0].view(dtype).reshape(len(group), -1).sum(0)
+        return group[:1].set_column(2, "stripe", pa.array([total.tobytes()]))
+
+    sums = map_batches(rows, striped, schema).groupBy("start", "team").applyInArrow(add, schema)
+    sums = sums.groupBy("start").applyInArrow(add, schema).toArrow().sort_by("start")
+    if not len(sums):
+        return np.zeros_like(like)
+    return ragged.flat_bytes(sums["stripe"])[0].view(dtype).reshape(like.shape)

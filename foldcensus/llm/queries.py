@@ -59,10 +59,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
-    ranks = default_ranks()
-    encoded = byte_bpe.encode(read_corpus(spark, data_dir), ranks).select("doc_id", "token_ids")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.encode_and_decode(read_corpus(spark, data_dir), default_ranks()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),

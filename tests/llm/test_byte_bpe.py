@@ -62,7 +62,7 @@ def test_odd_rows_and_no_rows(spark, ranks, expected):
     odd = [None, "", "a" * 200_000, "<|endoftext|> 🧬\0", (None, "x"), (1, "twice"), (1, "twice")]
     docs = with_clashing_columns(frame(spark, odd))
     rows = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).collect()
-    assert len(rows) == len(odd)
+    assert len(rows) == len(odd) and rows == byte_bpe.encode_and_decode(docs, ranks).collect()
     for row in rows:
         assert (row.token_ids, row.decoded) == (expected(row.text or ""), (row.text or "").encode())
     assert byte_bpe.encode(frame(spark, []), ranks).collect() == []
