@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldcensus.checkpoints import save_and_measure
+from foldcensus.checkpoints import save_and_measure, save_step
 from foldcensus.llm.batches import batch_function
 from foldcensus.tasks import broadcast
 
@@ -42,13 +42,15 @@ def learn_dictionaries(
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = usable.select("lang", "draw").distinct().withColumn("place", place)
-    drawn, n_languages = save_and_measure(
-        drawn.where(F.col("place") <= texts_per_language), F.count_if(F.col("place") == 1)
-    )
+    draws = save_step(usable.select("lang", "draw").distinct())
+    sizes, n_languages = save_and_measure(draws.groupBy("lang").count(), F.count("*"))
     if n_languages > max_languages:
         raise ValueError(f"Found {n_languages} languages, but expected at most {max_languages}.")
+    # Thinning to about twice the sample first keeps a large language from meeting in one task.
+    is_candidate = F.pmod("draw", "count") < 2 * texts_per_language
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = draws.join(F.broadcast(sizes), "lang").where(is_candidate).withColumn("place", place)
+    drawn = save_step(drawn.where(F.col("place") <= texts_per_language))
     n_starts = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1))
     excerpt = F.substring("text", F.pmod("draw", n_starts).cast("int") + 1, _EXCERPT_CHARACTERS)
     sample = usable.join(F.broadcast(drawn), ["lang", "draw"]).select(
