@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.checkpoints import save_and_measure
+from foldcensus.skew import attach
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
 def _jump(chains: DataFrame) -> DataFrame:
     onward = chains.toDF("target", "next_target", "next_steps", "next_ends")
     goes_on = F.col("next_steps").isNotNull()
-    return chains.join(onward, "target", "left").select(
+    return attach(chains, onward, "target", "left").select(
         "node",
         F.when(goes_on, F.col("next_target")).otherwise(F.col("target")).alias("target"),
         (F.col("n_steps") + F.zeroifnull("next_steps")).alias("n_steps"),
