@@ -76,7 +76,7 @@ def _judge(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     firsts = linkable.groupBy("set_digest").agg(F.min("doc_id").alias("partner"))
     copies = attach(linkable.select("doc_id", "set_digest"), firsts, "set_digest")
-    copies = save_step(copies.where(F.col("doc_id") != F.col("partner")))
+    copies = key_table(copies.where(F.col("doc_id") != F.col("partner")))
     members = forest.plant(linkable.join(copies, ["doc_id", "set_digest"], "left_anti"))
     candidates = forest.candidates(members)
     involved = key_table(members.select("doc_id").distinct())
