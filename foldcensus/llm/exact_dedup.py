@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from foldcensus.checkpoints import save_step
 from foldcensus.llm.batches import Batches, batch_function, gathered, map_batches
-from foldcensus.llm.documents import row_key
+from foldcensus.llm.documents import key_table, row_key, without_rows
 from foldcensus.llm.ragged import binary_array, flat_bytes, run_starts
 from foldcensus.skew import attach
 
@@ -49,9 +49,12 @@ def group_copies(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 4) -> D
 
 def drop_copies(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 4) -> DataFrame:
     """The rows that :func:`group_copies` keeps. Of rows equal in id and text, any one stays."""
-    dropped = _judge(docs, keep, fan_in).where(~F.col("kept")).select("row")
+    judged = _judge(docs, keep, fan_in)
+    repeated = judged.where("kept AND group_size > 1").groupBy("row").count().where("count > 1")
+    repeated = key_table(repeated.select("row"))
+    single = without_rows(docs, judged.where("NOT kept").select("row").union(repeated))
     keyed = docs.select(row_key(docs).alias("row"), F.struct("*").alias("document"))
-    return keyed.dropDuplicates(["row"]).join(dropped, "row", "left_anti").select("document.*")
+    return single.union(keyed.join(repeated, "row").dropDuplicates(["row"]).select("document.*"))
 
 
 def _judge(docs: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
@@ -71,7 +74,7 @@ def _judge(docs: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
     keep_id = F.when(F.col("rank") == _LAST_RANK, own_id).otherwise(reorder(F.col("rank")))
     judged = save_step(rows.withColumns({"keep_id": keep_id, "kept": own_id.eqNullSafe(keep_id)}))
     members = judged.where(F.col("group_size") > 1).select("row", "digest", "kept")
-    _compare_texts(docs, members.distinct())
+    _compare_texts(docs, key_table(members.distinct()))
     return judged
 
 
