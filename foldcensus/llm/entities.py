@@ -33,9 +33,40 @@ ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 _TITLE = r"(?:(?:Mrs|Mr|Ms|Dr|Prof|Mme|Sra|Sr)\.?|Miss|Herr|Frau|Madame|Monsieur|Señora|Señor)"
 SURNAME_ENDING = r"(?:(?:ов|ев|ин)а?|ский|ская|sk[ia]|ος|ης|ας|ου)"
 
+# The countries whose international bank account numbers have each length (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE|RS",
+    23: "AE|IL",
+    24: "CZ|ES|PK|RO|SA|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC",
+    28: "CY|HU|PL",
+    29: "BR|EG|UA",
+    31: "MT",
+}
+# The words that end an English street name.
+_STREET = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St|Terrace"
+
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _NAME_WORD = r"(?:Mac|Mc|O')?\p{Lu}\p{Ll}{1,40}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEXTET = "[0-9A-Fa-f]{1,4}+"
+_IBAN = "|".join(
+    rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+# A public address of IP version 6, written out or with "::" in place of some zeros.
+_IPV6 = (
+    rf"(?<![0-9A-Fa-f]{{4}}:)[23][0-9A-Fa-f]{{3}}(?:(?::{_HEXTET}){{7}}"
+    rf"|(?::{_HEXTET}){{1,5}}::{_HEXTET}(?::{_HEXTET}){{0,4}})(?!:[0-9A-Fa-f])"
+)
 
 
 class Form(NamedTuple):
@@ -58,6 +89,7 @@ _WORD_FORMS = [
         r"(?=[A-Za-z_+/-]{0,255}+\d)[\w+/-]{8,4096}+",
     ),
     Form("secret", "AKIA|gh[pousr]_", "[A-Za-z0-9]{16,64}+"),
+    Form("iban", "", rf"(?=[A-Z][A-Z]\d)(?:{_IBAN})"),
 ]
 _NUMBER_FORMS = [
     Form(
@@ -66,9 +98,13 @@ _NUMBER_FORMS = [
         r"(?:4\d|5[1-5]|2[2-7]|3[47]|6[0245])\d\d(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})",
     ),
     Form("ip_address", "", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
+    Form("ip_address", "", _IPV6),
     Form("national_id", "", r"\d{3}-\d\d-\d{4}"),
     Form("phone", r"(?:\+1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"),
     Form("phone", r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}"),
+    Form(
+        "street_address", "", rf"[1-9]\d{{0,4}}[A-Za-z]?(?: {_NAME_WORD}){{1,3}}", f" (?:{_STREET})"
+    ),
 ]
 _NAME_FORMS = [
     Form("given_name", "", "|".join(ALL_GIVEN_NAMES)),
@@ -106,7 +142,7 @@ def mention_pattern(text: Column) -> Column:
 def describe(mentions: DataFrame) -> DataFrame:
     """Add ``kind``, ``lead``, ``body``, ``tail`` and ``identity`` to each ``mention``.
 
-    Numbers that look like a card's but fail its check digit are no entities, and are left out.
+    What looks like a card or account number but fails its checksum is no entity, and is left out.
     """
     mention = F.col("mention")
 
@@ -116,11 +152,37 @@ def describe(mentions: DataFrame) -> DataFrame:
         return F.when(mention.rlike(pattern), F.struct(F.lit(form.kind).alias("kind"), *groups))
 
     first_form = F.coalesce(*map(parts, _NUMBER_FORMS + _WORD_FORMS + _NAME_FORMS))
-    is_number = F.col("kind").isin("card", "national_id", "phone")
-    identity = F.when(is_number, F.regexp_replace("body", r"\D", "")).otherwise(F.lower("body"))
-    is_valid = F.when(F.col("kind") == "card", luhn_sum(F.col("identity")) == 0).otherwise(True)
+    kind, body = F.col("kind"), F.lower("body")
+    identity = (
+        F.when(kind.isin("card", "iban", "national_id", "phone"), F.regexp_replace(body, r"\W", ""))
+        .when((kind == "ip_address") & body.contains(":"), _eight_groups(body))
+        .otherwise(body)
+    )
+    is_valid = (
+        F.when(kind == "card", luhn_sum(F.col("identity")) == 0)
+        .when(kind == "iban", iban_remainder(F.col("identity")) == 1)
+        .otherwise(True)
+    )
     described = mentions.select("*", F.inline(F.array(first_form))).withColumn("identity", identity)
-    return described.where(F.col("kind").isNotNull() & is_valid)
+    return described.where(kind.isNotNull() & is_valid)
+
+
+def _eight_groups(address: Column) -> Column:
+    """An address of IP version 6 with all its groups, and without their leading zeros."""
+    n_omitted = 8 - F.regexp_count(address, F.lit(_HEXTET))
+    zeros = F.concat(F.lit(":"), F.repeat(F.lit("0:"), n_omitted))
+    return F.regexp_replace(F.replace(address, F.lit("::"), zeros), r"\b0+(?=\w)", "")
+
+
+def iban_remainder(account: Column) -> Column:
+    """The checksum modulo 97 of an account number without spaces, which is 1 if it is valid."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        value = F.conv(character, 36, 10).try_cast("int")
+        return (remainder * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    rotated = F.concat(F.substr(account, F.lit(5)), F.substring(account, 1, 4))
+    return F.aggregate(F.split(rotated, ""), F.lit(0), append)
 
 
 def luhn_sum(digits: Column) -> Column:

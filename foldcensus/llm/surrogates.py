@@ -37,10 +37,11 @@ _ENTITY = ["kind", "identity"]
 def replace_entities(docs: DataFrame, secret: bytes) -> DataFrame:
     """Rewrite ``text`` with surrogates, and add ``n_replaced``, the number of mentions.
 
-    Names, e-mail and IP addresses, phone, card and US social security numbers and credentials are
-    replaced. Surrogates keep script, case and separators; a name keeps its gender, and a card its
-    network and a valid check digit. Different entities get different surrogates. Of two that draw
-    the same one, the smaller identity has it. Given names are exchanged among themselves.
+    Names, street, e-mail and IP addresses, phone, card, bank account and US social security numbers
+    and credentials are replaced. Surrogates keep script, case and separators; a name keeps its
+    gender, an IP address its version, a card its network and an account its country, both with
+    valid check digits. Different entities get different surrogates. Of two that draw the same one,
+    the smaller identity has it. Given names are exchanged among themselves.
 
     Rows are rewritten whatever their ids, and repeated rows alike. Null and empty texts, and those
     without entities, come back unchanged and are never shuffled. No rows give no rows. Values
@@ -154,6 +155,7 @@ def _draw(extra: int) -> Column:
 
         alphabet = (
             F.when((kind == "phone") & (place == 0), string.digits[2:])
+            .when((kind == "street_address") & (place == 0), string.digits[1:])
             .when(character.rlike(r"\p{N}"), string.digits)
             .when(~character.rlike(r"\p{L}"), character)
             .when((kind == "secret") & identity.rlike("^[0-9a-f]+$"), "abcdef")
@@ -164,22 +166,35 @@ def _draw(extra: int) -> Column:
         alphabet = alphabet.otherwise(letters("Latin"))
         return F.substring(alphabet, below(F.length(alphabet), place) + 1, 1)
 
-    filler = F.when(kind.isin("surname", "email"), F.substring(identity, 1, 1)).otherwise("0")
+    filler = (
+        F.when(kind.isin("surname", "email"), F.substring(identity, 1, 1))
+        .when(kind == "street_address", F.substring(identity, -1, 1))
+        .otherwise("0")
+    )
     template = F.concat(identity, F.repeat(filler, extra))
     scrambled = F.array_join(F.transform(F.split(template, ""), redrawn), "")
-    account = F.concat(F.substring(identity, 1, 2), F.substr(scrambled, F.lit(4)))
-    check_digit = (10 - entities.luhn_sum(F.concat(account, F.lit("0")))) % 10
-    if extra:
-        address = F.format_string("2001:db8::%x:%x:%x:%x", *(below(1 << 16, i) for i in range(4)))
-    else:
-        address = F.concat_ws(".", below(223, 0) + 1, *(below(256, i) for i in (1, 2, 3)))
+    issuer = F.substring(identity, 1, 2)
+    version_4 = F.concat_ws(".", below(223, 0) + 1, *(below(256, i) for i in (1, 2, 3)))
+    version_6 = F.format_string("2001:db8" + 6 * ":%x", *(below(1 << 16, i) for i in range(6)))
     return (
-        F.when(kind == "card", F.concat(account, check_digit.cast("string")))
-        .when(kind == "ip_address", address)
+        F.when(kind == "card", _card_number(issuer, F.substr(scrambled, F.lit(4))))
+        .when(kind == "iban", _iban(issuer, F.substr(scrambled, F.lit(5))))
+        .when((kind == "ip_address") & (identity.contains(":") | (extra > 0)), version_6)
+        .when(kind == "ip_address", version_4)
         .otherwise(scrambled)
     )
 
 
+def _card_number(network: Column, account: Column) -> Column:
+    check_digit = (10 - entities.luhn_sum(F.concat(network, account, F.lit("0")))) % 10
+    return F.concat(network, account, check_digit.cast("string"))
+
+
+def _iban(country: Column, account: Column) -> Column:
+    check_digits = 98 - entities.iban_remainder(F.concat(country, F.lit("00"), account))
+    return F.format_string("%s%02d%s", country, check_digits, account)
+
+
 def _laid_out_like(body: Column, surrogate: Column) -> Column:
     """The letters and digits of ``surrogate`` with the case and the separators of ``body``."""
 

@@ -74,6 +74,29 @@ def test_values_keep_format_and_coreference(texts):
     assert re.fullmatch('api_key = "[0-9a-f]{20}"', texts[5])
 
 
+def test_accounts_and_addresses_keep_validity_and_coreference(spark):
+    originals = [
+        "DE89 3704 0044 0532 0130 00|DE89370400440532013000|GB82 WEST 1234 5698 7654 32",
+        "Pay to ES91 2100 0418 4502 0005 1332 EUR 20.",
+        "2001:db8::8:17|2001:0DB8:0:0:0:0:0008:0017|2001:db8::8:18",
+        "At 12 Quill Lane, not 14 Quill Lane but 12 Quill Lane or 221b Old Mill Road.",
+        "DE89 3704 0044 0532 0130 01 at 2021:10:30, std::map, 12 Angry Geese in 3 Streets",
+    ]
+    new = dict(replace_entities(frame(spark, originals), SECRET).select("doc_id", "text").collect())
+    assert [shape(new[i]) for i in (0, 1, 3)] == [shape(originals[i]) for i in (0, 1, 3)]
+    spaced, compact, british = new[0].replace(" ", "").split("|")
+    spanish = re.fullmatch(r"Pay to (.*) EUR 20\.", new[1])[1].replace(" ", "")
+    assert spaced == compact
+    for country, account in {"DE": compact, "GB": british, "ES": spanish}.items():
+        assert account.startswith(country) and account not in "".join(originals).replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    short, long, neighbour = map(ipaddress.IPv6Address, new[2].split("|"))
+    assert neighbour != short == long != ipaddress.IPv6Address("2001:db8::8:17")
+    streets = re.fullmatch(r"At (.*) Lane, not (.*) Lane but \1 Lane or [1-9].* Road\.", new[3])
+    assert streets[1] != streets[2] and not re.search("Quill|Old Mill", new[3])
+    assert new[4] == originals[4]
+
+
 def test_odd_rows_and_no_rows(spark, rewritten, texts):
     assert len(rewritten) == len(ROWS) and {row.serial for row in rewritten} == {"extra"}
     assert [texts[i] for i in (6, 7, 8, None)] == [*TEXTS[6:9], texts[2]]
