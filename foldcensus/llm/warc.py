@@ -178,8 +178,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     the body of an HTTP message without chunk framing, or else the whole block. A revisit has none.
 
     Segments may lie in any files in any order, and may be delivered twice. A record that lacks one,
-    or whose length or framing is wrong, has an ``error`` and no payload. A damaged file is read up
-    to the damage, which gets a row of its own. Only one record must fit in memory.
+    or whose length or framing is wrong, has an ``error`` and no payload, as has each segment that
+    does not say where it belongs. A damaged file is read up to the damage, which gets a row of its
+    own. Only one record must fit in memory.
     """
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     files = archives.load(filesystem.join(folder))
@@ -220,15 +221,28 @@ def _scan_file(path: str, segmented: bool) -> Iterator[tuple]:
         stream = gzip.GzipFile(fileobj=raw) if name.endswith(".gz") else io.BufferedReader(raw)
         try:
             for fields, block in warc_format.read_records(stream):
-                if segmented == (_SEGMENT_FIELDS["number"] in fields):
-                    kinds = fields.get("warc-type"), fields.get("content-type")
-                    outcome = (None, block) if segmented else _unwrap(*kinds, block)
+                if segmented == _can_be_joined(fields):
+                    outcome = (None, block) if segmented else _on_its_own(fields, block)
                     yield *map(fields.get, names), path, *outcome
         except (warc_format.Damaged, EOFError, gzip.BadGzipFile, zlib.error) as damage:
             if not segmented:
                 yield *[None] * len(names), path, str(damage), None
 
 
+def _can_be_joined(fields: dict[str, str]) -> bool:
+    """Whether a record is a segment that names the record it is part of."""
+    continues = fields.get("warc-type") == "continuation"
+    origin = _SEGMENT_FIELDS["origin_id"] if continues else _FIELDS["record_id"]
+    return _SEGMENT_FIELDS["number"] in fields and bool(fields.get(origin))
+
+
+def _on_its_own(fields: dict[str, str], block: bytes) -> tuple:
+    record_type = fields.get("warc-type")
+    if _SEGMENT_FIELDS["number"] in fields or record_type == "continuation":
+        return "a segment lacks its origin or its number", None
+    return _unwrap(record_type, fields.get("content-type"), block)
+
+
 def _unwrap(record_type: str | None, content_type: str | None, block: bytes) -> tuple:
     """An error or None, and the payload of a complete block."""
     if record_type == "revisit":

@@ -93,3 +93,14 @@ def test_broken_framing_is_noticed(message):
 def test_no_pages(spark, tmp_path):
     warc.write_archives(spark.createDataFrame([], PAGES), str(tmp_path / "new"))
     assert warc.index_pages(warc.read_archives(spark, str(tmp_path / "new"))).collect() == []
+
+
+def test_segments_that_do_not_say_where_they_belong_stay_apart(spark, tmp_path):
+    # These records are made up, and incomplete on purpose.
+    nameless = {"WARC-Type": "resource", "WARC-Segment-Number": 1}
+    orphan = {"WARC-Type": "continuation", "WARC-Segment-Number": 2, "WARC-Segment-Total-Length": 4}
+    unnumbered = {"WARC-Type": "continuation", "WARC-Segment-Origin-ID": "<urn:x>"}
+    records = [warc_format.record(fields, b"ab") for fields in (nameless, orphan, unnumbered)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(records))
+    rows = warc.read_archives(spark, str(tmp_path)).select("error", "payload").collect()
+    assert rows == [("a segment lacks its origin or its number", None)] * 3
