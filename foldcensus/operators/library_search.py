@@ -17,9 +17,21 @@ def library_index(library: DataFrame) -> VectorIndex:
     return VectorIndex(usable(library).withColumnRenamed("cath_id", "tag"))
 
 
-def unusable_vectors(domains: DataFrame, library: DataFrame) -> DataFrame:
-    """The ``side`` and ``id`` of every vector that a search has to leave out."""
-    queries = domains.where(~is_usable()).select(F.lit("query"), "domain_id")
+def search_all(
+    domains: DataFrame,
+    index: VectorIndex,
+    k: int = 1,
+    min_score: float | None = None,
+    depth: int | None = None,
+) -> DataFrame:
+    """Like :func:`nearest_domains`, with one row without a score for each unusable domain."""
+    probes = domains.withColumn("embedding", F.when(is_usable(), F.col("embedding")))
+    return index.nearest(probes, k, min_score, depth=depth).withColumnRenamed("tag", "cath_id")
+
+
+def unusable_vectors(searched: DataFrame, library: DataFrame) -> DataFrame:
+    """The ``side`` and ``id`` of every vector that :func:`search_all` had to leave out."""
+    queries = searched.where(F.isnull("score")).select(F.lit("query"), "domain_id")
     targets = library.where(~is_usable()).select(F.lit("library"), "target_id")
     return queries.union(targets).toDF("side", "id")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcensus import filesystem
-from foldcensus.checkpoints import checkpoint
+from foldcensus.checkpoints import checkpoint, save_step
 from foldcensus.filesystem import Folder, OrganismFolders
 from foldcensus.functions import names
 from foldcensus.operators import annotation, hit_files, library_search, structures
@@ -108,11 +108,15 @@ def search_library(
     k: int = 1,
     min_score: float | None = None,
 ) -> DataFrame:
-    """Store each domain's closest library domains as ``hits``, and list ``unusable_vectors``."""
-    save_table(library_search.unusable_vectors(domains, library), output_dir, "unusable_vectors")
+    """Store each domain's closest library domains as ``hits``, and list ``unusable_vectors``.
+
+    Both come from one pass over the domains' vectors.
+    """
+    index = library_search.library_index(library)
     probes = domains.select("domain_id", *STRUCTURE, "plddt", "embedding")
-    hits = library_search.nearest_domains(probes, library, k, min_score)
-    return save_table(hits, output_dir, "hits", by_organism=True)
+    searched = save_step(library_search.search_all(probes, index, k, min_score))
+    save_table(library_search.unusable_vectors(searched, library), output_dir, "unusable_vectors")
+    return save_table(searched.where(F.isnotnull("score")), output_dir, "hits", by_organism=True)
 
 
 def annotate_by_embedding(

@@ -79,7 +79,8 @@ class VectorIndex:
         """Each probe's ``k`` best targets with their ``rank``; ties go to the smaller id.
 
         Targets whose tag equals the probe's column ``avoid`` are passed over. With a ``depth``
-        the search is approximate: a probe visits only that many of its nearest cells.
+        the search is approximate: a probe visits only that many of its nearest cells. A probe whose
+        ``embedding`` is null comes back once, with nulls for a match.
         """
         selection = Nearest(k, -1.0 if min_score is None else min_score)
         search = Search(selection, _carried(probes), avoid)
@@ -89,7 +90,7 @@ class VectorIndex:
         if not self._is_sharded:
             return found
         ranked = found.withColumn("rank", _place_among("domain_id")).where(F.col("rank") <= k)
-        return ranked.withColumn("rank", F.col("rank").cast("long"))
+        return ranked.withColumn("rank", F.when(F.isnotnull("score"), F.col("rank").cast("long")))
 
     def best(
         self, probes: DataFrame, min_score: float = -1.0, avoid: str | None = None
@@ -166,7 +167,8 @@ class VectorIndex:
         one_lane = F.pmod(F.xxhash64("domain_id"), F.col("n_lanes"))
         every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
         tasks = by_lane(visits, one_lane).cogroup(by_lane(shards, every_lane))
-        return tasks.applyInArrow(search_lane, schema)
+        blank = routed.where(F.isnull("bar")).select(search.carried)
+        return tasks.applyInArrow(search_lane, schema).unionByName(blank, allowMissingColumns=True)
 
     def depth_for(
         self,

@@ -1,7 +1,7 @@
 """One search as its tasks see it: where each probe has to go, and what it finds there."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +58,11 @@ class Search:
     def routed(
         self, batch: pa.RecordBatch, layout: ShardLayout, sample: Block
     ) -> Iterator[pa.RecordBatch]:
-        """The probes with their ``bar`` and the ``shards`` they have to visit."""
+        """The probes with their ``bar`` and the ``shards`` they have to visit, or else nulls."""
+        batch, blank = _split_off_blank(batch)
+        if len(blank):
+            blank = blank.append_column("bar", pa.nulls(len(blank), pa.float64()))
+            yield blank.append_column("shards", pa.nulls(len(blank), pa.list_(pa.int64())))
         for step in row_steps(len(batch), len(layout.zones) + layout.n_shards):
             probes = batch[step]
             vectors = unit_matrix(probes)
@@ -73,6 +77,9 @@ class Search:
 
     def matches(self, batch: pa.RecordBatch, block: Block) -> Iterator[pa.RecordBatch]:
         """The probes' carried columns beside each match that they have in ``block``."""
+        batch, blank = _split_off_blank(batch)
+        if len(blank):
+            yield replace(self, keep_unmatched=True)._as_rows(blank, block, Matches.joined([]))
         for step in row_steps(len(batch), len(block.zones)):
             probes = batch[step]
             vectors = unit_matrix(probes)
@@ -120,3 +127,11 @@ class Search:
             return np.ones((len(zones), len(vectors)), bool)
         cells = self.cells.value
         return (cells.can_reach if self.depth is None else cells.is_near)(vectors, bars, zones)
+
+
+def _split_off_blank(probes: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The probes that have an ``embedding``, and those that have none."""
+    vectors = probes["embedding"]
+    if not vectors.null_count:
+        return probes, probes[:0]
+    return probes.filter(vectors.is_valid()), probes.filter(vectors.is_null())

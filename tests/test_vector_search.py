@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from foldcensus.operators import relatives
+from foldcensus.operators import library_search, relatives
+from foldcensus.plans import annotate
 from foldcensus.queries import similarity
 from foldcensus.sources.tables import read_table, read_tables
 from foldcensus.vectors.cells import Cells
@@ -60,6 +61,29 @@ def test_nearest_targets(index, probes, rankings, k, min_score):
     ]
 
 
+def test_unusable_vectors_pass_through_the_search(spark, awkward_dir, index, rankings):
+    domains = read_table(spark, awkward_dir, "query_domains").select("domain_id", "embedding")
+    found = library_search.search_all(domains, index).select("domain_id", "rank", "score")
+    unusable = {row.domain_id for row in domains.collect()} - set(rankings)
+    assert unusable and Counter(found.collect()) == Counter(
+        [(domain, None, None) for domain in unusable]
+        + [(domain, 1, ranking[0][2]) for domain, ranking in rankings.items()]
+    )
+
+
+def test_a_stored_search_reads_each_domain_once(spark, awkward_dir, tmp_path):
+    domains, library = read_tables(spark, awkward_dir, "query_domains", "library_domains")
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    annotate.search_library(domains.mapInArrow(counted, domains.schema), library, str(tmp_path))
+    assert n_read.value == domains.count()
+
+
 def test_best_target_of_each_tag(index, probes, rankings):
     matches = defaultdict(list)
     for domain, ranking in rankings.items():
