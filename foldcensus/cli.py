@@ -55,7 +55,8 @@ def _parse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _annotate_vectors(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Label domain vectors by their nearest library domains and report on each structure."""
     tables = read_tables(spark, args.data_dir, "query_domains", "library_domains")
-    collated = annotate.annotate_by_embedding(*tables, args.output_dir, args.k, args.min_score)
+    wanted = args.k, args.min_score, args.recall
+    collated = annotate.annotate_by_embedding(*tables, args.output_dir, *wanted)
     return collated.groupBy("organism").sum("count")
 
 
@@ -180,6 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
     by_vector = add("annotate-vectors", _annotate_vectors, "data_dir", "output_dir")
     by_vector.add_argument("-k", type=int, default=1, help="hits per domain")
     by_vector.add_argument("--min-score", type=float, help="lowest cosine that counts as a hit")
+    by_vector.add_argument("--recall", type=float, help="share of the exact hits that is enough")
     add("plan-restart", _plan_restart, "organism", "input_dir", "output_dir")
     add("collate", _collate, "output_dir", folders=["--reports"])
     add("summarize", _summarize, "output_dir", folders=["--reports"])

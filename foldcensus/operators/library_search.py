@@ -45,7 +45,7 @@ def nearest_domains(
 ) -> DataFrame:
     """Each usable domain's ``k`` closest library domains, with rank, ``cath_id`` and score."""
     index, probes = library_index(library), usable(domains)
-    depth = None if recall is None else index.depth_for(probes, recall, k, min_score)
+    depth = None if recall is None else index.calibrate(probes, recall, k, min_score).depth
     return index.nearest(probes, k, min_score, depth=depth).withColumnRenamed("tag", "cath_id")
 
 

@@ -118,7 +118,7 @@ def cross_organism_matches(
     probes = tried.where(~_is_matched()).select(probes.columns)
     index = _as_targets(targets, n_targets, limits, tag="organism")
     wanted = {"min_score": min_score, "avoid": "organism"}
-    depth = index.depth_for(probes, recall, **wanted)
+    depth = index.calibrate(probes, recall, **wanted).depth
     found = tried.where(_is_matched()), index.nearest(probes, depth=depth, **wanted)
     matches = (part.select("domain_id", "target_id", "tag", "score") for part in found)
     names = "domain_id", "match_domain_id", "match_organism", "score"

@@ -13,7 +13,10 @@ from foldcensus.schemas import STRUCTURE
 from foldcensus.sinks.named_files import report_files, write_files, write_reports
 from foldcensus.sinks.tables import save_table, table_location
 from foldcensus.sources.folders import list_folders, read_listed
+from foldcensus.vectors.embeddings import usable
+from foldcensus.vectors.index import VectorIndex
 
+DEPTHS_FOLDER = "depths"
 REPORTS_FOLDER = "reports"
 STATUS_TABLE = "status"
 
@@ -107,27 +110,48 @@ def search_library(
     output_dir: str,
     k: int = 1,
     min_score: float | None = None,
+    recall: float | None = None,
 ) -> DataFrame:
     """Store each domain's closest library domains as ``hits``, and list ``unusable_vectors``.
 
-    Both come from one pass over the domains' vectors.
+    Both come from one pass over the domains' vectors. With a ``recall`` the search is approximate
+    and finds about that share of the exact hits. How deep it must go for that is measured on the
+    first domains that meet a library, and kept in ``depths/`` for later runs on similar domains.
     """
     index = library_search.library_index(library)
     probes = domains.select("domain_id", *STRUCTURE, "plddt", "embedding")
-    searched = save_step(library_search.search_all(probes, index, k, min_score))
+    depth = None
+    if recall is not None:
+        depth = _stored_depth(index, library, probes, output_dir, (recall, k, min_score))
+    searched = save_step(library_search.search_all(probes, index, k, min_score, depth))
     save_table(library_search.unusable_vectors(searched, library), output_dir, "unusable_vectors")
     return save_table(searched.where(F.isnotnull("score")), output_dir, "hits", by_organism=True)
 
 
+def _stored_depth(
+    index: VectorIndex, library: DataFrame, probes: DataFrame, output_dir: str, wanted: tuple
+) -> int:
+    fingerprint = library.select(F.bit_xor(F.xxhash64("target_id", "embedding"))).first()[0]
+    depths = Folder(filesystem.join(output_dir, DEPTHS_FOLDER))
+    name = "_".join(map(str, (*wanted, fingerprint)))
+    if stored := depths.read_text(name):
+        return int(stored)
+    depth, is_reusable = index.calibrate(usable(probes), *wanted)
+    if is_reusable:
+        depths.write(name, str(depth).encode())
+    return depth
+
+
 def annotate_by_embedding(
     domains: DataFrame,
     library: DataFrame,
     output_dir: str,
     k: int = 1,
     min_score: float | None = None,
+    recall: float | None = None,
 ) -> DataFrame:
     """Search by vector and write a report for each structure with hits. Returns them collated."""
-    hits = search_library(domains, library, output_dir, k, min_score)
+    hits = search_library(domains, library, output_dir, k, min_score, recall)
     hits = hits.withColumn("hit_pos", F.struct("domain_id", "rank"))
     reports = checkpoint(annotation.nest_reports(annotation.collate_hits(hits)))
     write_reports(reports, filesystem.join(output_dir, REPORTS_FOLDER))

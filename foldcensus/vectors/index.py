@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,13 @@ DEFAULT_LIMITS = Limits()
 _LANE_TASKS = 4
 
 
+class Calibration(NamedTuple):
+    """A measured ``depth``. If enough matches went into it, it holds for other probes alike."""
+
+    depth: int
+    is_reusable: bool
+
+
 class VectorIndex:
     """Searches ``targets``: rows with a unique ``target_id``, a ``tag`` and a usable ``embedding``.
 
@@ -170,19 +178,18 @@ class VectorIndex:
         blank = routed.where(F.isnull("bar")).select(search.carried)
         return tasks.applyInArrow(search_lane, schema).unionByName(blank, allowMissingColumns=True)
 
-    def depth_for(
+    def calibrate(
         self,
         probes: DataFrame,
         recall: float,
         k: int = 1,
         min_score: float | None = None,
         avoid: str | None = None,
-    ) -> int:
+    ) -> Calibration:
         """The ``depth`` at which :meth:`nearest` finds the share ``recall`` of the exact matches.
 
         It is measured by an exact search of sampled probes, and errs on the safe side by two
-        standard errors. The sample grows until it has enough matches for that. The depth holds for
-        any probes of the same kind, so later searches can reuse it.
+        standard errors. The sample grows until it has enough matches for that.
         """
         n_probes, size = probes.count(), self._limits.probe_sample
         while True:
@@ -197,9 +204,10 @@ class VectorIndex:
                 break
             size *= 4
         if not len(pairs):
-            return 1
+            return Calibration(1, is_reusable=False)
         depths = self._cells.value.depths(normalized(as_matrix(pairs["probe"])), unit_matrix(pairs))
-        return int(np.sort(depths)[min(position, len(pairs) - 1)])
+        depth = int(np.sort(depths)[min(position, len(pairs) - 1)])
+        return Calibration(depth, is_reusable=position < len(pairs))
 
     @property
     def _n_cells(self) -> int:

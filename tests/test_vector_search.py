@@ -14,7 +14,7 @@ from foldcensus.sources.tables import read_table, read_tables
 from foldcensus.vectors.cells import Cells
 from foldcensus.vectors.embeddings import normalized, usable
 from foldcensus.vectors.index import Limits, VectorIndex
-from tests.support import all_scores, run_sql, smallest_connected, usable_vectors
+from tests.support import all_scores, folder_contents, run_sql, smallest_connected, usable_vectors
 
 TIGHT = Limits(broadcast_targets=10, shard_targets=25, task_probes=100, cells=40, crowd=20)
 
@@ -233,6 +233,23 @@ def test_a_search_with_few_matches_is_still_approximate(spark):
         spark.createDataFrame(enumerate(vectors.tolist()), schema) for vectors in (targets, probes)
     )
     index = VectorIndex(targets.withColumns({"target_id": F.col("domain_id"), "tag": F.lit("")}))
-    depth = index.depth_for(probes, 0.95, min_score=0.8)
+    depth = index.calibrate(probes, 0.95, min_score=0.8).depth
     assert depth <= 8
     assert index.nearest(probes, 1, 0.8, depth=depth).count() >= 190
+
+
+def test_the_depth_is_measured_once_for_each_library(spark, sample_dir, tmp_path, monkeypatch):
+    domains, library = read_tables(spark, sample_dir, "query_domains", "library_domains")
+
+    def hits(domains, library, recall=0.95):
+        found = annotate.search_library(domains, library, str(tmp_path), recall=recall)
+        return set(found.select("domain_id", "score").collect())
+
+    hits(domains.limit(3), library)
+    assert not folder_contents(tmp_path / "depths")
+    exact, first = hits(domains, library, None), hits(domains, library)
+    assert len(first & exact) >= 0.95 * len(exact)
+    monkeypatch.delattr(VectorIndex, "calibrate")
+    assert hits(domains, library.repartition(3)) == first
+    with pytest.raises(AttributeError, match="calibrate"):
+        hits(domains, library.limit(100))
