@@ -212,7 +212,7 @@ class VectorIndex:
     @property
     def _n_cells(self) -> int:
         """Fine cells give tight bounds, which pays once probes have to travel to them."""
-        fineness = 16 if self._is_sharded else 4
+        fineness = 16 if self._is_sharded else 2
         return min(self._limits.cells, fineness * math.isqrt(self._n_targets))
 
     @cached_property
