@@ -122,10 +122,15 @@ _PERSON = (
     rf"(?=\p{{Lu}})(?:(?:{_TITLE} ){{1,3}}+|(?=(?:{'|'.join(ALL_GIVEN_NAMES)})[ -]{_NAME_WORD}))"
     rf"({_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,2}})"
 )
+_ENTITY = f"{_START}(?:{_VALUE}|{_PERSON}){_END}"
+# An entity that starts with a small ASCII letter has one of these signs further on.
+_INNER_SIGN = r"""@|[=:] ?["']?[\w+/-]{8}|_[A-Za-z0-9]{16}"""
+# Passes over small letters and spaces, which are most of a text, with one comparison each.
+_CUE = f"[^a-z ](?<=(?={_INNER_SIGN}|{_ENTITY}).)"
 
 
 def may_hold_entities(text: Column) -> Column:
-    return F.coalesce(text.rlike(f"{_START}(?:{_VALUE}|{_PERSON}){_END}"), F.lit(False))
+    return F.coalesce(text.rlike(_CUE) & text.rlike(_ENTITY), F.lit(False))
 
 
 def mention_pattern(text: Column) -> Column:

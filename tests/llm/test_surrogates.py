@@ -6,7 +6,7 @@ import re
 import pytest
 
 from foldcensus.llm import queries
-from foldcensus.llm.entities import GIVEN_NAMES
+from foldcensus.llm.entities import GIVEN_NAMES, may_hold_entities
 from foldcensus.llm.surrogates import replace_entities
 from tests.llm.corpus import by_id, frame, prose, with_clashing_columns
 from tests.support import table_rows
@@ -97,6 +97,16 @@ def test_accounts_and_addresses_keep_validity_and_coreference(spark):
     assert new[4] == originals[4]
 
 
+def test_each_form_is_noticed_when_it_stands_alone(spark):
+    values = (
+        f"jo@example.org|token: abcdefg1|password=abcdefg1|ghp_{'a' * 16}|AKIA{'A' * 16}|"
+        "DE89370400440532013000|4111111111111111|192.0.2.17|2001:db8::1|123-45-6789|"
+        "(202) 555-0143|+49 30 1234567|12 Quill Lane|Mr Weiss|Ольга Петрова"
+    ).split("|")
+    docs = frame(spark, values + [f"see {value} for more" for value in values])
+    assert docs.where(~may_hold_entities(docs["text"])).collect() == []
+
+
 def test_odd_rows_and_no_rows(spark, rewritten, texts):
     assert len(rewritten) == len(ROWS) and {row.serial for row in rewritten} == {"extra"}
     assert [texts[i] for i in (6, 7, 8, None)] == [*TEXTS[6:9], texts[2]]
