@@ -47,8 +47,8 @@ class Search:
 
     A window is a candidate if its cosine with a passage reaches ``min_cosine`` and its projection
     covers ``min_cover`` of that passage's vector. The space has ``rank`` dimensions, and is fitted
-    on the whole benchmark and one passage each from at most ``sample_size`` documents. The
-    benchmark is broadcast in blocks of about ``block_bytes``, with one pass over the corpus each.
+    on every passage of the benchmark and of the documents. The benchmark is broadcast in blocks of
+    about ``block_bytes``, with one pass over the corpus each.
     """
 
     min_overlap: float = 0.6
@@ -57,7 +57,6 @@ class Search:
     min_cosine: float = 0.45
     min_cover: float = 0.4
     rank: int = 128
-    sample_size: int = 2000
     block_bytes: int = 4 << 20
 
 
@@ -119,28 +118,19 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
 def _fit_space(docs: DataFrame, items: DataFrame, search: Search) -> LatentSpace:
     """The corpus adds which words go together, but the benchmark keeps most of the weight."""
     idf, n_docs = latent_space.inverse_document_frequencies(docs)
-    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(max(n_docs, 1))) < search.sample_size)
-    sample = _passages(drawn, middle_only=True).distinct()
-    sample = sample.orderBy(F.xxhash64("terms")).limit(search.sample_size)
-    in_benchmark = F.col("in_benchmark")
-    passages, n_own, n_sampled = save_and_measure(
-        _passages(items, middle_only=False)
-        .withColumn("in_benchmark", F.lit(True))
-        .union(sample.withColumn("in_benchmark", F.lit(False))),
-        F.count_if(in_benchmark),
-        F.count_if(~in_benchmark),
-    )
-    weight = F.when(in_benchmark, 1.0).otherwise(math.sqrt(n_own / max(n_sampled, n_own, 1)) / 2)
-    return latent_space.fit(passages.select("terms", weight.alias("weight")), idf, search.rank)
+    passages, n_own = save_and_measure(_passages(items), F.count("*"))
+    weight = math.sqrt(n_own / max(n_docs, n_own, 1)) / 2
+    corpus = latent_space.text_passages(docs, _PASSAGE, weight)
+    own = passages.withColumn("weight", F.lit(1.0))
+    return latent_space.fit(own, idf, search.rank, background=corpus)
 
 
-def _passages(rows: DataFrame, middle_only: bool) -> DataFrame:
+def _passages(rows: DataFrame) -> DataFrame:
     def cut(batches: Batches) -> Batches:
         for batch in batches:
             words, found = plain_words(batch["text"]), []
             for text in range(len(batch)):
-                passages = _even_pieces(terms_of(words.of(text)), _PASSAGE)
-                found += passages[len(passages) // 2 :][:1] if middle_only else passages
+                found += _even_pieces(terms_of(words.of(text)), _PASSAGE)
             yield pa.record_batch({"terms": pa.array(map(np.unique, found), pa.list_(pa.int64()))})
 
     return map_batches(rows.select("text"), cut, "terms ARRAY<LONG>")

@@ -4,12 +4,13 @@ Words are hashed to a fixed number of *terms*, which bounds everything that reac
 process or is broadcast, however large the corpus is.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ from foldcensus.llm.words import plain_words
 _TERM_BITS = 18
 N_TERMS = 1 << _TERM_BITS
 _OVERSAMPLING = 8
-_PASSAGES_AT_ONCE = 128
+_SHARED_COLUMNS = 2048
+_PASSAGES_AT_ONCE = 2048
 _STRIPE = 8192
 _TEAM = 1024
 
@@ -31,7 +33,7 @@ def terms_of(words: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """``vectors[rows[term]]`` is what a term adds to a passage. Row 0 is for unknown terms."""
+    """``vectors[rows[term]]`` is what a term adds to a passage. Row 0 adds nothing."""
 
     idf: np.ndarray
     rows: np.ndarray
@@ -65,48 +67,155 @@ def inverse_document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     return np.log((counts[-1] + 2) / (counts[:-1] + 1)).astype(np.float32), int(counts[-1])
 
 
-def fit(passages: DataFrame, idf: np.ndarray, rank: int, power_iterations: int = 0) -> LatentSpace:
+class Passages(NamedTuple):
+    """A table, and how a batch of it gives its passages' flat terms, lengths and weights."""
+
+    table: DataFrame
+    cut: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
+    counts_repeats: bool
+
+
+def text_passages(docs: DataFrame, longest: int, weight: float) -> Passages:
+    """Every text as even passages of at most ``longest`` words, in which a term counts once.
+
+    A text's passages together count as much as one of that ``weight``, however long it is. They are
+    cut anew in each pass, as they would take far more room than the texts.
+    """
+
+    def cut(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words = plain_words(batch["text"])
+        n_words = np.diff(words.offsets)
+        n_pieces = -(-n_words // longest)
+        text = np.repeat(np.arange(len(batch)), n_pieces)
+        lengths, n_longer = np.divmod(n_words[text], n_pieces[text])
+        lengths += ragged.ranges(0, n_pieces) < n_longer
+        return terms_of(words.hashes), lengths, weight / np.sqrt(n_pieces[text])
+
+    return Passages(docs.select("text"), cut, counts_repeats=False)
+
+
+def fit(
+    passages: DataFrame,
+    idf: np.ndarray,
+    rank: int,
+    power_iterations: int = 0,
+    background: Passages | None = None,
+) -> LatentSpace:
     """The leading right singular vectors of passages, given as ``terms`` and a row ``weight``.
 
+    All passages of the ``background`` are further rows of the matrix. Each term of ``passages`` has
+    a column of its own, and the background's other terms are hashed to a fixed number of columns.
+
     This is the range finder of Halko, Martinsson and Tropp (2011). The passage matrix A stays in
-    its partitions, and each pass over it sums one product of the form AᵀA X.
+    its partitions, and each pass over it sums one product, AᵀA X or at last XᵀAᵀA X.
     """
-    terms = passages.select(F.explode("terms")).distinct().toArrow()[0].to_numpy()
-    terms = np.append(0, np.sort(terms))
+    terms = np.sort(passages.select(F.explode("terms")).distinct().toArrow()[0].to_numpy())
+    parts = [Passages(passages, _listed_passages, counts_repeats=True)]
     rows = np.zeros(N_TERMS, np.int32)
-    rows[terms[1:]] = np.arange(1, len(terms))
-    basis = np.random.default_rng(0).standard_normal((len(terms), rank + _OVERSAMPLING), np.float32)
+    if background is not None:
+        parts.append(background)
+        rows[:] = 1 + len(terms) + np.arange(N_TERMS) % _SHARED_COLUMNS
+    rows[terms] = 1 + np.arange(len(terms))
+    scales = _column_idf(idf, rows)
+
+    def total(product: Callable, basis: np.ndarray, height: int) -> np.ndarray:
+        shared = passages.sparkSession.sparkContext.broadcast((rows, scales, basis))
+        sums = sum(_sum_products(part, product, shared, (height, basis.shape[1])) for part in parts)
+        shared.destroy()
+        return sums
+
+    shape = len(scales), rank + _OVERSAMPLING
+    basis = np.random.default_rng(0).standard_normal(shape, np.float32)
     for _ in range(power_iterations + 1):
-        basis = np.linalg.qr(_gram_product(passages, idf, rows, basis)).Q
-    squares, rotation = np.linalg.eigh(basis.T @ _gram_product(passages, idf, rows, basis))
+        basis = np.linalg.qr(total(_gram_product, basis, len(basis))).Q
+    squares, rotation = np.linalg.eigh(total(_projected_gram, basis, basis.shape[1]))
     leading = np.flatnonzero(squares > 1e-6 * squares[-1])[::-1][:rank]
-    vectors = basis @ rotation[:, leading] * idf[terms, None]
+    vectors = basis @ rotation[:, leading] * scales[:, None]
     vectors[0] = 0
     return LatentSpace(idf, rows, vectors)
 
 
-def _gram_product(
-    passages: DataFrame, idf: np.ndarray, rows: np.ndarray, basis: np.ndarray
+def _listed_passages(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    columns = batch["terms"].flatten(), batch["terms"].value_lengths(), batch["weight"]
+    return tuple(column.to_numpy() for column in columns)
+
+
+def _column_idf(idf: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The mean IDF of each column's terms, weighted by their smoothed document frequencies."""
+    shares = np.exp(-idf.astype(float))
+    sums, totals = np.bincount(rows, shares * idf), np.bincount(rows, shares)
+    return np.divide(sums, totals, out=sums, where=totals > 0).astype(np.float32)
+
+
+class _Sparse(NamedTuple):
+    """The nonzero cells of a matrix, ordered by line."""
+
+    lines: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def transposed(self) -> "_Sparse":
+        order = np.sort(self.columns << 32 | np.arange(len(self.columns))) & 0xFFFFFFFF
+        return _Sparse(self.columns[order], self.lines[order], self.values[order])
+
+    def add_product(self, dense: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """Add ``self @ dense`` to ``sums``. Lines with equally many cells go together."""
+        starts = ragged.run_starts(self.lines)
+        lengths = ragged.run_lengths(starts, len(self.lines))
+        for length in np.flatnonzero(np.bincount(lengths)):
+            firsts = starts[lengths == length]
+            cells = firsts[:, None] + np.arange(length)
+            products = self.values[cells][:, None] @ dense.take(self.columns[cells], axis=0)
+            sums[self.lines[firsts]] += products[:, 0]
+        return sums
+
+    def times(self, dense: np.ndarray) -> np.ndarray:
+        shape = self.lines.max(initial=0) + 1, dense.shape[1]
+        return self.add_product(dense, np.zeros(shape, dense.dtype))
+
+
+def _gram_product(tile: _Sparse, basis: np.ndarray, sums: np.ndarray) -> None:
+    tile.transposed().add_product(tile.times(basis), sums)
+
+
+def _projected_gram(tile: _Sparse, basis: np.ndarray, sums: np.ndarray) -> None:
+    projected = tile.times(basis)
+    sums += projected.T @ projected
+
+
+def _tiles(
+    columns: np.ndarray,
+    lengths: np.ndarray,
+    weights: np.ndarray,
+    scales: np.ndarray,
+    counts_repeats: bool,
+) -> Iterator[_Sparse]:
+    """The TF-IDF vectors of some passages at a time, each as long as its weight."""
+    offsets = ragged.offsets_of(lengths)
+    for at in range(0, len(lengths), _PASSAGES_AT_ONCE):
+        end = min(at + _PASSAGES_AT_ONCE, len(lengths))
+        owners = np.repeat(np.arange(end - at) << 32, lengths[at:end])
+        cells, counts = np.unique(owners | columns[offsets[at] : offsets[end]], return_counts=True)
+        line, column = cells >> 32, cells & 0xFFFFFFFF
+        values = scales[column] * (counts if counts_repeats else 1)
+        values *= weights[at:end][line] / np.sqrt(np.bincount(line, values * values))[line]
+        yield _Sparse(line, column, values.astype(np.float32))
+
+
+def _sum_products(
+    passages: Passages, product: Callable, shared: Broadcast, shape: tuple[int, int]
 ) -> np.ndarray:
-    shared = passages.sparkSession.sparkContext.broadcast((idf, rows, basis))
+    table, cut, counts_repeats = passages
 
     def multiply(batches: Batches) -> np.ndarray:
-        idf, rows, basis = shared.value
-        product = np.zeros(basis.shape, basis.dtype)
-        for batch in batches:
-            for at in range(0, len(batch), _PASSAGES_AT_ONCE):
-                some = batch[at : at + _PASSAGES_AT_ONCE]
-                terms, columns = np.unique(some["terms"].flatten(), return_inverse=True)
-                matrix = np.zeros((len(some), len(terms)), np.float32)
-                owners = np.repeat(np.arange(len(some)), some["terms"].value_lengths())
-                np.add.at(matrix, (owners, columns), idf[terms[columns]])
-                matrix *= (some["weight"].to_numpy() / np.linalg.norm(matrix, axis=1))[:, None]
-                product[rows[terms]] += matrix.T @ (matrix @ basis[rows[terms]])
-        return product
-
-    product = _sum_over_partitions(passages, multiply, basis)
-    shared.destroy()
-    return product
+        rows, scales, basis = shared.value
+        sums = np.zeros(shape, np.float32)
+        for terms, lengths, weights in map(cut, batches):
+            for tile in _tiles(rows[terms], lengths, weights, scales, counts_repeats):
+                product(tile, basis, sums)
+        return sums
+
+    return _sum_over_partitions(table, multiply, np.zeros(shape, np.float32))
 
 
 def _sum_over_partitions(

@@ -2,10 +2,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from foldcensus.llm import latent_space, queries
-from foldcensus.llm.decontamination import Search, find_leaks, flag_leaks
+from foldcensus.llm.decontamination import Search, _fit_space, find_leaks, flag_leaks
+from foldcensus.llm.words import plain_words
 from tests.llm.corpus import by_id, frame, made_up_words, prose, with_clashing_columns
 from tests.support import table_rows
 
@@ -70,6 +72,32 @@ def test_the_randomised_svd_finds_the_leading_directions(spark):
     assert abs(exact @ space.vectors[space.rows[:30]]) == pytest.approx(np.eye(3), abs=1e-3)
 
 
+def terms(text):
+    return latent_space.terms_of(plain_words(pa.array([text])).hashes)
+
+
+def test_the_space_is_that_of_every_passage_of_every_document(spark):
+    draw, words = random.Random(2), made_up_words(30, 6)
+    items = [" ".join(words[:12]), " ".join(words[8:20])]
+    texts = [" ".join(draw.choices(words, k=draw.randint(1, 80))) for _ in range(2500)]
+    texts.append(" ".join(draw.choices(words, k=60_000)))
+    space = _fit_space(frame(spark, [*texts, None, ""]), frame(spark, items), Search())
+
+    columns = np.unique(space.rows[terms(" ".join(words))])
+    sharing = [space.idf[space.rows == column].astype(float) for column in columns]
+    idf = np.array([np.average(values, weights=np.exp(-values)) for values in sharing])
+    lines = []
+    for text in items + texts:
+        passages = np.array_split(terms(text), -(-len(text.split()) // 24))
+        share = 1 if text in items else len(items) / 4 / (len(texts) + 2) / len(passages)
+        for passage in passages:
+            line = np.isin(columns, space.rows[passage]) * idf
+            lines.append(line * np.sqrt(share) / np.linalg.norm(line))
+    projected = np.array(lines) @ (space.vectors[columns] / idf[:, None])
+    exact = np.diag(np.linalg.svdvals(np.array(lines)) ** 2)
+    assert projected.T @ projected == pytest.approx(exact, abs=1e-5)
+
+
 def test_odd_rows_and_no_rows(spark):
     short, long = " ".join(made_up_words(12, 1)), made_up_words(1000, 2)
     odd_items = [(1, short), (1, short), (None, " ".join(long)), (2, None), (3, ""), (4, "tiny")]
