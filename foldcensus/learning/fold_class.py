@@ -11,16 +11,17 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.functions.values import cath_node
 from foldcensus.operators.families import classified
 from foldcensus.operators.library_search import family_sums
-from foldcensus.tasks import broadcast
+from foldcensus.tasks import broadcast, task_count
 from foldcensus.vectors.blocks import SCORE_DECIMALS, TILE_PAIRS
 from foldcensus.vectors.cells import row_steps
-from foldcensus.vectors.embeddings import unit_matrix, usable
+from foldcensus.vectors.embeddings import as_matrix, unit_matrix, usable
 
 _ARCHITECTURE_LEVEL = 2
 
@@ -40,44 +41,73 @@ def fit(library: DataFrame) -> DataFrame:
     )
 
 
-def predict(domains: DataFrame, model: DataFrame, block_components: int = 50_000) -> DataFrame:
+def predict(
+    domains: DataFrame,
+    model: DataFrame,
+    block_components: int = 50_000,
+    domains_per_task: int = 100_000,
+) -> DataFrame:
     """Each usable domain's most probable architecture as ``predicted``, with its ``confidence``.
 
-    The model is counted, and broadcast in blocks of about ``block_components``.
+    The model is counted, and broadcast in blocks of about ``block_components``. Each block gives
+    one row for a domain, and a task adds up those of about ``domains_per_task`` domains.
     """
     vectors = usable(domains).select("domain_id", "embedding")
     components = usable(model).select("cath_id", "architecture", "embedding")
-    n_blocks = max(1, math.ceil(components.count() / block_components))
+    sizes = dict(components.groupBy("architecture").count().collect())
+    names = sorted(sizes)
+    n_blocks = max(1, math.ceil(sum(sizes.values()) / block_components))
     blocks = (components.where(F.pmod(F.hash("cath_id"), n_blocks) == i) for i in range(n_blocks))
+    n_tasks = max(task_count(domains.sparkSession), math.ceil(domains.count() / domains_per_task))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sums in _domain_sums(batches, len(names)):
+            # Of equally probable architectures, the last by name wins.
+            best = pa.array(names[::-1], pa.string()).take(sums[:, ::-1].argmax(axis=1))
+            shares = sums.max(axis=1) / sums.sum(axis=1)
+            yield pa.record_batch({"domain_id": ids, "predicted": best, "confidence": shares})
+
     return (
-        reduce(DataFrame.union, (_densities(vectors, block.toArrow()) for block in blocks))
-        .repartition("domain_id")
-        .groupBy("domain_id", "architecture")
-        .agg(F.sum("density").alias("density"))
-        .groupBy("domain_id")
-        .agg(
-            F.max(F.struct("density", "architecture"))["architecture"].alias("predicted"),
-            F.round(F.max("density") / F.sum("density"), 9).alias("confidence"),
-        )
+        reduce(DataFrame.union, (_densities(vectors, block.toArrow(), names) for block in blocks))
+        .repartition(n_tasks, "domain_id")
+        .sortWithinPartitions("domain_id")
+        .mapInArrow(choose, "domain_id BIGINT, predicted STRING, confidence DOUBLE")
+        .withColumn("confidence", F.round("confidence", 9))
     )
 
 
-def _densities(vectors: DataFrame, components: pa.Table) -> DataFrame:
-    """The summed ``density`` of each architecture's components at each domain."""
+def _densities(vectors: DataFrame, components: pa.Table, names: list[str]) -> DataFrame:
+    """At each domain, the summed ``densities`` of the components of each named architecture."""
     components = components.sort_by([("architecture", "ascending"), ("cath_id", "ascending")])
-    names, firsts = np.unique(components["architecture"].to_numpy(), return_index=True)
+    owners = pc.index_in(components["architecture"], pa.array(names, pa.string()))
+    places, firsts = np.unique(owners.to_numpy(), return_index=True)
     directions = broadcast(vectors.sparkSession, unit_matrix(components))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for step in row_steps(len(batch), len(directions.value), TILE_PAIRS):
+            for step in row_steps(len(batch), max(len(directions.value), len(names)), TILE_PAIRS):
                 cosines = (unit_matrix(batch[step]) @ directions.value.T).round(SCORE_DECIMALS)
-                sums = np.add.reduceat(np.exp(_CONCENTRATION * cosines), firsts, axis=1)
-                ids = np.repeat(batch["domain_id"][step].to_numpy(), len(names))
-                labels = pa.array(np.tile(names, len(sums)), pa.string())
-                yield pa.record_batch([ids, labels, sums.ravel()], ["id", "label", "density"])
-
-    return vectors.mapInArrow(add_up, "domain_id BIGINT, architecture STRING, density DOUBLE")
+                sums = np.zeros((len(cosines), len(names)))
+                sums[:, places] = np.add.reduceat(np.exp(_CONCENTRATION * cosines), firsts, axis=1)
+                lists = pa.ListArray.from_arrays(range(0, sums.size + 1, len(names)), sums.ravel())
+                yield pa.record_batch({"domain_id": batch["domain_id"][step], "densities": lists})
+
+    scored = vectors if len(components) else vectors.limit(0)
+    return scored.mapInArrow(add_up, "domain_id BIGINT, densities ARRAY<DOUBLE>")
+
+
+def _domain_sums(
+    batches: Iterator[pa.RecordBatch], width: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and their summed ``densities``, from rows in order of id, one batch at a time."""
+    ids, sums = np.zeros(0, np.int64), np.zeros((0, width))
+    for batch in filter(len, batches):
+        # The last id of a batch may go on in the next.
+        ids, firsts = np.unique(np.append(ids[-1:], batch["domain_id"]), return_index=True)
+        sums = np.add.reduceat(np.vstack([sums[-1:], as_matrix(batch["densities"], width)]), firsts)
+        yield ids[:-1], sums[:-1]
+    if len(ids):
+        yield ids[-1:], sums[-1:]
 
 
 def trial_accuracy(library: DataFrame) -> DataFrame:

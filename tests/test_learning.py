@@ -47,6 +47,35 @@ def test_predictions_sum_over_every_family(spark, sample_dir, block_components):
     assert [row.confidence for row in rows] == pytest.approx(list(shares), abs=1e-5)
 
 
+def axis_vectors(spark, rows, columns):
+    """Rows whose last value is replaced by the unit vector along that axis."""
+    rows = [(*row[:-1], np.eye(64)[row[-1]].tolist()) for row in rows]
+    return spark.createDataFrame(rows, f"{columns}, embedding ARRAY<FLOAT>").coalesce(1)
+
+
+@pytest.fixture
+def two_families(spark):
+    families = [("1.10.8.10", "1.10", 0), ("2.40.50.140", "2.40", 1)]
+    return axis_vectors(spark, families, "cath_id STRING, architecture STRING")
+
+
+def test_more_domains_make_more_tasks_not_larger_ones(spark, two_families):
+    for n_domains in (200, 2000):
+        domains = axis_vectors(spark, [(i, i % 2) for i in range(n_domains)], "domain_id LONG")
+        predictions = fold_class.predict(domains, two_families, domains_per_task=100)
+        sizes = dict(predictions.groupBy(F.spark_partition_id()).count().collect()).values()
+        assert sum(sizes) == n_domains and max(sizes) < 150
+
+
+@pytest.mark.parametrize("block_components", [1, 2])
+def test_rows_of_one_domain_give_one_prediction(spark, as_if_large, two_families, block_components):
+    rows = [(1, 1)] + [(2, 0)] * 30 + [(2, 1)] * 10 + [(3, 2)]
+    domains = axis_vectors(spark, rows, "domain_id LONG")
+    predictions = fold_class.predict(domains, two_families, block_components).collect()
+    assert sorted(predictions) == [(1, "2.40", 1.0), (2, "1.10", 0.75), (3, "2.40", 0.5)]
+    assert fold_class.predict(domains, two_families.limit(0)).collect() == []
+
+
 def test_clusters_are_settled_and_the_same_with_any_number_of_tasks(spark, sample_dir):
     domains = read_table(spark, sample_dir, "query_domains")
     few, many = (
