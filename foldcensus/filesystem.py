@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cached_property
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -147,15 +148,19 @@ class Folder:
             return None
 
     @contextmanager
-    def replacing(self, name: str) -> Iterator[pa.NativeFile]:
+    def replacing(self, name: str) -> Iterator[BinaryIO | pa.NativeFile]:
         """A stream whose bytes appear under ``name`` all at once, or not at all."""
         self.create()
         draft = f"{self.path}/.{uuid.uuid4().hex}.tmp"
-        stream = self._store.open_output_stream(draft, compression=None)
+        # For a small file on a mount, going through Arrow costs almost as much as the writing.
+        if self.is_mounted:
+            stream, move = open(draft, "wb"), os.replace
+        else:
+            stream, move = self._store.open_output_stream(draft, compression=None), self._store.move
         try:
             with stream:
                 yield stream
-            self._store.move(draft, self.path_of(name))
+            move(draft, self.path_of(name))
         except Exception:
             self._store.delete_file(draft)
             raise

@@ -112,8 +112,8 @@ def _run(
     files = structures.identify(structures.on_work_list(files, options.work_list))
     ids, n_pending = _plan(files, command, journal.entries(), options)
     if n_pending:
-        search = partial(command.run, scratch_dir=scratch.path)
-        work = partial(_search_partition, search, fetch, journal.new_run(), options.flush_seconds)
+        run = journal.new_run()
+        work = partial(_search_partition, command, scratch.path, fetch, run, options.flush_seconds)
         for_each_partition(_deal(files, ids.where("pending"), n_pending, options), work)
         journal.close_runs()
 
@@ -149,13 +149,15 @@ def _deal(files: DataFrame, pending: DataFrame, n_pending: int, options: Options
 
 
 def _search_partition(
-    search: Callable,
+    command: SearchCommand,
+    scratch_dir: str,
     fetch: Callable,
     run: str,
     flush_seconds: float,
     batches: Iterator[pa.RecordBatch],
 ) -> None:
     log = TaskJournal(filesystem.join(run, str(TaskContext.get().partitionId())), flush_seconds)
+    search = partial(command.located().run, scratch_dir=scratch_dir)
     for batch in batches:
         for organism, structure_id, digest, source in zip(*batch.to_pydict().values()):
             attempt = partial(search, structure_id, fetch(source))

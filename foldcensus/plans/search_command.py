@@ -2,12 +2,15 @@
 
 import hashlib
 import os
+import select
+import shutil
 import signal
 import subprocess
 import tempfile
+import time
 from collections.abc import Sequence
-from contextlib import suppress
-from dataclasses import dataclass
+from contextlib import ExitStack, suppress
+from dataclasses import dataclass, replace
 from importlib import resources
 from pathlib import Path
 from typing import NamedTuple
@@ -19,6 +22,9 @@ from foldcensus.functions.names import HIT_FILE_SUFFIX, STRUCTURE_SUFFIX
 TIMED_OUT = 124
 NOT_STARTED = 127
 
+_PIPE_BYTES = 1 << 16
+_LONGEST_POLL_SECONDS = 3600
+
 
 class Outcome(NamedTuple):
     """``files`` has the bytes of each file that the search wrote, under its name's suffix."""
@@ -40,11 +46,13 @@ class SearchCommand:
       file. Without it, the hit file is expected on standard output.
     - ``{scratch}``: a folder for the program's own use.
 
-    The last two lie in a folder that is made for the single attempt.
+    The last two lie in a folder that is made for the single attempt. Without an ``executable``,
+    the first argument names the program.
     """
 
     argv: Sequence[str]
     time_limit: float
+    executable: str | None = None
 
     def fingerprint(self) -> str:
         """Tells results of this command from those of any other."""
@@ -53,6 +61,10 @@ class SearchCommand:
     def needs_files(self) -> bool:
         return any(map(self._mentions, ("{input}", "{output}", "{scratch}")))
 
+    def located(self) -> "SearchCommand":
+        """The command with its program's place on this node, which spares each start the lookup."""
+        return replace(self, executable=self.executable or shutil.which(self.argv[0]))
+
     def run(self, structure_id: str, structure: Path | bytes | None, scratch_dir: str) -> Outcome:
         """Search one structure, given by path or as bytes. A failure is reported, never raised."""
         if structure is None or (isinstance(structure, Path) and not os.access(structure, os.R_OK)):
@@ -88,12 +100,14 @@ class SearchCommand:
         stdin = stdin.read_bytes() if isinstance(stdin, Path) else stdin
         pipes = dict.fromkeys(("stdin", "stdout", "stderr"), subprocess.PIPE)
         try:
-            process = subprocess.Popen(argv, start_new_session=True, **pipes)
+            process = subprocess.Popen(
+                argv, bufsize=0, executable=self.executable, start_new_session=True, **pipes
+            )
         except OSError as error:
             return Outcome(NOT_STARTED, stderr=str(error))
         with process:
             try:
-                stdout, stderr = process.communicate(stdin, self.time_limit)
+                stdout, stderr = _communicate(process, stdin, self.time_limit)
             except subprocess.TimeoutExpired as expiry:
                 # The program has a process group of its own, so this also ends its children.
                 with suppress(ProcessLookupError):
@@ -105,6 +119,50 @@ class SearchCommand:
         return Outcome(0, stderr=_decoded(stderr), files=[(HIT_FILE_SUFFIX, stdout)] * bool(stdout))
 
 
+def _communicate(process: subprocess.Popen, stdin: bytes, time_limit: float) -> tuple[bytes, bytes]:
+    """``process.communicate``, but woken by the program's exit where the system can report that.
+
+    With a time limit, the standard library sleeps between looks at a program that has closed its
+    output. That takes about as long as a quick search itself.
+    """
+    deadline = time.monotonic() + time_limit
+    feed, unsent = process.stdin.fileno(), memoryview(stdin)
+    os.set_blocking(feed, False)
+    received = {process.stdout.fileno(): [], process.stderr.fileno(): []}
+    awaited, events = {feed, *received}, select.poll()
+    with ExitStack() as cleanup:
+        with suppress(AttributeError, OSError):
+            awaited.add(exit_notice := os.pidfd_open(process.pid))
+            cleanup.callback(os.close, exit_notice)
+        for end in awaited:
+            events.register(end, select.POLLOUT if end == feed else select.POLLIN)
+        while awaited and (seconds := deadline - time.monotonic()) > 0:
+            for end, _ in events.poll(1000 * min(seconds, _LONGEST_POLL_SECONDS)):
+                if end == feed:
+                    if unsent := _send(feed, unsent):
+                        continue
+                    process.stdin.close()
+                elif end in received and (piece := os.read(end, _PIPE_BYTES)):
+                    received[end].append(piece)
+                    continue
+                events.unregister(end)
+                awaited.remove(end)
+    stdout, stderr = map(b"".join, received.values())
+    if not awaited:
+        with suppress(subprocess.TimeoutExpired):
+            process.wait(deadline - time.monotonic())
+            return stdout, stderr
+    raise subprocess.TimeoutExpired(process.args, time_limit, stdout, stderr)
+
+
+def _send(pipe: int, content: memoryview) -> memoryview:
+    """Write what fits and return the rest. A program is free to stop reading."""
+    try:
+        return content[os.write(pipe, content) :]
+    except BrokenPipeError:
+        return content[:0]
+
+
 def _decoded(output: bytes | None) -> str:
     return (output or b"").decode(errors="replace")
 

@@ -222,6 +222,32 @@ def test_the_time_limit_also_ends_child_processes(tmp_path):
     assert time.monotonic() - started < 10
 
 
+def test_a_search_is_awaited_without_sleeping(tmp_path, monkeypatch):
+    naps = []
+    monkeypatch.setattr(time, "sleep", naps.append)
+    lingering = SearchCommand(["sh", "-c", "cat; exec >&- 2>&-; sleep 0.1"], 9)
+    assert lingering.run("P1", b"hits", str(tmp_path)).files == [("_search.tsv", b"hits")]
+    assert not naps
+
+
+@pytest.mark.parametrize("reports_exits", [True, False])
+def test_no_use_of_its_pipes_blocks_a_search(tmp_path, monkeypatch, reports_exits):
+    if not reports_exits:
+        monkeypatch.delattr(os, "pidfd_open")
+    large = "0123456789" * 100_000
+
+    def run(program, time_limit=30):
+        command = SearchCommand(["sh", "-c", program], time_limit).located()
+        return command.run("P1", large.encode(), str(tmp_path))[:3]
+
+    assert run("tee /dev/stderr; exit 3") == (3, large, large)
+    assert run("echo $0; exit 4") == (4, "sh\n", "")
+    assert run("kill -9 $$") == (-9, "", "")
+    stopped = TIMED_OUT, "begun\n", "\nstopped after 1 seconds"
+    assert run("echo begun; sleep 60", 1) == stopped
+    assert run("echo begun; exec <&- >&- 2>&-; sleep 60", 1) == stopped
+
+
 def test_a_missing_program_is_an_outcome(tmp_path):
     outcome = SearchCommand([f"{tmp_path}/absent"], 1).run("P1", b"", str(tmp_path))
     assert (outcome.exit_code, outcome.files) == (NOT_STARTED, ())
