@@ -4,7 +4,9 @@ import pytest
 
 import corpus_pipeline
 from foldcensus.checkpoints import save_step
-from tests.llm.corpus import prose, with_clashing_columns
+from foldcensus.llm import latent_space
+from foldcensus.llm.words import plain_words
+from tests.llm.corpus import frame, prose, with_clashing_columns
 
 ALPHABETS = {"one": "abcdefgh", "two": "stuvwxyz"}
 ITEM = prose(40, 900, ALPHABETS["one"])
@@ -39,6 +41,22 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, folder):
     assert len(tokens) == len(clean) and all(row.round_trips and row.n_tokens for row in tokens)
 
 
+def test_decontamination_learns_from_whole_documents(spark, folder, monkeypatch):
+    fit, spaces = latent_space.fit, []
+
+    def fit_and_keep(*arguments, **options):
+        spaces.append(fit(*arguments, **options))
+        return spaces[-1]
+
+    monkeypatch.setattr(latent_space, "fit", fit_and_keep)
+    texts = [f"opening{i} {prose(100, i, ALPHABETS['one'])} closing{i}" for i in range(10)]
+    kept = corpus_pipeline.keep_uncontaminated(spark, frame(spark, [*texts, ITEM]), str(folder))
+    assert sorted(row.text for row in kept.collect()) == texts
+    (space,) = spaces
+    terms = latent_space.terms_of(plain_words(pa.array(texts)).hashes)
+    assert abs(space.vectors[space.rows[terms]]).max(axis=1).min() > 1e-3
+
+
 def test_no_documents(spark, folder):
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()})
     pq.write_table(schema.empty_table(), folder / "documents.parquet")
