@@ -1,11 +1,12 @@
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from foldcensus.llm import queries
+from foldcensus.llm import language_id, queries
 from foldcensus.llm.language_id import drop_rejected, identify, learn_dictionaries
-from tests.llm.corpus import by_id, frame, prose, with_clashing_columns
+from tests.llm.corpus import by_id, frame, made_up_words, prose, with_clashing_columns
 from tests.support import table_rows
 
 ALPHABETS = {"one": "abcdefgh", "two": "stuvwxyz"}
@@ -38,6 +39,48 @@ def test_the_sample_is_bounded_and_ignores_copies(labelled):
         learn_dictionaries(labelled, max_languages=1)
 
 
+def learned_from(spark, rows):
+    return learn_dictionaries(spark.createDataFrame(rows, "lang STRING, text STRING"))
+
+
+def dictionary_of(words):
+    return language_id._normalised(pa.array([" ".join(words)]))[0]
+
+
+def test_a_full_dictionary_holds_the_commonest_words_of_all_distinct_texts(spark, monkeypatch):
+    # Made-up words, each in one text more than the one before it. The rarest has many copies.
+    words = sorted(set(made_up_words(400, 7)))
+    texts = [" ".join(words[at:]) for at in range(1, len(words))]
+    texts += [", ".join(words[1:]).upper(), *[words[0]] * 500]
+    monkeypatch.setattr(language_id, "_DICTIONARY_BYTES", len(dictionary_of(words[-20:])) + 1)
+    assert learned_from(spark, [("one", text) for text in texts]) == {
+        "one": dictionary_of(words[-20:])
+    }
+
+
+def test_words_of_another_language_rank_below_a_languages_own(spark):
+    rows = [("one", "aaaa " * 50 + "bbbb zzzz zzzz"), ("two", "zzzz zzzz yyyy")]
+    assert learned_from(spark, rows) == {
+        "one": dictionary_of(["zzzz", "bbbb", "aaaa"]),
+        "two": dictionary_of(["yyyy", "zzzz"]),
+    }
+
+
+def test_languages_written_without_blanks(spark):
+    # Two made-up languages in the same characters.
+    signs = "".join(map(chr, range(0x4E00, 0x4F00)))
+    scripts = {"one": signs, "two": signs[::-1]}
+
+    def text(lang, seed):
+        return prose(200, seed, scripts[lang]).replace(" ", "")
+
+    rows = [(lang, text(lang, seed)) for lang in scripts for seed in range(20)]
+    docs = frame(spark, [text(lang, 99) for lang in scripts])
+    judged = by_id(identify(docs, learned_from(spark, rows)))
+    assert [judged[i].lang_pred for i in range(2)] == ["one", "two"]
+    assert all(row.score > 0.1 for row in judged.values())
+
+
 def test_odd_rows(spark, labelled):
     dictionaries = learn_dictionaries(labelled)
     mostly_two = prose(2000, 50, ALPHABETS["one"]) + " " + prose(100_000, 50, ALPHABETS["two"])

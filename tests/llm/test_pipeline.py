@@ -6,7 +6,7 @@ import corpus_pipeline
 from foldcensus.checkpoints import save_step
 from foldcensus.llm import latent_space
 from foldcensus.llm.words import plain_words
-from tests.llm.corpus import frame, prose, with_clashing_columns
+from tests.llm.corpus import frame, made_up_words, prose, with_clashing_columns
 
 ALPHABETS = {"one": "abcdefgh", "two": "stuvwxyz"}
 ITEM = prose(40, 900, ALPHABETS["one"])
@@ -41,6 +41,16 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, folder):
     assert len(tokens) == len(clean) and all(row.round_trips and row.n_tokens for row in tokens)
 
 
+def test_languages_are_learned_from_every_word_of_every_document(spark, folder):
+    # Each made-up ending occurs in one long labelled text, and again alone without a label.
+    endings = ["".join(made_up_words(12, seed))[:24] for seed in range(3000)]
+    openings = {lang: prose(100, 0, letters) for lang, letters in ALPHABETS.items()}
+    rows = [(f"{openings[lang]} {end}", lang) for end, lang in zip(endings, ["one", "two"] * 1500)]
+    rows += [(end, None) for end in endings]
+    docs = spark.createDataFrame(rows, "text STRING, lang STRING")
+    assert corpus_pipeline.keep_clear_languages(spark, docs, str(folder)).count() == len(rows)
+
+
 def test_decontamination_learns_from_whole_documents(spark, folder, monkeypatch):
     fit, spaces = latent_space.fit, []
 
